@@ -1,0 +1,53 @@
+"""The layer tables of a dataset as lazy plans, for answering a question without a warehouse."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wardlake.feeds import ADT, COMPLAINTS, TRIAGE, VITALS, Feed
+from wardlake.layers import gold
+from wardlake.layers.bronze import identified
+from wardlake.layers.silver import cleanse, location_history
+from wardlake.sources.dataset import Dataset
+
+
+class Layers(Dataset):
+    """Derives each table straight from the feeds; Spark reads only the columns a query uses."""
+
+    def bronze(self, feed: Feed) -> DataFrame:
+        return identified(self.feed(feed))
+
+    def silver(self, feed: Feed) -> DataFrame:
+        return cleanse(feed, self.bronze(feed))
+
+    def latest(self, feed: Feed) -> DataFrame:
+        """The feed's newest silver event of each encounter."""
+        return gold.latest_per_encounter(self.silver(feed))
+
+    def history(self) -> DataFrame:
+        return location_history(self.silver(ADT))
+
+    def located_patients(self) -> DataFrame:
+        """The triage and location columns of the patient snapshot, without reading vitals.
+
+        An encounter's open version is its latest event, so the history need not be built.
+        """
+        return gold.with_location(gold.current_encounters(self.silver(TRIAGE)), self.latest(ADT))
+
+    def monitored_patients(self) -> DataFrame:
+        """The patient snapshot without the complaint."""
+        return gold.with_reading(self.located_patients(), self.latest(VITALS))
+
+    def patient_360(self) -> DataFrame:
+        return gold.patient_360(
+            self.silver(TRIAGE), self.latest(VITALS), self.silver(COMPLAINTS), self.latest(ADT)
+        )
+
+    def live_alerts(self) -> DataFrame:
+        return gold.live_alerts(self.latest(VITALS), self.located_patients())
+
+    def department_hourly(self) -> DataFrame:
+        return gold.department_hourly(self.silver(ADT))
+
+    def triage_training(self) -> DataFrame:
+        return gold.triage_training(self.silver(TRIAGE))
