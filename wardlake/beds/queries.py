@@ -1,4 +1,4 @@
-"""Bed planning and bed audits, computed from a folder of input tables."""
+"""Bed planning and bed audits, from a warehouse or from a folder of input tables."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.beds import assignment, audits, occupancy
 from wardlake.feeds import ADT
-from wardlake.layers.derived import Layers
+from wardlake.layers.access import open_layers
 from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
+from wardlake.sources.files import materialize
 
 
 def occupied_beds(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """The beds held by open encounters that had an event in the last 48 hours."""
-    return occupancy.occupied_beds(Layers(spark, data_dir).silver(ADT), as_of)
+    return occupancy.occupied_beds(open_layers(spark, data_dir).silver(ADT), as_of)
 
 
 def bed_availability(
@@ -34,20 +35,20 @@ def assign_beds(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CL
 
 def bed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warning list of beds that hold more than one admitted patient."""
-    return audits.bed_conflicts(Layers(spark, data_dir).located_patients())
+    return audits.bed_conflicts(open_layers(spark, data_dir).located_patients())
 
 
 def bed_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of stays that held the same bed at the same time."""
-    return audits.bed_overlaps(Layers(spark, data_dir).history())
+    return audits.bed_overlaps(materialize(open_layers(spark, data_dir).history()))
 
 
 def check_bed_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose bed has an unknown prefix or no number within its pool's capacity."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return audits.invalid_bed_ids(layers.silver(ADT), layers.table("bed_pools"))
 
 
 def check_adt_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters whose events don't run from admission through transfers to discharge."""
-    return audits.broken_lifecycles(Layers(spark, data_dir).silver(ADT))
+    return audits.broken_lifecycles(open_layers(spark, data_dir).silver(ADT))

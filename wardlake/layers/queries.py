@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds import ADT, COMPLAINTS, ENCOUNTER, TRIAGE, VITALS, Feed
 from wardlake.layers import gold, silver
-from wardlake.layers.derived import Layers
+from wardlake.layers.access import Layers
 from wardlake.operators.expectations import RuleCounter
 from wardlake.reports.census import latest_snapshot
 from wardlake.sources.dataset import DEFAULT_CLOCK

@@ -6,6 +6,7 @@ and gives pipeline stages that add a vector with one score per class.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,6 +23,8 @@ from wardlake.session import run_concurrently
 
 SCORES = "class_scores"
 
+_MIN_ROWS_PER_LIGHT_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -31,6 +34,10 @@ class Examples:
     count: int
     classes: int
 
+    def for_many_passes(self) -> DataFrame:
+        """The rows in fuller partitions: over hundreds of light passes, starting tasks adds up."""
+        return self.rows.coalesce(math.ceil(self.count / _MIN_ROWS_PER_LIGHT_TASK))
+
 
 @dataclass(frozen=True)
 class Algorithm:
@@ -53,7 +60,7 @@ def _only_scores(model: Transformer, column: str = SCORES) -> Transformer:
 
 
 def _forest(examples: Examples, **settings: Any) -> list[Transformer]:
-    forest = RandomForestClassifier(weightCol="weight", maxMemoryInMB=512, **settings)
+    forest = RandomForestClassifier(weightCol="weight", cacheNodeIds=True, **settings)
     return [_only_scores(forest.fit(examples.rows))]
 
 
@@ -62,7 +69,7 @@ def _logistic(examples: Examples, l2: float, **settings: Any) -> list[Transforme
     regression = LogisticRegression(
         family="multinomial", regParam=l2 / examples.count, standardization=False, **settings
     )
-    return [_only_scores(regression.fit(examples.rows))]
+    return [_only_scores(regression.fit(examples.for_many_passes()))]
 
 
 def _boosted(examples: Examples, **settings: Any) -> list[Transformer]:
@@ -72,7 +79,8 @@ def _boosted(examples: Examples, **settings: Any) -> list[Transformer]:
     """
 
     def against_the_rest(index: int) -> Transformer:
-        binary = examples.rows.withColumn("label", (F.col("label") == index).cast("double"))
+        is_class = (F.col("label") == index).cast("double")
+        binary = examples.for_many_passes().withColumn("label", is_class)
         return _only_scores(GBTClassifier(**settings).fit(binary), f"margins_{index}")
 
     classes = range(examples.classes)
@@ -89,7 +97,9 @@ _TREES = {"maxDepth": 12, "minInstancesPerNode": 2, "featureSubsetStrategy": "sq
 RANDOM_FOREST = Algorithm("random_forest", _forest, {"numTrees": 96, **_TREES})
 # Every tree sees all rows; the trees differ by the random features offered at each node.
 EXTRA_TREES = Algorithm("extra_trees", _forest, {"numTrees": 80, "bootstrap": False, **_TREES})
-LOGISTIC_REGRESSION = Algorithm("logistic_regression", _logistic, {"l2": 1.0, "maxIter": 250})
+LOGISTIC_REGRESSION = Algorithm(
+    "logistic_regression", _logistic, {"l2": 1.0, "maxIter": 250, "tol": 1e-4}
+)
 GRADIENT_BOOSTING = Algorithm(
     "gradient_boosting",
     _boosted,

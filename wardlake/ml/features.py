@@ -31,7 +31,7 @@ MAX_INDICATORS = 10_000
 
 def _number(feature: str) -> Column:
     """The feature as a double, with NaN counted as missing."""
-    return F.nanvl(F.col(feature).cast("double"), F.lit(None))
+    return F.expr(f"nanvl(double({feature}), NULL)")
 
 
 def _category_counts(train: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -13,27 +11,25 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.layers.gold import LABEL
+from wardlake.layers.gold import FEATURES, LABEL
 from wardlake.ml.algorithms import SCORES, Algorithm, Examples
 from wardlake.ml.features import CATEGORICAL, NUMERIC, Encoder, Imputer
 from wardlake.ml.splits import NotReady
-from wardlake.operators.caching import cached
 from wardlake.operators.layout import in_canonical_order
-from wardlake.sources.files import Location
+from wardlake.sources.files import Location, checkpoint
 
 PREDICTION = "predicted_triage_acuity"
 
 # A number beyond this would overflow when squared, so the model treats it as missing.
 _LARGEST_NUMBER = 1e100
 _ROWS_PER_TASK = 250_000
-# Small training sets are still spread over a few tasks.
-_SMALL_TASKS, _ROWS_PER_SMALL_TASK = 8, 4_000
+# A forest's search for splits is spread over as many tasks as its rows, however few those are.
+_MIN_TASKS = 6
 
 
 def _usable_features(rows: DataFrame, *keep: str) -> DataFrame:
-    numbers = {feature: F.col(feature).cast("double") for feature in NUMERIC}
-    usable = [F.when(F.abs(n) < _LARGEST_NUMBER, n).alias(name) for name, n in numbers.items()]
-    return rows.select(*keep, *usable, *CATEGORICAL)
+    usable = [f"IF(abs(double({f})) < {_LARGEST_NUMBER}, double({f}), NULL) AS {f}" for f in NUMERIC]
+    return rows.selectExpr(*keep, *usable, *CATEGORICAL)
 
 
 @dataclass(frozen=True)
@@ -51,8 +47,6 @@ class Preprocessing:
     @classmethod
     def fit(cls, train: DataFrame) -> Preprocessing:
         counts = dict(sorted(train.groupBy(LABEL).count().collect()))
-        if not counts:
-            raise NotReady("there are no training rows")
         features = _usable_features(train)
         imputer = Imputer.fit(features)
         encoder = Encoder.fit(features.withColumns(imputer.filled()))
@@ -83,7 +77,8 @@ class AcuityModel:
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the predicted acuity as ``name``; the other columns stay as they are."""
         encoded = self.preprocessing.encode(rows.withColumn("_row", F.struct("*")), "_row")
-        scored = self.classifier.transform(encoded.withColumn("features", array_to_vector("features")))
+        vectors = encoded.withColumn("features", array_to_vector("features"))
+        scored = self.classifier.transform(vectors)
         best = F.array_position("_scores", F.array_max("_scores")).cast("int")
         return scored.select("_row", vector_to_array(F.col(SCORES)).alias("_scores")).select(
             "_row.*", F.element_at(F.lit(self.preprocessing.labels), best).alias(name)
@@ -114,38 +109,36 @@ class TrainingSet:
     preprocessing: Preprocessing
     examples: Examples
 
+    @classmethod
+    def prepare(cls, train: DataFrame) -> TrainingSet:
+        """Learn the preprocessing from all of ``train``, and encode it.
+
+        Spark's trees draw their random numbers by partition and row position. The rows are
+        therefore laid out by their values alone, and ids, file order and cluster size cannot
+        change the model.
+        """
+        if not (total := train.count()):
+            raise NotReady("there are no training rows")
+        tasks = max(_MIN_TASKS, math.ceil(total / _ROWS_PER_TASK))
+        train = checkpoint(in_canonical_order(train.select(LABEL, *FEATURES), tasks))
+        preprocessing = Preprocessing.fit(train)
+
+        classes = len(preprocessing.labels)
+        position = F.array_position(F.lit(preprocessing.labels), F.col(LABEL)).cast("int")
+        balancing = F.lit([total / (classes * count) for count in preprocessing.label_counts])
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, classes)}}
+        rows = preprocessing.encode(train, LABEL).select(
+            array_to_vector("features").alias("features"),
+            (position - 1).cast("double").alias("label", metadata=nominal),
+            F.element_at(balancing, position).alias("weight"),
+        )
+        return cls(preprocessing, Examples(checkpoint(rows), total, classes))
+
     def fit(self, algorithm: Algorithm) -> AcuityModel:
         classifier = algorithm.fit(self.examples)
         return AcuityModel(algorithm.name, dict(algorithm.settings), self.preprocessing, classifier)
 
 
-@contextmanager
-def training_set(train: DataFrame) -> Iterator[TrainingSet]:
-    """Encode all of ``train`` and keep it on the executors for the block.
-
-    Spark's trees draw their random numbers by partition and row position. The rows are
-    therefore laid out by their values alone, and ids, file order and cluster size cannot
-    change the model.
-    """
-    preprocessing = Preprocessing.fit(train)
-    counts = preprocessing.label_counts
-    total, classes = sum(counts), len(counts)
-    small = min(_SMALL_TASKS, math.ceil(total / _ROWS_PER_SMALL_TASK))
-    tasks = max(small, math.ceil(total / _ROWS_PER_TASK))
-
-    position = F.array_position(F.lit(preprocessing.labels), F.col(LABEL)).cast("int")
-    balancing = F.lit([total / (classes * count) for count in counts])
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, classes)}}
-    rows = in_canonical_order(preprocessing.encode(train, LABEL), tasks).select(
-        array_to_vector("features").alias("features"),
-        (position - 1).cast("double").alias("label", metadata=nominal),
-        F.element_at(balancing, position).alias("weight"),
-    )
-    with cached(rows):
-        yield TrainingSet(preprocessing, Examples(rows, total, classes))
-
-
 def fit_model(train: DataFrame, algorithm: Algorithm) -> AcuityModel:
     """Fit one model, preprocessing included, on all of ``train``."""
-    with training_set(train) as prepared:
-        return prepared.fit(algorithm)
+    return TrainingSet.prepare(train).fit(algorithm)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.feeds import ENCOUNTER, TRIAGE
-from wardlake.layers.derived import Layers
-from wardlake.layers.gold import LABEL, current_encounters
+from wardlake.layers.access import open_layers
+from wardlake.layers.gold import LABEL
 from wardlake.ml import algorithms, monitoring, release, scoring, splits
 from wardlake.ml.algorithms import RANDOM_FOREST, Algorithm
 from wardlake.ml.features import CATEGORICAL, NUMERIC, Encoder, Imputer
@@ -24,7 +24,7 @@ from wardlake.ml.release import ACTUAL, CANDIDATE, INCUMBENT
 from wardlake.ml.splits import HOLDOUT, TEST, THREE_WAY, TRAIN, SplitPlan, side
 from wardlake.operators.joins import union_all
 from wardlake.session import run_concurrently
-from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
+from wardlake.sources.dataset import DEFAULT_CLOCK
 from wardlake.sources.files import materialize
 from wardlake.sources.tables import AppendTable
 from wardlake.sources.warehouse import open_warehouse
@@ -37,11 +37,11 @@ _IDS = ["event_id", *ENCOUNTER]
 
 
 def _triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Layers(spark, data_dir).silver(TRIAGE)
+    return open_layers(spark, data_dir).silver(TRIAGE)
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dataset(spark, data_dir).table("stored_predictions")
+    return open_layers(spark, data_dir).predictions()
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,9 +217,9 @@ def score_new_encounters(
 
 def scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current encounters without a prediction, with their features if those are unambiguous."""
-    triage = _triage(spark, data_dir)
-    unscored = scoring.unscored_encounters(current_encounters(triage), _predictions(spark, data_dir))
-    return scoring.scoring_input(unscored, triage)
+    layers = open_layers(spark, data_dir)
+    unscored = scoring.unscored_encounters(layers.current_encounters(), layers.predictions())
+    return scoring.scoring_input(unscored, layers.triage_training())
 
 
 def triage_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +229,8 @@ def triage_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_predictions_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions for current encounters, beside the actual acuity."""
-    patients = current_encounters(_triage(spark, data_dir))
-    return monitoring.current_predictions(_predictions(spark, data_dir), patients)
+    layers = open_layers(spark, data_dir)
+    return monitoring.current_predictions(layers.predictions(), layers.current_encounters())
 
 
 def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

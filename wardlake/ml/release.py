@@ -16,7 +16,7 @@ from wardlake.layers.gold import LABEL
 from wardlake.ml import splits
 from wardlake.ml.algorithms import ALGORITHMS, RANDOM_FOREST, Algorithm
 from wardlake.ml.metrics import BASELINE, Scores, beats_baseline, evaluate, no_worse
-from wardlake.ml.model import AcuityModel, TrainingSet, fit_model, training_set
+from wardlake.ml.model import AcuityModel, TrainingSet, fit_model
 from wardlake.ml.registry import ModelRegistry
 from wardlake.ml.splits import TEST, TRAIN, VALIDATION, side
 from wardlake.session import run_concurrently
@@ -144,8 +144,8 @@ def compare_models(
     spark = triage.sparkSession
     rows = materialize(splits.assign_split(triage, splits.THREE_WAY))
     sizes = splits.require_ready(rows, splits.THREE_WAY)
-    with training_set(side(rows, TRAIN)) as prepared:
-        fits = run_concurrently(spark, [partial(_timed_fit, prepared, a) for a in algorithms])
+    prepared = TrainingSet.prepare(side(rows, TRAIN))
+    fits = run_concurrently(spark, [partial(_timed_fit, prepared, a) for a in algorithms])
     models = {model.algorithm: model for model, _ in fits}
     validation = evaluate_models(models, side(rows, VALIDATION)).scores
     chosen = min(models, key=lambda name: (-validation[name]["f1_macro"], name))

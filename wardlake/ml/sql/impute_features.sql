@@ -1,6 +1,6 @@
 -- Gaps filled with the training side's medians and most frequent values.
 WITH labelled AS (
-    SELECT s.split, t.* REPLACE (nullif(temperature_c, 'NaN'::DOUBLE) AS temperature_c)
+    SELECT s.split, t.* REPLACE (if(isnan(temperature_c), NULL, temperature_c) AS temperature_c)
     FROM ${patient_holdout_split} s JOIN ${silver_triage} t USING (event_id)
 ), train AS (
     SELECT * FROM labelled WHERE split = 'train'

@@ -23,8 +23,8 @@ def overlapping_pairs(
 ) -> DataFrame:
     """Each pair of one key's intervals in which both start strictly before the other ends.
 
-    Returns the two rows as structs ``first`` and ``second``, where ``first`` starts no later.
-    ``identity`` is a unique column.
+    A pair has the key, and the other columns of its two rows with the suffixes ``_a`` and
+    ``_b``. Row ``a`` has the smaller ``identity``, which is a unique column.
 
     Two intervals overlap only if the later start lies inside the other interval. So each
     interval is filed under the one or two cells it touches on a time grid just coarse enough
@@ -32,33 +32,40 @@ def overlapping_pairs(
     Only near neighbours in time are ever compared, however many intervals a key has, and the
     cells of a large key are salted so that many tasks share its pairs.
     """
-    spans = intervals.select(
-        key,
-        F.col(identity).alias("_id"),
-        F.unix_micros(start).alias("_start"),
-        F.unix_micros(end).alias("_end"),
-        F.struct(*intervals.columns).alias("_row"),
-    ).withColumn("_level", _grid_level(F.col("_end") - F.col("_start")))
+    details = [column for column in intervals.columns if column != key]
+    spans = intervals.withColumn("_level", _grid_level(F.unix_micros(end) - F.unix_micros(start)))
     salts = F.least(F.ceil(F.count("*") / _INTERVALS_PER_SALT), F.lit(_MAX_SALTS))
-    profile = spans.groupBy(key).agg(F.collect_set("_level").alias("_levels"), salts.alias("_salts"))
-    spans = spans.join(profile, key)
-
-    def cell(instant: str) -> Column:
-        return F.expr(f"IF(_level < 0, 0, shiftright({instant}, _level))")
+    grids = spans.groupBy(key).agg(F.collect_set("_level").alias("_levels"), salts.alias("_salts"))
+    spans = spans.join(grids, key)
 
-    filed = spans.withColumn(
-        "_cell", F.explode(F.sequence(cell("_start"), cell("_end")))
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    probes = spans.withColumn("_level", F.explode("_levels")).withColumns(
-        {"_cell": cell("_start"), "_salt": F.pmod(F.xxhash64("_id"), F.col("_salts"))}
+    filed = (
+        spans.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end))))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+        .alias("earlier")
     )
-    return (
-        filed.alias("a")
-        .join(probes.alias("b"), [key, "_level", "_cell", "_salt"])
-        .where("a._start < b._start OR (a._start = b._start AND a._id < b._id)")
-        .where("(a._end IS NULL OR b._start < a._end) AND (b._end IS NULL OR a._start < b._end)")
-        .select(F.col("a._row").alias("first"), F.col("b._row").alias("second"))
+    probes = (
+        spans.withColumn("_level", F.explode("_levels"))
+        .withColumns({"_cell": _cell(start), "_salt": F.pmod(F.xxhash64(identity), "_salts")})
+        .alias("later")
     )
+    pairs = (
+        filed.join(probes, [key, "_level", "_cell", "_salt"])
+        .where(f"(earlier.{start}, earlier.{identity}) < (later.{start}, later.{identity})")
+        .where(f"earlier.{end} IS NULL OR later.{start} < earlier.{end}")
+        .where(f"later.{end} IS NULL OR earlier.{start} < later.{end}")
+    )
+    return pairs.selectExpr(
+        key,
+        *(
+            f"IF(earlier.{identity} {order} later.{identity}, earlier.{c}, later.{c}) AS {c}_{row}"
+            for c in details
+            for row, order in (("a", "<"), ("b", ">"))
+        ),
+    )
+
+
+def _cell(instant: str) -> Column:
+    return F.expr(f"IF(_level < 0, 0, shiftright(unix_micros({instant}), _level))")
 
 
 def _grid_level(length: Column) -> Column:

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.feeds import COMPLAINTS, TRIAGE, Feed
+from wardlake.feeds import COMPLAINTS, TRIAGE
 from wardlake.ml.registry import ModelRegistry
 from wardlake.ml.release import GateFailed, train_and_release
 from wardlake.ml.scoring import score_current_encounters
@@ -20,6 +19,7 @@ from wardlake.plans.views import ViewLayout, publish_views
 from wardlake.quality.reconciliation import reconcile_landing
 from wardlake.quality.validation import FAIL, PASS, check_result, validate
 from wardlake.session import run_concurrently
+from wardlake.sources.dataset import Dataset
 from wardlake.sources.landing import LandingArea
 from wardlake.sources.warehouse import Warehouse
 from wardlake.text.chunks import load_policies
@@ -35,14 +35,16 @@ class DailyRun:
     The tasks share nothing but stored files, so a scheduler may also call them one by one.
     """
 
-    run_id: str
-    as_of: datetime
-    feeds: Mapping[Feed, DataFrame]
-    policies: DataFrame
-    lexicon: DataFrame
+    inputs: Dataset
     landing: LandingArea
     warehouse: Warehouse
     views: ViewLayout
+    as_of: datetime
+
+    @property
+    def run_id(self) -> str:
+        """The UTC date of ``as_of``: there is one run a day."""
+        return self.as_of.astimezone(UTC).strftime("%Y%m%d")
 
     def run(self) -> DataFrame:
         """Run all tasks in the order they depend on each other; return the validation report."""
@@ -56,21 +58,24 @@ class DailyRun:
         return self.validate()
 
     def land(self) -> None:
-        self.landing.ensure_published(self.feeds, self.run_id)
+        self.landing.ensure_published(self.inputs.feeds(), self.run_id)
 
     def refresh(self) -> None:
         Refresh(self.landing, self.warehouse).run(self.as_of)
 
     def categorize_complaints(self) -> None:
         complaints = self.warehouse.silver[COMPLAINTS].read()
-        update_categories(self.warehouse.complaint_categories, complaints, self.lexicon)
+        lexicon = self.inputs.table("complaint_lexicon")
+        update_categories(self.warehouse.complaint_categories, complaints, lexicon)
 
     def update_policy_chunks(self) -> None:
-        load_policies(self.warehouse.policy_chunks, self.warehouse.policy_chunk_log, self.policies)
+        policies = self.inputs.table("policy_documents")
+        load_policies(self.warehouse.policy_chunks, self.warehouse.policy_chunk_log, policies)
 
     def train_and_score(self) -> None:
-        """Train once per run. Without a sound candidate nothing is scored, and validation says so."""
-        registry, triage = ModelRegistry(self.warehouse.models), self.warehouse.silver[TRIAGE].read()
+        """Train once per run. Without a sound candidate nothing is scored; validation shows it."""
+        registry = ModelRegistry(self.warehouse.models)
+        triage = self.warehouse.silver[TRIAGE].read()
         released = {entry.get("run_id") for entry in registry.entries() if entry["version"]}
         if self.run_id not in released:
             try:

@@ -19,7 +19,7 @@ from wardlake.plans.refresh import Refresh, backfill
 from wardlake.quality.validation import asset_status
 from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
 from wardlake.sources.landing import LandingArea
-from wardlake.sources.replay import DELIVERY, before_and_after, in_equal_parts, replay
+from wardlake.sources.replay import DELIVERY, before_and_after, in_equal_parts, replay_as_files
 from wardlake.sources.warehouse import Warehouse, open_warehouse
 from wardlake.streaming.job import INITIAL_BATCH
 
@@ -47,7 +47,7 @@ def lakehouse_refresh(
     warehouse = open_warehouse(spark, out_dir)
     refresh = Refresh(_landing(warehouse), warehouse)
     feeds, plan = Dataset(spark, data_dir).feeds(), before_and_after(second_delivery_from)
-    replay(refresh.landing, feeds, plan, lambda: refresh.run(as_of))
+    replay_as_files(refresh.landing, feeds, plan, lambda: refresh.run(as_of))
     return warehouse.gold["patient_360"].read()
 
 
@@ -67,7 +67,7 @@ def continuous_refresh(
     refresh = Refresh(_landing(warehouse), warehouse, lateness=None)
     feeds = in_equal_parts(Dataset(spark, data_dir).feeds(), deliveries)
     with ContinuousRefresh(refresh, timedelta(milliseconds=200), lambda: as_of) as running:
-        replay(refresh.landing, feeds, F.col(DELIVERY), running.wait_until_current)
+        replay_as_files(refresh.landing, feeds, F.col(DELIVERY), running.wait_until_current)
     return warehouse.gold["patient_360"].read()
 
 
@@ -106,14 +106,5 @@ def daily_run(
     The validation report is stored in the warehouse and logged; it doesn't stop this query.
     """
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, out_dir)
-    DailyRun(
-        run_id=as_of.astimezone(UTC).strftime("%Y%m%d"),
-        as_of=as_of,
-        feeds=data.feeds(),
-        policies=data.table("policy_documents"),
-        lexicon=data.table("complaint_lexicon"),
-        landing=_landing(warehouse),
-        warehouse=warehouse,
-        views=layout or _own_layout(warehouse),
-    ).run()
+    DailyRun(data, _landing(warehouse), warehouse, layout or _own_layout(warehouse), as_of).run()
     return asset_status(spark, warehouse.snapshot(), warehouse.assets())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds import ADT, FEEDS, TRIAGE, VITALS
 from wardlake.layers import gold, silver
-from wardlake.layers.derived import Layers
+from wardlake.layers.access import Layers
 from wardlake.operators.joins import side_by_side
 from wardlake.quality import acceptance, accounting, reconciliation, validation
 from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
@@ -80,7 +80,7 @@ def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     assets = _derived_assets(layers, DEFAULT_CLOCK)
     if "patient_360" in assets:
-        assets["patient_360"] = gold.current_encounters(assets["silver_triage"])
+        assets["patient_360"] = layers.current_encounters()
     return reconciliation.reconcile_runs(layers.table("run_manifests"), assets)
 
 

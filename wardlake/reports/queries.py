@@ -1,4 +1,4 @@
-"""The dashboard datasets, computed from a folder of feed tables."""
+"""The dashboard datasets, from a warehouse or from a folder of feed tables."""
 
 from __future__ import annotations
 
@@ -8,105 +8,106 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds import ADT, FEEDS, TRIAGE, VITALS
 from wardlake.functions.time import DAY
-from wardlake.layers.derived import Layers
-from wardlake.layers.gold import current_encounters
+from wardlake.layers.access import open_layers
 from wardlake.reports import alerts, census, flow, forecast, job_health
 from wardlake.reports.common import Panel
 from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
 
-DEFAULT_PANEL = Panel(DEFAULT_CLOCK)
-
 
 def department_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted patients and their active alerts per department."""
-    return census.department_census(Layers(spark, data_dir).monitored_patients())
+    return census.department_census(open_layers(spark, data_dir).monitored_patients())
 
 
 def busiest_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments ranked by their number of admitted patients."""
-    return census.busiest_departments(Layers(spark, data_dir).located_patients())
+    return census.busiest_departments(open_layers(spark, data_dir).located_patients())
 
 
 def ed_patient_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients are in the emergency department now."""
-    return census.emergency_patients(Layers(spark, data_dir).located_patients())
+    return census.emergency_patients(open_layers(spark, data_dir).located_patients())
 
 
 def triage_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per acuity of their latest accepted triage."""
-    return census.triage_mix(current_encounters(Layers(spark, data_dir).silver(TRIAGE)))
+    return census.triage_mix(open_layers(spark, data_dir).current_encounters())
 
 
 def acuity_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acuity mix of each department's admitted patients."""
-    return census.acuity_by_department(Layers(spark, data_dir).located_patients())
+    return census.acuity_by_department(open_layers(spark, data_dir).located_patients())
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: known, admitted and intensive-care patients, and their mean acuity."""
-    return census.executive_summary(Layers(spark, data_dir).located_patients())
+    return census.executive_summary(open_layers(spark, data_dir).located_patients())
 
 
-def alert_activity(spark: SparkSession, data_dir: str, panel: Panel = DEFAULT_PANEL) -> DataFrame:
-    """The past week's newest hour-and-source groups of live alerts."""
-    return alerts.alert_activity(Layers(spark, data_dir).live_alerts(), panel)
+def alert_activity(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK, **panel: int
+) -> DataFrame:
+    """The newest hour-and-source groups of live alerts; ``panel`` sets ``days`` and ``limit``."""
+    return alerts.alert_activity(open_layers(spark, data_dir).live_alerts(), Panel(as_of, **panel))
 
 
 def alert_hourly_totals(
-    spark: SparkSession, data_dir: str, panel: Panel = DEFAULT_PANEL
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK, **panel: int
 ) -> DataFrame:
     """The groups of ``alert_activity`` totalled per hour, for its trend line."""
-    return alerts.hourly_totals(alert_activity(spark, data_dir, panel))
+    return alerts.hourly_totals(alert_activity(spark, data_dir, as_of, **panel))
 
 
 def alert_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live alerts per sending system."""
-    return alerts.alert_sources(Layers(spark, data_dir).live_alerts())
+    return alerts.alert_sources(open_layers(spark, data_dir).live_alerts())
 
 
 def latest_alerts(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The newest live alerts with their readings."""
-    return alerts.latest_alerts(Layers(spark, data_dir).live_alerts(), n)
+    return alerts.latest_alerts(open_layers(spark, data_dir).live_alerts(), n)
 
 
 def alerts_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and alerts per day and the department where they were taken."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return alerts.alerts_by_location(layers.silver(VITALS), layers.silver(ADT))
 
 
 def flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, transfers and discharges per hour, over the whole history."""
-    return flow.flow_by_hour(Layers(spark, data_dir).department_hourly())
+    return flow.flow_by_hour(open_layers(spark, data_dir).department_hourly())
 
 
-def flow_pivot(spark: SparkSession, data_dir: str, panel: Panel = DEFAULT_PANEL) -> DataFrame:
-    """The past week's newest patient flow, with a column per event type."""
-    return flow.flow_pivot(flow_by_hour(spark, data_dir), panel)
+def flow_pivot(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK, **panel: int
+) -> DataFrame:
+    """The newest patient flow, a column per event type; ``panel`` sets ``days`` and ``limit``."""
+    return flow.flow_pivot(flow_by_hour(spark, data_dir), Panel(as_of, **panel))
 
 
 def daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triaged arrivals and distinct patients per day."""
-    return flow.daily_arrivals(Layers(spark, data_dir).silver(TRIAGE))
+    return flow.daily_arrivals(open_layers(spark, data_dir).silver(TRIAGE))
 
 
 def hourly_census(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
     """How many encounters each department held at every full hour."""
-    return flow.hourly_census(Layers(spark, data_dir).history(), as_of)
+    return flow.hourly_census(open_layers(spark, data_dir).history(), as_of)
 
 
 def approx_department_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per department, for each day and its trailing week."""
-    return flow.department_patients(Layers(spark, data_dir).silver(ADT))
+    return flow.department_patients(open_layers(spark, data_dir).silver(ADT))
 
 
 def approx_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, estimated median and tail of the length of stay in each department."""
-    return flow.stay_percentiles(Layers(spark, data_dir).history())
+    return flow.stay_percentiles(open_layers(spark, data_dir).history())
 
 
 def _admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.admission_series(Layers(spark, data_dir).department_hourly())
+    return forecast.admission_series(open_layers(spark, data_dir).department_hourly())
 
 
 def hourly_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def source_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """The age of each feed's newest accepted event, and whether that is a worry."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return job_health.source_freshness({feed.name: layers.silver(feed) for feed in FEEDS}, as_of)
 
 

@@ -23,7 +23,7 @@ MANIFEST_SCHEMA = schema_of(
     row_counts=schema_of(**{feed.name: LONG for feed in FEEDS}),
 )
 
-_SCHEMAS = {feed.input_table: feed.stamped_schema for feed in FEEDS} | {
+INPUT_SCHEMAS = {feed.input_table: feed.stamped_schema for feed in FEEDS} | {
     "landing_lines": schema_of(line_id=LONG, file_path=STRING, line_no=INT, line_text=STRING),
     "run_manifests": MANIFEST_SCHEMA,
     "job_runs": schema_of(
@@ -68,7 +68,7 @@ class Dataset:
         return self._location(name).exists()
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self._location(name).uri)
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._location(name).uri)
 
     def feed(self, feed: Feed) -> DataFrame:
         """Every delivered record of the feed, with its delivery stamp."""

@@ -97,7 +97,7 @@ def _checkpoint_area(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
     """Where a job keeps its tables: the folder it was given, or else a scratch folder."""
-    return Location(spark, out_dir) if out_dir else scratch_folder(spark)
+    return Location(spark, str(out_dir)) if out_dir else scratch_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -108,3 +108,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     target = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(target.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(target.uri)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into shared storage, keeping their partitions and their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_checkpoint_area(rows.sparkSession))
+    return rows.checkpoint()

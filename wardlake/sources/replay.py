@@ -1,20 +1,24 @@
-"""Replaying archived feed tables into a landing area, one delivery after another.
+"""Replaying archived feed tables, one delivery after another.
 
 This is how an incremental job is backfilled or rehearsed. A delivery plan is a column that
-gives each record a run id; the ids sort in arrival order.
+names each record's delivery with digits; the names sort in arrival order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.feeds import ARRIVAL_ORDER, Feed
+from wardlake.functions.text import zero_padded
 from wardlake.functions.time import utc_date
+from wardlake.session import run_concurrently
 from wardlake.sources.landing import LandingArea
+from wardlake.sources.tables import AppendTable
 
 DELIVERY = "delivery"
 
@@ -28,7 +32,7 @@ def landing_day() -> Column:
 
 def before_and_after(moment: datetime) -> Column:
     """Two deliveries: what landed before ``moment``, then the rest."""
-    return F.when(F.col("landed_at") < moment, "part-001").otherwise("part-002")
+    return F.when(F.col("landed_at") < moment, "001").otherwise("002")
 
 
 def equal_parts(records: DataFrame, parts: int) -> Column:
@@ -41,7 +45,7 @@ def equal_parts(records: DataFrame, parts: int) -> Column:
     for part in range(1, parts if arrivals else 0):
         cut = F.lit(arrivals[len(arrivals) * part // parts]).cast("array<long>")
         number += (arrival >= cut).cast("int")
-    return F.concat(F.lit("part-"), F.lpad(number.cast("string"), 3, "0"))
+    return zero_padded(number, 3)
 
 
 def in_equal_parts(records: Mapping[Feed, DataFrame], parts: int) -> dict[Feed, DataFrame]:
@@ -51,7 +55,7 @@ def in_equal_parts(records: Mapping[Feed, DataFrame], parts: int) -> dict[Feed,
     }
 
 
-def replay(
+def replay_as_files(
     landing: LandingArea,
     records: Mapping[Feed, DataFrame],
     plan: Column,
@@ -72,3 +76,27 @@ def replay(
         consume()
     if not published and not run_ids:
         consume()
+
+
+def replay_as_batches(
+    tables: Mapping[Feed, AppendTable],
+    records: Mapping[Feed, DataFrame],
+    plan: Column,
+    consume: Callable[[], object],
+) -> None:
+    """Like ``replay_as_files``, but each delivery becomes a batch of the feed's raw table."""
+    staged = {feed: tables[feed].location.unique_child("_replay") for feed in records}
+    writes = [
+        partial(rows.withColumn(DELIVERY, plan).write.parquet, staged[feed].uri, partitionBy=DELIVERY)
+        for feed, rows in records.items()
+    ]
+    run_concurrently(next(iter(staged.values())).spark, writes)
+    deliveries = {feed: folder.partition_values(DELIVERY) for feed, folder in staged.items()}
+    names = sorted(set().union(*deliveries.values()))
+    for name in names:
+        for feed, folder in staged.items():
+            if name in deliveries[feed]:
+                tables[feed].adopt(folder / f"{DELIVERY}={name}", feed.stamped_schema, int(name))
+        consume()
+    if not names:
+        consume()

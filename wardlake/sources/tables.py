@@ -8,6 +8,7 @@ lives on a file system that renames folders atomically, as streaming checkpoints
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
@@ -21,7 +22,7 @@ Summary = dict[str, Any]
 _METADATA_FILE = "_write.json"
 
 
-class Table:
+class Table(ABC):
     """Numbered folders of Parquet files; subclasses say which of them make up the table."""
 
     label: str
@@ -62,8 +63,16 @@ class Table:
         """One glob that matches the table's data, for use in SQL."""
         return (self.location / f"{{{','.join(self._live_folders())}}}").uri
 
+    def superseded(self) -> list[Location]:
+        """The folders that newer writes have replaced, for a retention policy to expire."""
+        if not (numbers := self.numbers()):
+            return []
+        live = {folder.split("/")[0] for folder in self._live_folders()}
+        return [self.folder(number) for number in numbers if f"{self.label}={number}" not in live]
+
+    @abstractmethod
     def _live_folders(self) -> list[str]:
-        raise NotImplementedError
+        """The folders that hold the table's rows, relative to its location."""
 
     def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [(self.location / folder).uri for folder in folders]
@@ -100,6 +109,15 @@ class AppendTable(Table):
         """
         return self._publish(batch, rows.schema, rows.write.parquet, summarize)
 
+    def adopt(self, files: Location, schema: StructType, batch: int) -> None:
+        """Take over a folder of Parquet files as the given batch, unless it is there already."""
+        spark = self.location.spark
+        self._publish(batch, schema, lambda path: files.move_to(Location(spark, path)), dict)
+
+    def stream(self, schema: StructType) -> DataFrame:
+        """The given columns as a stream that takes each batch once; the table may come later."""
+        return self.location.spark.readStream.schema(schema).parquet(self.path_pattern())
+
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         return self._read(self.schema(), [f"{self.label}={batch}" for batch in batches])
 

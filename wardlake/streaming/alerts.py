@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,9 @@ from pyspark.sql import functions as F
 
 from wardlake.feeds import ADT, TRIAGE, VITALS, Feed
 from wardlake.layers import gold
-from wardlake.layers.bronze import identified
 from wardlake.operators.caching import cached
 from wardlake.operators.joins import prefilter, union_all, union_labelled
 from wardlake.session import run_concurrently
-from wardlake.sources.landing import LandingArea
 from wardlake.sources.tables import AppendTable, SnapshotTable
 from wardlake.streaming.dedup import NewEvents, SilverWriter
 from wardlake.streaming.job import StreamJob
@@ -21,8 +20,8 @@ from wardlake.streaming.job import StreamJob
 ALERT_FEEDS = (TRIAGE, VITALS, ADT)
 
 
-def live_alerts_job(landing: LandingArea, alerts: SnapshotTable) -> StreamJob:
-    """Raise and clear alerts after each micro-batch. Accepted events are kept inside ``alerts``.
+def live_alerts_job(raw: Mapping[Feed, AppendTable], alerts: SnapshotTable) -> StreamJob:
+    """Raise and clear alerts after each micro-batch from tables of stamped records, like bronze.
 
     The three feeds are sources of one query, so a single writer updates the list and a batch
     number means the same for all of them.
@@ -34,17 +33,14 @@ def live_alerts_job(landing: LandingArea, alerts: SnapshotTable) -> StreamJob:
         return SilverWriter(feed, silver[feed]).append(own, batch)
 
     def apply_batch(records: DataFrame, batch: int) -> None:
-        with cached(identified(records)) as parsed:
-            appends = [partial(append, feed, parsed, batch) for feed in ALERT_FEEDS]
+        with cached(records):
+            appends = [partial(append, feed, records, batch) for feed in ALERT_FEEDS]
             new = run_concurrently(records.sparkSession, appends)
         events = {feed: table.read() for feed, table in silver.items()}
         current = _revised(alerts.read(), events, new) if alerts.exists() else _alerts(events)
         alerts.replace(current, batch)
 
-    sources = {
-        feed.name: landing.stream(feed).select(feed.stamped_schema.fieldNames())
-        for feed in ALERT_FEEDS
-    }
+    sources = {feed.name: raw[feed].stream(feed.stamped_schema) for feed in ALERT_FEEDS}
     return StreamJob(union_labelled(sources, "_feed"), apply_batch, alerts)
 
 

@@ -20,10 +20,8 @@ from wardlake.feeds import Feed
 from wardlake.functions.time import DAY, micros
 from wardlake.layers.bronze import identified
 from wardlake.layers.silver import VALUE_RULES, accept, first_arrivals
-from wardlake.operators.caching import cached
 from wardlake.operators.expectations import RuleCounter, fails_any
 from wardlake.operators.joins import prefilter, union_all
-from wardlake.sources.landing import LandingArea
 from wardlake.sources.tables import AppendTable, Summary
 from wardlake.streaming.job import StreamJob
 
@@ -66,19 +64,14 @@ class SilverWriter:
         """The punctual records that broke a rule. Their ids count as seen, too."""
         return AppendTable(self.table.location / "rejected")
 
-    def append(self, bronze: DataFrame, batch: int) -> NewEvents:
+    def append(self, records: DataFrame, batch: int) -> NewEvents:
         """Store the batch's punctual, unseen, valid events. Only earlier batches are consulted."""
         if not self.table.has(batch):
-            self._write(bronze, batch)
+            self._write(identified(records), batch)
         summary = self.table.summary(batch)
         log.info("%s: %s", self.table.folder(batch).uri, summary)
         return NewEvents(self.table.read_batches([batch]), summary["checked_rows"])
 
-    def append_landed(self, records: DataFrame, batch: int) -> NewEvents:
-        """``append`` for records straight from landed files, which are parsed only once."""
-        with cached(identified(records.select(self.feed.stamped_schema.fieldNames()))) as bronze:
-            return self.append(bronze, batch)
-
     def _write(self, bronze: DataFrame, batch: int) -> None:
         rules = VALUE_RULES[self.feed]
         earlier = [number for number in self.table.numbers() if number < batch]
@@ -134,6 +127,6 @@ class SilverWriter:
         return union_all(rows.where(remembered).select("event_id") for rows in stored)
 
 
-def silver_job(landing: LandingArea, writer: SilverWriter) -> StreamJob:
-    """Stream a feed's landed files straight into its silver table."""
-    return StreamJob(landing.stream(writer.feed), writer.append_landed, writer.table)
+def silver_job(raw: AppendTable, writer: SilverWriter) -> StreamJob:
+    """Stream a table of stamped records, such as bronze, into the writer's silver table."""
+    return StreamJob(raw.stream(writer.feed.stamped_schema), writer.append, writer.table)

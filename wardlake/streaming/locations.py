@@ -6,9 +6,6 @@ rewrites only their days. No event is too late: an old one takes its place in th
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +16,6 @@ from wardlake.layers.silver import LOCATION_FIELDS, location_history
 from wardlake.operators.history import START, revise_versions
 from wardlake.operators.joins import prefilter
 from wardlake.operators.merge import upsert_days
-from wardlake.sources.landing import LandingArea
 from wardlake.sources.tables import AppendTable, DailyTable
 from wardlake.streaming.dedup import NewEvents, SilverWriter
 from wardlake.streaming.job import StreamJob
@@ -57,25 +53,21 @@ def merge_hourly_counts(hourly: DailyTable, silver: AppendTable, new: NewEvents,
     upsert_days(hourly, department_hourly(touched), HOURLY_KEY, utc_date("event_hour"), batch)
 
 
-def _adt_job(
-    landing: LandingArea,
-    silver: AppendTable,
-    target: DailyTable,
-    merge: Callable[[NewEvents, int], None],
-) -> StreamJob:
+def history_job(raw: AppendTable, history: DailyTable) -> StreamJob:
+    """Maintain ``history`` from a table of stamped ADT records, such as bronze."""
+    events = SilverWriter(ADT, AppendTable(history.location / "events"))
+
     def apply_batch(records: DataFrame, batch: int) -> None:
-        merge(SilverWriter(ADT, silver).append_landed(records, batch), batch)
+        merge_history(history, events.append(records, batch), batch)
 
-    return StreamJob(landing.stream(ADT), apply_batch, target)
+    return StreamJob(raw.stream(ADT.stamped_schema), apply_batch, history)
 
 
-def history_job(landing: LandingArea, history: DailyTable) -> StreamJob:
-    """Maintain ``history`` from landed ADT files. Its accepted events are kept inside it."""
-    silver = AppendTable(history.location / "events")
-    return _adt_job(landing, silver, history, partial(merge_history, history))
+def hourly_counts_job(raw: AppendTable, hourly: DailyTable) -> StreamJob:
+    """Maintain ``hourly`` from a table of stamped ADT records, such as bronze."""
+    events = SilverWriter(ADT, AppendTable(hourly.location / "events"))
 
+    def apply_batch(records: DataFrame, batch: int) -> None:
+        merge_hourly_counts(hourly, events.table, events.append(records, batch), batch)
 
-def hourly_counts_job(landing: LandingArea, hourly: DailyTable) -> StreamJob:
-    """Maintain ``hourly`` from landed ADT files. Its accepted events are kept inside it."""
-    silver = AppendTable(hourly.location / "events")
-    return _adt_job(landing, silver, hourly, partial(merge_hourly_counts, hourly, silver))
+    return StreamJob(raw.stream(ADT.stamped_schema), apply_batch, hourly)

@@ -1,6 +1,6 @@
 """The streaming jobs, run over a replay of archived feed tables.
 
-Each function lands its feeds delivery by delivery under ``out_dir``, or in a scratch folder.
+Each function replays its feeds delivery by delivery under ``out_dir``, or in a scratch folder.
 After every delivery the stream is started from its checkpoint, catches up and stops. The stored
 table is returned; calling again with the same ``out_dir`` resumes where the last call stopped.
 """
@@ -15,7 +15,13 @@ from wardlake.sources import partner_json
 from wardlake.sources.dataset import Dataset
 from wardlake.sources.files import output_folder
 from wardlake.sources.landing import LandingArea
-from wardlake.sources.replay import DELIVERY, in_equal_parts, landing_day, replay
+from wardlake.sources.replay import (
+    DELIVERY,
+    in_equal_parts,
+    landing_day,
+    replay_as_batches,
+    replay_as_files,
+)
 from wardlake.sources.tables import AppendTable, DailyTable, SnapshotTable
 from wardlake.streaming.alerts import ALERT_FEEDS, live_alerts_job
 from wardlake.streaming.dedup import Lateness, SilverWriter, silver_job
@@ -33,7 +39,7 @@ def _ingest(spark: SparkSession, data_dir: str, feed: Feed, out_dir: str | None)
     landing, table = LandingArea(root / "landing"), AppendTable(root / f"bronze_{feed.name}")
     records = in_equal_parts(Dataset(spark, data_dir).feeds(feed), BRONZE_DELIVERIES)[feed]
     unstamped = {feed: records.select(*feed.fields, DELIVERY)}
-    replay(landing, unstamped, F.col(DELIVERY), bronze_job(landing, feed, table).catch_up)
+    replay_as_files(landing, unstamped, F.col(DELIVERY), bronze_job(landing, feed, table).catch_up)
     return table.read().select(feed.fields)
 
 
@@ -77,9 +83,10 @@ def _vitals_day_by_day(
     spark: SparkSession, data_dir: str, lateness: Lateness, out_dir: str | None
 ) -> DataFrame:
     root = output_folder(spark, out_dir)
-    landing, table = LandingArea(root / "landing"), AppendTable(root / "silver_vitals")
-    job = silver_job(landing, SilverWriter(VITALS, table, lateness))
-    replay(landing, Dataset(spark, data_dir).feeds(VITALS), landing_day(), job.catch_up)
+    raw, table = AppendTable(root / "raw_vitals"), AppendTable(root / "silver_vitals")
+    job = silver_job(raw, SilverWriter(VITALS, table, lateness))
+    vitals = Dataset(spark, data_dir).feeds(VITALS)
+    replay_as_batches({VITALS: raw}, vitals, landing_day(), job.catch_up)
     return table.read()
 
 
@@ -98,8 +105,9 @@ def stream_dedup_bounded(
     return stored.select(VITALS.fields)
 
 
-def _in_micro_batches(landing: LandingArea, feeds: dict[Feed, DataFrame], job: StreamJob) -> DataFrame:
-    replay(landing, in_equal_parts(feeds, MICRO_BATCHES), F.col(DELIVERY), job.catch_up)
+def _in_micro_batches(data: Dataset, raw: dict[Feed, AppendTable], job: StreamJob) -> DataFrame:
+    records = in_equal_parts(data.feeds(*raw), MICRO_BATCHES)
+    replay_as_batches(raw, records, F.col(DELIVERY), job.catch_up)
     return job.target.read()
 
 
@@ -108,9 +116,9 @@ def stream_location_history(
 ) -> DataFrame:
     """Maintain the location history batch by batch, from repeated and out-of-order events."""
     root = output_folder(spark, out_dir)
-    landing = LandingArea(root / "landing")
-    job = history_job(landing, DailyTable(root / "patient_location_history"))
-    return _in_micro_batches(landing, Dataset(spark, data_dir).feeds(ADT), job)
+    raw = AppendTable(root / "raw_adt")
+    job = history_job(raw, DailyTable(root / "patient_location_history"))
+    return _in_micro_batches(Dataset(spark, data_dir), {ADT: raw}, job)
 
 
 def stream_department_hourly(
@@ -118,14 +126,14 @@ def stream_department_hourly(
 ) -> DataFrame:
     """Maintain the hourly department counts batch by batch; a late event revises its hour."""
     root = output_folder(spark, out_dir)
-    landing = LandingArea(root / "landing")
-    job = hourly_counts_job(landing, DailyTable(root / "department_hourly"))
-    return _in_micro_batches(landing, Dataset(spark, data_dir).feeds(ADT), job)
+    raw = AppendTable(root / "raw_adt")
+    job = hourly_counts_job(raw, DailyTable(root / "department_hourly"))
+    return _in_micro_batches(Dataset(spark, data_dir), {ADT: raw}, job)
 
 
 def stream_live_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the live alert list from three streams, raising and clearing alerts."""
     root = output_folder(spark, out_dir)
-    landing = LandingArea(root / "landing")
-    job = live_alerts_job(landing, SnapshotTable(root / "live_alerts"))
-    return _in_micro_batches(landing, Dataset(spark, data_dir).feeds(*ALERT_FEEDS), job)
+    raw = {feed: AppendTable(root / f"raw_{feed.name}") for feed in ALERT_FEEDS}
+    job = live_alerts_job(raw, SnapshotTable(root / "live_alerts"))
+    return _in_micro_batches(Dataset(spark, data_dir), raw, job)

@@ -8,20 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds import COMPLAINTS
-from wardlake.layers.derived import Layers
+from wardlake.layers.access import open_layers
 from wardlake.sources.dataset import Dataset
 from wardlake.sources.warehouse import Warehouse, open_warehouse
 from wardlake.text import chunks, complaints
 
 
 def _complaints_and_lexicon(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     return layers.silver(COMPLAINTS), layers.table("complaint_lexicon")
 
 
 def complaint_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per keyword group, by ordered substring rules."""
-    return complaints.keyword_counts(Layers(spark, data_dir).silver(COMPLAINTS))
+    return complaints.keyword_counts(open_layers(spark, data_dir).silver(COMPLAINTS))
 
 
 def complaint_categories(
