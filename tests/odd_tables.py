@@ -33,8 +33,9 @@ TEXTS = [
     *("waterfall", "SEVERE head-ache, mild cough cough", "FIÈVRE", "cough2chest", "めまい", '"\\'),
 ]
 BODIES = [
-    *(None, "", " . .\u00a0.", "One", "One. Two.", "One. Two. Three", "Dose 2.5 mg.\n\tNext\u2003."),
-    *("One.. Changed\r\n. \u3000Three\u0085", ". ".join(f"s{number}" for number in range(205))),
+    *(None, "", " . .\u00a0.", "One", "One. Two.", "One. Two. Three"),
+    *("Dose 2.5 mg.\n\tNext\u2003.", "One.. Changed\r\n. \u3000Three\u0085"),
+    ". ".join(f"s{number}" for number in range(205)),
 ]
 FIELD_VALUES = {
     "encounter_id": ["E1"] * 6 + ["E2", "E2", "", None],
@@ -79,8 +80,9 @@ CSV_HEADERS = [
     "",
 ]
 CSV_CELLS = [
-    *("", " ", "72", " +072 ", "-3", "2147483648", "36.6", "36.", ".5", "1e2", '"36,6"', "YES", "0"),
-    *('"say ""hi"", ok"', ' " 81 " ', "2026-03-05T10:00:00+02:00", "2026-03-05T10:00:00", "n/a"),
+    *("", " ", "72", " +072 ", "-3", "2147483648", "36.6", "36.", ".5", "1e2", '"36,6"'),
+    *("YES", "0", '"say ""hi"", ok"', ' " 81 " '),
+    *("2026-03-05T10:00:00+02:00", "2026-03-05T10:00:00", "n/a"),
 ]
 
 
@@ -123,9 +125,9 @@ def _landing_lines(random: Random, rows: int) -> list[dict]:
     }
     files["events/triage/a.json"] = [_json_line(random) for _ in range(rows // 50)]
     for number, header in enumerate(CSV_HEADERS if rows else []):
-        lines = [",".join(random.choices(CSV_CELLS, k=random.randrange(9))) for _ in range(rows // 4)]
-        files[f"uploads/monitoring/{number}.csv"] = [header, *lines]
-    numbered = [(path, *line) for path, lines in files.items() for line in enumerate(lines, start=1)]
+        lines = [random.choices(CSV_CELLS, k=random.randrange(9)) for _ in range(rows // 4)]
+        files[f"uploads/monitoring/{number}.csv"] = [header, *map(",".join, lines)]
+    numbered = [(path, *line) for path, lines in files.items() for line in enumerate(lines, 1)]
     return [
         {"line_id": line_id, "file_path": path, "line_no": line_no, "line_text": text}
         for line_id, (path, line_no, text) in enumerate(numbered)

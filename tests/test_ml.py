@@ -17,7 +17,7 @@ from wardlake.layers.access import Layers
 from wardlake.ml import algorithms, metrics, queries, release, scoring, splits
 from wardlake.ml.model import PREDICTION, AcuityModel, fit_model
 from wardlake.ml.registry import ModelRegistry
-from wardlake.sources.files import materialize
+from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import AppendTable
 
 SMALL_FOREST = algorithms.RANDOM_FOREST.with_settings(numTrees=8, maxDepth=4)
@@ -61,8 +61,9 @@ def test_the_sample_is_the_lowest_hashes(spark, odd_dir):
     rows = run_definition("patient_draws", odd_dir).to_pylist()
     ranked = sorted((sample_hash(row), row["event_id"]) for row in rows)
     for n in (20, len(ranked) - 1, len(ranked)):
-        sample = values(queries.stable_sample(spark, odd_dir, n), "sample_hash", "event_id", "capped")
-        assert sample == [(*row, n < len(ranked)) for row in ranked[:n]]
+        sample = queries.stable_sample(spark, odd_dir, n)
+        expected = [(*row, n < len(ranked)) for row in ranked[:n]]
+        assert values(sample, "sample_hash", "event_id", "capped") == expected
 
 
 def test_a_patient_on_both_sides_is_refused(spark):

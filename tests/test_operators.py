@@ -76,7 +76,7 @@ def random_intervals(seed, count):
     lengths = [timedelta(microseconds=n) for n in (0, 1, 16, 2**32, 2**32 - 1)] + [HOUR, 90 * HOUR]
     starts = [at(random.randrange(-count, count) / 2) for _ in range(count)]
     return [
-        (random.choice("aaaaaaab"), n, start, None if n % 97 == 0 else start + random.choice(lengths))
+        (random.choice("aaaaaaab"), n, start, start + random.choice(lengths) if n % 97 else None)
         for n, start in enumerate(starts)
     ]
 
@@ -157,6 +157,26 @@ def test_prefilter_broadcasts_only_a_batch_of_bounded_size(spark):
     assert joins.prefilter(stored, batch, ["key"], joins.MAX_BROADCAST_KEYS + 1) is stored
 
 
+def test_a_lookup_join_lets_spark_split_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(100_000, numPartitions=8).selectExpr("id", "IF(id % 50 = 0, id, 1) AS key")
+    joined = joins.lookup_join(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 100_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_hot_key_is_spread_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(100_000).selectExpr("'hot' AS key", "timestamp_seconds(id) AS ts", "id")
+    chained = with_next(rows, ["key"], ["ts", "id"], "id", "next")
+    per_task = chained.groupBy(F.spark_partition_id()).agg(F.count("next").alias("rows"))
+    assert max(values(per_task, "rows")) < 20_000
+
+
 def test_a_null_rule_fails(spark):
     rows = frame(spark, "x int", [(1,), (7,), (-1,), (None,)])
     rules = {"positive": "x > 0", "small": "x < 5"}

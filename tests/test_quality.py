@@ -73,8 +73,8 @@ def test_a_missing_table_fails_its_checks_and_the_others_go_on(spark, assets):
 
 
 def test_a_warning_does_not_fail(spark):
-    report = frame(spark, "check_name string, violations long, status string", [("beds", 2, "warn")])
-    validation.require_passing(report)
+    violations = frame(spark, "beds long", [(2,)])
+    validation.require_passing(validation.check_result("shared", violations, validation.WARN))
 
 
 def test_reconciliation_fails_only_the_damaged_assets(spark, assets, table):
@@ -92,11 +92,12 @@ def test_reconciliation_fails_only_the_damaged_assets(spark, assets, table):
 
 
 def test_a_reading_borrowed_from_another_encounter_is_found(spark):
-    schema = "patient_id string, encounter_id string, {} timestamp"
+    schema = """patient_id string, encounter_id string, {} timestamp,
+        is_currently_admitted boolean, current_department string"""
     patients = [("P1", "E2", at(0)), ("P2", "E1", at(0)), ("P3", "E1", None)]
     vitals = [("P1", "E1", at(0)), ("P2", "E1", at(0))]
-    found = acceptance.inconsistent_vitals(
+    figures = acceptance.snapshot_figures(
         frame(spark, schema.format("latest_vital_ts"), patients),
         frame(spark, schema.format("event_ts"), vitals),
     )
-    assert values(found, "patient_id") == ["P1"]
+    assert values(figures, "inconsistent_current_vitals") == [1]

@@ -47,8 +47,8 @@ def rhythm(hour):
 
 
 def test_the_seasonal_model_learns_the_daily_rhythm_despite_a_stray_old_event(spark):
-    hours = [(at(hour), rhythm(hour)) for hour in range(14 * 24)]
-    coming = values(forecast.seasonal_forecast(frame(spark, SERIES, [(at(days=-9_000), 1), *hours])))
+    hours = [(at(days=-9_000), 1)] + [(at(hour), rhythm(hour)) for hour in range(14 * 24)]
+    coming = values(forecast.seasonal_forecast(frame(spark, SERIES, hours)))
     assert len(coming) == 12
     for hour, (ts, estimate, low, high, _) in enumerate(coming, start=14 * 24):
         assert ts == at(hour)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tests.building import at, files_under, frame, values
 from wardlake.functions.time import utc_date
 from wardlake.operators.merge import MergeError, insert_new, upsert_days, upsert_logged
-from wardlake.sources.files import scratch_folder
+from wardlake.sources.files import Location
+from wardlake.sources.scratch import ScratchFolder, materialized
 from wardlake.sources.tables import AppendTable, DailyTable, SnapshotTable
 
 
@@ -16,11 +17,18 @@ def pairs(spark):
 
 
 def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
-    folder = scratch_folder(spark)
+    folder = ScratchFolder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.uri.startswith(shared)
 
 
+def test_rows_materialized_for_a_block_are_gone_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        file = Location(spark, rows.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_repeated_batch_is_written_once(root, pairs):
     table = AppendTable(root)
     for batch in (0, 0, 1):

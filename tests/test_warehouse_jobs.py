@@ -120,6 +120,16 @@ def test_unsafe_schema_names_are_refused(schema):
         ViewLayout.unified(schema)
 
 
+def test_a_refresh_reports_what_each_rule_dropped_from_the_new_files(spark, root):
+    refresh = Refresh(LandingArea(root / "landing"), open_warehouse(spark, root.uri))
+    triage = records(spark, TRIAGE, {}, {"event_id": None}, {"age": -1, "triage_acuity": None})
+    refresh.landing.publish({TRIAGE: triage}, "r1")
+    broken_once = {"triage_has_ids": 1, "valid_acuity": 1, "age_in_demo_range": 1}
+    assert +refresh.run(at(1)) == broken_once
+    assert refresh.run(at(2)).total() == 0
+    assert values(refresh.warehouse.gold["patient_360"].read(), "patient_id") == ["P1"]
+
+
 def test_the_service_carries_on_from_a_backfill(spark, sample_dir, root):
     warehouse, landing = open_warehouse(spark, root.uri), LandingArea(root / "landing")
     feeds = Dataset(spark, sample_dir).feeds()
@@ -142,8 +152,8 @@ def test_the_service_carries_on_from_a_backfill(spark, sample_dir, root):
 
     with ContinuousRefresh(Refresh(landing, warehouse), SECOND, after_gold=land_or_stop) as service:
         service.serve(stop)
-    patients = warehouse.gold["patient_360"].read()
-    assert values(patients.where("patient_id IN ('new', 'repeat', 'late')"), "patient_id") == ["new"]
+    patients = values(warehouse.gold["patient_360"].read(), "patient_id")
+    assert {"new", "repeat", "late"}.intersection(patients) == {"new"}
     assert spark.streams.active == []
     with pytest.raises(ValueError, match="before the warehouse's first refresh"):
         backfill(warehouse, feeds, DEFAULT_CLOCK)

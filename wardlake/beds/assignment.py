@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wardlake.beds.occupancy import bed_id, beds_in_pools
 from wardlake.operators.allocation import FIRST_WAVE_REQUESTS, FOREVER, first_fit
 from wardlake.operators.expectations import Rules, first_failure, passing
+from wardlake.operators.joins import lookup_join
 from wardlake.operators.ranking import first_per_key
+from wardlake.sources.scratch import materialize
 
 POOL_KEY = ["site_id", "department"]
 
@@ -28,7 +30,7 @@ def assign_beds(
     request comes back once, with its ``bed_id`` and an ``outcome`` that says why it has none.
     """
     pool_of_department = first_per_key(pools, POOL_KEY, ["bed_prefix"])
-    stays = requests.distinct().join(pool_of_department, POOL_KEY, "left")
+    stays = materialize(lookup_join(requests.distinct(), pool_of_department, POOL_KEY))
     queue = passing(stays, _REQUIREMENTS).select(
         F.col("bed_prefix").alias("pool"),
         "request_id",

@@ -22,7 +22,9 @@ def bed_id(prefix: Column | str, number: Column) -> Column:
     return F.concat(prefix, F.lit("-"), zero_padded(number, BED_NUMBER_DIGITS))
 
 
-def occupied_beds(adt: DataFrame, as_of: datetime, hold: timedelta = HOLD_WITHOUT_NEWS) -> DataFrame:
+def occupied_beds(
+    adt: DataFrame, as_of: datetime, hold: timedelta = HOLD_WITHOUT_NEWS
+) -> DataFrame:
     """The distinct beds that encounters hold according to their latest event.
 
     The latest event is picked before anything is filtered, so that a discharge or a transfer

@@ -10,7 +10,7 @@ from wardlake.beds import assignment, audits, occupancy
 from wardlake.feeds import ADT
 from wardlake.layers.access import open_layers
 from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
-from wardlake.sources.files import materialize
+from wardlake.sources.scratch import materialize
 
 
 def occupied_beds(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:

@@ -19,8 +19,9 @@ from wardlake.plans.views import ViewLayout, publish_views
 from wardlake.quality.validation import ValidationFailed, require_passing, validate
 from wardlake.session import build_session
 from wardlake.sources.dataset import Dataset
-from wardlake.sources.files import Location, materialize
+from wardlake.sources.files import Location
 from wardlake.sources.landing import LandingArea
+from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse, open_warehouse
 from wardlake.streaming.dedup import Lateness
 

@@ -17,7 +17,7 @@ from wardlake.layers.access import Layers
 from wardlake.operators.expectations import RuleCounter
 from wardlake.reports.census import latest_snapshot
 from wardlake.sources.dataset import DEFAULT_CLOCK
-from wardlake.sources.files import output_folder
+from wardlake.sources.scratch import output_folder
 from wardlake.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)

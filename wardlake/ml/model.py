@@ -16,7 +16,8 @@ from wardlake.ml.algorithms import SCORES, Algorithm, Examples
 from wardlake.ml.features import CATEGORICAL, NUMERIC, Encoder, Imputer
 from wardlake.ml.splits import NotReady
 from wardlake.operators.layout import in_canonical_order
-from wardlake.sources.files import Location, checkpoint
+from wardlake.sources.files import Location
+from wardlake.sources.scratch import checkpoint
 
 PREDICTION = "predicted_triage_acuity"
 
@@ -28,7 +29,7 @@ _MIN_TASKS = 6
 
 
 def _usable_features(rows: DataFrame, *keep: str) -> DataFrame:
-    usable = [f"IF(abs(double({f})) < {_LARGEST_NUMBER}, double({f}), NULL) AS {f}" for f in NUMERIC]
+    usable = [f"IF(abs(double({f})) < {_LARGEST_NUMBER}, {f}, NULL) AS {f}" for f in NUMERIC]
     return rows.selectExpr(*keep, *usable, *CATEGORICAL)
 
 

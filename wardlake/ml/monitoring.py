@@ -47,7 +47,8 @@ def confusion_counts(predictions: DataFrame, training: DataFrame) -> DataFrame:
     Each side is counted per encounter and label first, and the counts are multiplied. An
     encounter with a million rows on both sides costs a few joined rows, not a trillion.
     """
-    guesses = predictions.groupBy(*ENCOUNTER, "model_version", F.col(PREDICTION).alias("prediction"))
+    prediction = F.col(PREDICTION).alias("prediction")
+    guesses = predictions.groupBy(*ENCOUNTER, "model_version", prediction)
     truths = training.groupBy(*ENCOUNTER, F.col(LABEL).alias("truth"))
     return (
         guesses.agg(F.count("*").alias("guesses"))

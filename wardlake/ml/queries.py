@@ -25,7 +25,7 @@ from wardlake.ml.splits import HOLDOUT, TEST, THREE_WAY, TRAIN, SplitPlan, side
 from wardlake.operators.joins import union_all
 from wardlake.session import run_concurrently
 from wardlake.sources.dataset import DEFAULT_CLOCK
-from wardlake.sources.files import materialize
+from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import AppendTable
 from wardlake.sources.warehouse import open_warehouse
 

@@ -20,7 +20,7 @@ from wardlake.ml.model import AcuityModel, TrainingSet, fit_model
 from wardlake.ml.registry import ModelRegistry
 from wardlake.ml.splits import TEST, TRAIN, VALIDATION, side
 from wardlake.session import run_concurrently
-from wardlake.sources.files import materialize
+from wardlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +122,8 @@ def train_and_release(
     """
     rows = materialize(splits.assign_split(triage, splits.HOLDOUT))
     splits.require_ready(rows, splits.HOLDOUT)
-    decision = challenge(registry, fit_model(side(rows, TRAIN), algorithm), side(rows, TEST), run_id)
+    candidate = fit_model(side(rows, TRAIN), algorithm)
+    decision = challenge(registry, candidate, side(rows, TEST), run_id)
     if decision.version is None:
         raise GateFailed(f"the model did not beat the baseline: {decision.evaluation.scores}")
     return decision
@@ -139,7 +140,8 @@ def compare_models(
     """A leaderboard of the algorithms and the baseline; nothing is registered or promoted.
 
     The validation patients choose the winner. Only the winner and the baseline ever meet the
-    test patients, so that their scores stay an honest estimate.
+    test patients, so that their scores stay an honest estimate. The models are fitted at the same
+    time, so the logged fitting times include waiting for each other.
     """
     spark = triage.sparkSession
     rows = materialize(splits.assign_split(triage, splits.THREE_WAY))
@@ -153,8 +155,8 @@ def compare_models(
 
     seconds = {model.algorithm: seconds for model, seconds in fits}
     log.info("chose %s; seconds to fit: %s", chosen, seconds)
-    metrics = {VALIDATION: validation, TEST: test}
-    registry.record(version=None, promoted=False, chosen=chosen, fit_seconds=seconds, metrics=metrics)
+    findings = {"chosen": chosen, "fit_seconds": seconds, VALIDATION: validation, TEST: test}
+    registry.record(version=None, promoted=False, **findings)
     leaderboard = [
         (
             name,

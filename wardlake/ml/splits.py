@@ -25,7 +25,7 @@ ALL, TRAIN, VALIDATION, TEST = "all", "train", "validation", "test"
 
 
 class NotReady(ValueError):
-    """The labelled rows are too few or too uniform to fit and judge a model on."""
+    """The labelled rows are too few or too uniform to fit and test a model on."""
 
 
 @dataclass(frozen=True)

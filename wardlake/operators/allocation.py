@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import union_all
-from wardlake.sources.files import materialize
+from wardlake.sources.scratch import materialize
 
 FIRST_WAVE_REQUESTS = 50_000
 ALWAYS, FOREVER = -(2**63), 2**63 - 1
 
 _REQUEST = ["pool", "request_id", "start", "end", "capacity"]
-_BOOKING = ["pool", "start", "end", "unit"]
+_BOOKING = ["pool", "request_id", "start", "end", "unit"]
 
 
 def first_fit(
@@ -37,17 +37,17 @@ def first_fit(
     ``unit`` of units never to give. Returns ``request_id`` and ``unit`` of the granted requests.
     """
     waiting = requests.select(_REQUEST)
-    bookings = [blocked.withColumns({"start": F.lit(ALWAYS), "end": F.lit(FOREVER)})]
-    grants: list[DataFrame] = []
+    bookings = blocked.withColumns(
+        {"request_id": F.lit(None).cast("long"), "start": F.lit(ALWAYS), "end": F.lit(FOREVER)}
+    )
     while not (crowded := _crowded_pools(waiting, wave_size)).isEmpty():
         crowded = materialize(crowded)
         queue = waiting.join(crowded, "pool", "left")
         deferred = F.coalesce(F.col("request_id") > F.col("last_in_wave"), F.lit(False))
-        grants.append(materialize(_serve(queue.where(~deferred), union_all(bookings + grants))))
-        waiting = materialize(_screen(queue.where(deferred), union_all(bookings + grants), crowded))
+        bookings = materialize(_serve(queue.where(~deferred), bookings))
+        waiting = materialize(_screen(queue.where(deferred), bookings, crowded))
         wave_size *= 2
-    grants.append(_serve(waiting, union_all(bookings + grants)))
-    return union_all(grants).select("request_id", "unit")
+    return _serve(waiting, bookings).select("request_id", "unit").dropna()
 
 
 def _crowded_pools(waiting: DataFrame, wave_size: int) -> DataFrame:
@@ -65,7 +65,7 @@ def _crowded_pools(waiting: DataFrame, wave_size: int) -> DataFrame:
 
 
 def _serve(requests: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Grant the requests of each pool one after another."""
+    """Grant the requests of each pool one after another; return the old and new bookings."""
     rows = union_all([requests.select(_REQUEST), bookings.select(_BOOKING)])
     return _find_units(rows.withColumn("shard", F.lit(0)), book=True)
 
@@ -78,14 +78,14 @@ def _screen(requests: DataFrame, bookings: DataFrame, crowded: DataFrame) -> Dat
         requests.select(*_REQUEST, own_shard.alias("shard")),
         bookings.join(crowded, "pool").select(*_BOOKING, every_shard.alias("shard")),
     ]
-    return _find_units(union_all(rows), book=False).select(_REQUEST)
+    return _find_units(union_all(rows), book=False).select(_REQUEST).dropna()
 
 
 def _find_units(rows: DataFrame, book: bool) -> DataFrame:
     """Give each request that fits its lowest free unit, and with ``book`` also reserve it.
 
-    Bookings, which have no request id, sort before a shard's requests. Requests stream through
-    in batches; only the calendar of the pool at hand stays in memory.
+    Bookings, which have their unit already, sort before a shard's requests and are passed on.
+    Rows stream through in batches; only the calendar of the pool at hand stays in memory.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,13 +106,12 @@ def _find_units(rows: DataFrame, book: bool) -> DataFrame:
         for batch in batches:
             found = []
             columns = (column.to_pylist() for column in batch.columns)
-            for shard, pool, request_id, start, end, capacity, unit in zip(*columns):
+            for shard, pool, _, start, end, capacity, unit in zip(*columns):
                 if (pool, shard) != current:
                     current = pool, shard
                     calendars.clear()
-                if request_id is None:
-                    place([unit], start, end, reserve=True)
-                    found.append(None)
+                if unit is not None:
+                    found.append(place([unit], start, end, reserve=True))
                 else:
                     found.append(place(range(1, capacity + 1), start, end, reserve=book))
             units = pa.array(found, pa.int32())
@@ -121,6 +120,6 @@ def _find_units(rows: DataFrame, book: bool) -> DataFrame:
     ordered = (
         rows.select("shard", *_REQUEST, F.col("unit").cast("int"))
         .repartition("pool", "shard")
-        .sortWithinPartitions("pool", "shard", F.asc_nulls_first("request_id"), "start")
+        .sortWithinPartitions("pool", "shard", F.asc_nulls_last("unit"), "request_id")
     )
     return ordered.mapInArrow(find, ordered.schema.toNullable())

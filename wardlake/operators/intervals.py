@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.time import EPOCH, next_period_number, period_start
+from wardlake.operators.joins import lookup_join
 
 # Grid cells are 2^bits microseconds wide; from one level to the next they grow 16-fold.
 _LEVEL_STEP_BITS = 4
@@ -36,7 +37,7 @@ def overlapping_pairs(
     spans = intervals.withColumn("_level", _grid_level(F.unix_micros(end) - F.unix_micros(start)))
     salts = F.least(F.ceil(F.count("*") / _INTERVALS_PER_SALT), F.lit(_MAX_SALTS))
     grids = spans.groupBy(key).agg(F.collect_set("_level").alias("_levels"), salts.alias("_salts"))
-    spans = spans.join(grids, key)
+    spans = lookup_join(spans, grids, [key])
 
     filed = (
         spans.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end))))

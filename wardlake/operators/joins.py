@@ -19,6 +19,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def lookup_join(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a per-key aggregate to rows among which one key may be very frequent.
+
+    Adaptive execution splits a skewed partition only if both sides of the join come straight
+    from a shuffle. An aggregate on the join keys doesn't: Spark reuses its partitioning, and the
+    hot key ends up in one task. Null-safe keys hash differently, so here the small side is
+    shuffled once more and the large one can be split. A null key matches a null key.
+    """
+    return null_safe_join(rows, one_per_key, keys, "left")
+
+
 def prefilter(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
 ) -> DataFrame:

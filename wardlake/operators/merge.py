@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.caching import cached
 from wardlake.operators.joins import null_safe_join
+from wardlake.sources.scratch import materialized
 from wardlake.sources.tables import AppendTable, DailyTable, SnapshotTable
 
 CHANGE_TYPE = "change_type"
@@ -32,18 +32,21 @@ def any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
 
 
-def require_sound_keys(rows: DataFrame, keys: Sequence[str], role: str) -> None:
-    """Refuse rows in which a key is repeated or partly null."""
-    sizes = rows.groupBy(*keys).count()
-    if broken := sizes.where((F.col("count") > 1) | any_null(keys)).count():
+def require_sound_keys(rows: DataFrame, keys: Sequence[str], role: str) -> int:
+    """Refuse rows in which a key is repeated or partly null; return the number of rows."""
+    unsound = (F.col("count") > 1) | any_null(keys)
+    total, broken = rows.groupBy(*keys).count().agg(F.count("*"), F.count_if(unsound)).first()
+    if broken:
         raise MergeError(f"the {role} has {broken} repeated or null keys of {list(keys)}")
+    return total
 
 
 def insert_new(table: AppendTable, load: DataFrame, keys: Sequence[str]) -> int:
     """Append the rows whose key the table lacks, and return their number.
 
     The table is created if it is missing. Stored rows never change, so a retry inserts nothing
-    twice, and a load without new keys writes nothing. Only the target's key columns are read.
+    twice, and a load without new keys leaves the table untouched. Only the target's key columns
+    are read, and the load is computed once.
     """
     exists = table.exists()
     if exists:
@@ -51,9 +54,8 @@ def insert_new(table: AppendTable, load: DataFrame, keys: Sequence[str]) -> int:
         require_same_columns(target.columns, load.columns)
         require_sound_keys(target, keys, "target")
         load = load.join(target.select(*keys), list(keys), "left_anti").to(target.schema)
-    with cached(load) as unseen:
-        require_sound_keys(unseen, keys, "load")
-        inserted = unseen.count()
+    with materialized(load) as unseen:
+        inserted = require_sound_keys(unseen, keys, "load")
         if inserted or not exists:
             table.append(unseen)
     return inserted
@@ -90,24 +92,29 @@ def upsert_logged(
     The changes are logged first and the table's next version is built from the log. A load that
     stops in between leaves the previous version readable, and the next load completes it.
     """
-    columns = load.columns
     if table.exists():
-        require_same_columns(table.schema().fieldNames(), columns)
-
-    def stored() -> DataFrame:
-        return table.read() if table.exists() else load.limit(0)
-
-    def apply_log() -> None:
-        for batch in range(table.next_number(), log.next_number()):
-            images = log.read_batches([batch]).where(F.col(CHANGE_TYPE) != PREIMAGE)
-            kept = stored().join(images.select(*keys), list(keys), "left_anti")
-            table.replace(images.select(columns).unionByName(kept), batch)
-
-    apply_log()
-    with cached(load):
-        require_sound_keys(load, keys, "load")
-        log.append(changes_between(stored(), load, keys).select(tag, "*"), table.next_number())
-    apply_log()
+        require_same_columns(table.schema().fieldNames(), load.columns)
+    _apply_log(table, log, keys, load.columns)
+    with materialized(load) as rows:
+        require_sound_keys(rows, keys, "load")
+        stored = table.read() if table.exists() else rows.limit(0)
+        batch = max(table.next_number(), log.next_number())
+        log.append(changes_between(stored, rows, keys).select(tag, "*"), batch)
+    _apply_log(table, log, keys, load.columns)
+
+
+def _apply_log(
+    table: SnapshotTable, log: AppendTable, keys: Sequence[str], columns: list[str]
+) -> None:
+    """Bring the table up to the log's last batch, whose number the new version takes."""
+    if not (pending := range(table.next_number(), log.next_number())):
+        return
+    images = log.read_batches(pending).where(F.col(CHANGE_TYPE) != PREIMAGE).select(columns)
+    if not table.exists():
+        table.replace(images, pending[-1])
+    elif not images.isEmpty():
+        kept = table.read().join(images.select(*keys), list(keys), "left_anti")
+        table.replace(images.unionByName(kept), pending[-1])
 
 
 def upsert_days(
@@ -120,7 +127,7 @@ def upsert_days(
     if not table.exists():
         table.replace_days(changes, day, version)
         return
-    with cached(changes):
-        days = {row[0] for row in changes.select(day.cast("string")).distinct().collect()}
-        kept = null_safe_join(table.read_days(days), changes.select(*keys), keys, "left_anti")
-        table.replace_days(kept.unionByName(changes), day, version)
+    with materialized(changes) as rows:
+        days = {row[0] for row in rows.select(day.cast("string")).distinct().collect()}
+        kept = null_safe_join(table.read_days(days), rows.select(*keys), keys, "left_anti")
+        table.replace_days(kept.unionByName(rows), day, version)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,17 +13,20 @@ from pyspark.sql import DataFrame
 
 from wardlake.feeds import ADT, COMPLAINTS, FEEDS, TRIAGE, VITALS, Feed
 from wardlake.layers import gold
-from wardlake.layers.silver import rejected_triage
-from wardlake.operators.caching import cached
+from wardlake.layers.bronze import ID_RULES
+from wardlake.layers.silver import VALUE_RULES, rejected_triage
 from wardlake.operators.history import open_versions
 from wardlake.session import run_concurrently
 from wardlake.sources.landing import LandingArea, with_lineage
+from wardlake.sources.scratch import materialized
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming.dedup import Lateness, SilverWriter
 from wardlake.streaming.ingest import append_bronze
 from wardlake.streaming.job import INITIAL_BATCH, StreamJob
 from wardlake.streaming.locations import merge_history
 
+log = logging.getLogger(__name__)
+
 
 def load_batch(
     warehouse: Warehouse, lateness: Lateness | None, feed: Feed, records: DataFrame, batch: int
@@ -49,7 +54,7 @@ def rebuild_gold(warehouse: Warehouse, as_of: datetime) -> None:
 
     def patient_state() -> None:
         # Vitals are by far the largest table; two results share one pass over them.
-        with cached(gold.latest_per_encounter(silver[VITALS])) as readings:
+        with materialized(gold.latest_per_encounter(silver[VITALS])) as readings:
             snapshot = gold.patient_360(silver[TRIAGE], readings, silver[COMPLAINTS], locations)
             [patients] = replace(patient_360=snapshot)
             replace(
@@ -103,7 +108,20 @@ class Refresh:
             for feed in FEEDS
         ]
 
-    def run(self, as_of: datetime) -> None:
-        """Process the files that are new since the last refresh, rebuild gold, and stop."""
+    def run(self, as_of: datetime) -> Counter[str]:
+        """Process the files that are new since the last refresh, rebuild gold, and stop.
+
+        Returns how many of the new rows each data-quality rule dropped.
+        """
+        gates = {self.warehouse.bronze[feed]: ID_RULES[feed] for feed in FEEDS}
+        gates |= {self.warehouse.silver[feed]: VALUE_RULES[feed] for feed in FEEDS}
+        first_new_batch = {table: table.next_number() for table in gates}
         run_concurrently(self.warehouse.spark, [job.catch_up for job in self.feed_jobs()])
         rebuild_gold(self.warehouse, as_of)
+
+        dropped: Counter[str] = Counter()
+        for table, rules in gates.items():
+            for summary in map(table.summary, range(first_new_batch[table], table.next_number())):
+                dropped.update({rule: summary[rule] for rule in rules})
+        log.info("refreshed %s; rows dropped by rule: %s", self.warehouse.root.uri, dict(dropped))
+        return dropped

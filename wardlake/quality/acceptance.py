@@ -14,23 +14,20 @@ from wardlake.operators.joins import side_by_side
 from wardlake.quality.validation import invalid_acuity
 
 
-def inconsistent_vitals(patients: DataFrame, vitals: DataFrame) -> DataFrame:
-    """The patients whose latest reading is not a reading of their current encounter."""
-    taken = vitals.select(*ENCOUNTER, F.col("event_ts").alias("latest_vital_ts")).distinct()
-    with_reading = patients.where(F.col("latest_vital_ts").isNotNull())
-    return with_reading.join(taken, taken.columns, "left_anti")
-
-
 def snapshot_figures(patients: DataFrame, vitals: DataFrame) -> DataFrame:
-    """The grain of the patient snapshot and its consistency with the readings, as one row."""
+    """The grain of the patient snapshot and its consistency with the readings, as one row.
+
+    A patient is inconsistent if their latest reading was not taken in their current encounter.
+    """
+    reading = [*ENCOUNTER, "latest_vital_ts"]
+    taken = vitals.withColumnRenamed("event_ts", "latest_vital_ts").groupBy(reading).count()
     unplaced = F.col("is_currently_admitted") & F.col("current_department").isNull()
-    return side_by_side(
-        patients.agg(
-            F.count("*").alias("patient_rows"),
-            F.count_distinct("patient_id").alias("unique_patients"),
-            F.count_if(unplaced).alias("admitted_without_department"),
-        ),
-        inconsistent_vitals(patients, vitals).agg(F.count("*").alias("inconsistent_current_vitals")),
+    borrowed = F.col("latest_vital_ts").isNotNull() & F.col("count").isNull()
+    return patients.join(taken, reading, "left").agg(
+        F.count("*").alias("patient_rows"),
+        F.count_distinct("patient_id").alias("unique_patients"),
+        F.count_if(unplaced).alias("admitted_without_department"),
+        F.count_if(borrowed).alias("inconsistent_current_vitals"),
     )
 
 

@@ -14,7 +14,7 @@ from wardlake.layers.bronze import HAS_IDS, ID_RULES, identified
 from wardlake.layers.silver import VALUE_RULES, first_arrivals, rejected_triage
 from wardlake.operators.expectations import rule_metrics
 from wardlake.operators.joins import union_all, union_labelled
-from wardlake.sources.files import materialize
+from wardlake.sources.scratch import materialize
 
 _FEED_DAY = ["feed", "landing_date"]
 
@@ -52,10 +52,9 @@ def late_event_report(records: Mapping[Feed, DataFrame], allowed: timedelta = DA
         F.when(F.expr(HAS_IDS), F.col("event_ts")).alias("event_ts"),
     ]
     arrivals = union_labelled({f.name: rows.select(columns) for f, rows in records.items()}, "feed")
-    earlier_days = (
-        Window.partitionBy("feed").orderBy("landing_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # Stored, the few rows per feed have a known size, so the join below needs no shuffle.
+    calendar = Window.partitionBy("feed").orderBy("landing_date")
+    earlier_days = calendar.rowsBetween(Window.unboundedPreceding, -1)
+    # Once stored, these few rows have a known size, so the join below needs no shuffle.
     days = materialize(
         arrivals.groupBy(_FEED_DAY).agg(
             shifted(F.max(F.max("event_ts")).over(earlier_days), -allowed).alias("cutoff_ts"),
@@ -68,10 +67,15 @@ def late_event_report(records: Mapping[Feed, DataFrame], allowed: timedelta = DA
         .join(days, _FEED_DAY)
         .where(F.col("cutoff_ts").isNull() | (F.col("event_ts") > F.col("cutoff_ts")))
     )
-    first_days = punctual.groupBy("feed", "event_id").agg(F.min("landing_date").alias("landing_date"))
+    first_day = F.min("landing_date").alias("landing_date")
+    ids = punctual.groupBy("feed", "event_id").agg(first_day)
+
+    def per_day(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(_FEED_DAY).agg(F.count("*").alias(name))
+
     return (
-        days.join(punctual.groupBy(_FEED_DAY).agg(F.count("*").alias("punctual")), _FEED_DAY, "left")
-        .join(first_days.groupBy(_FEED_DAY).agg(F.count("*").alias("passed_on")), _FEED_DAY, "left")
+        days.join(per_day(punctual, "punctual"), _FEED_DAY, "left")
+        .join(per_day(ids, "passed_on"), _FEED_DAY, "left")
         .fillna(0, ["punctual", "passed_on"])
         .select(
             *_FEED_DAY,

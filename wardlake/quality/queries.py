@@ -1,4 +1,4 @@
-"""The quality reports, computed from a folder of input tables. None of them raises on bad data."""
+"""The quality reports, from a warehouse or a folder of input tables. None raises on bad data."""
 
 from __future__ import annotations
 
@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds import ADT, FEEDS, TRIAGE, VITALS
 from wardlake.layers import gold, silver
-from wardlake.layers.access import Layers
+from wardlake.layers.access import Layers, StoredLayers, open_layers
 from wardlake.operators.joins import side_by_side
 from wardlake.quality import acceptance, accounting, reconciliation, validation
 from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
-from wardlake.sources.files import materialize, output_folder
 from wardlake.sources.landing import archive_manifests
+from wardlake.sources.scratch import materialize, output_folder
 from wardlake.text.chunks import policy_chunks
 
 
-def _derived_assets(layers: Layers, as_of: datetime) -> dict[str, DataFrame]:
-    """The warehouse's assets as plans over the input tables; those without input are left out."""
+def _assets(layers: Layers, as_of: datetime = DEFAULT_CLOCK) -> dict[str, DataFrame]:
+    """A warehouse's stored assets, or else plans for those whose input tables exist.
+
+    No check looks at a patient's vitals or complaint, so the planned snapshot goes without them.
+    """
+    if isinstance(layers, StoredLayers):
+        return layers.warehouse.snapshot()
     assets = {}
     feeds = [feed for feed in FEEDS if layers.has(feed.input_table)]
     for feed in feeds:
@@ -31,14 +36,14 @@ def _derived_assets(layers: Layers, as_of: datetime) -> dict[str, DataFrame]:
         assets["patient_location_history"] = layers.history()
         assets["department_hourly"] = layers.department_hourly()
     if len(feeds) == len(FEEDS):
-        assets["patient_360"] = layers.patient_360()
-        assets["hospital_command_center"] = gold.command_center(assets["patient_360"], as_of)
+        assets["patient_360"] = materialize(layers.located_patients())
+        assets["hospital_command_center"] = gold.command_center(layers.monitored_patients(), as_of)
         assets["live_alerts"] = layers.live_alerts()
     if layers.has("policy_documents"):
         chunks = policy_chunks(layers.table("policy_documents"))
         assets["policy_chunks"] = chunks.select("chunk_id").distinct()
     if layers.has("stored_predictions"):
-        assets["triage_predictions"] = layers.table("stored_predictions")
+        assets["triage_predictions"] = layers.predictions()
     return assets
 
 
@@ -59,7 +64,7 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every required asset, and whether it is missing or wrongly empty."""
-    assets = _derived_assets(Layers(spark, data_dir), DEFAULT_CLOCK)
+    assets = _assets(open_layers(spark, data_dir))
     names = (*validation.MUST_HAVE_ROWS, *validation.MAY_BE_EMPTY)
     return validation.asset_status(spark, assets, names)
 
@@ -68,20 +73,13 @@ def validate_deployment(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Every deployment check with its violations; ``require_passing`` turns them into an error."""
-    layers = Layers(spark, data_dir)
-    assets = _derived_assets(layers, as_of)
-    if "patient_360" in assets:
-        assets["patient_360"] = materialize(layers.located_patients())
-    return validation.validate(spark, assets, as_of)
+    return validation.validate(spark, _assets(open_layers(spark, data_dir), as_of), as_of)
 
 
 def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, whether each layer holds the rows and patients its manifest declares."""
-    layers = Layers(spark, data_dir)
-    assets = _derived_assets(layers, DEFAULT_CLOCK)
-    if "patient_360" in assets:
-        assets["patient_360"] = layers.current_encounters()
-    return reconciliation.reconcile_runs(layers.table("run_manifests"), assets)
+    layers = open_layers(spark, data_dir)
+    return reconciliation.reconcile_runs(layers.table("run_manifests"), _assets(layers))
 
 
 def check_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,18 +92,18 @@ def check_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def check_prediction_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that break the prediction table's rule of one valid label per encounter."""
-    return validation.prediction_grain_faults(Dataset(spark, data_dir).table("stored_predictions"))
+    return validation.prediction_grain_faults(open_layers(spark, data_dir).predictions())
 
 
 def acceptance_counts(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """One row of sign-off figures: grains, invalid labels, and the day's growth in patients."""
-    layers = Layers(spark, data_dir)
+    layers = open_layers(spark, data_dir)
     midnight = datetime.combine(as_of.astimezone(UTC).date(), time(), UTC)
     return side_by_side(
-        acceptance.snapshot_figures(materialize(layers.monitored_patients()), layers.silver(VITALS)),
-        acceptance.prediction_figures(layers.table("stored_predictions")),
+        acceptance.snapshot_figures(layers.monitored_patients(), layers.silver(VITALS)),
+        acceptance.prediction_figures(layers.predictions()),
         acceptance.training_figures(layers.triage_training()),
         acceptance.growth_figures(layers.bronze(TRIAGE), layers.table("run_manifests"), midnight),
     )

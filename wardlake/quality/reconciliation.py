@@ -78,7 +78,8 @@ def _stacked(
 ) -> DataFrame:
     """One text column of the named assets, labelled by ``asset``; a missing asset has no rows."""
     no_rows = manifests.select(F.col("run_id").alias(column)).limit(0)
-    return union_labelled({name: assets.get(name, no_rows).select(column) for name in names}, "asset")
+    columns = {name: assets.get(name, no_rows).select(column) for name in names}
+    return union_labelled(columns, "asset")
 
 
 def reconcile_runs(manifests: DataFrame, assets: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.feeds import ADMIT
 from wardlake.functions.time import HOUR, floor_div, period_number, period_start, shifted
 from wardlake.operators.joins import union_all
-from wardlake.sources.files import materialize
+from wardlake.sources.scratch import materialize
 
 ESTIMATE = "estimated_admissions_per_hour"
 BASELINE_METHOD = "{hours}-hour observed moving-average baseline (synthetic demo)"

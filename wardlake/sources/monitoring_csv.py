@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wardlake.feeds import VITALS
 from wardlake.functions.parsing import cell_text, csv_cells, parse_as
 from wardlake.functions.text import lower_case
+from wardlake.operators.joins import lookup_join
 
 # The header spellings of each vitals field, in lower case and with letters and digits only.
 MONITORING_HEADERS = {
@@ -53,7 +54,7 @@ def normalize_csv(
     )
     return (
         lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-        .join(positions, "file_path", "left")
+        .transform(lookup_join, positions, ["file_path"])
         .withColumn("_cells", cells)
         .withColumns({field: cell_text(F.try_element_at("_cells", field)) for field in headers})
         .select("file_path", "line_no", *map(value, headers))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlake.feeds import VITALS
 from wardlake.sources.dataset import Dataset
-from wardlake.sources.files import output_folder
 from wardlake.sources.landing import LandingArea, landing_inventory
 from wardlake.sources.monitoring_csv import MONITORING_HEADERS, as_vitals_events, normalize_csv
 from wardlake.sources.replay import landing_day
+from wardlake.sources.scratch import output_folder
 
 MONITORING_UPLOADS_FOLDER = "uploads/monitoring/"
 

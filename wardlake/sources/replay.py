@@ -86,11 +86,12 @@ def replay_as_batches(
 ) -> None:
     """Like ``replay_as_files``, but each delivery becomes a batch of the feed's raw table."""
     staged = {feed: tables[feed].location.unique_child("_replay") for feed in records}
-    writes = [
-        partial(rows.withColumn(DELIVERY, plan).write.parquet, staged[feed].uri, partitionBy=DELIVERY)
-        for feed, rows in records.items()
-    ]
-    run_concurrently(next(iter(staged.values())).spark, writes)
+
+    def stage(feed: Feed) -> None:
+        planned = records[feed].withColumn(DELIVERY, plan)
+        planned.write.partitionBy(DELIVERY).parquet(staged[feed].uri)
+
+    run_concurrently(next(iter(staged.values())).spark, [partial(stage, feed) for feed in staged])
     deliveries = {feed: folder.partition_values(DELIVERY) for feed, folder in staged.items()}
     names = sorted(set().union(*deliveries.values()))
     for name in names:

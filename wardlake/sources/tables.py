@@ -48,12 +48,12 @@ class Table(ABC):
 
     def summary(self, number: int) -> Summary:
         """The figures that the writer stored together with the rows."""
-        return (self.folder(number) / _METADATA_FILE).read_json()["summary"]
+        return self._metadata(number)["summary"]
 
     def schema(self) -> StructType:
         if not (numbers := self.numbers()):
             raise FileNotFoundError(f"no table at {self.location.uri}")
-        return StructType.fromJson((self.folder(numbers[-1]) / _METADATA_FILE).read_json()["schema"])
+        return StructType.fromJson(self._metadata(numbers[-1])["schema"])
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't affect the returned frame."""
@@ -74,6 +74,9 @@ class Table(ABC):
     def _live_folders(self) -> list[str]:
         """The folders that hold the table's rows, relative to its location."""
 
+    def _metadata(self, number: int) -> dict[str, Any]:
+        return (self.folder(number) / _METADATA_FILE).read_json()
+
     def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [(self.location / folder).uri for folder in folders]
         return self.location.spark.read.schema(schema).parquet(*paths)
@@ -152,17 +155,22 @@ class DailyTable(Table):
 
     label = "version"
 
-    def replace_days(self, rows: DataFrame, day: Column, version: int | None = None) -> None:
+    def replace_days(self, rows: DataFrame, day: Column, version: int) -> None:
         """Store ``rows`` as the whole content of the dates that ``day`` gives them."""
+        folders = self._folder_by_day()
 
         def write(path: str) -> None:
             # Rebalancing gathers each day into few files, and splits a day that is too large.
             dated = rows.withColumn("day", day).hint("rebalance", "day")
             dated.write.partitionBy("day").parquet(path)
-            if not Location(rows.sparkSession, path).partition_values("day"):
+            written = Location(rows.sparkSession, path).partition_values("day")
+            if not written and not folders:
+                # A view over an empty table still needs one file to take the columns from.
                 rows.limit(0).write.parquet(f"{path}/day=none")
+                written = ["none"]
+            folders.update({date: f"{self.label}={version}/day={date}" for date in written})
 
-        self._publish(version, rows.schema, write, dict)
+        self._publish(version, rows.schema, write, lambda: folders)
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of the given ISO dates; no other day's files are listed or opened."""
@@ -170,11 +178,9 @@ class DailyTable(Table):
         return self._read(self.schema(), folders)
 
     def _folder_by_day(self) -> dict[str, str]:
-        return {
-            day: f"{self.label}={version}/day={day}"
-            for version in self.numbers()
-            for day in self.folder(version).partition_values("day")
-        }
+        """Where each day lies. Every version stores this as its summary."""
+        versions = self.numbers()
+        return self.summary(versions[-1]) if versions else {}
 
     def _live_folders(self) -> list[str]:
         return list(self._folder_by_day().values())

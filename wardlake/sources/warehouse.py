@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds import FEEDS
-from wardlake.sources.files import Location, output_folder
+from wardlake.sources.files import Location
+from wardlake.sources.scratch import output_folder
 from wardlake.sources.tables import AppendTable, DailyTable, SnapshotTable, Table
 
 GOLD_TABLES = (

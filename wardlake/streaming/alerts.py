@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from wardlake.feeds import ADT, TRIAGE, VITALS, Feed
 from wardlake.layers import gold
-from wardlake.operators.caching import cached
 from wardlake.operators.joins import prefilter, union_all, union_labelled
 from wardlake.session import run_concurrently
+from wardlake.sources.scratch import materialized
 from wardlake.sources.tables import AppendTable, SnapshotTable
 from wardlake.streaming.dedup import NewEvents, SilverWriter
 from wardlake.streaming.job import StreamJob
@@ -24,19 +24,23 @@ def live_alerts_job(raw: Mapping[Feed, AppendTable], alerts: SnapshotTable) -> S
     """Raise and clear alerts after each micro-batch from tables of stamped records, like bronze.
 
     The three feeds are sources of one query, so a single writer updates the list and a batch
-    number means the same for all of them.
+    number means the same for all of them. Only an encounter's newest event can matter, so each
+    batch is reduced to those, and a monitor's thousands of readings are never ranked again.
     """
-    silver = {feed: AppendTable(alerts.location / "events" / feed.name) for feed in ALERT_FEEDS}
+    newest = {feed: AppendTable(alerts.location / "newest" / feed.name) for feed in ALERT_FEEDS}
 
     def append(feed: Feed, records: DataFrame, batch: int) -> NewEvents:
         own = records.where(F.col("_feed") == feed.name).select(feed.stamped_schema.fieldNames())
-        return SilverWriter(feed, silver[feed]).append(own, batch)
+        writer = SilverWriter(feed, AppendTable(alerts.location / "events" / feed.name))
+        new = writer.append(own, batch)
+        newest[feed].append(gold.latest_per_encounter(new.rows), batch)
+        return NewEvents(newest[feed].read_batches([batch]), new.max_rows)
 
     def apply_batch(records: DataFrame, batch: int) -> None:
-        with cached(records):
-            appends = [partial(append, feed, records, batch) for feed in ALERT_FEEDS]
-            new = run_concurrently(records.sparkSession, appends)
-        events = {feed: table.read() for feed, table in silver.items()}
+        with materialized(records) as rows:
+            appends = [partial(append, feed, rows, batch) for feed in ALERT_FEEDS]
+            new = run_concurrently(rows.sparkSession, appends)
+        events = {feed: table.read() for feed, table in newest.items()}
         current = _revised(alerts.read(), events, new) if alerts.exists() else _alerts(events)
         alerts.replace(current, batch)
 

@@ -21,7 +21,7 @@ from wardlake.functions.time import DAY, micros
 from wardlake.layers.bronze import identified
 from wardlake.layers.silver import VALUE_RULES, accept, first_arrivals
 from wardlake.operators.expectations import RuleCounter, fails_any
-from wardlake.operators.joins import prefilter, union_all
+from wardlake.operators.joins import prefilter
 from wardlake.sources.tables import AppendTable, Summary
 from wardlake.streaming.job import StreamJob
 
@@ -121,10 +121,11 @@ class SilverWriter:
                 return newest is not None and newest > horizon
 
             earlier = list(takewhile(reaches_past_horizon, reversed(earlier)))
-        stored = [self.table.read_batches(earlier)]
+        seen = self.table.read_batches(earlier).where(remembered).select("event_id")
         if with_rejects := sorted(set(earlier) & set(self.rejected.numbers())):
-            stored.append(self.rejected.read_batches(with_rejects))
-        return union_all(rows.where(remembered).select("event_id") for rows in stored)
+            rejects = self.rejected.read_batches(with_rejects).where(remembered)
+            seen = seen.union(rejects.select("event_id").distinct())
+        return seen
 
 
 def silver_job(raw: AppendTable, writer: SilverWriter) -> StreamJob:

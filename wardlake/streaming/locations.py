@@ -34,7 +34,9 @@ def merge_history(history: DailyTable, new: NewEvents, batch: int) -> None:
     upsert_days(history, versions, ["event_id"], utc_date(START), batch)
 
 
-def merge_hourly_counts(hourly: DailyTable, silver: AppendTable, new: NewEvents, batch: int) -> None:
+def merge_hourly_counts(
+    hourly: DailyTable, silver: AppendTable, new: NewEvents, batch: int
+) -> None:
     """Count again the groups that a batch touches; ``silver`` already holds the batch.
 
     Distinct patients cannot be added up across batches, so the counts come from all of a

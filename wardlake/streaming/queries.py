@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from wardlake.feeds import ADT, COMPLAINTS, TRIAGE, VITALS, Feed
 from wardlake.sources import partner_json
 from wardlake.sources.dataset import Dataset
-from wardlake.sources.files import output_folder
 from wardlake.sources.landing import LandingArea
 from wardlake.sources.replay import (
     DELIVERY,
@@ -22,6 +21,7 @@ from wardlake.sources.replay import (
     replay_as_batches,
     replay_as_files,
 )
+from wardlake.sources.scratch import output_folder
 from wardlake.sources.tables import AppendTable, DailyTable, SnapshotTable
 from wardlake.streaming.alerts import ALERT_FEEDS, live_alerts_job
 from wardlake.streaming.dedup import Lateness, SilverWriter, silver_job
