@@ -8,7 +8,7 @@ from tests.building import at, files_under, records, values
 from tests.comparing import assert_matches_definition, run_definition
 from wardlake import catalog, cli
 from wardlake.feeds import TRIAGE
-from wardlake.functions.time import SECOND
+from wardlake.functions.time import HOUR, SECOND
 from wardlake.ml.registry import ModelRegistry
 from wardlake.plans import queries
 from wardlake.plans.continuous import ContinuousRefresh
@@ -86,6 +86,12 @@ def test_reports_give_the_same_rows_from_a_warehouse(spark, finished, sample_dir
     assert_matches_definition(catalog.queries()[name](spark, warehouse.root.uri), name, sample_dir)
 
 
+def test_the_dashboard_warns_when_the_last_refresh_is_old(spark, finished):
+    warehouse, _ = finished
+    cards = catalog.queries()["latest_kpi"](spark, warehouse.root.uri, DEFAULT_CLOCK + 31 * HOUR)
+    assert values(cards, "age_hours", "status") == [(31, "stale")]
+
+
 def test_validation_from_the_command_line_fails_once_and_writes_nothing(
     spark, finished, capsys, monkeypatch
 ):

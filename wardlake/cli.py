@@ -88,9 +88,8 @@ def _validate(args: argparse.Namespace) -> None:
 
 def _superseded(args: argparse.Namespace) -> None:
     """Print the table versions that newer ones have replaced. Nothing is deleted."""
-    for table in _warehouse(args).assets().values():
-        for folder in table.superseded():
-            print(folder.uri)
+    for folder in _warehouse(args).superseded():
+        print(folder.uri)
 
 
 def _instant(text: str) -> datetime:

@@ -22,6 +22,10 @@ ENCOUNTER = ["patient_id", "encounter_id"]
 EVENT_ORDER = ["event_ts", "event_id"]
 ARRIVAL_ORDER = ["landed_at", "record_id"]
 
+# Without these a record cannot be identified or placed in time.
+REQUIRED_FIELDS = ("event_id", "patient_id", "event_ts")
+HAS_IDS = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS)
+
 # Admission, transfer and discharge event types, in the order of a stay.
 ADMIT = "A01_ADMIT"
 TRANSFER = "A02_TRANSFER"

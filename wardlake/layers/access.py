@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,9 @@ class Layers(Dataset):
             self.silver(TRIAGE), self.latest(VITALS), self.silver(COMPLAINTS), self.latest(ADT)
         )
 
+    def command_center(self, as_of: datetime) -> DataFrame:
+        return gold.command_center(self.monitored_patients(), as_of)
+
     def live_alerts(self) -> DataFrame:
         return gold.live_alerts(self.latest(VITALS), self.located_patients())
 
@@ -91,6 +95,10 @@ class StoredLayers(Layers):
 
     current_encounters = located_patients = monitored_patients = patient_360
 
+    def command_center(self, as_of: datetime) -> DataFrame:
+        """The stored figures, which carry the time of their refresh rather than ``as_of``."""
+        return self.warehouse.gold["hospital_command_center"].read()
+
     def live_alerts(self) -> DataFrame:
         return self.warehouse.gold["live_alerts"].read()
 

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wardlake.feeds import ADT, COMPLAINTS, TRIAGE, VITALS, Feed
+from wardlake.feeds import ADT, COMPLAINTS, HAS_IDS, TRIAGE, VITALS, Feed
 from wardlake.operators.expectations import Rules
 
-REQUIRED_FIELDS = ("event_id", "patient_id", "event_ts")
-HAS_IDS = " AND ".join(f"{field} IS NOT NULL" for field in REQUIRED_FIELDS)
-
 ID_RULES: dict[Feed, Rules] = {
     TRIAGE: {"triage_has_ids": HAS_IDS},
     VITALS: {"vitals_has_ids": HAS_IDS},

@@ -80,7 +80,7 @@ def hospital_command_center(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """One row of key figures: admitted, emergency, intensive-care and alerting patients."""
-    figures = gold.command_center(Layers(spark, data_dir).monitored_patients(), as_of)
+    figures = Layers(spark, data_dir).command_center(as_of)
     return latest_snapshot(_store(figures, "hospital_command_center", out_dir))
 
 

@@ -21,13 +21,13 @@ from wardlake.feeds import (
     DISCHARGE,
     ENCOUNTER,
     EVENT_ORDER,
+    REQUIRED_FIELDS,
     TRIAGE,
     VITALS,
     Feed,
 )
 from wardlake.functions.text import lower_case
 from wardlake.functions.time import utc_date, utc_hour
-from wardlake.layers.bronze import REQUIRED_FIELDS
 from wardlake.operators.expectations import Rules, first_failure, passing
 from wardlake.operators.history import build_versions
 from wardlake.operators.ranking import first_per_key

@@ -60,8 +60,8 @@ def continuous_refresh(
 ) -> DataFrame:
     """Keep the streams running while deliveries land, and return the final patient snapshot.
 
-    Gold is brought up to date after each delivery. How records fall into batches is a matter of
-    timing here, so none is dropped as late, and the result equals a full rebuild.
+    Gold is brought up to date after each delivery. No record is dropped as late, so the result
+    equals a full rebuild wherever the deliveries are cut.
     """
     warehouse = open_warehouse(spark, out_dir)
     refresh = Refresh(_landing(warehouse), warehouse, lateness=None)

@@ -18,7 +18,6 @@ from wardlake.layers.silver import VALUE_RULES, rejected_triage
 from wardlake.operators.history import open_versions
 from wardlake.session import run_concurrently
 from wardlake.sources.landing import LandingArea, with_lineage
-from wardlake.sources.scratch import materialized
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming.dedup import Lateness, SilverWriter
 from wardlake.streaming.ingest import append_bronze
@@ -43,9 +42,25 @@ def load_batch(
         merge_history(warehouse.history, new, batch)
 
 
+def _latest_readings(warehouse: Warehouse) -> DataFrame:
+    """Each encounter's newest reading, from the last such table and the batches since.
+
+    Vitals are by far the largest table, and this way no refresh ranks old ones again. A version
+    has the number of the last silver batch that it covers.
+    """
+    vitals, latest = warehouse.silver[VITALS], warehouse.latest_readings
+    covered = max(latest.numbers(), default=INITIAL_BATCH - 1)
+    if new_batches := [batch for batch in vitals.numbers() if batch > covered]:
+        candidates = vitals.read_batches(new_batches)
+        if latest.exists():
+            candidates = candidates.unionByName(latest.read())
+        latest.replace(gold.latest_per_encounter(candidates), new_batches[-1])
+    return latest.read()
+
+
 def rebuild_gold(warehouse: Warehouse, as_of: datetime) -> None:
     """Replace the five gold tables from the silver tables as they are now."""
-    silver = {feed: table.read() for feed, table in warehouse.silver.items()}
+    triage, adt, complaints = (warehouse.silver[feed].read() for feed in (TRIAGE, ADT, COMPLAINTS))
     locations = open_versions(warehouse.history.read())
 
     def replace(**tables: DataFrame) -> list[DataFrame]:
@@ -53,19 +68,17 @@ def rebuild_gold(warehouse: Warehouse, as_of: datetime) -> None:
         return run_concurrently(warehouse.spark, writes)
 
     def patient_state() -> None:
-        # Vitals are by far the largest table; two results share one pass over them.
-        with materialized(gold.latest_per_encounter(silver[VITALS])) as readings:
-            snapshot = gold.patient_360(silver[TRIAGE], readings, silver[COMPLAINTS], locations)
-            [patients] = replace(patient_360=snapshot)
-            replace(
-                hospital_command_center=gold.command_center(patients, as_of),
-                live_alerts=gold.live_alerts(readings, patients),
-            )
+        readings = _latest_readings(warehouse)
+        [patients] = replace(patient_360=gold.patient_360(triage, readings, complaints, locations))
+        replace(
+            hospital_command_center=gold.command_center(patients, as_of),
+            live_alerts=gold.live_alerts(readings, patients),
+        )
 
     def event_tables() -> None:
         replace(
-            department_hourly=gold.department_hourly(silver[ADT]),
-            triage_training=gold.triage_training(silver[TRIAGE]),
+            department_hourly=gold.department_hourly(adt),
+            triage_training=gold.triage_training(triage),
         )
 
     run_concurrently(warehouse.spark, [patient_state, event_tables])

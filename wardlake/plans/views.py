@@ -75,7 +75,8 @@ def publish_views(warehouse: Warehouse, layout: ViewLayout) -> dict[tuple[str, s
 
     spark = warehouse.spark
     for schema in set(layout.schemas):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+        folder = (warehouse.root / "schemas" / schema).uri.replace("'", r"\'")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{folder}'")
     names = {view: layout.qualified(*view) for view in definitions}
     for view, query in definitions.items():
         spark.sql(f"CREATE OR REPLACE VIEW {names[view]} AS {query}")

@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.feeds import Feed
+from wardlake.feeds import HAS_IDS, Feed
 from wardlake.functions.time import DAY, shifted, utc_date
-from wardlake.layers.bronze import HAS_IDS, ID_RULES, identified
+from wardlake.layers.bronze import ID_RULES, identified
 from wardlake.layers.silver import VALUE_RULES, first_arrivals, rejected_triage
 from wardlake.operators.expectations import rule_metrics
 from wardlake.operators.joins import union_all, union_labelled

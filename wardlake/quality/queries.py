@@ -7,8 +7,8 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds import ADT, FEEDS, TRIAGE, VITALS
-from wardlake.layers import gold, silver
 from wardlake.layers.access import Layers, StoredLayers, open_layers
+from wardlake.layers.silver import rejected_triage
 from wardlake.operators.joins import side_by_side
 from wardlake.quality import acceptance, accounting, reconciliation, validation
 from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
@@ -30,14 +30,14 @@ def _assets(layers: Layers, as_of: datetime = DEFAULT_CLOCK) -> dict[str, DataFr
         assets[f"bronze_{feed.name}"] = layers.bronze(feed)
         assets[f"silver_{feed.name}"] = layers.silver(feed)
     if TRIAGE in feeds:
-        assets["triage_quarantine"] = silver.rejected_triage(assets["bronze_triage"])
+        assets["triage_quarantine"] = rejected_triage(assets["bronze_triage"])
         assets["triage_training"] = layers.triage_training()
     if ADT in feeds:
         assets["patient_location_history"] = layers.history()
         assets["department_hourly"] = layers.department_hourly()
     if len(feeds) == len(FEEDS):
         assets["patient_360"] = materialize(layers.located_patients())
-        assets["hospital_command_center"] = gold.command_center(layers.monitored_patients(), as_of)
+        assets["hospital_command_center"] = layers.command_center(as_of)
         assets["live_alerts"] = layers.live_alerts()
     if layers.has("policy_documents"):
         chunks = policy_chunks(layers.table("policy_documents"))

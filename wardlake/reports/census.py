@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.layers.gold import EMERGENCY, ICU, admitted, count_admitted, mean_admitted_acuity
 from wardlake.reports.common import department_label
+from wardlake.reports.job_health import with_freshness
 
 
 def department_census(patients: DataFrame) -> DataFrame:
@@ -55,3 +58,10 @@ def executive_summary(patients: DataFrame) -> DataFrame:
 def latest_snapshot(command_center: DataFrame) -> DataFrame:
     """The newest row of key figures."""
     return command_center.orderBy(F.desc("snapshot_ts")).limit(1)
+
+
+def kpi_cards(command_center: DataFrame, as_of: datetime) -> DataFrame:
+    """The newest key figures as a dashboard shows them, with how fresh they are."""
+    acuity = "avg_triage_acuity_active"
+    cards = latest_snapshot(command_center).withColumn(acuity, F.round(acuity, 2))
+    return with_freshness(cards, "snapshot_ts", as_of)

@@ -26,14 +26,19 @@ def flow_by_hour(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy("event_hour", "event_type").agg(F.sum("event_count").alias("events"))
 
 
-def flow_pivot(flow: DataFrame, panel: Panel) -> DataFrame:
-    """The panel's newest flow rows, with one row per hour and one column per event type."""
-    shown = flow.where(panel.covers("event_hour")).orderBy(F.desc("event_hour"), "event_type")
+def recent_flow(flow: DataFrame, panel: Panel) -> DataFrame:
+    """The newest flow rows that fit on a panel."""
+    recent = flow.where(panel.covers("event_hour"))
+    return recent.orderBy(F.desc("event_hour"), "event_type").limit(panel.limit)
+
+
+def flow_pivot(flow: DataFrame) -> DataFrame:
+    """Flow rows laid out with one row per hour and one column per event type; gaps are 0."""
     per_type = [
         F.sum(F.when(F.col("event_type") == kind, F.col("events")).otherwise(0)).alias(kind.lower())
         for kind in ADT_EVENT_TYPES
     ]
-    return shown.limit(panel.limit).groupBy("event_hour").agg(*per_type)
+    return flow.groupBy("event_hour").agg(*per_type)
 
 
 def daily_arrivals(triage: DataFrame) -> DataFrame:

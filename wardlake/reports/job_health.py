@@ -18,21 +18,23 @@ STALE_AFTER_HOURS = 30
 CLOCK_SKEW_HOURS = 1
 
 
-def source_freshness(events: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
-    """The age of each feed's newest event: fresh, stale, from the future, or missing."""
-    newest = F.max("event_ts").alias("newest_event_ts")
-    age = F.col("age_hours")
+def with_freshness(rows: DataFrame, ts: str, as_of: datetime) -> DataFrame:
+    """Add the ``age_hours`` of a time, and its ``status``: fresh, stale, future or missing."""
+    age = elapsed(ts, F.lit(as_of), HOUR)
     status = (
         F.when(age.isNull(), "missing")
         .when(age < -CLOCK_SKEW_HOURS, "future")
         .when(age > STALE_AFTER_HOURS, "stale")
         .otherwise("fresh")
     )
-    return (
-        union_labelled({name: rows.agg(newest) for name, rows in events.items()}, "feed")
-        .withColumn("age_hours", elapsed("newest_event_ts", F.lit(as_of), HOUR))
-        .withColumn("status", status)
-    )
+    return rows.withColumns({"age_hours": age, "status": status})
+
+
+def source_freshness(events: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
+    """How fresh each feed's newest event is."""
+    newest = F.max("event_ts").alias("newest_event_ts")
+    feeds = union_labelled({name: rows.agg(newest) for name, rows in events.items()}, "feed")
+    return with_freshness(feeds, "newest_event_ts", as_of)
 
 
 def run_coverage(job_runs: DataFrame, first_day: date, last_day: date) -> DataFrame:

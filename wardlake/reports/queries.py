@@ -14,6 +14,11 @@ from wardlake.reports.common import Panel
 from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
 
 
+def latest_kpi(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """The dashboard's key figures, with a warning if the last refresh is too long ago."""
+    return census.kpi_cards(open_layers(spark, data_dir).command_center(as_of), as_of)
+
+
 def department_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted patients and their active alerts per department."""
     return census.department_census(open_layers(spark, data_dir).monitored_patients())
@@ -83,7 +88,7 @@ def flow_pivot(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK, **panel: int
 ) -> DataFrame:
     """The newest patient flow, a column per event type; ``panel`` sets ``days`` and ``limit``."""
-    return flow.flow_pivot(flow_by_hour(spark, data_dir), Panel(as_of, **panel))
+    return flow.flow_pivot(flow.recent_flow(flow_by_hour(spark, data_dir), Panel(as_of, **panel)))
 
 
 def daily_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

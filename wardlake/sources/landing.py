@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.feeds import FEEDS, Feed
-from wardlake.layers.bronze import HAS_IDS
+from wardlake.feeds import FEEDS, HAS_IDS, Feed
 from wardlake.operators.joins import union_labelled
 from wardlake.session import run_concurrently
 from wardlake.sources.dataset import MANIFEST_SCHEMA

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from wardlake.feeds import STRING, TIMESTAMP, Feed, schema_of
+from wardlake.feeds import HAS_IDS, STRING, TIMESTAMP, Feed, schema_of
 from wardlake.functions.parsing import is_json_object, parse_as
-from wardlake.layers.bronze import HAS_IDS
 from wardlake.operators.expectations import Rules
 from wardlake.sources.files import Location
 

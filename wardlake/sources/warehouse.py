@@ -28,6 +28,7 @@ class Warehouse:
         self.silver = {feed: AppendTable(root / "silver" / feed.name) for feed in FEEDS}
         self.quarantine = AppendTable(root / "silver/triage_quarantine")
         self.history = DailyTable(root / "silver/patient_location_history")
+        self.latest_readings = SnapshotTable(root / "silver/latest_readings")
         self.gold = {name: SnapshotTable(root / "gold" / name) for name in GOLD_TABLES}
         self.complaint_categories = AppendTable(root / "gold/complaint_categories")
         self.policy_chunks = SnapshotTable(root / "gold/policy_chunks")
@@ -58,6 +59,11 @@ class Warehouse:
         """The assets that exist, as they are now."""
         return {name: table.read() for name, table in self.assets().items() if table.exists()}
 
+    def superseded(self) -> list[Location]:
+        """The table versions that newer ones have replaced."""
+        tables = [*self.assets().values(), self.latest_readings]
+        return [folder for table in tables for folder in table.superseded()]
+
 
 def open_warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:
     """The warehouse in ``out_dir``, or a new one in a scratch folder."""

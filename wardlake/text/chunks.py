@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import sentences, zero_padded
@@ -21,17 +21,20 @@ def chunk(
     ``body`` gives way to ``chunk_no``, ``text`` and a ``chunk_id`` like ``7-C01``; the other
     columns stay. A document without sentences gives no row.
     """
+
+    def joined_from(start: Column) -> Column:
+        return F.concat_ws(". ", *(F.try_element_at("_sentences", start + n) for n in range(size)))
+
     others = [column for column in documents.columns if column != body]
     count = F.size("_sentences")
     starts = F.when(count > 0, F.sequence(F.lit(1), count, F.lit(size)))
-    texts = F.transform(starts, lambda at: F.array_join(F.slice("_sentences", at, size), ". "))
     number = F.col("_index") + 1
     chunk_id = F.concat(
         F.col(document_id).cast("string"), F.lit("-C"), zero_padded(number, CHUNK_NUMBER_DIGITS)
     )
     return (
         documents.select(*others, sentences(body).alias("_sentences"))
-        .select(*others, F.posexplode(texts).alias("_index", "_text"))
+        .select(*others, F.posexplode(F.transform(starts, joined_from)).alias("_index", "_text"))
         .select(
             chunk_id.alias("chunk_id"),
             *others,

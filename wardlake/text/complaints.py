@@ -57,16 +57,22 @@ def keyword_counts(complaints: DataFrame) -> DataFrame:
 
 
 def categorize(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add to each distinct text the ``clinical_category`` that most of its words point to."""
-    # No votes count as half a vote for the default, and the first of the largest counts wins.
-    votes = F.array(*(F.count_if(F.col("category") == name) for name in CATEGORIES), F.lit(0.5))
-    winner = F.array_position(votes, F.array_max(votes)).cast("int")
-    return (
-        texts.withColumn("term", F.explode_outer(words(TEXT)))
-        .join(lexicon.select("term", "category"), "term", "left")
-        .groupBy(texts.columns)
-        .agg(F.element_at(F.lit([*CATEGORIES, NO_CATEGORY]), winner).alias("clinical_category"))
+    """Add to each distinct text the ``clinical_category`` that most of its words point to.
+
+    Words carry a digest of their text rather than the text, so a long note costs no more than
+    its length.
+    """
+    keyed = texts.withColumn("_digest", F.sha2(TEXT, 256))
+    votes = F.array(*(F.count_if(F.col("category") == name) for name in CATEGORIES))
+    first_largest = F.array_position(votes, F.array_max(votes)).cast("int")
+    winners = (
+        keyed.select("_digest", F.explode(words(TEXT)).alias("term"))
+        .join(lexicon.where(F.col("category").isin(*CATEGORIES)), "term")
+        .groupBy("_digest")
+        .agg(F.element_at(F.lit(list(CATEGORIES)), first_largest).alias("clinical_category"))
     )
+    categorized = keyed.join(winners, "_digest", "left").drop("_digest")
+    return categorized.fillna(NO_CATEGORY, ["clinical_category"])
 
 
 def update_categories(table: AppendTable, complaints: DataFrame, lexicon: DataFrame) -> DataFrame:
