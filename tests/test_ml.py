@@ -15,6 +15,7 @@ from tests.comparing import run_definition
 from wardlake.feeds import TRIAGE
 from wardlake.layers.access import Layers
 from wardlake.ml import algorithms, metrics, queries, release, scoring, splits
+from wardlake.ml.features import CATEGORICAL, NUMERIC, Encoder
 from wardlake.ml.model import PREDICTION, AcuityModel, fit_model
 from wardlake.ml.registry import ModelRegistry
 from wardlake.sources.scratch import materialize
@@ -73,6 +74,14 @@ def test_a_patient_on_both_sides_is_refused(spark):
         splits.verify_split(leaky, splits.HOLDOUT)
 
 
+def test_a_constant_feature_is_standardized_to_zero(spark):
+    constants = dict.fromkeys(NUMERIC, F.lit(36.6)) | dict.fromkeys(CATEGORICAL, F.lit("same"))
+    for count in (23, 49, 1_001):
+        rows = spark.range(count, numPartitions=7).withColumns(constants)
+        z_scores = rows.withColumns(Encoder.fit(rows).z_scores())
+        assert values(z_scores, "age") == pytest.approx([0] * count, abs=1e-9)
+
+
 def test_metrics_worked_out_by_hand(spark):
     rows = frame(spark, "truth int, guess int", [(1, 1), (1, 1), (1, 9), (2, 1)])
     assert metrics.evaluate(rows, "truth", {"model": F.col("guess")})["model"] == pytest.approx(

@@ -10,7 +10,7 @@ from wardlake.feeds import ADT, DISCHARGE, TRANSFER, TRIAGE, VITALS
 from wardlake.operators import joins
 from wardlake.sources.tables import AppendTable, DailyTable, SnapshotTable
 from wardlake.streaming.alerts import ALERT_FEEDS, live_alerts_job
-from wardlake.streaming.dedup import Lateness, SilverWriter, silver_job
+from wardlake.streaming.dedup import Lateness, SilverWriter, silver_job, watermarked_silver_job
 from wardlake.streaming.locations import history_job, hourly_counts_job
 
 
@@ -31,6 +31,17 @@ def feed_batches(spark, writer, *batches):
     return values(writer.table.read(), "event_id", "event_ts")
 
 
+def fail_after_writing(job):
+    """Run the job so that its batch is applied, but never marked as done."""
+
+    def apply_then_fail(rows, batch):
+        job.apply_batch(rows, batch)
+        raise RuntimeError("lost before the commit")
+
+    with pytest.raises(StreamingQueryException, match="lost before the commit"):
+        replace(job, apply_batch=apply_then_fail).catch_up()
+
+
 def test_lateness_is_exact_and_late_ids_are_not_remembered(spark, root):
     writer = SilverWriter(VITALS, AppendTable(root), Lateness())
     kept = feed_batches(
@@ -65,17 +76,28 @@ def test_an_invalid_first_copy_hides_a_valid_one_in_a_later_batch(spark, root, e
     assert writer.table.summary(0)["age_in_demo_range"] == 1
 
 
+@pytest.mark.parametrize("forget_ids", [False, True])
+def test_the_state_store_job_keeps_the_same_rows_when_repeats_are_resends(spark, root, forget_ids):
+    lateness = Lateness(forget_ids=forget_ids)
+    batches = [[event("a"), event("a"), event("b", 60)], [event("a", 61), event("late", 30)]]
+    raw, table = AppendTable(root / "raw"), AppendTable(root / "watermarked")
+    job = watermarked_silver_job(raw, VITALS, table, lateness)
+    for batch in batches:
+        raw.append(records(spark, VITALS, *batch))
+        fail_after_writing(job)
+        job.catch_up()
+
+    writer = SilverWriter(VITALS, AppendTable(root / "exact"), lateness)
+    exact = feed_batches(spark, writer, *batches)
+    assert values(table.read(), "event_id", "event_ts") == exact
+    assert len(exact) == 2 + forget_ids
+
+
 def test_a_batch_that_failed_after_writing_is_not_applied_twice(spark, root):
     raw, hourly = AppendTable(root / "raw"), DailyTable(root / "hourly")
     job = hourly_counts_job(raw, hourly)
-
-    def apply_then_fail(rows, batch):
-        job.apply_batch(rows, batch)
-        raise RuntimeError("lost before the commit")
-
     raw.append(records(spark, ADT, event("a")))
-    with pytest.raises(StreamingQueryException, match="lost before the commit"):
-        replace(job, apply_batch=apply_then_fail).catch_up()
+    fail_after_writing(job)
     raw.append(records(spark, ADT, event("a"), event("b", 0.5), event("c", patient_id="P2")))
     job.catch_up()
     assert values(hourly.read(), "event_count", "patient_count") == [(3, 2)]

@@ -34,6 +34,12 @@ def _number(feature: str) -> Column:
     return F.expr(f"nanvl(double({feature}), NULL)")
 
 
+def _mean_and_deviation(feature: str) -> Column:
+    """A constant gets no deviation; merging partial sums would leave a tiny one to divide by."""
+    varies = F.min(feature) < F.max(feature)
+    return F.struct(F.avg(feature), F.when(varies, F.stddev_pop(feature)))
+
+
 def _category_counts(train: DataFrame) -> DataFrame:
     values = train.unpivot([], CATEGORICAL, "feature", "value").dropna()
     return values.groupBy("feature", "value").count()
@@ -68,7 +74,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, filled_train: DataFrame) -> Encoder:
-        moments = filled_train.agg(*(F.struct(F.avg(f), F.stddev_pop(f)) for f in NUMERIC)).first()
+        moments = filled_train.agg(*map(_mean_and_deviation, NUMERIC)).first()
         seen = _category_counts(filled_train).limit(MAX_INDICATORS + 1).collect()
         if len(seen) > MAX_INDICATORS:
             raise ValueError(f"{CATEGORICAL} hold more than {MAX_INDICATORS} distinct values")

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Eight-byte key hashes that may be broadcast: about 100 MB as a hash table on each executor.
-MAX_BROADCAST_KEYS = 2_000_000
+# Eight-byte key hashes that may be broadcast: about 60 MB as a hash table on each executor.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.time import MINUTE, period_number
 
-SLICE = MINUTE
+# Two weeks of a hot key make 4,000 slices, and a year of it 200,000 rows to stitch.
+SLICE = 5 * MINUTE
 
 
 def _sliced(

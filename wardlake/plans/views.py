@@ -6,7 +6,6 @@ import re
 from dataclasses import dataclass
 
 from wardlake.ml.monitoring import CURRENT_PREDICTIONS_SQL, MODEL_QUALITY_SQL
-from wardlake.sources.tables import Table
 from wardlake.sources.warehouse import Warehouse
 
 SCHEMA_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
@@ -61,13 +60,14 @@ def publish_views(warehouse: Warehouse, layout: ViewLayout) -> dict[tuple[str, s
         ("silver", "patient_location_history"): warehouse.history,
         **{("gold", name): table for name, table in warehouse.gold.items()},
     }
-    definitions = {view: f"SELECT * FROM {_relation(table)}" for view, table in tables.items()}
+    definitions = {view: table.as_sql() for view, table in tables.items()}
     if warehouse.predictions.exists():
-        relations = {
-            "predictions": _relation(warehouse.predictions),
-            "training": _relation(warehouse.gold["triage_training"]),
-            "patients": _relation(warehouse.gold["patient_360"]),
+        inputs = {
+            "predictions": warehouse.predictions,
+            "training": warehouse.gold["triage_training"],
+            "patients": warehouse.gold["patient_360"],
         }
+        relations = {name: f"({table.as_sql()})" for name, table in inputs.items()}
         definitions |= {
             ("gold", "triage_model_quality"): MODEL_QUALITY_SQL.format(**relations),
             ("gold", "triage_predictions_current"): CURRENT_PREDICTIONS_SQL.format(**relations),
@@ -75,13 +75,9 @@ def publish_views(warehouse: Warehouse, layout: ViewLayout) -> dict[tuple[str, s
 
     spark = warehouse.spark
     for schema in set(layout.schemas):
-        folder = (warehouse.root / "schemas" / schema).uri.replace("'", r"\'")
+        folder = (warehouse.root / "schemas" / schema).absolute_uri().replace("'", r"\'")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{folder}'")
     names = {view: layout.qualified(*view) for view in definitions}
     for view, query in definitions.items():
         spark.sql(f"CREATE OR REPLACE VIEW {names[view]} AS {query}")
     return names
-
-
-def _relation(table: Table) -> str:
-    return "parquet.`{}`".format(table.path_pattern().replace("`", "``"))

@@ -17,10 +17,12 @@ from wardlake.sources.scratch import materialize, output_folder
 from wardlake.text.chunks import policy_chunks
 
 
-def _assets(layers: Layers, as_of: datetime = DEFAULT_CLOCK) -> dict[str, DataFrame]:
+def _assets(
+    layers: Layers, as_of: datetime = DEFAULT_CLOCK, with_locations: bool = False
+) -> dict[str, DataFrame]:
     """A warehouse's stored assets, or else plans for those whose input tables exist.
 
-    No check looks at a patient's vitals or complaint, so the planned snapshot goes without them.
+    The planned patient snapshot has all its rows, but only the columns that the checks read.
     """
     if isinstance(layers, StoredLayers):
         return layers.warehouse.snapshot()
@@ -36,7 +38,11 @@ def _assets(layers: Layers, as_of: datetime = DEFAULT_CLOCK) -> dict[str, DataFr
         assets["patient_location_history"] = layers.history()
         assets["department_hourly"] = layers.department_hourly()
     if len(feeds) == len(FEEDS):
-        assets["patient_360"] = materialize(layers.located_patients())
+        assets["patient_360"] = (
+            materialize(layers.located_patients())
+            if with_locations
+            else layers.current_encounters()
+        )
         assets["hospital_command_center"] = layers.command_center(as_of)
         assets["live_alerts"] = layers.live_alerts()
     if layers.has("policy_documents"):
@@ -73,7 +79,8 @@ def validate_deployment(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Every deployment check with its violations; ``require_passing`` turns them into an error."""
-    return validation.validate(spark, _assets(open_layers(spark, data_dir), as_of), as_of)
+    assets = _assets(open_layers(spark, data_dir), as_of, with_locations=True)
+    return validation.validate(spark, assets, as_of)
 
 
 def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:

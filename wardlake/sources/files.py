@@ -29,6 +29,10 @@ class Location:
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute_uri(self) -> str:
+        """The path with its scheme, so that it means the same in any other session."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

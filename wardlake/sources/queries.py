@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.feeds import VITALS
+from wardlake.operators.layout import spread
 from wardlake.sources.dataset import Dataset
 from wardlake.sources.landing import LandingArea, landing_inventory
 from wardlake.sources.monitoring_csv import MONITORING_HEADERS, as_vitals_events, normalize_csv
 from wardlake.sources.replay import landing_day
-from wardlake.sources.scratch import output_folder
+from wardlake.sources.scratch import materialize, output_folder
 
 MONITORING_UPLOADS_FOLDER = "uploads/monitoring/"
 
@@ -28,7 +29,7 @@ def normalize_monitoring_csv(
     """Map uploaded monitoring CSV files onto the vitals fields, and land them as vitals events."""
     lines = Dataset(spark, data_dir).table("landing_lines")
     uploads = lines.where(F.col("file_path").startswith(MONITORING_UPLOADS_FOLDER))
-    readings = normalize_csv(uploads, MONITORING_HEADERS, VITALS.schema)
+    readings = materialize(normalize_csv(spread(uploads), MONITORING_HEADERS, VITALS.schema))
     landing = LandingArea(output_folder(spark, out_dir) / "landing")
     landing.publish({VITALS: as_vitals_events(readings)}, run_id)
     return readings

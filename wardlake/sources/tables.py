@@ -4,6 +4,9 @@ Spark writes into a hidden folder, and one rename then publishes it under its nu
 never see half a write, and repeating a numbered write does nothing, which is what a retried
 micro-batch needs. Published files are never changed. A table has one writer at a time and
 lives on a file system that renames folders atomically, as streaming checkpoints also require.
+
+Whatever else a job keeps inside a table's folder has a name that starts with an underscore, which
+hides it from Spark's readers.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ Summary = dict[str, Any]
 _METADATA_FILE = "_write.json"
 
 
+def _quoted(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))
+
+
 class Table(ABC):
     """Numbered folders of Parquet files; subclasses say which of them make up the table."""
 
@@ -59,9 +66,9 @@ class Table(ABC):
         """The table as it is now; later writes don't affect the returned frame."""
         return self._read(self.schema(), self._live_folders())
 
-    def path_pattern(self) -> str:
-        """One glob that matches the table's data, for use in SQL."""
-        return (self.location / f"{{{','.join(self._live_folders())}}}").uri
+    @abstractmethod
+    def as_sql(self) -> str:
+        """A SELECT of the table's rows straight from its files, to define a view with."""
 
     def superseded(self) -> list[Location]:
         """The folders that newer writes have replaced, for a retention policy to expire."""
@@ -74,6 +81,10 @@ class Table(ABC):
     def _live_folders(self) -> list[str]:
         """The folders that hold the table's rows, relative to its location."""
 
+    def _select_from(self, folder: Location) -> str:
+        columns = ", ".join(map(_quoted, self.schema().fieldNames()))
+        return f"SELECT {columns} FROM parquet.{_quoted(folder.absolute_uri())}"
+
     def _metadata(self, number: int) -> dict[str, Any]:
         return (self.folder(number) / _METADATA_FILE).read_json()
 
@@ -87,7 +98,7 @@ class Table(ABC):
         schema: StructType,
         write: Callable[[str], None],
         summarize: Callable[[], Summary],
-    ) -> int:
+    ) -> None:
         number = self.next_number() if number is None else number
         if not self.has(number):
             staged = self.location.unique_child("_staged")
@@ -95,7 +106,6 @@ class Table(ABC):
             metadata = {"schema": schema.jsonValue(), "summary": summarize()}
             (staged / _METADATA_FILE).write_json(metadata)
             staged.move_to(self.folder(number))
-        return number
 
 
 class AppendTable(Table):
@@ -105,12 +115,12 @@ class AppendTable(Table):
 
     def append(
         self, rows: DataFrame, batch: int | None = None, summarize: Callable[[], Summary] = dict
-    ) -> int:
+    ) -> None:
         """Add ``rows`` as the given batch, unless it is there already, or as the next one.
 
         ``summarize`` is called after the rows are written, so it can report observed metrics.
         """
-        return self._publish(batch, rows.schema, rows.write.parquet, summarize)
+        self._publish(batch, rows.schema, rows.write.parquet, summarize)
 
     def adopt(self, files: Location, schema: StructType, batch: int) -> None:
         """Take over a folder of Parquet files as the given batch, unless it is there already."""
@@ -119,13 +129,15 @@ class AppendTable(Table):
 
     def stream(self, schema: StructType) -> DataFrame:
         """The given columns as a stream that takes each batch once; the table may come later."""
-        return self.location.spark.readStream.schema(schema).parquet(self.path_pattern())
+        every_batch = self.location / f"{self.label}=*"
+        return self.location.spark.readStream.schema(schema).parquet(every_batch.uri)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows of the given batches only."""
         return self._read(self.schema(), [f"{self.label}={batch}" for batch in batches])
 
-    def path_pattern(self) -> str:
-        return (self.location / f"{self.label}=*").uri
+    def as_sql(self) -> str:
+        return self._select_from(self.location)
 
     def _live_folders(self) -> list[str]:
         return [f"{self.label}={batch}" for batch in self.numbers()]
@@ -143,6 +155,9 @@ class SnapshotTable(Table):
         self._publish(version, rows.schema, rows.write.parquet, summarize)
         return self.read()
 
+    def as_sql(self) -> str:
+        return self._select_from(self.folder(self.next_number() - 1))
+
     def _live_folders(self) -> list[str]:
         return [f"{self.label}={self.numbers()[-1]}"]
 
@@ -177,6 +192,11 @@ class DailyTable(Table):
         folders = [folder for day, folder in self._folder_by_day().items() if day in days]
         return self._read(self.schema(), folders)
 
+    def as_sql(self) -> str:
+        live = ", ".join(f"'{folder}'" for folder in self._live_folders())
+        folder = f"concat('{self.label}=', {self.label}, '/day=', day)"
+        return f"{self._select_from(self.location)} WHERE {folder} IN ({live})"
+
     def _folder_by_day(self) -> dict[str, str]:
         """Where each day lies. Every version stores this as its summary."""
         versions = self.numbers()

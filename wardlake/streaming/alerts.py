@@ -27,11 +27,11 @@ def live_alerts_job(raw: Mapping[Feed, AppendTable], alerts: SnapshotTable) -> S
     number means the same for all of them. Only an encounter's newest event can matter, so each
     batch is reduced to those, and a monitor's thousands of readings are never ranked again.
     """
-    newest = {feed: AppendTable(alerts.location / "newest" / feed.name) for feed in ALERT_FEEDS}
+    newest = {feed: AppendTable(alerts.location / "_newest" / feed.name) for feed in ALERT_FEEDS}
 
     def append(feed: Feed, records: DataFrame, batch: int) -> NewEvents:
         own = records.where(F.col("_feed") == feed.name).select(feed.stamped_schema.fieldNames())
-        writer = SilverWriter(feed, AppendTable(alerts.location / "events" / feed.name))
+        writer = SilverWriter(feed, AppendTable(alerts.location / "_events" / feed.name))
         new = writer.append(own, batch)
         newest[feed].append(gold.latest_per_encounter(new.rows), batch)
         return NewEvents(newest[feed].read_batches([batch]), new.max_rows)

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.feeds import Feed
-from wardlake.functions.time import DAY, micros
+from wardlake.functions.time import DAY, SECOND, micros
 from wardlake.layers.bronze import identified
 from wardlake.layers.silver import VALUE_RULES, accept, first_arrivals
 from wardlake.operators.expectations import RuleCounter, fails_any
@@ -34,9 +34,9 @@ _NEWEST = "newest_event_micros"
 class Lateness:
     """How far behind the newest event of earlier batches a record may be.
 
-    With ``forget_ids``, an id is remembered only until a copy with the same event time would be
-    a further ``allowed`` too late. The lookup then stays the same size however long the stream
-    runs, but an id that is resent with a much newer time is accepted again.
+    With ``forget_ids``, an id is forgotten once its event is twice that far behind. The lookup
+    then stays the same size however long the stream runs, but an id that is resent with a much
+    newer time is accepted again.
     """
 
     allowed: timedelta = DAY
@@ -62,7 +62,7 @@ class SilverWriter:
     @property
     def rejected(self) -> AppendTable:
         """The punctual records that broke a rule. Their ids count as seen, too."""
-        return AppendTable(self.table.location / "rejected")
+        return AppendTable(self.table.location / "_rejected")
 
     def append(self, records: DataFrame, batch: int) -> NewEvents:
         """Store the batch's punctual, unseen, valid events. Only earlier batches are consulted."""
@@ -76,11 +76,7 @@ class SilverWriter:
         rules = VALUE_RULES[self.feed]
         earlier = [number for number in self.table.numbers() if number < batch]
         newest = self.table.summary(earlier[-1])[_NEWEST] if earlier else None
-        cutoff = None
-        if self.lateness and newest is not None:
-            cutoff = newest - micros(self.lateness.allowed)
-        late = F.lit(False) if cutoff is None else F.unix_micros("event_ts") <= cutoff
-
+        late = self._late(newest)
         arrived = bronze.agg(
             F.count("*").alias("records"),
             F.count_if(late).alias("late"),
@@ -93,7 +89,7 @@ class SilverWriter:
 
         events = first_arrivals(punctual)
         if earlier:
-            seen = prefilter(self._seen(earlier, cutoff), punctual, ["event_id"], arrived.records)
+            seen = prefilter(self._seen(earlier, newest), punctual, ["event_id"], arrived.records)
             events = events.join(seen, "event_id", "left_anti")
         counter = RuleCounter(rules)
 
@@ -109,11 +105,17 @@ class SilverWriter:
 
         self.table.append(accept(self.feed, counter.watch(events)), batch, summarize)
 
-    def _seen(self, earlier: list[int], cutoff: int | None) -> DataFrame:
+    def _late(self, newest: int | None) -> Column:
+        """Whether a record is at or before the cutoff that earlier batches have set."""
+        if self.lateness is None or newest is None:
+            return F.lit(False)
+        return F.unix_micros("event_ts") <= newest - micros(self.lateness.allowed)
+
+    def _seen(self, earlier: list[int], newest: int | None) -> DataFrame:
         """The ids still remembered. Batches that hold only forgotten ids are not opened."""
         remembered = F.lit(True)
-        if cutoff is not None and self.lateness.forget_ids:
-            horizon = cutoff - micros(self.lateness.allowed)
+        if self.lateness and self.lateness.forget_ids and newest is not None:
+            horizon = newest - 2 * micros(self.lateness.allowed)
             remembered = F.col("event_ts") > F.timestamp_micros(F.lit(horizon))
 
             def reaches_past_horizon(number: int) -> bool:
@@ -131,3 +133,28 @@ class SilverWriter:
 def silver_job(raw: AppendTable, writer: SilverWriter) -> StreamJob:
     """Stream a table of stamped records, such as bronze, into the writer's silver table."""
     return StreamJob(raw.stream(writer.feed.stamped_schema), writer.append, writer.table)
+
+
+def watermarked_silver_job(
+    raw: AppendTable, feed: Feed, table: AppendTable, lateness: Lateness = Lateness()
+) -> StreamJob:
+    """``silver_job`` on Spark's own watermark and state store, for triggers seconds apart.
+
+    Ids are looked up one by one, so a tiny batch doesn't pay for a scan of all seen ids. In
+    return, any of the copies within a batch may be the one kept; use it for a sender whose
+    repeats are plain resends.
+    """
+    delay = f"{lateness.allowed // SECOND} seconds"
+    records = identified(raw.stream(feed.stamped_schema)).withWatermark("event_ts", delay)
+    if lateness.forget_ids:
+        events = records.dropDuplicatesWithinWatermark(["event_id"])
+    else:
+        events = records.dropDuplicates(["event_id"])
+
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        if table.has(batch):
+            # A retried batch must still be run through, or the state store would miss it.
+            rows.write.format("noop").mode("append").save()
+        table.append(accept(feed, rows), batch)
+
+    return StreamJob(events, apply_batch, table)

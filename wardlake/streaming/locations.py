@@ -49,15 +49,17 @@ def merge_hourly_counts(
         return events.withColumn("event_hour", hour_start("event_ts"))
 
     groups = by_hour(new.rows).select("event_date", *HOURLY_KEY).distinct()
-    groups_per_day = dict(groups.groupBy("event_date").count().collect())
-    events = by_hour(silver.read().where(F.col("event_date").isin(list(groups_per_day))))
+    # Dates travel as text, since a faulty clock can give one that Python cannot represent.
+    groups_per_day = dict(groups.groupBy(F.col("event_date").cast("string")).count().collect())
+    days = [F.lit(day).cast("date") for day in groups_per_day]
+    events = by_hour(silver.read().where(F.col("event_date").isin(days)))
     touched = prefilter(events, groups, HOURLY_KEY, sum(groups_per_day.values()))
     upsert_days(hourly, department_hourly(touched), HOURLY_KEY, utc_date("event_hour"), batch)
 
 
 def history_job(raw: AppendTable, history: DailyTable) -> StreamJob:
     """Maintain ``history`` from a table of stamped ADT records, such as bronze."""
-    events = SilverWriter(ADT, AppendTable(history.location / "events"))
+    events = SilverWriter(ADT, AppendTable(history.location / "_events"))
 
     def apply_batch(records: DataFrame, batch: int) -> None:
         merge_history(history, events.append(records, batch), batch)
@@ -67,7 +69,7 @@ def history_job(raw: AppendTable, history: DailyTable) -> StreamJob:
 
 def hourly_counts_job(raw: AppendTable, hourly: DailyTable) -> StreamJob:
     """Maintain ``hourly`` from a table of stamped ADT records, such as bronze."""
-    events = SilverWriter(ADT, AppendTable(hourly.location / "events"))
+    events = SilverWriter(ADT, AppendTable(hourly.location / "_events"))
 
     def apply_batch(records: DataFrame, batch: int) -> None:
         merge_hourly_counts(hourly, events.table, events.append(records, batch), batch)

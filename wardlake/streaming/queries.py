@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.feeds import ADT, COMPLAINTS, TRIAGE, VITALS, Feed
+from wardlake.session import session_setting
 from wardlake.sources import partner_json
 from wardlake.sources.dataset import Dataset
 from wardlake.sources.landing import LandingArea
@@ -33,6 +34,8 @@ BRONZE_DELIVERIES = 2
 MICRO_BATCHES = 3
 PARTNER_VITALS_FOLDER = "events/vitals/"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def _ingest(spark: SparkSession, data_dir: str, feed: Feed, out_dir: str | None) -> DataFrame:
     root = output_folder(spark, out_dir)
@@ -75,7 +78,9 @@ def ingest_vitals_json(spark: SparkSession, data_dir: str, out_dir: str | None =
         staged = root.unique_child("_staged")
         partner_json.restore_files(vitals_lines, staged)
         staged.move_to(inbox)
-    partner_job(inbox, VITALS, table).catch_up()
+    # By default Spark lists every one of these small files in a task of its own.
+    with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        partner_job(inbox, VITALS, table).catch_up()
     return table.read()
 
 

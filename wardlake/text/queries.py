@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds import COMPLAINTS
 from wardlake.layers.access import open_layers
+from wardlake.operators.layout import spread
 from wardlake.sources.dataset import Dataset
 from wardlake.sources.warehouse import Warehouse, open_warehouse
 from wardlake.text import chunks, complaints
@@ -44,7 +45,7 @@ def extract_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A document collection cut into two-sentence chunks with stable ids."""
-    cut = chunks.chunk(Dataset(spark, data_dir).table("documents"), "doc_id", "text")
+    cut = chunks.chunk(spread(Dataset(spark, data_dir).table("documents")), "doc_id", "text")
     return cut.select("chunk_id", "doc_id", "chunk_no", "text", "source")
 
 
