@@ -14,10 +14,15 @@ from wardlake.sources.files import Location
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with a half-hour offset and daylight saving, which must not matter."""
+    """A session with two settings that no result may depend on.
+
+    Its zone has a half-hour offset and daylight saving. And even tiny shuffles stay in several
+    partitions, so that rows are reordered as they would be on a cluster.
+    """
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
     }

@@ -170,7 +170,7 @@ def test_a_lookup_join_lets_spark_split_a_hot_key(spark):
 
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
     rows = session.range(100_000).selectExpr("'hot' AS key", "timestamp_seconds(id) AS ts", "id")
     chained = with_next(rows, ["key"], ["ts", "id"], "id", "next")
     per_task = chained.groupBy(F.spark_partition_id()).agg(F.count("next").alias("rows"))

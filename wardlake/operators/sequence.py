@@ -112,7 +112,8 @@ def asof_join(
     )
     marked, within, across = _sliced(timeline, keys, [ts, "_is_row", *tiebreak], width)
     # The state runs to the end of each slice, hops to the start of later ones, then fills them.
+    # Rows of one instant have no fixed order, so the frame is a range that takes in all of them.
     for window in (within, across, within):
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         marked = marked.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
     return marked.where("_is_row").select(*rows.columns, "_state.*")
