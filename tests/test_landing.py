@@ -1,11 +1,13 @@
 """The landing area: immutable runs, their manifests, and ingestion into bronze."""
 
 import json
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.building import at, files_under, records, values
+from tests.comparing import assert_matches_definition
 from wardlake.feeds import ADT, COMPLAINTS, VITALS
 from wardlake.quality.reconciliation import reconcile_landing
 from wardlake.sources import queries
@@ -14,6 +16,7 @@ from wardlake.sources.landing import LandingArea, RunRefused
 from wardlake.sources.tables import AppendTable
 from wardlake.streaming.dedup import SilverWriter, silver_job
 from wardlake.streaming.ingest import bronze_job, partner_job
+from wardlake.streaming.queries import bronze_adt
 
 
 def landed_lines(root, feed):
@@ -21,6 +24,21 @@ def landed_lines(root, feed):
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
+@contextmanager
+def stopping_before(published_path, monkeypatch):
+    """Make the block fail just before something is published under this path."""
+    move = Location.move_to
+
+    def move_or_stop(source, target):
+        if target.uri.endswith(published_path):
+            raise RuntimeError("stopped by the test")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Location, "move_to", move_or_stop)
+        yield
+
+
 def test_a_run_has_utc_json_lines_and_a_manifest(spark, root):
     landing = LandingArea(root)
     rows = records(spark, COMPLAINTS, {"event_ts": at(microseconds=7)}, {"patient_id": None})
@@ -48,15 +66,7 @@ def test_bad_and_used_run_ids_change_no_file(spark, root, run_id):
 def test_an_interrupted_run_is_refused_but_can_be_finished(spark, root, monkeypatch):
     landing = LandingArea(root)
     feeds = {VITALS: records(spark, VITALS, {}), ADT: records(spark, ADT, {})}
-    move = Location.move_to
-
-    def stop_before_adt(source, target):
-        if "/events/adt/" in target.uri:
-            raise KeyboardInterrupt
-        move(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Location, "move_to", stop_before_adt)
+    with stopping_before("events/adt/run=r1", monkeypatch):
         landing.publish(feeds, "r1")
     assert landing.run_ids() == []
     with pytest.raises(RunRefused, match="interrupted"):
@@ -86,6 +96,13 @@ def test_bronze_takes_each_file_once_with_lineage_and_drop_counts(spark, root):
     assert None not in values(table.read(), "_ingest_ts")
 
 
+@pytest.mark.parametrize("stop_at", ["events/adt/run=002", "manifests/run=001.json", "batch=1"])
+def test_a_stopped_replay_carries_on(spark, odd_dir, root, monkeypatch, stop_at):
+    with stopping_before(stop_at, monkeypatch):
+        bronze_adt(spark, odd_dir, root.uri)
+    assert_matches_definition(bronze_adt(spark, odd_dir, root.uri), "bronze_adt", odd_dir)
+
+
 def test_the_first_line_wins_in_a_file_without_delivery_stamps(root):
     landing, bronze = LandingArea(root / "landing"), AppendTable(root / "bronze")
     event = {"event_id": "v1", "patient_id": "P1", "event_ts": "2026-03-10T00:00:00Z"}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from wardlake.feeds import ADT, COMPLAINTS, HAS_IDS, TRIAGE, VITALS, Feed
 from wardlake.operators.expectations import Rules
 
+# The one rule of each bronze table, under the name that its drops are counted by.
 ID_RULES: dict[Feed, Rules] = {
     TRIAGE: {"triage_has_ids": HAS_IDS},
     VITALS: {"vitals_has_ids": HAS_IDS},

@@ -35,6 +35,7 @@ from wardlake.operators.ranking import first_per_key
 _ACUITY_IN_RANGE = "triage_acuity BETWEEN {} AND {}".format(*ACUITY_RANGE)
 _AGE_IN_RANGE = "age BETWEEN {} AND {}".format(*AGE_RANGE)
 
+# What a first arrival must satisfy to enter silver, by rule name.
 VALUE_RULES: dict[Feed, Rules] = {
     TRIAGE: {"valid_acuity": _ACUITY_IN_RANGE, "age_in_demo_range": _AGE_IN_RANGE},
     VITALS: {"vital_ids": "event_id IS NOT NULL AND patient_id IS NOT NULL"},

@@ -47,7 +47,7 @@ def first_fit(
         bookings = materialize(_serve(queue.where(~deferred), bookings))
         waiting = materialize(_screen(queue.where(deferred), bookings, crowded))
         wave_size *= 2
-    return _serve(waiting, bookings).select("request_id", "unit").dropna()
+    return _serve(waiting, bookings).where("request_id IS NOT NULL").select("request_id", "unit")
 
 
 def _crowded_pools(waiting: DataFrame, wave_size: int) -> DataFrame:
@@ -78,7 +78,8 @@ def _screen(requests: DataFrame, bookings: DataFrame, crowded: DataFrame) -> Dat
         requests.select(*_REQUEST, own_shard.alias("shard")),
         bookings.join(crowded, "pool").select(*_BOOKING, every_shard.alias("shard")),
     ]
-    return _find_units(union_all(rows), book=False).select(_REQUEST).dropna()
+    is_request = F.col("capacity").isNotNull()
+    return _find_units(union_all(rows), book=False).where(is_request).select(_REQUEST)
 
 
 def _find_units(rows: DataFrame, book: bool) -> DataFrame:

@@ -9,13 +9,13 @@ _COPIES_PER_BUNDLE = 10_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly work on each row.
+    """Deal the rows of a single file out to all cores, before costly work on each row.
 
-    A small Parquet file is often one row group, which only one task can read. A scan with more
-    splits than there are cores is left alone, so large tables are never shuffled for this.
+    One Parquet file is often one row group, which only one task can read. A table of several
+    files is left alone, so large tables are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    return rows.repartition(cores) if len(rows.inputFiles()) == 1 else rows
 
 
 def in_canonical_order(rows: DataFrame, partitions: int) -> DataFrame:

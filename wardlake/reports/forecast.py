@@ -15,6 +15,7 @@ from wardlake.operators.joins import union_all
 from wardlake.sources.scratch import materialize
 
 ESTIMATE = "estimated_admissions_per_hour"
+# How each forecast names itself in its ``method`` column.
 BASELINE_METHOD = "{hours}-hour observed moving-average baseline (synthetic demo)"
 SEASONAL_METHOD = "Poisson regression on time of day and weekday"
 

@@ -59,7 +59,7 @@ class LandingArea:
         staged = LandingArea((self.root / "_staged").unique_child("runs"))
         writes = [partial(staged._write, feed, rows, F.lit(run)) for feed, rows in records.items()]
         run_concurrently(self.root.spark, writes)
-        for run_id, manifest in manifests.items():
+        for run_id, manifest in sorted(manifests.items()):
             files = [name for feed in records for name in staged._run(feed, run_id).children()]
             staged._manifest(run_id).write_json(manifest | {"num_batches": len(files)})
         return staged
@@ -75,13 +75,17 @@ class LandingArea:
         """Publish the run unless that is done; finish it if a stop came after it was staged."""
         if self._manifest(run_id).exists():
             return
-        for name in (self.root / "_staged").children():
-            staged = LandingArea(self.root / "_staged" / name)
+        for staged in self.staged_areas():
             if staged._manifest(run_id).exists():
                 self.release(staged, run_id)
                 return
         self.publish(records, run_id)
 
+    def staged_areas(self) -> list[LandingArea]:
+        """Every area that ``stage`` has made; a run still listed in one awaits its release."""
+        folder = self.root / "_staged"
+        return [LandingArea(folder / name) for name in folder.children()]
+
     def run_ids(self) -> list[str]:
         """The runs that have a manifest, in order of their ids."""
         names = (self.root / "manifests").partition_values("run")

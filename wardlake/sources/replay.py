@@ -63,18 +63,21 @@ def replay_as_files(
 ) -> None:
     """Land the deliveries in order, and call ``consume`` after each, or once if there are none.
 
-    Deliveries that an earlier, stopped replay has published are consumed first and not landed
-    again.
+    A replay that was stopped carries on where it was, and lands nothing twice.
     """
-    if published := landing.run_ids():
-        consume()
-        records = {feed: rows.where(~plan.isin(published)) for feed, rows in records.items()}
-    staged = landing.stage(records, plan)
-    run_ids = staged.run_ids()
-    for run_id in run_ids:
-        landing.release(staged, run_id)
+
+    def deliver(staged: LandingArea) -> None:
+        for run_id in staged.run_ids():
+            landing.release(staged, run_id)
+            consume()
+
+    if landing.run_ids():
         consume()
-    if not published and not run_ids:
+    for left_over in landing.staged_areas():
+        deliver(left_over)
+    is_new = ~plan.isin(landing.run_ids())
+    deliver(landing.stage({feed: rows.where(is_new) for feed, rows in records.items()}, plan))
+    if not landing.run_ids():
         consume()
 
 
