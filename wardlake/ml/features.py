@@ -53,6 +53,7 @@ class Imputer:
 
     @classmethod
     def fit(cls, train: DataFrame) -> Imputer:
+        """Learn exact medians, and the most frequent values with ties going to the smallest."""
         numbers = train.select(*(_number(feature).alias(feature) for feature in NUMERIC))
         most_frequent = F.min_by("value", F.struct(-F.col("count"), "value"))
         modes = dict(_category_counts(train).groupBy("feature").agg(most_frequent).collect())
@@ -74,6 +75,7 @@ class Encoder:
 
     @classmethod
     def fit(cls, filled_train: DataFrame) -> Encoder:
+        """Learn means, population deviations and the sorted categories of each field."""
         moments = filled_train.agg(*map(_mean_and_deviation, NUMERIC)).first()
         seen = _category_counts(filled_train).limit(MAX_INDICATORS + 1).collect()
         if len(seen) > MAX_INDICATORS:

@@ -86,6 +86,7 @@ class AcuityModel:
         )
 
     def save(self, folder: Location) -> None:
+        """Write the classifier and its preprocessing into a new folder."""
         self.classifier.save((folder / "classifier").uri)
         described = {"algorithm": self.algorithm, "settings": self.settings}
         (folder / "model.json").write_json(described | asdict(self.preprocessing))

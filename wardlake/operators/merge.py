@@ -20,6 +20,7 @@ class MergeError(ValueError):
 
 
 def require_same_columns(target: Sequence[str], load: Sequence[str]) -> None:
+    """Refuse a load whose column names are not the target's; their order doesn't matter."""
     if set(target) != set(load):
         raise MergeError(
             f"columns differ: only the target has {sorted(set(target) - set(load))}, "

@@ -58,17 +58,21 @@ class DailyRun:
         return self.validate()
 
     def land(self) -> None:
+        """Publish the delivered feeds as this run's JSON files and manifest."""
         self.landing.ensure_published(self.inputs.feeds(), self.run_id)
 
     def refresh(self) -> None:
+        """Take the new files through bronze, silver and the history, and rebuild gold."""
         Refresh(self.landing, self.warehouse).run(self.as_of)
 
     def categorize_complaints(self) -> None:
+        """Categorize the complaint texts that are new."""
         complaints = self.warehouse.silver[COMPLAINTS].read()
         lexicon = self.inputs.table("complaint_lexicon")
         update_categories(self.warehouse.complaint_categories, complaints, lexicon)
 
     def update_policy_chunks(self) -> None:
+        """Upsert the chunks of newly published policies."""
         policies = self.inputs.table("policy_documents")
         load_policies(self.warehouse.policy_chunks, self.warehouse.policy_chunk_log, policies)
 
@@ -86,6 +90,7 @@ class DailyRun:
         score_current_encounters(registry, triage, self.warehouse.predictions)
 
     def publish_views(self) -> None:
+        """Point the views at the new tables; after scoring, so that the prediction views exist."""
         publish_views(self.warehouse, self.views)
 
     def validate(self) -> DataFrame:
