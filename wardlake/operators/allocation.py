@@ -40,14 +40,18 @@ def first_fit(
     bookings = blocked.withColumns(
         {"request_id": F.lit(None).cast("long"), "start": F.lit(ALWAYS), "end": F.lit(FOREVER)}
     )
+    settled: list[DataFrame] = []
     while not (crowded := _crowded_pools(waiting, wave_size)).isEmpty():
         crowded = materialize(crowded)
         queue = waiting.join(crowded, "pool", "left")
         deferred = F.coalesce(F.col("request_id") > F.col("last_in_wave"), F.lit(False))
-        bookings = materialize(_serve(queue.where(~deferred), bookings))
+        served = materialize(_serve(queue.where(~deferred), bookings))
+        settled.append(served.join(crowded, "pool", "left_anti"))
+        bookings = served.join(crowded, "pool", "left_semi")
         waiting = materialize(_screen(queue.where(deferred), bookings, crowded))
         wave_size *= 2
-    return _serve(waiting, bookings).where("request_id IS NOT NULL").select("request_id", "unit")
+    booked = union_all([*settled, _serve(waiting, bookings)])
+    return booked.where(F.col("request_id").isNotNull()).select("request_id", "unit")
 
 
 def _crowded_pools(waiting: DataFrame, wave_size: int) -> DataFrame:

@@ -89,8 +89,10 @@ class Table(ABC):
         return (self.folder(number) / _METADATA_FILE).read_json()
 
     def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        paths = [(self.location / folder).uri for folder in folders]
-        return self.location.spark.read.schema(schema).parquet(*paths)
+        spark = self.location.spark
+        if not folders:
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).parquet(*((self.location / name).uri for name in folders))
 
     def _publish(
         self,
