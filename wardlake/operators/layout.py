@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_BUNDLE = 10_000
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a single file out to all cores, before costly work on each row.
+    """Deal the rows of a small table of few files out to all cores, before costly work on each.
 
-    One Parquet file is often one row group, which only one task can read. A table of several
-    files is left alone, so large tables are never shuffled for this.
+    A Parquet file of up to one row group can be read by only one task. Larger tables and those
+    of many files split by themselves, so they are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) == 1 else rows
+    if not 0 < 2 * len(rows.inputFiles()) <= cores:
+        return rows
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if 2 * size <= cores * _ROW_GROUP_BYTES else rows
 
 
 def in_canonical_order(rows: DataFrame, partitions: int) -> DataFrame:

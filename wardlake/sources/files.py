@@ -29,6 +29,10 @@ class Location:
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
     def absolute_uri(self) -> str:
         """The path with its scheme, so that it means the same in any other session."""
         return self._fs.makeQualified(self._path).toString()
@@ -64,14 +68,17 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def write_json(self, document: dict[str, Any]) -> None:
-        """Create a one-line JSON file; fails rather than overwrite."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fails rather than overwrite."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(f"{json.dumps(document)}\n".encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, document: dict[str, Any]) -> None:
+        self.write_bytes(f"{json.dumps(document)}\n".encode())
+
     def read_json(self) -> dict[str, Any]:
         stream = self._fs.open(self._path)
         try:
