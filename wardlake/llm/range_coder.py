@@ -26,10 +26,11 @@ MAX_VOCABULARY = 1 << 19
 
 _MAGIC = b"WRC1"
 _FRAME, _HEADER = struct.Struct("<4sI"), struct.Struct("<III")
-_LANE_IDS = 512
-_SLOT_BITS, _WEIGHT_BITS, _CONTEXT_BITS = 20, 10, 18
+# A lane costs about eight bytes, so short blocks have fewer than the lanes that are fastest.
+_FASTEST_LANES, _SHORTEST_LANE, _LONGEST_LANE = 8000, 256, 32_768
+_SLOT_BITS, _WEIGHT_BITS, _CONTEXT_BITS = 20, 10, 17
 _TOTAL_BITS = _SLOT_BITS + _WEIGHT_BITS
-_REFRESH_STEPS = 128
+_EARLY_REFRESHES, _REFRESH_STEPS = (1, 4, 16, 48), 128
 _WORD = np.uint64(1 << 32)
 _FULL_RANGE = np.iinfo(np.uint64).max
 
@@ -54,8 +55,6 @@ class _Mixer:
         self.outcomes = np.ones((_STATES, 4), np.int64)
         self.tables = np.zeros(vocabulary, np.int32), np.zeros(1 << _CONTEXT_BITS, np.int32)
         self.contexts = np.zeros(lanes, np.intp), np.zeros(lanes, np.intp)
-        self.new_ids: list[np.ndarray] = []
-        self.new_outcomes: list[np.ndarray] = []
         self.steps = 0
         self._refresh()
 
@@ -87,7 +86,8 @@ class _Mixer:
         bonus_below = np.minimum(np.maximum(point, first_start) - first_start, first_bonus)
         bonus_below += np.minimum(np.maximum(point, second_start) - second_start, second_bonus)
         if self.id_of_slot is None:
-            self.id_of_slot = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+            ids = np.arange(len(self.sizes), dtype=np.min_scalar_type(len(self.sizes)))
+            self.id_of_slot = np.repeat(ids, self.sizes)
         slots = ((point - bonus_below) / self.scale).astype(np.intp)
         return self.id_of_slot.take(slots, mode="clip")
 
@@ -108,25 +108,17 @@ class _Mixer:
             voted += (fresh - voted) * (miss & (confidence == 0))
             self.tables[order][self.contexts[order]] = voted
         self.contexts = index, (self.contexts[0] * 0x9E3779B1 + index) & ((1 << _CONTEXT_BITS) - 1)
-        self._tally(index, outcome)
-        return start.astype(np.uint64), size.astype(np.uint64)
-
-    def _tally(self, ids: np.ndarray, outcomes: np.ndarray) -> None:
-        """Take in new counts after 1, 4, 16 and 64 steps, and regularly from then on."""
-        self.new_ids.append(ids)
-        self.new_outcomes.append(outcomes)
+        np.add.at(self.counts, index, 1)
+        self.outcomes += np.bincount(outcome, minlength=4 * _STATES).reshape(_STATES, 4)
         self.steps += 1
-        if self.steps in (1, 4, 16, 64) or self.steps % _REFRESH_STEPS == 0:
-            for totals, new in ((self.counts, self.new_ids), (self.outcomes, self.new_outcomes)):
-                tally = np.bincount(np.concatenate(new), minlength=totals.size)
-                totals += tally.reshape(totals.shape)
-                new.clear()
+        if self.steps in _EARLY_REFRESHES or self.steps % _REFRESH_STEPS == 0:
             self._refresh()
+        return start.astype(np.uint64), size.astype(np.uint64)
 
 
 def _shape(n_ids: int) -> tuple[int, int]:
     """The number of lanes, and of ids in each; zeros fill up the end."""
-    lanes = max(1, -(-n_ids // _LANE_IDS))
+    lanes = max(1, min(n_ids // _SHORTEST_LANE, _FASTEST_LANES), -(-n_ids // _LONGEST_LANE))
     return lanes, -(-n_ids // lanes)
 
 

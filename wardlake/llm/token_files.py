@@ -20,7 +20,7 @@ from wardlake.llm.range_coder import DamagedBlock, decode_block, encode_block
 from wardlake.llm.tokenizing import TextEncoder
 from wardlake.llm.words import bounds_of
 
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 3_500_000
 
 _BLOCK_FIELDS = "offset long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
 _WRITE_OPTIONS = {

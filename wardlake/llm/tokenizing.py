@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardlake.llm.words import Words, bounds_of
+from wardlake.llm.words import Words, bounds_of, ranges
 
-# Words whose ids a worker remembers during one job, at about 150 bytes each.
-_REMEMBERED_WORDS = 1_000_000
+# Words whose ids a worker remembers during one job, at about 50 bytes each.
+_REMEMBERED_WORDS = 1 << 21
 _WORDS_PER_CALL = 128
-_DIVIDER = "~"
 
 
 class TextEncoder:
@@ -29,9 +30,22 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str | Path, wordwise: bool = False):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._wordwise = wordwise
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KnownWords(0)
         self.vocabulary = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, flat, and the bounds of each text's ids."""
+        if not self._wordwise:
+            ids, lengths = self._one_by_one([text or "" for text in texts.to_pylist()])
+            return ids, bounds_of(lengths)
+        words = _with_marks_apart(Words.of(texts))
+        if self._known.room < words.bounds[-1]:
+            self._known = _KnownWords(max(_REMEMBERED_WORDS, int(words.bounds[-1])))
+        numbers, new = self._known.numbers(words)
+        self._known.add(*self._tokenize_words(words.strings(new).cast(pa.large_string())))
+        ids, word_bounds = self._known.ids(numbers)
+        return ids, word_bounds[words.bounds]
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -39,43 +53,82 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Which ids carry the model's end-of-word mark, if it has one."""
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ends = np.zeros(self.vocabulary, bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            ends[number] = bool(mark) and token.endswith(mark)
+        return ends
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, flat, and the bounds of each text's ids."""
-        if not self._wordwise:
-            ids = [self._ids(text or "") for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids)))
-        words = _with_marks_apart(Words.of(texts))
-        coded = words.strings().dictionary_encode()
-        per_word = self._word_ids(coded.dictionary.to_numpy(zero_copy_only=False))
-        _, offsets, data = pa.array(per_word, pa.large_binary()).take(coded.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(coded) + 1)[words.bounds] // 4
-        return np.frombuffer(data, np.int32, bounds[-1]), bounds
+    def _one_by_one(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, flat, and how many each text has."""
+        ids = list(map(self._ids, texts))
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_one_by_one``, but words of letters alone go many to a call."""
+        letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        spelled = words.to_numpy(zero_copy_only=False)
+        calls = np.split(spelled[letters], range(_WORDS_PER_CALL, letters.sum(), _WORDS_PER_CALL))
+        results = [self._one_by_one(spelled[~letters]), *map(self._in_one_call, calls)]
+        ids, lengths = map(np.concatenate, zip(*results))
+        places = np.argsort(np.argsort(letters, kind="stable"))
+        return ids[ranges(bounds_of(lengths)[places], lengths[places])], lengths[places]
+
+    def _in_one_call(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self._ids(" ".join(words)), np.int32)
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._one_by_one(words)
+
 
-    def _word_ids(self, words: np.ndarray) -> list[bytes]:
-        """For each distinct word, the bytes of its int32 ids."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            group = missing[start : start + _WORDS_PER_CALL]
-            for at, ids in zip(group, self._tokenize(words[group])):
-                found[at] = self._known[words[at]] = ids
-        return found
-
-    def _tokenize(self, words: np.ndarray) -> list[bytes]:
-        """Tokenize many words in one call, with a dividing token after each."""
-        text = f" {_DIVIDER} ".encode().join([*words, b""]).decode()
-        ids = np.array(self._ids(text), np.int32)
-        divider = self._ids(_DIVIDER)
-        ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else []
-        if len(ends) != len(words):
-            return [np.array(self._ids(word.decode()), np.int32).tobytes() for word in words]
-        packed = ids.tobytes()
-        return [packed[start + 4 : end] for start, end in pairwise([-4, *(ends * 4).tolist()])]
+class _KnownWords:
+    """A hash table of up to ``room`` words and their ids, probed for many words at once.
+
+    A word is known by its first eight bytes together with a 64-bit hash of all of them.
+    """
+
+    def __init__(self, room: int):
+        self.room = room
+        self._slots = np.full(1 << (2 * room - 1).bit_length(), -1, np.int32)
+        self._hashes, self._heads = np.empty((2, room), np.uint64)
+        self._count, self._ids, self._byte_bounds = 0, bytearray(), bytearray(8)
+
+    def numbers(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number, and which words got new ones; ``add`` their ids in that order."""
+        hashes, heads = words.hashes(), words.heads
+        numbers, waiting = np.empty(len(hashes), np.intp), np.arange(len(hashes))
+        slots, new = hashes.view(np.int64), [waiting[:0]]
+        while len(waiting):
+            slots = (slots + 1) & (len(self._slots) - 1)
+            held = self._slots[slots].astype(np.intp)
+            free = np.flatnonzero(held < 0)
+            taken, first, rank = np.unique(slots[free], return_index=True, return_inverse=True)
+            fresh, first = self._count + np.arange(len(taken)), free[first]
+            self._slots[taken], held[free] = fresh, fresh[rank]
+            self._hashes[fresh], self._heads[fresh] = hashes[first], heads[first]
+            self._count, self.room = self._count + len(fresh), self.room - len(fresh)
+            new.append(waiting[first])
+            numbers[waiting] = held
+            other = np.flatnonzero((self._hashes[held] != hashes) | (self._heads[held] != heads))
+            waiting, slots, hashes, heads = (each[other] for each in (waiting, slots, hashes, heads))
+        return numbers, np.concatenate(new)
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._byte_bounds += (len(self._ids) + 4 * np.cumsum(lengths)).tobytes()
+        self._ids += ids.tobytes()
+
+    def ids(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered words, flat, and the bounds of each word's ids."""
+        buffers = [None, pa.py_buffer(self._byte_bounds), pa.py_buffer(self._ids)]
+        per_word = pa.Array.from_buffers(pa.large_binary(), self._count, buffers)
+        _, offsets, data = per_word.take(numbers).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(numbers) + 1) >> 2
+        return np.frombuffer(data, np.int32, bounds[-1]), bounds
 
 
 def _with_marks_apart(words: Words) -> Words:

@@ -7,6 +7,7 @@ always has one entry more than there are texts: text ``i`` owns ``bounds[i]:boun
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -117,18 +118,24 @@ class Words:
     def ends(self) -> np.ndarray:
         return self.edges[1::2]
 
-    def strings(self) -> pa.Array:
-        """The words themselves, as binary values."""
-        buffers = [None, pa.py_buffer(np.append(self.edges, len(self.data))), pa.py_buffer(self.data)]
+    @cached_property
+    def heads(self) -> np.ndarray:
+        """Up to eight first bytes of each word, as a uint64."""
+        lengths = np.minimum(self.ends - self.starts, 8)
+        return _eight_bytes_at(self.data)[self.starts] & _LOW_BYTES[lengths]
+
+    def strings(self, chosen: np.ndarray) -> pa.Array:
+        """The words with the chosen numbers, as binary values."""
+        offsets = pa.py_buffer(np.append(self.edges, len(self.data)))
+        buffers = [None, offsets, pa.py_buffer(self.data)]
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self.edges), buffers)
-        return words_and_gaps.take(np.arange(0, len(self.edges), 2))
+        return words_and_gaps.take(2 * chosen)
 
     def hashes(self) -> np.ndarray:
         """A uint64 for each word that depends on all of its bytes."""
         starts, lengths = self.starts, self.ends - self.starts
         eight_bytes = _eight_bytes_at(self.data)
-        seeds = lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        hashes = scramble(seeds ^ (eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]))
+        hashes = scramble(lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ self.heads)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
             left = lengths[longer] - done
