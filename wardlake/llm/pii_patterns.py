@@ -18,6 +18,7 @@ _NUMBERS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+_DIGIT_COUNTS = {"card": range(14, 20), "phone": range(10, 16)}
 _LOOSE = {
     "email": re.compile(r"[\w.%+-]++@[\w-]++(?:\.[\w-]++)++"),
     "ip": re.compile(r"[0-9]++(?:\.[0-9]++){3}"),
@@ -49,7 +50,7 @@ def pattern_spans(text: str) -> list[Span]:
         Span(kind, *match.span())
         for kind, pattern in _NUMBERS.items()
         for match in pattern.finditer(text)
-        if _passes_check(kind, match[0])
+        if _in_range(kind, match[0]) and (kind != "card" or _passes_luhn(_digits(match[0])))
     )
     return in_order([*_emails(text), *numbers])
 
@@ -64,14 +65,15 @@ def _emails(text: str) -> Iterator[Span]:
         free = match.end() if start < match.start() else match.start()
 
 
-def _passes_check(kind: str, found: str) -> bool:
+def _digits(found: str) -> str:
+    return re.sub("[^0-9]", "", found)
+
+
+def _in_range(kind: str, found: str) -> bool:
     if kind == "ip":
         parts = (part.lstrip("0") for part in found.split("."))
         return all(len(part) <= 3 and int(part or "0") <= 255 for part in parts)
-    digits = re.sub("[^0-9]", "", found)
-    if kind == "card":
-        return 14 <= len(digits) <= 19 and _passes_luhn(digits)
-    return kind == "email" or 10 <= len(digits) <= 15
+    return kind == "email" or len(_digits(found)) in _DIGIT_COUNTS[kind]
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -80,22 +82,25 @@ def _passes_luhn(digits: str) -> bool:
 
 
 def is_plausible(kind: str, found: str) -> bool:
-    """Whether a text is that kind of data in any spelling, such as ``name [at] host [dot] org``."""
+    """Whether a text is that kind of data in any spelling, such as ``name [at] host [dot] org``.
+
+    A card number needn't pass the Luhn check here: a mistyped one gives away most of the real one.
+    """
     plain = _DISGUISED.sub(lambda mark: "@" if (mark[1] or mark[2]).lower() == "at" else ".", found)
-    return bool(_LOOSE[kind].fullmatch(plain)) and _passes_check(kind, plain)
+    return bool(_LOOSE[kind].fullmatch(plain)) and _in_range(kind, plain)
 
 
 def respelled(kind: str, found: str, random: Random) -> str:
-    """The same datum as people also write it, to teach a model more than the strict patterns."""
-    digits = re.sub("[^0-9]", "", found)
+    """Such a datum as people also write it, to teach a model more than the strict patterns."""
+    digits = _digits(found)
     if kind == "email":
         mailbox, _, domain = found.rpartition("@")
         at, dot = random.choice(
             [("@", "."), (" [at] ", " [dot] "), ("[at]", "."), ("(at)", "(dot)"), (" at ", " dot ")]
         )
         if random.random() < 0.5:
-            mailbox = re.sub("[^A-Za-z]", "", mailbox) or mailbox
-            domain = ".".join(domain.split(".")[-2:])
+            mailbox, name = (_made_up(random, 3, 9) for _ in range(2))
+            domain = f"{name}.{_made_up(random, 2, 3)}"
         return mailbox + at + domain.replace(".", dot)
     if kind == "ip":
         return found.replace(".", random.choice([".", "[.]"]))
@@ -106,3 +111,7 @@ def respelled(kind: str, found: str, random: Random) -> str:
     national = random.choice([f"({area}) {exchange}-{line}", separator.join([area, exchange, line])])
     prefix = random.choice(["", "", "+", "00"])
     return f"{prefix}{digits[:-10]} {national}" if prefix and digits[:-10] else national
+
+
+def _made_up(random: Random, shortest: int, longest: int) -> str:
+    return "".join(random.choices(string.ascii_lowercase, k=random.randint(shortest, longest)))
