@@ -30,7 +30,7 @@ from wardlake.operators.joins import union_all
 from wardlake.operators.ranking import first_per_key
 from wardlake.sources.scratch import materialized
 
-WINDOW_CODES = 256
+WINDOW_CODES = 64
 
 _STEM_BYTES = 6
 _DISTINCTIVE_CODES, _COMMON_CODES = 4096, 64
