@@ -26,12 +26,10 @@ def lookup_join(
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight
     from a shuffle. An aggregate on the join keys doesn't: Spark reuses its partitioning, and the
-    hot key ends up in one task. A struct of the keys is another key to Spark, so here the small
-    side is shuffled once more and the large one can be split. A null key matches a null key.
+    hot key ends up in one task. Null-safe keys hash differently, so here the small side is
+    shuffled once more and the large one can be split. A null key matches a null key.
     """
-    key = F.struct(*keys)
-    looked_up = one_per_key.withColumn("_lookup_key", key).drop(*keys)
-    return rows.join(looked_up, key == F.col("_lookup_key"), how).drop("_lookup_key")
+    return null_safe_join(rows, one_per_key, keys, how)
 
 
 def prefilter(
