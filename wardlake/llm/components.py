@@ -2,33 +2,57 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm.batches import Columns, map_batches
 from wardlake.sources.scratch import materialize
 
+EDGES_PER_TASK = 500_000
 
-def connect(edges: DataFrame) -> DataFrame:
+
+def connect(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each ``node`` of the edges ``a``, ``b``: the ``root``, one node of its component.
 
-    Each pass merges every node into its neighbour of lowest random rank. That shrinks a graph
-    of any shape by a constant factor, so the passes are logarithmic even for a long chain
-    (Łącki, Mirrokni and Włodarczyk, 2018). Minima are taken before the shuffle, so a hub is
-    never gathered in one task.
+    In each pass, every task joins up a bounded share of the edges, and every node merges into
+    the node of lowest random rank that any task connected it with. That shrinks a graph of any
+    shape by at least a constant factor, so the passes are logarithmic even for a long chain
+    (Łącki, Mirrokni and Włodarczyk, 2018). A hub's edges are dealt out like any others.
     """
     roots = None
-    edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
     for seed in count():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        ranked = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab")
-        merged = materialize(ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("root")))
-        roots = merged if roots is None else relabel(roots, "root", merged)
-        edges = relabel(relabel(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
-        edges = materialize(edges.distinct())
-        if edges.isEmpty():
+        edges = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b"))
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        ranks = {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+        shares = edges.repartition(tasks).withColumns(ranks)
+        found = map_batches(shares, _local_roots, "node long, root long, rank long")
+        merged = materialize(found.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
+        roots = merged if roots is None else materialize(relabel(roots, "root", merged))
+        if tasks == 1:
             return roots
+        edges = relabel(relabel(edges, "a", merged), "b", merged).distinct()
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For each node of these edges, the node of lowest rank that they connect it with."""
+    if not (batches := list(batches)):
+        return
+    a, b, rank_a, rank_b = (column.to_numpy() for column in pa.concat_batches(batches).columns)
+    ranks, first, ends = np.unique([rank_a, rank_b], return_index=True, return_inverse=True)
+    nodes, parents = np.concatenate([a, b])[first], np.arange(len(ranks))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parents, grandparents := parents[parents]):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield {"node": nodes, "root": nodes[parents], "rank": ranks[parents]}
 
 
 def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Columns, list_array, map_texts
 from wardlake.llm.components import connect, relabel
+from wardlake.llm.shared_shingles import SKETCH_WORDS, with_shared_shingles
 from wardlake.llm.shingles import shingle_sets
 from wardlake.llm.words import bounds_of
 from wardlake.operators.joins import lookup_join, null_safe_join, prefilter
@@ -42,7 +43,6 @@ _LARGEST_SMALL_SET = 96
 _SCAN_COST = 0.02
 # A list is cut into blocks of about this many members, so that no task gets a whole hot list.
 _BLOCK_MEMBERS = 1024
-_SKETCH_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,11 @@ def _components(docs: DataFrame, similarity: Similarity, boundary: int | None) -
 
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """A summary of every row, and the distinct sets that may have a partner."""
+    """A summary of every row, and the distinct sets that may have a partner.
+
+    Shingles of one holder can't be in an overlap. They count as the start of a set's order but
+    are not kept, and a set with too many of them is dropped.
+    """
     docs = docs.select("doc_id", "text")
     rows = _screened(docs, similarity)
     chosen = rows.where("suspect").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
@@ -169,7 +173,8 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     narrowed = prefilter(docs, chosen, ["doc_id"], chosen.count())
     suspects = null_safe_join(narrowed, chosen, ["doc_id"], "left_semi")
     with materialized(_shingled(suspects, similarity.words, lambda size: size)) as whole:
-        return rows, materialize(_rarest_first(whole, similarity))
+        enough = F.size("shared") >= similarity.least_overlap(F.col("size"))
+        return rows, materialize(with_shared_shingles(whole.where("size > 0")).where(enough))
 
 
 def _shingled(docs: DataFrame, words: int, kept_of) -> DataFrame:
@@ -220,33 +225,6 @@ def _screened(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return materialize(rows.select("doc_id", "text_hash", "size", "digest", "suspect"))
 
 
-def _rarest_first(whole: DataFrame, similarity: Similarity) -> DataFrame:
-    """Reduce each set to its ``shared`` shingles, rarest first, with their numbers of ``holders``.
-
-    Shingles of one holder can't be in an overlap. They count as the start of the order, and a
-    set with too many of them is dropped. ``sketch`` has the parity of the shared shingles in
-    each of 256 buckets: two sets differ in at least as many shingles as their sketches in bits.
-    """
-    shingle = F.col("shingle")
-    postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
-    repeated = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    bit = F.expr("shiftleft(1L, int(shingle & 63))")
-    word = F.pmod(F.shiftright(shingle, 6), F.lit(_SKETCH_WORDS))
-    sketch = (F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_SKETCH_WORDS))
-    return (
-        lookup_join(postings, repeated, ["shingle"], "inner")
-        .groupBy("set_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"),
-            F.array(*sketch).alias("sketch"),
-        )
-        .join(whole.select("set_id", "size", "digest"), "set_id")
-        .where(F.size("ranked") >= similarity.least_overlap(F.col("size")))
-        .withColumns({"shared": F.col("ranked.shingle"), "holders": F.col("ranked.holders")})
-        .drop("ranked")
-    )
-
-
 def _prefix(column: str, similarity: Similarity, in_common: int) -> Column:
     """The start of a set's order within which it has ``in_common`` shingles with any partner."""
     length = F.size(column) - similarity.least_overlap(F.col("size")) + in_common
@@ -292,7 +270,7 @@ def _postings(sets: DataFrame, similarity: Similarity, boundary: int | None) ->
 
 def _may_link(a: Column, b: Column, similarity: Similarity) -> Column:
     """False only if the sizes and sketches of two members prove that they don't link."""
-    bits = (F.bit_count(a["sketch"][at].bitwiseXOR(b["sketch"][at])) for at in range(_SKETCH_WORDS))
+    bits = (F.bit_count(a["sketch"][at].bitwiseXOR(b["sketch"][at])) for at in range(SKETCH_WORDS))
     by_sketch = F.shiftright(a["n_shared"] + b["n_shared"] - reduce(add, bits), 1)
     return similarity.holds(F.least(by_sketch, a["n_shared"], b["n_shared"]), a["size"], b["size"])
 
@@ -345,13 +323,15 @@ def _all_candidates(lists: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidates(pairs: DataFrame, a: Column, b: Column, similarity: Similarity) -> DataFrame:
     ends = a["set_id"], b["set_id"]
     possible = pairs.where(_may_link(a, b, similarity))
-    return possible.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    return materialize(possible.select(F.least(*ends), F.greatest(*ends)).toDF("a", "b").distinct())
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored ``candidates`` that link. Only the sets that they name are shuffled."""
+    named = candidates.select(F.explode(F.array("a", "b")).alias("set_id"))
+    sets = prefilter(sets.select("set_id", "size", "shared"), named, ["set_id"], 2 * candidates.count())
     for end in "ab":
-        side = sets.select("set_id", "size", "shared").toDF(end, f"size_{end}", f"shared_{end}")
-        candidates = candidates.join(side, end)
+        candidates = candidates.join(sets.toDF(end, f"size_{end}", f"shared_{end}"), end)
     overlap = F.size(F.array_intersect("shared_a", "shared_b"))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     links = candidates.where(similarity.holds(overlap, size_a, size_b))
@@ -364,20 +344,22 @@ def _linked_groups(sets: DataFrame, postings: DataFrame, similarity: Similarity)
     Leaders are tried as long as each pass halves the comparisons that remain, and those are
     many more than the postings. Whatever is left then is compared in full.
     """
-
-    def roots_of(candidates: DataFrame, groups: DataFrame) -> DataFrame:
-        group_of = groups.select("set_id", "group").toDF("node", "root")
-        links = _verified(candidates, sets, similarity)
-        return materialize(connect(relabel(relabel(links, "a", group_of), "b", group_of)))
-
     groups = sets.select("set_id", "digest", F.col("set_id").alias("group"))
     lists = _open_lists(postings.withColumn("group", F.col("member.set_id")))
+    links = _verified(_leader_candidates(lists, similarity), sets, similarity)
     before = float("inf")
     while True:
-        roots = roots_of(_leader_candidates(lists, similarity), groups)
+        roots = connect(links)
         groups = materialize(relabel(groups, "group", roots))
         lists = _open_lists(relabel(lists.select("signature", "member", "group"), "group", roots))
-        size, left = lists.agg(F.count("*"), F.zeroifnull(F.sum(F.col("outsiders") * 1.0))).first()
-        if left * _SCAN_COST <= size or 2 * left > before:
-            return relabel(groups, "group", roots_of(_all_candidates(lists, similarity), groups))
+        size, left = lists.agg(F.count("*"), F.sum(F.col("outsiders") * 1.0)).first()
+        if not size:
+            return groups
+        is_last = left * _SCAN_COST <= size or 2 * left > before
+        candidates = (_all_candidates if is_last else _leader_candidates)(lists, similarity)
+        group_of = groups.select("set_id", "group").toDF("node", "root")
+        links = _verified(candidates, sets, similarity)
+        links = relabel(relabel(links, "a", group_of), "b", group_of)
+        if is_last:
+            return relabel(groups, "group", connect(links))
         before = left
