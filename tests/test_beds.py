@@ -1,6 +1,7 @@
 """Bed assignment against a plain simulation of the rule."""
 
 from collections import defaultdict
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,8 @@ import pytest
 from tests.building import at, frame, values
 from tests.comparing import run_definition
 from wardlake.beds import assignment, queries
+from wardlake.operators.allocation import first_fit
+from wardlake.operators.calendar import FOREVER, Calendar
 from wardlake.sources.dataset import INPUT_SCHEMAS, Dataset
 
 NEVER = at(days=100_000)
@@ -65,3 +68,24 @@ def test_request_order_beats_start_order_and_touching_stays_share_a_bed(spark):
     )
     beds = [bed for _, bed in values(assigned, "request_id", "bed_id")]
     assert beds == ["ICU-002", "ICU-003", "ICU-002", "ICU-002", None]
+
+
+@pytest.mark.parametrize("instants", [5, 100, 100_000])
+def test_the_calendar_agrees_with_trying_every_unit(instants):
+    random = Random(instants)
+    starts = [random.randrange(instants) for _ in range(1_500)]
+    lengths = [1, 1, 1 + instants // 100, 1 + instants // 10] * 50 + [FOREVER]
+    ends = [min(start + random.choice(lengths), FOREVER) for start in starts]
+    calendar, granted = Calendar(starts + ends), defaultdict(list)
+    for start, end in zip(starts, ends):
+        free = (u for u in range(1, 41) if all(e <= start or end <= s for s, e in granted[u]))
+        granted[unit := next(free, None)].append((start, end))
+        assert calendar.lowest_free(start, end, 40, book=True) == unit
+
+
+def test_a_huge_pool_is_served_without_trying_every_bed(spark):
+    requests = spark.range(100_000).selectExpr(
+        "'A' AS pool", "id AS request_id", "id AS start", "id + 9999 AS end", "10000 AS capacity"
+    )
+    grants = first_fit(requests, frame(spark, "pool string, unit int", [("A", 1)]))
+    assert values(grants) == [(n, 2 + n % 9_999) for n in range(100_000)]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, frame, plan_of, values
-from wardlake.functions.time import HOUR, MINUTE, SECOND
+from wardlake.functions.time import HOUR
 from wardlake.operators import joins
 from wardlake.operators.expectations import first_failure, passing, rule_metrics
 from wardlake.operators.intervals import explode_range, overlapping_pairs, present_at_each_period
@@ -19,6 +19,7 @@ from wardlake.operators.layout import in_canonical_order
 from wardlake.operators.quantiles import exact_medians
 from wardlake.operators.ranking import latest_per_key
 from wardlake.operators.sequence import asof_join, with_next, with_previous
+from wardlake.operators.totals import with_total_before
 
 EVENTS = "key string, ts timestamp, id int, value int"
 
@@ -32,11 +33,12 @@ def random_events(seed, count=300):
     ]
 
 
-@pytest.mark.parametrize("width", [SECOND, MINUTE, HOUR])
-def test_neighbours_are_found_across_slices(spark, width):
+@pytest.mark.parametrize("slice_rows", [1, 7, 1_000])
+def test_neighbours_are_found_across_slices(spark, slice_rows):
     events = random_events(1)
-    rows = with_next(frame(spark, EVENTS, events), ["key"], ["ts", "id"], "value", "after", width)
-    rows = with_previous(rows, ["key"], ["ts", "id"], "value", "before", width)
+    rows = frame(spark, EVENTS, events)
+    rows = with_next(rows, ["key"], ["ts", "id"], "value", "after", slice_rows)
+    rows = with_previous(rows, ["key"], ["ts", "id"], "value", "before", slice_rows)
 
     expected = []
     for _, group in groupby(sorted(events, key=lambda e: (str(e[0]), e[1:3])), lambda e: e[0]):
@@ -45,8 +47,8 @@ def test_neighbours_are_found_across_slices(spark, width):
     assert values(rows, "id", "before", "after") == sorted(expected)
 
 
-@pytest.mark.parametrize("width", [SECOND, MINUTE, HOUR])
-def test_asof_join_takes_the_latest_change_even_if_its_value_is_null(spark, width):
+@pytest.mark.parametrize("slice_rows", [1, 7, 1_000])
+def test_asof_join_takes_the_latest_change_even_if_its_value_is_null(spark, slice_rows):
     rows, changes = random_events(2), random_events(3, count=40)
     joined = asof_join(
         frame(spark, EVENTS, rows).drop("value"),
@@ -54,7 +56,7 @@ def test_asof_join_takes_the_latest_change_even_if_its_value_is_null(spark, widt
         ["key"],
         ["ts", "id"],
         ["value"],
-        width,
+        slice_rows,
     )
 
     def state(key, ts):
@@ -81,7 +83,8 @@ def random_intervals(seed, count):
     ]
 
 
-def test_overlapping_pairs_of_a_salted_key_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [3, 1_000])
+def test_overlapping_pairs_of_a_crowded_key_match_all_pairs(spark, block):
     intervals = random_intervals(4, 1_300)
     rows = frame(spark, "key string, id int, s timestamp, e timestamp", intervals)
     expected = [
@@ -89,7 +92,7 @@ def test_overlapping_pairs_of_a_salted_key_match_all_pairs(spark):
         for a, b in combinations(intervals, 2)
         if a[0] == b[0] and (b[3] is None or a[2] < b[3]) and (a[3] is None or b[2] < a[3])
     ]
-    assert values(overlapping_pairs(rows, "key", "id", "s", "e"), "id_a", "id_b") == expected
+    assert values(overlapping_pairs(rows, "key", "id", "s", "e", block), "id_a", "id_b") == expected
 
 
 def test_a_long_chain_of_touching_intervals_is_not_compared_pair_by_pair(spark):
@@ -99,6 +102,13 @@ def test_a_long_chain_of_touching_intervals_is_not_compared_pair_by_pair(spark):
     assert overlapping_pairs(chain, "key", "id", "s", "e").count() == 0
 
 
+def test_intervals_of_no_length_at_one_instant_are_not_compared_with_each_other(spark):
+    instants = spark.range(300_000).selectExpr(
+        "'one' AS key", "id", "timestamp_seconds(sign(id)) AS s", "timestamp_seconds(2 - sign(id)) AS e"
+    )
+    assert overlapping_pairs(instants, "key", "id", "s", "e").count() == 299_999
+
+
 def test_presence_matches_testing_every_hour(spark):
     intervals = random_intervals(5, 200)
     rows = frame(spark, "key string, id int, s timestamp, e timestamp", intervals)
@@ -150,11 +160,29 @@ def test_canonical_order_ignores_input_order_and_spreads_copies(spark):
     assert len({part for value, part in arranged if value == -1}) > 1
 
 
-def test_prefilter_broadcasts_only_a_batch_of_bounded_size(spark):
+def test_prefilter_keeps_just_the_keys_of_a_small_batch(spark):
     stored = frame(spark, "key string", [("a",), ("b",), (None,)])
     batch = frame(spark, "key string", [("a",), (None,)])
     assert values(joins.prefilter(stored, batch, ["key"], 2), "key") == ["a", None]
-    assert joins.prefilter(stored, batch, ["key"], joins.MAX_BROADCAST_KEYS + 1) is stored
+
+
+def test_a_large_batch_is_broadcast_as_a_filter_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    stored, batch = spark.range(20_000), joins.KeyFilter(spark.range(1_000), ["id"], 1_000)
+    possible, others = values(batch.possible(stored), "id"), values(batch.others(stored), "id")
+    assert "bit_or" in plan_of(batch.possible(stored)).split("BroadcastExchange")[1]
+    assert possible[:1_000] == list(range(1_000)) and len(possible) < 3_000
+    assert sorted(possible + others) == list(range(20_000))
+
+
+@pytest.mark.parametrize("keys, sampled", [(["key"], True), (["key"], False), ([], True)])
+def test_running_totals_carry_over_slices(spark, keys, sampled):
+    events = random_events(7)
+    slice_of = None if sampled else F.floor(F.col("id") / 17)
+    rows = with_total_before(frame(spark, EVENTS, events), keys, ["id"], F.col("value"), "sum", slice_of)
+    assert values(rows, "id", "sum") == [
+        (n, sum(e[3] or 0 for e in events[:n] if not keys or e[0] == key)) for key, _, n, _ in events
+    ]
 
 
 def test_a_lookup_join_lets_spark_split_a_hot_key(spark):
@@ -168,13 +196,22 @@ def test_a_lookup_join_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_hot_key_is_spread_over_all_tasks(spark):
+@pytest.mark.parametrize(
+    "key, ts", [("0", "timestamp_seconds(id)"), ("IF(id % 3 = 0, -1, id)", "timestamp_seconds(0)")]
+)
+def test_a_hot_key_is_spread_over_all_tasks_even_at_one_instant(spark, key, ts):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 8)
-    rows = session.range(100_000).selectExpr("'hot' AS key", "timestamp_seconds(id) AS ts", "id")
-    chained = with_next(rows, ["key"], ["ts", "id"], "id", "next")
-    per_task = chained.groupBy(F.spark_partition_id()).agg(F.count("next").alias("rows"))
-    assert max(values(per_task, "rows")) < 20_000
+    rows = session.range(100_000).selectExpr(f"{key} AS key", f"{ts} AS ts", "id")
+    changes = rows.where("id < 10").withColumn("next", F.col("id"))
+    for result in (
+        with_next(rows, ["key"], ["ts", "id"], "id", "next"),
+        asof_join(rows, changes, ["key"], ["ts", "id"], ["next"]),
+    ):
+        per_task = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("next"))
+        assert max(row.rows for row in per_task.collect()) < 20_000
+        path_of_the_rows = plan_of(result).split("Scan ExistingRDD")[0]
+        assert path_of_the_rows.count("Exchange hashpartitioning") == 1
 
 
 def test_a_null_rule_fails(spark):

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.beds.occupancy import bed_id, beds_in_pools
-from wardlake.operators.allocation import FIRST_WAVE_REQUESTS, FOREVER, first_fit
+from wardlake.operators.allocation import FIRST_WAVE_REQUESTS, first_fit
+from wardlake.operators.calendar import FOREVER
 from wardlake.operators.expectations import Rules, first_failure, passing
 from wardlake.operators.joins import lookup_join
 from wardlake.operators.ranking import first_per_key

@@ -9,19 +9,21 @@ an oversubscribed pool soon fills, and the bulk of its requests never enters the
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.calendar import ALWAYS, FOREVER, Calendar
 from wardlake.operators.joins import union_all
+from wardlake.shipping import ship_library
 from wardlake.sources.scratch import materialize
 
 FIRST_WAVE_REQUESTS = 50_000
-ALWAYS, FOREVER = -(2**63), 2**63 - 1
 
 _REQUEST = ["pool", "request_id", "start", "end", "capacity"]
 _BOOKING = ["pool", "request_id", "start", "end", "unit"]
@@ -90,37 +92,25 @@ def _find_units(rows: DataFrame, book: bool) -> DataFrame:
     """Give each request that fits its lowest free unit, and with ``book`` also reserve it.
 
     Bookings, which have their unit already, sort before a shard's requests and are passed on.
-    Rows stream through in batches; only the calendar of the pool at hand stays in memory.
+    Only one shard of one pool is in memory at a time.
     """
+    ship_library(rows.sparkSession)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A unit's calendar is the sorted starts and ends of its bookings, so a time is free
-        # when an even number of them lie at or before it.
-        calendars, current = defaultdict(list), None
-
-        def place(units, start: int, end: int, reserve: bool) -> int | None:
-            for unit in units:
-                edges = calendars[unit]
-                at = bisect_right(edges, start)
-                if at % 2 == 0 and (at == len(edges) or end <= edges[at]):
-                    if reserve:
-                        edges[at:at] = start, end
-                    return unit
-            return None
-
-        for batch in batches:
+        for table in _whole_shards(batches):
             found = []
-            columns = (column.to_pylist() for column in batch.columns)
-            for shard, pool, _, start, end, capacity, unit in zip(*columns):
-                if (pool, shard) != current:
-                    current = pool, shard
-                    calendars.clear()
-                if unit is not None:
-                    found.append(place([unit], start, end, reserve=True))
-                else:
-                    found.append(place(range(1, capacity + 1), start, end, reserve=book))
+            records = zip(*(column.to_pylist() for column in table.columns))
+            for _, group in groupby(records, itemgetter(0, 1)):
+                *_, starts, ends, capacities, units = zip(*group)
+                calendar = Calendar(starts + ends)
+                for start, end, capacity, unit in zip(starts, ends, capacities, units):
+                    if unit is None:
+                        unit = calendar.lowest_free(start, end, capacity, book)
+                    else:
+                        calendar.block(unit, start, end)
+                    found.append(unit)
             units = pa.array(found, pa.int32())
-            yield batch.drop_columns("unit").append_column("unit", units).filter(units.is_valid())
+            yield table.drop_columns("unit").append_column("unit", units).filter(units.is_valid())
 
     ordered = (
         rows.select("shard", *_REQUEST, F.col("unit").cast("int"))
@@ -128,3 +118,16 @@ def _find_units(rows: DataFrame, book: bool) -> DataFrame:
         .sortWithinPartitions("pool", "shard", F.asc_nulls_last("unit"), "request_id")
     )
     return ordered.mapInArrow(find, ordered.schema.toNullable())
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew, so that no shard of a pool is divided between two."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        is_last = pc.and_(*(pc.equal(batch[key], batch[key][-1]) for key in ("pool", "shard")))
+        if cut := is_last.index(True).as_py():
+            yield pa.concat_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.concat_batches(waiting)

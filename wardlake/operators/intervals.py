@@ -9,18 +9,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.time import EPOCH, next_period_number, period_start
-from wardlake.operators.joins import lookup_join
+from wardlake.operators.joins import lookup_join, union_labelled
+from wardlake.sources.scratch import materialize
 
 # Grid cells are 2^bits microseconds wide; from one level to the next they grow 16-fold.
 _LEVEL_STEP_BITS = 4
-# A key's pairs are spread over one more task per this many intervals, up to the maximum.
-_INTERVALS_PER_SALT = 1_000
-_MAX_SALTS = 32
+# Both sides of a crowded cell are cut into blocks of about this many intervals.
+BLOCK_INTERVALS = 1_000
 _RANGE_BLOCK = 10_000
 
 
 def overlapping_pairs(
-    intervals: DataFrame, key: str, identity: str, start: str, end: str
+    intervals: DataFrame,
+    key: str,
+    identity: str,
+    start: str,
+    end: str,
+    block_intervals: int = BLOCK_INTERVALS,
 ) -> DataFrame:
     """Each pair of one key's intervals in which both start strictly before the other ends.
 
@@ -30,27 +35,43 @@ def overlapping_pairs(
     Two intervals overlap only if the later start lies inside the other interval. So each
     interval is filed under the one or two cells it touches on a time grid just coarse enough
     for its length, and each start looks into its own cell on every grid that its key uses.
-    Only near neighbours in time are ever compared, however many intervals a key has, and the
-    cells of a large key are salted so that many tasks share its pairs.
+    Only near neighbours in time are ever compared, however many intervals a key has. The pairs
+    of a crowded cell are shared out on a grid of blocks, as many as it needs. An interval of no
+    length holds no start, and so is never filed.
     """
     details = [column for column in intervals.columns if column != key]
-    spans = intervals.withColumn("_level", _grid_level(F.unix_micros(end) - F.unix_micros(start)))
-    salts = F.least(F.ceil(F.count("*") / _INTERVALS_PER_SALT), F.lit(_MAX_SALTS))
-    grids = spans.groupBy(key).agg(F.collect_set("_level").alias("_levels"), salts.alias("_salts"))
-    spans = lookup_join(spans, grids, [key])
-
-    filed = (
-        spans.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end))))
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        .alias("earlier")
-    )
-    probes = (
-        spans.withColumn("_level", F.explode("_levels"))
-        .withColumns({"_cell": _cell(start), "_salt": F.pmod(F.xxhash64(identity), "_salts")})
-        .alias("later")
+    length = F.unix_micros(end) - F.unix_micros(start)
+    spans = materialize(intervals.withColumn("_level", _grid_level(length)))
+    lasting = spans.where(F.col(end).isNull() | (length > 0))
+    grids = lasting.groupBy(key).agg(F.collect_set("_level").alias("_levels"))
+    sides = {
+        "earlier": lasting.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end)))),
+        "later": lookup_join(spans, grids, [key])
+        .withColumn("_level", F.explode("_levels"))
+        .withColumn("_cell", _cell(start)),
+    }
+    cell = [key, "_level", "_cell"]
+    counts = (F.ceil(F.count_if(F.col("_side") == side) / block_intervals) for side in sides)
+    crowded = materialize(
+        union_labelled({side: rows.select(cell) for side, rows in sides.items()}, "_side")
+        .groupBy(cell)
+        .agg(F.array(*counts).alias("_blocks"))
+        .where((F.array_min("_blocks") > 0) & (F.array_max("_blocks") > 1))
     )
+
+    def on_grid(side: str, own: int) -> DataFrame:
+        blocks = F.coalesce("_blocks", F.lit([1, 1]))
+        return (
+            sides[side]
+            .join(crowded, cell, "left")
+            .withColumn(f"_block_{own}", F.pmod(F.xxhash64(identity), blocks[own]))
+            .withColumn(f"_block_{1 - own}", F.explode(F.sequence(F.lit(0), blocks[1 - own] - 1)))
+            .alias(side)
+        )
+
     pairs = (
-        filed.join(probes, [key, "_level", "_cell", "_salt"])
+        on_grid("earlier", 0)
+        .join(on_grid("later", 1), [*cell, "_block_0", "_block_1"])
         .where(f"(earlier.{start}, earlier.{identity}) < (later.{start}, later.{identity})")
         .where(f"earlier.{end} IS NULL OR later.{start} < earlier.{end}")
         .where(f"later.{end} IS NULL OR earlier.{start} < later.{end}")
@@ -121,7 +142,9 @@ def present_at_each_period(
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
-    """Repeat each row for every integer from ``first`` to ``last``, building only short arrays."""
-    blocks = rows.withColumn("_block", F.explode(F.sequence(first, last, F.lit(_RANGE_BLOCK))))
+    """Repeat each row for every integer from ``first`` to ``last``, in blocks over all tasks."""
+    starts = F.explode(F.sequence(first, last, F.lit(_RANGE_BLOCK)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = rows.withColumn("_block", starts).repartition(tasks)
     block_end = F.least(F.col("_block") + (_RANGE_BLOCK - 1), F.col(last))
     return blocks.withColumn(name, F.explode(F.sequence("_block", block_end))).drop("_block")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -32,19 +33,46 @@ def lookup_join(
     return null_safe_join(rows, one_per_key, keys, how)
 
 
+@dataclass(frozen=True)
+class KeyFilter:
+    """Divides stored rows by whether their key may be in a batch, without shuffling them.
+
+    A small batch's key hashes are broadcast. For one of more than ``MAX_BROADCAST_KEYS`` rows it
+    is a Bloom filter of that many words, which lets through about 5 % of other keys at ten times
+    that size, and all of them in the end. Either way, rows of one key stay together.
+    """
+
+    batch: DataFrame
+    keys: Sequence[str]
+    batch_rows: int
+
+    def possible(self, stored: DataFrame) -> DataFrame:
+        """All rows with a key of the batch, and perhaps some others."""
+        return self._join(stored, "left_semi")
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        """Exactly the rows that ``possible`` leaves out."""
+        return self._join(stored, "left_anti")
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        hashed = F.xxhash64(*self.keys)
+        if self.batch_rows <= MAX_BROADCAST_KEYS:
+            hashes = self.batch.select(hashed.alias("_key_hash"))
+            return stored.join(F.broadcast(hashes), hashed == F.col("_key_hash"), how)
+        word = F.pmod(F.shiftright(hashed, 18), F.lit(max(MAX_BROADCAST_KEYS, 1)))
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        mask = reduce(lambda low, high: low.bitwiseOR(high), bits)
+        words = self.batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        return stored.join(F.broadcast(words), matches, how)
+
+
 def prefilter(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
 ) -> DataFrame:
-    """Drop stored rows whose key is certainly not in a small batch, without shuffling them.
-
-    The batch's key hashes are broadcast and applied during the scan. A hash can collide, so
-    the exact join must follow. A batch of more than ``MAX_BROADCAST_KEYS`` rows filters
-    nothing, and leaves all the work to that join.
-    """
-    if batch_rows > MAX_BROADCAST_KEYS:
-        return stored
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")))
-    return stored.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    """Drop stored rows whose key is certainly not in the batch; the exact join must follow."""
+    return KeyFilter(batch, keys, batch_rows).possible(stored)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

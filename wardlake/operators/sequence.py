@@ -1,60 +1,94 @@
-"""Operators over each key's events in time order, for keys of any size.
+"""Operators over each key's events in order, for keys of any size.
 
-A window partitioned by key alone sorts a hot key in one task. Here every key is cut into
-slices of event time. A first window works inside each slice; a second stitches the slices
-together and sees only the first and last row of each. The largest task therefore holds one
-slice of one key, or two rows per slice. Null is a key like any other.
+A window partitioned by key alone sorts a hot key in one task. Here a sample of the rows finds
+the large keys, and cuts them on the full sort order into slices of about equal row counts, even
+if all their rows share one instant. What a slice needs from its neighbours is one value. That is
+aggregated apart and broadcast, so the rows themselves cross a single shuffle. The sample only
+places the cuts; no result depends on it. Null is a key like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlake.functions.time import MINUTE, period_number
+from wardlake.operators.joins import null_safe_join
+from wardlake.sources.scratch import checkpoint
 
-# Two weeks of a hot key make 4,000 slices, and a year of it 200,000 rows to stitch.
-SLICE = 5 * MINUTE
+LEAST_SLICE_ROWS = 100
 
+_SLICES_PER_TASK = 64
+# Bounds both broadcasts: the cuts, and one value per slice.
+_MOST_CUTS = 200_000
+# A key with fewer sampled rows is small enough to stay whole.
+_LEAST_CUTS = 8
 
-def _sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: timedelta
-) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """Return the rows with slice marks, the window within slices and the one across them.
+WindowFunction = Callable[[Column, WindowSpec], Column]
 
-    In the window across slices a key's edge rows form one group, while the rows inside a slice
-    stay apart in a group of their own.
-    """
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    marked = rows.withColumn("_slice", period_number(order[0], width)).withColumns(
-        {
-            "_opens": F.lag("_slice").over(within).isNull(),
-            "_closes": F.lead("_slice").over(within).isNull(),
-        }
+
+def _cuts(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame | None:
+    """The sorted ``_cuts`` of each large key, or None if there is no such key."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(_SLICES_PER_TASK * tasks, _MOST_CUTS // 2)
+    stride = max(slice_rows, math.ceil(rows.count() / wanted))
+    sample = rows.where(F.pmod(F.xxhash64(*keys, "_place"), F.lit(stride)) == 0)
+    cuts = checkpoint(
+        sample.limit(_MOST_CUTS)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .where(F.size("_cuts") >= _LEAST_CUTS)
     )
-    inner_slice = F.when(~(F.col("_opens") | F.col("_closes")), F.col("_slice"))
-    return marked, within, Window.partitionBy(*keys, inner_slice).orderBy(*order)
+    return None if cuts.isEmpty() else cuts
+
+
+def _cuts_passed() -> Column:
+    """How many of ``_cuts`` lie at or before ``_place``, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(_MOST_CUTS.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        reaches = F.get("_cuts", passed + step - 1) <= F.col("_place")
+        return F.when(reaches, passed + step).otherwise(passed)
 
+    return F.aggregate(steps, F.lit(0), advance)
 
-def _with_neighbour(
+
+def _over_keys(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
-    neighbour: Column,
-    name: str,
-    edge: str,
-    width: timedelta,
+    order: Sequence[Column | str],
+    value: Column,
+    function: WindowFunction,
+    edge: Callable[[Column, Column], Column],
+    slice_rows: int,
 ) -> DataFrame:
-    marked, within, across = _sliced(rows, keys, order, width)
-    stitched = F.when(F.col(edge), neighbour.over(across)).otherwise(F.col(name))
-    return (
-        marked.withColumn(name, neighbour.over(within))
-        .withColumn(name, stitched)
-        .drop("_slice", "_opens", "_closes")
+    """Add ``_found``: ``function`` of the struct ``value`` over each key's rows in ``order``.
+
+    ``edge`` picks the value of a slice that other slices can see. Where the function finds null
+    within a slice, it is applied to those values instead.
+    """
+    rows = checkpoint(rows.withColumns({"_place": F.struct(*order), "_value": value}))
+    value = F.col("_value")
+    if (cuts := _cuts(rows, keys, slice_rows)) is None:
+        return rows.withColumn("_found", function(value, Window.partitionBy(*keys).orderBy("_place")))
+    sliced = (
+        null_safe_join(rows, F.broadcast(cuts), keys, "left")
+        .withColumn("_slice", F.when(F.col("_cuts").isNotNull(), _cuts_passed()))
+        .drop("_cuts")
+    )
+    cell = [*keys, "_slice"]
+    carried = (
+        sliced.dropna(subset="_slice")
+        .groupBy(cell)
+        .agg(edge(value, F.when(value.isNotNull(), F.col("_place"))).alias("_value"))
+        .select(*cell, function(value, Window.partitionBy(*keys).orderBy("_slice")).alias("_carried"))
     )
+    within = sliced.withColumn("_found", function(value, Window.partitionBy(cell).orderBy("_place")))
+    joined = null_safe_join(within, F.broadcast(carried), cell, "left")
+    return joined.withColumn("_found", F.coalesce("_found", "_carried"))
 
 
 def with_next(
@@ -63,13 +97,18 @@ def with_next(
     order: Sequence[str],
     column: str,
     name: str,
-    width: timedelta = SLICE,
+    slice_rows: int = LEAST_SLICE_ROWS,
 ) -> DataFrame:
     """Add ``name``: the value of ``column`` in the key's next row, like ``lead``.
 
-    ``order`` starts with a non-null timestamp and must be a total order within a key.
+    ``order`` must be a total order within a key.
     """
-    return _with_neighbour(rows, keys, order, F.lead(column), name, "_closes", width)
+
+    def following(value: Column, window: WindowSpec) -> Column:
+        return F.lead(value).over(window)
+
+    found = _over_keys(rows, keys, order, F.struct(column), following, F.min_by, slice_rows)
+    return found.select(*rows.columns, F.col("_found")[column].alias(name))
 
 
 def with_previous(
@@ -78,10 +117,15 @@ def with_previous(
     order: Sequence[str],
     column: str,
     name: str,
-    width: timedelta = SLICE,
+    slice_rows: int = LEAST_SLICE_ROWS,
 ) -> DataFrame:
     """Add ``name``: the value of ``column`` in the key's previous row, like ``lag``."""
-    return _with_neighbour(rows, keys, order, F.lag(column), name, "_opens", width)
+
+    def preceding(value: Column, window: WindowSpec) -> Column:
+        return F.lag(value).over(window)
+
+    found = _over_keys(rows, keys, order, F.struct(column), preceding, F.max_by, slice_rows)
+    return found.select(*rows.columns, F.col("_found")[column].alias(name))
 
 
 def asof_join(
@@ -90,7 +134,7 @@ def asof_join(
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    width: timedelta = SLICE,
+    slice_rows: int = LEAST_SLICE_ROWS,
 ) -> DataFrame:
     """Give each row the ``values`` of its key's latest change at or before the row's time.
 
@@ -98,22 +142,18 @@ def asof_join(
     A row with no earlier change, or with a null key, gets nulls. The two sides are merged into
     one timeline and never paired, so the cost is linear even if a key is hot on both.
     """
+
+    def latest(value: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
+
     ts = order[0]
-    tiebreak = {f"_order_{column}": F.col(column) for column in order[1:]}
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        changes.dropna(subset=list(keys)).select(
-            *keys,
-            ts,
-            *(column.alias(name) for name, column in tiebreak.items()),
-            F.lit(False).alias("_is_row"),
-            F.struct(*values).alias("_state"),
-        ),
-        allowMissingColumns=True,
+    states = changes.dropna(subset=list(keys)).select(
+        *keys, ts, F.struct(*order[1:]).alias("_tiebreak"), F.struct(*values).alias("_state")
     )
-    marked, within, across = _sliced(timeline, keys, [ts, "_is_row", *tiebreak], width)
-    # The state runs to the end of each slice, hops to the start of later ones, then fills them.
-    # Rows of one instant have no fixed order, so the frame is a range that takes in all of them.
-    for window in (within, across, within):
-        so_far = window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        marked = marked.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-    return marked.where("_is_row").select(*rows.columns, "_state.*")
+    # A change has no row number, and so sorts before the rows of its instant.
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    timeline = numbered.unionByName(states, allowMissingColumns=True)
+    places = [ts, "_row", "_tiebreak"]
+    found = _over_keys(timeline, keys, places, F.col("_state"), latest, F.max_by, slice_rows)
+    return found.dropna(subset="_row").select(*rows.columns, "_found.*")

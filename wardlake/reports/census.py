@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.layers.gold import EMERGENCY, ICU, admitted, count_admitted, mean_admitted_acuity
+from wardlake.operators.totals import with_total_before
 from wardlake.reports.common import department_label
 from wardlake.reports.job_health import with_freshness
 
@@ -22,10 +23,13 @@ def department_census(patients: DataFrame) -> DataFrame:
 
 
 def busiest_departments(patients: DataFrame) -> DataFrame:
-    """Departments numbered by admitted patients; the ranking sees one row per department."""
-    sizes = admitted(patients).groupBy("current_department").agg(F.count("*").alias("patients"))
-    by_size = Window.orderBy(F.desc("patients"), F.asc_nulls_last("current_department"))
-    return sizes.withColumn("position", F.row_number().over(by_size))
+    """Departments numbered by admitted patients, with ties by name and null last."""
+    name = F.col("current_department")
+    sizes = admitted(patients).groupBy(name).agg(F.count("*").alias("patients"))
+    # Misspelt names can be countless, so they are numbered in slices rather than in one task.
+    slice_of = F.struct(-F.col("patients"), name.isNull(), F.left(name, F.lit(2)))
+    ranked = with_total_before(sizes, [], [name], F.lit(1), "position", slice_of)
+    return ranked.withColumn("position", (F.col("position") + 1).cast("int"))
 
 
 def emergency_patients(patients: DataFrame) -> DataFrame:
