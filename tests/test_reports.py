@@ -46,9 +46,10 @@ def rhythm(hour):
     return round(100 * math.exp(0.8 * math.sin(2 * math.pi * hour / 24)))
 
 
-def test_the_seasonal_model_learns_the_daily_rhythm_despite_a_stray_old_event(spark):
-    hours = [(at(days=-9_000), 1)] + [(at(hour), rhythm(hour)) for hour in range(14 * 24)]
-    coming = values(forecast.seasonal_forecast(frame(spark, SERIES, hours)))
+def test_the_seasonal_model_learns_the_daily_rhythm_despite_stray_old_and_future_events(spark):
+    hours = [(at(days=-9_000), 1), (at(days=3_650), 1)]
+    hours += [(at(hour), rhythm(hour)) for hour in range(14 * 24)]
+    coming = values(forecast.seasonal_forecast(frame(spark, SERIES, hours), at(14 * 24 - 1)))
     assert len(coming) == 12
     for hour, (ts, estimate, low, high, _) in enumerate(coming, start=14 * 24):
         assert ts == at(hour)
@@ -57,7 +58,7 @@ def test_the_seasonal_model_learns_the_daily_rhythm_despite_a_stray_old_event(sp
 
 
 def test_the_seasonal_model_copes_with_a_single_hour(spark):
-    coming = forecast.seasonal_forecast(frame(spark, SERIES, [(at(0), 4)]))
+    coming = forecast.seasonal_forecast(frame(spark, SERIES, [(at(0), 4)]), at(0))
     assert values(coming, forecast.ESTIMATE) == pytest.approx([4] * 12, abs=0.1)
 
 
@@ -67,6 +68,13 @@ def test_the_seasonal_model_beats_the_moving_average_on_hidden_hours(spark, larg
     assert best == forecast.SEASONAL_METHOD
 
 
+def test_the_backtest_scores_the_hidden_hours_even_after_a_gap(spark):
+    hours = [*range(80), *range(88, 100), 90_000]
+    backtest = forecast.backtest(frame(spark, SERIES, [(at(hour), 10) for hour in hours]), at(101))
+    errors = {method: rest for method, *rest in values(backtest)}
+    assert errors[forecast.BASELINE_METHOD.format(hours=6)] == [12, 0, 0]
+
+
 def test_the_moving_average_skips_empty_hours(spark):
     series = frame(spark, SERIES, [(at(0), 900), (at(1), 1), (at(5), 2), (at(6), 2)])
     coming = values(forecast.moving_average_forecast(series), "forecast_hour", forecast.ESTIMATE)

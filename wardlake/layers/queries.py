@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.feeds import ADT, COMPLAINTS, ENCOUNTER, TRIAGE, VITALS, Feed
 from wardlake.layers import gold, silver
-from wardlake.layers.access import Layers
+from wardlake.layers.access import Layers, open_layers
 from wardlake.operators.expectations import RuleCounter
 from wardlake.reports.census import latest_snapshot
 from wardlake.sources.dataset import DEFAULT_CLOCK
@@ -102,10 +102,10 @@ def triage_training(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of every encounter, past encounters included."""
-    return Layers(spark, data_dir).latest(VITALS)
+    return open_layers(spark, data_dir).latest(VITALS)
 
 
 def current_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known department and bed of every encounter, and the event that put it there."""
-    locations = Layers(spark, data_dir).latest(ADT)
+    locations = open_layers(spark, data_dir).latest(ADT)
     return locations.select(*ENCOUNTER, "department", "bed_id", "event_type", "event_ts")

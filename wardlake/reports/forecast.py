@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.feeds import ADMIT
-from wardlake.functions.time import HOUR, floor_div, period_number, period_start, shifted
+from wardlake.functions.time import EPOCH, HOUR, floor_div, period_number, period_start, shifted
 from wardlake.operators.joins import union_all
 from wardlake.sources.scratch import materialize
 
@@ -56,11 +57,18 @@ def _hours_after(hour_number: Column, horizon: int) -> Column:
     return F.explode(F.sequence(hour_number + 1, hour_number + horizon))
 
 
-def moving_average_forecast(series: DataFrame, hours: int = 6, horizon: int = 12) -> DataFrame:
-    """Repeat the mean of the last ``hours`` for each coming hour. Empty hours are skipped."""
+def moving_average_forecast(
+    series: DataFrame, hours: int = 6, horizon: int = 12, as_of: datetime | None = None
+) -> DataFrame:
+    """Repeat the mean of the last ``hours`` for each coming hour. Empty hours are skipped.
+
+    The coming hours follow that of ``as_of``, and without it the last observed one.
+    """
+    series = series.where(F.col("ts") <= as_of) if as_of else series
+    anchor = F.lit(as_of) if as_of else F.max("ts")
     level = (
         series.where(F.col("ts") > shifted(_last_hour(series), -hours * HOUR))
-        .agg(F.max("ts").alias("anchor"), F.round(F.avg("admissions"), 2).alias(ESTIMATE))
+        .agg(anchor.alias("anchor"), F.round(F.avg("admissions"), 2).alias(ESTIMATE))
         .withColumn("hour", _hours_after(period_number("anchor", HOUR), horizon))
     )
     return level.select(
@@ -91,14 +99,23 @@ def _with_quiet_hours(series: DataFrame, first: int, last: int) -> DataFrame:
     return hours.where(F.col("hour").between(first, last)).join(observed, "hour", "left").fillna(0)
 
 
-def seasonal_forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
-    """Forecast from the daily and weekly rhythm of the whole series, recent weeks counting most.
+def _observed_span(series: DataFrame, as_of: datetime) -> tuple[int, int]:
+    """The numbers of the first and the last hour with admissions up to ``as_of``."""
+    hour = period_number("ts", HOUR)
+    first, last = series.where(F.col("ts") <= as_of).agg(F.min(hour), F.max(hour)).first()
+    if last is None:
+        raise NoAdmissions(f"there is no admission up to {as_of}")
+    return first, last
+
+
+def seasonal_forecast(series: DataFrame, as_of: datetime, horizon: int = 12) -> DataFrame:
+    """Forecast the hours after that of ``as_of`` from the daily and weekly rhythm until then.
 
-    Returns an estimate and a 95 % interval for each coming hour. The interval is widened by
-    however much more the past hours scattered than Poisson counts would.
+    Recent weeks count most, and events dated after ``as_of`` not at all. Returns an estimate and
+    a 95 % interval for each coming hour. The interval is widened by however much more the past
+    hours scattered than Poisson counts would.
     """
-    hour = period_number("ts", HOUR)
-    first, last = series.agg(F.min(hour), F.max(hour)).first()
+    first, last = _observed_span(series, as_of)
     weight = F.greatest(F.pow(0.5, (last - F.col("hour")) / HALF_LIFE_HOURS), F.lit(1e-9))
     history = materialize(_with_quiet_hours(series, first, last)).withColumns(
         {"features": _calendar_features(), "weight": weight}
@@ -111,7 +128,8 @@ def seasonal_forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
     scatter = F.sum(F.col("weight") * (F.col("admissions") - mean) ** 2 / mean) / F.sum("weight")
     dispersion = max(1.0, model.transform(history).agg(scatter).first()[0])
     margin = INTERVAL_WIDTH * F.sqrt(dispersion * mean)
-    coming = series.sparkSession.range(last + 1, last + horizon + 1, numPartitions=1).toDF("hour")
+    now = (as_of - EPOCH) // HOUR
+    coming = series.sparkSession.range(now + 1, now + horizon + 1, numPartitions=1).toDF("hour")
     return model.transform(coming.withColumn("features", _calendar_features())).select(
         period_start(F.col("hour"), HOUR).alias("forecast_hour"),
         F.round(mean, 2).alias(ESTIMATE),
@@ -121,14 +139,14 @@ def seasonal_forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
     )
 
 
-def backtest(series: DataFrame, horizon: int = 12) -> DataFrame:
-    """Hide the last ``horizon`` hours, forecast them with each method, and measure the errors."""
-    known = series.where(F.col("ts") <= shifted(_last_hour(series), -horizon * HOUR))
-    if known.isEmpty():
-        raise NoAdmissions(f"no admission is more than {horizon} hours older than the newest")
-    forecasts = union_all(
-        method(known, horizon=horizon) for method in (moving_average_forecast, seasonal_forecast)
-    )
+def backtest(series: DataFrame, as_of: datetime, horizon: int = 12) -> DataFrame:
+    """Hide ``horizon`` hours, forecast just those with each method, and measure the errors.
+
+    The hidden hours end with the last one up to ``as_of`` that had an admission.
+    """
+    cut = EPOCH + (_observed_span(series, as_of)[1] - horizon) * HOUR
+    methods = moving_average_forecast, seasonal_forecast
+    forecasts = union_all(method(series, as_of=cut, horizon=horizon) for method in methods)
     error = F.col(ESTIMATE) - F.coalesce("admissions", F.lit(0))
     return (
         forecasts.join(series, F.col("forecast_hour") == F.col("ts"), "left")

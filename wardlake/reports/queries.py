@@ -125,14 +125,18 @@ def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.moving_average_forecast(_admissions(spark, data_dir))
 
 
-def admission_forecast_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+def admission_forecast_learned(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """The next twelve hours of admissions from a fitted seasonal model, with an interval."""
-    return forecast.seasonal_forecast(_admissions(spark, data_dir))
+    return forecast.seasonal_forecast(_admissions(spark, data_dir), as_of)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """How far off each forecast would have been over the last twelve hours."""
-    return forecast.backtest(_admissions(spark, data_dir))
+    return forecast.backtest(_admissions(spark, data_dir), as_of)
 
 
 def source_freshness(
