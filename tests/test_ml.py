@@ -2,9 +2,9 @@
 
 import json
 import math
-from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from statistics import fmean, mode, pstdev
 
 import pytest
 import xxhash
@@ -15,8 +15,8 @@ from tests.comparing import run_definition
 from wardlake.feeds import TRIAGE
 from wardlake.layers.access import Layers
 from wardlake.ml import algorithms, metrics, queries, release, scoring, splits
-from wardlake.ml.features import CATEGORICAL, NUMERIC, Encoder
-from wardlake.ml.model import PREDICTION, AcuityModel, fit_model
+from wardlake.ml.features import CATEGORICAL, NUMERIC, Categories, Scaler
+from wardlake.ml.model import PREDICTION, AcuityModel, Preprocessing, fit_model
 from wardlake.ml.registry import ModelRegistry
 from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import AppendTable
@@ -78,10 +78,32 @@ def test_a_constant_feature_is_standardized_to_zero(spark):
     constants = dict.fromkeys(NUMERIC, F.lit(36.6)) | dict.fromkeys(CATEGORICAL, F.lit("same"))
     for count in (23, 49, 1_001):
         rows = spark.range(count, numPartitions=7).withColumns(constants)
-        z_scores = rows.withColumns(Encoder.fit(rows).z_scores())
+        z_scores = rows.withColumns(Scaler.fit(rows).z_scores())
         assert values(z_scores, "age") == pytest.approx([0] * count, abs=1e-9)
 
 
+def test_huge_finite_numbers_are_kept_and_standardized(spark, train):
+    huge = train.withColumn("temperature_c", F.expr("IF(triage_acuity < 3, 1.7e308, -1.7e308)"))
+    learned = Preprocessing.fit(huge)
+    numbers = learned.as_numbers(huge, "event_id")
+    assert set(values(numbers, "temperature_c")) == {1.7e308, -1.7e308}
+    z_scores = values(numbers.withColumns(learned.scaler.z_scores()), "temperature_c")
+    assert (fmean(z_scores), pstdev(z_scores)) == pytest.approx((0, 1), abs=1e-4)
+
+
+def test_twenty_thousand_categories_are_encoded_and_fitted(spark):
+    rows = spark.range(20_000).withColumns(
+        dict.fromkeys(NUMERIC, F.col("id") % 2)
+        | dict.fromkeys(CATEGORICAL, F.lit(None).cast("string"))
+        | {"sex": F.format_string("%05d", "id"), "triage_acuity": F.expr("int(1 + id % 2)")}
+    )
+    some, categories = rows.where("id IN (0, 12345)"), Categories.fit(rows)
+    spelled = categories.with_positions(some).select(categories.spelled("sex").alias("sex"))
+    assert values(spelled, "sex") == ["0" * 12_345 + "1" + "0" * 7_654, "1" + "0" * 19_999]
+    model = fit_model(rows, algorithms.LOGISTIC_REGRESSION.with_settings(maxIter=3))
+    assert values(model.predict(some), "id", PREDICTION) == [(0, 1), (12_345, 2)]
+
+
 def test_metrics_worked_out_by_hand(spark):
     rows = frame(spark, "truth int, guess int", [(1, 1), (1, 1), (1, 9), (2, 1)])
     assert metrics.evaluate(rows, "truth", {"model": F.col("guess")})["model"] == pytest.approx(
@@ -113,21 +135,66 @@ def test_gates(f1, balanced, no_worse, beats):
     assert metrics.beats_baseline(scores, rival) == beats
 
 
+def macro_f1_and_balanced_accuracy(pairs):
+    actual, predicted = zip(*pairs)
+    hits = {label: pairs.count((label, label)) for label in {*actual, *predicted}}
+    return (
+        fmean(2 * n / (actual.count(label) + predicted.count(label)) for label, n in hits.items()),
+        fmean(hits[label] / actual.count(label) for label in set(actual)),
+    )
+
+
+DEEP_TREES = {"maxDepth": 12, "minInstancesPerNode": 2, "weightCol": "weight", "seed": 42}
+BOOSTED_TREES = {"stepSize": 0.08, "maxDepth": 4, "minInstancesPerNode": 15, "seed": 42}
+
+
 @pytest.mark.parametrize(
-    "query",
+    "query, settings",
     [
-        queries.train_random_forest,
-        queries.train_logistic_regression,
-        queries.train_extra_trees,
-        queries.train_gradient_boosting,
+        (queries.train_random_forest, {"numTrees": 96, "bootstrap": True, **DEEP_TREES}),
+        (queries.train_logistic_regression, {"family": "multinomial", "maxIter": 250}),
+        (queries.train_extra_trees, {"numTrees": 80, "bootstrap": False, **DEEP_TREES}),
+        (queries.train_gradient_boosting, {"maxIter": 30, **BOOSTED_TREES}),
     ],
 )
-def test_each_model_is_mostly_right_on_held_out_patients(spark, sample_dir, held_out, query):
+def test_each_model_has_its_settings_and_beats_the_baseline_on_held_out_patients(
+    spark, sample_dir, train, held_out, monkeypatch, query, settings
+):
+    fitted = []
+
+    def fit_and_keep(*arguments):
+        fitted.append(fit_model(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr(queries, "fit_model", fit_and_keep)
     predicted = query(spark, sample_dir)
+    assert {name: fitted[0].classifier.stages[0].getOrDefault(name) for name in settings} == settings
     assert values(predicted, "event_id") == values(held_out, "event_id")
-    pairs = values(predicted, release.ACTUAL, PREDICTION)
-    [(_, majority)] = Counter(actual for actual, _ in pairs).most_common(1)
-    assert share_right(pairs) > max(0.5, majority / len(pairs))
+    pairs, majority = values(predicted, release.ACTUAL, PREDICTION), mode(values(train, "triage_acuity"))
+    guesses = [(actual, majority) for actual, _ in pairs]
+    (f1, balanced), (least_f1, least_balanced) = map(macro_f1_and_balanced_accuracy, (pairs, guesses))
+    assert f1 > least_f1 and balanced >= least_balanced
+    assert share_right(pairs) > max(0.5, share_right(guesses))
+
+
+def test_a_release_scores_every_current_encounter_and_a_rerun_changes_none(spark, sample_dir, root):
+    stored = values(queries.train_release_score(spark, sample_dir, root.uri))
+    current = run_definition("latest_triage", sample_dir).to_pylist()
+    actual = {row["event_id"]: row["triage_acuity"] for row in current if row["encounter_id"]}
+    assert sorted((row[2], row[4]) for row in stored) == [(event, 1) for event in sorted(actual)]
+    assert share_right([(actual[row[2]], row[3]) for row in stored]) > 0.5
+    assert values(queries.train_release_score(spark, sample_dir, root.uri)) == stored
+
+
+def test_a_model_that_fails_the_gate_releases_and_scores_nothing(
+    spark, sample_dir, model, root, monkeypatch
+):
+    constant = answering(model, [model.preprocessing.majority_label] * 5)
+    monkeypatch.setattr(release, "fit_model", lambda *_: constant)
+    with pytest.raises(release.GateFailed):
+        queries.train_release_score(spark, sample_dir, root.uri)
+    assert ModelRegistry(root / "models/triage_acuity").champion_version() is None
+    assert not (root / "gold").exists()
 
 
 def test_ids_and_row_order_do_not_change_the_model(model, train, held_out):
@@ -198,17 +265,17 @@ def test_a_returning_patient_is_scored_once_per_encounter(model, triage, root):
     assert scoring.score_current_encounters(registry, later, table) == 1
 
 
-def test_comparison_tests_only_the_winner_and_promotes_nothing(triage, root):
-    registry = ModelRegistry(root)
-    rivals = [SMALL_FOREST, algorithms.GRADIENT_BOOSTING.with_settings(maxIter=2)]
-    board = {row.model: row for row in release.compare_models(registry, triage, rivals).collect()}
-    baseline = board.pop(metrics.BASELINE)
-    winner, loser = sorted(board.values(), key=lambda row: -row.validation_macro_f1)
+def test_comparison_tests_only_the_winner_and_promotes_nothing(spark, sample_dir, triage, root):
+    registry = ModelRegistry(root / "models/triage_acuity")
+    board = {row.model: row for row in queries.compare_models(spark, sample_dir, root.uri).collect()}
+    baseline = board.pop("majority_class_baseline")
+    assert set(board) == {"logistic_regression", "random_forest", "extra_trees", "gradient_boosting"}
+    winner, *losers = sorted(board.values(), key=lambda row: (-row.validation_macro_f1, row.model))
 
-    assert (winner.chosen, loser.chosen, baseline.chosen) == (True, False, False)
+    assert [row.chosen for row in (winner, *losers, baseline)] == [True] + [False] * 4
     assert winner.test_macro_f1 > baseline.test_macro_f1
-    assert loser.test_macro_f1 is None
-    assert (winner.beats_baseline, baseline.beats_baseline) == (True, False)
+    assert {(row.test_macro_f1, row.test_balanced_accuracy) for row in losers} == {(None, None)}
+    assert [row.beats_baseline for row in (winner, *losers, baseline)] == [True] * 4 + [False]
     sizes = winner.train_rows + winner.validation_rows + winner.test_rows
     assert sizes == splits.labelled(triage).count()
     assert registry.champion_version() is None

@@ -100,10 +100,11 @@ EXTRA_TREES = Algorithm("extra_trees", _forest, {"numTrees": 80, "bootstrap": Fa
 LOGISTIC_REGRESSION = Algorithm(
     "logistic_regression", _logistic, {"l2": 1.0, "maxIter": 250, "tol": 1e-4}
 )
+# Every round is four passes over the rows for each class, and later rounds add little accuracy.
 GRADIENT_BOOSTING = Algorithm(
     "gradient_boosting",
     _boosted,
-    {"maxIter": 100, "stepSize": 0.08, "maxDepth": 4, "minInstancesPerNode": 15, "seed": SEED},
+    {"maxIter": 30, "stepSize": 0.08, "maxDepth": 4, "minInstancesPerNode": 15, "seed": SEED},
 )
 
 ALGORITHMS = (LOGISTIC_REGRESSION, RANDOM_FOREST, EXTRA_TREES, GRADIENT_BOOSTING)

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.quantiles import exact_medians
+from wardlake.operators.totals import with_total_before
+from wardlake.session import run_concurrently
+from wardlake.sources.scratch import materialize
 
 NUMERIC = [
     "age",
@@ -25,8 +28,9 @@ NUMERIC = [
 ]
 CATEGORICAL = ["arrival_mode", "arrival_day", "sex"]
 
-# More indicators than this means that a field holds free text, which is an error, not a category.
-MAX_INDICATORS = 10_000
+# Numbers beyond this are divided by the unit below before they are squared. Both are powers of
+# two, so no digit is lost.
+_SAFE_TO_SQUARE, _LARGE_UNIT = 2.0**450, 2.0**600
 
 
 def _number(feature: str) -> Column:
@@ -34,15 +38,42 @@ def _number(feature: str) -> Column:
     return F.expr(f"nanvl(double({feature}), NULL)")
 
 
-def _mean_and_deviation(feature: str) -> Column:
-    """A constant gets no deviation; merging partial sums would leave a tiny one to divide by."""
-    varies = F.min(feature) < F.max(feature)
-    return F.struct(F.avg(feature), F.when(varies, F.stddev_pop(feature)))
+@dataclass(frozen=True)
+class Categories:
+    """The values of the categorical features in the training rows, however many there are.
+
+    ``table`` has each ``feature`` and ``value`` with its ``position`` in code point order.
+    ``sizes`` counts each feature's values, and ``modes`` has the most frequent, or in a tie the
+    smallest. A feature without any value is in neither.
+    """
 
+    table: DataFrame
+    sizes: dict[str, int]
+    modes: dict[str, str]
 
-def _category_counts(train: DataFrame) -> DataFrame:
-    values = train.unpivot([], CATEGORICAL, "feature", "value").dropna()
-    return values.groupBy("feature", "value").count()
+    @classmethod
+    def fit(cls, train: DataFrame) -> Categories:
+        values = train.unpivot([], CATEGORICAL, "feature", "value").dropna()
+        counts = values.groupBy("feature", "value").count()
+        table = materialize(with_total_before(counts, ["feature"], ["value"], F.lit(1), "position"))
+        mode = F.min_by("value", F.struct(-F.col("count"), "value"))
+        found = table.groupBy("feature").agg(F.count("*"), mode).collect()
+        return cls(table, {f: size for f, size, _ in found}, {f: mode for f, _, mode in found})
+
+    def with_positions(self, rows: DataFrame) -> DataFrame:
+        """Replace each categorical feature by its position; null for a value training never saw."""
+        for feature in CATEGORICAL:
+            own = self.table.where(F.col("feature") == feature)
+            own = own.select(F.col("value").alias("_value"), F.col("position").alias("_position"))
+            rows = rows.join(own, F.col(feature) == F.col("_value"), "left")
+            rows = rows.withColumn(feature, F.col("_position")).drop("_value", "_position")
+        return rows
+
+    def spelled(self, feature: str) -> Column:
+        """A position as a '0' or '1' for each of the feature's values."""
+        size, position = self.sizes.get(feature, 0), F.col(feature).cast("int")
+        start = F.coalesce(F.concat(F.repeat(F.lit("0"), position), F.lit("1")), F.lit(""))
+        return F.rpad(start, size, "0")
 
 
 @dataclass(frozen=True)
@@ -52,12 +83,14 @@ class Imputer:
     fills: dict[str, float | str | None]
 
     @classmethod
-    def fit(cls, train: DataFrame) -> Imputer:
-        """Learn exact medians, and the most frequent values with ties going to the smallest."""
+    def fit(cls, train: DataFrame) -> tuple[Imputer, Categories]:
+        """Learn exact medians and modes. The categories come from the same count as the modes."""
         numbers = train.select(*(_number(feature).alias(feature) for feature in NUMERIC))
-        most_frequent = F.min_by("value", F.struct(-F.col("count"), "value"))
-        modes = dict(_category_counts(train).groupBy("feature").agg(most_frequent).collect())
-        return cls(exact_medians(numbers, NUMERIC, train.count()) | modes)
+        medians, categories = run_concurrently(
+            train.sparkSession,
+            [lambda: exact_medians(numbers, NUMERIC, train.count()), lambda: Categories.fit(train)],
+        )
+        return cls(medians | categories.modes), categories
 
     def filled(self) -> dict[str, Column]:
         """Every feature with its gaps filled; the numeric ones as doubles."""
@@ -66,31 +99,45 @@ class Imputer:
 
 
 @dataclass(frozen=True)
-class Encoder:
-    """Turns filled features into z-scores and indicators."""
+class Scaler:
+    """Turns filled numeric features into z-scores."""
 
     means: dict[str, float | None]
     deviations: dict[str, float]
-    categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, filled_train: DataFrame) -> Encoder:
-        """Learn means, population deviations and the sorted categories of each field."""
-        moments = filled_train.agg(*map(_mean_and_deviation, NUMERIC)).first()
-        seen = _category_counts(filled_train).limit(MAX_INDICATORS + 1).collect()
-        if len(seen) > MAX_INDICATORS:
-            raise ValueError(f"{CATEGORICAL} hold more than {MAX_INDICATORS} distinct values")
+    def fit(cls, filled_train: DataFrame) -> Scaler:
+        """Learn means and population deviations; a second pass is needed only for huge numbers."""
+
+        def moments(feature: str, unit: float) -> Column:
+            value = f"{feature} / {unit}D"
+            # A constant gets no deviation; merging partial sums would leave a tiny one.
+            deviation = f"IF(min({feature}) < max({feature}), stddev_pop({value}), 0) * {unit}D"
+            return F.expr(f"struct(avg({value}) * {unit}D, {deviation}, max(abs({feature})))")
+
+        found = dict(zip(NUMERIC, filled_train.agg(*(moments(f, 1.0) for f in NUMERIC)).first()))
+        if huge := [f for f, (*_, largest) in found.items() if (largest or 0) > _SAFE_TO_SQUARE]:
+            found |= zip(huge, filled_train.agg(*(moments(f, _LARGE_UNIT) for f in huge)).first())
         return cls(
-            means={f: mean for f, (mean, _) in zip(NUMERIC, moments)},
-            deviations={f: deviation or 1.0 for f, (_, deviation) in zip(NUMERIC, moments)},
-            categories={f: sorted(r.value for r in seen if r.feature == f) for f in CATEGORICAL},
+            means={f: mean for f, (mean, _, _) in found.items()},
+            deviations={f: deviation or 1.0 for f, (_, deviation, _) in found.items()},
         )
 
-    def z_scores(self) -> dict[str, Column]:
-        """Each numeric feature standardized; null if training had no value of it."""
-        return {f: (F.col(f) - F.lit(self.means[f])) / self.deviations[f] for f in NUMERIC}
+    def rounded(self, digits: int) -> Scaler:
+        """The same to some significant digits, which the order of summing doesn't reach."""
+        return Scaler(
+            *(
+                {f: value and float(f"{value:.{digits}g}") for f, value in figures.items()}
+                for figures in (self.means, self.deviations)
+            )
+        )
 
-    def indicators(self, feature: str) -> Column:
-        """An array with a 0 or 1 per training category; all 0 for a value training never saw."""
-        known = F.lit(self.categories[feature]).cast("array<string>")
-        return F.transform(known, lambda category: category.eqNullSafe(F.col(feature)).cast("int"))
+    def z_scores(self) -> dict[str, Column]:
+        """Each numeric feature standardized; null if training had no value of it.
+
+        Halving first keeps the difference of two finite numbers finite.
+        """
+        return {
+            f: (F.col(f) / 2 - F.lit(self.means[f]).cast("double") / 2) / self.deviations[f] * 2
+            for f in NUMERIC
+        }

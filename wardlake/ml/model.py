@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.layers.gold import FEATURES, LABEL
 from wardlake.ml.algorithms import SCORES, Algorithm, Examples
-from wardlake.ml.features import CATEGORICAL, NUMERIC, Encoder, Imputer
+from wardlake.ml.features import CATEGORICAL, NUMERIC, Categories, Imputer, Scaler
 from wardlake.ml.splits import NotReady
 from wardlake.operators.layout import in_canonical_order
 from wardlake.sources.files import Location
@@ -21,16 +23,19 @@ from wardlake.sources.scratch import checkpoint
 
 PREDICTION = "predicted_triage_acuity"
 
-# A number beyond this would overflow when squared, so the model treats it as missing.
-_LARGEST_NUMBER = 1e100
 _ROWS_PER_TASK = 250_000
 # A forest's search for splits is spread over as many tasks as its rows, however few those are.
 _MIN_TASKS = 6
 
 
 def _usable_features(rows: DataFrame, *keep: str) -> DataFrame:
-    usable = [f"IF(abs(double({f})) < {_LARGEST_NUMBER}, {f}, NULL) AS {f}" for f in NUMERIC]
-    return rows.selectExpr(*keep, *usable, *CATEGORICAL)
+    """The features, with a number that is not finite counted as missing."""
+    finite = [f"IF(abs(double({f})) < double('inf'), {f}, NULL) AS {f}" for f in NUMERIC]
+    return rows.selectExpr(*keep, *finite, *CATEGORICAL)
+
+
+def _nominal(values: int) -> dict[str, Any]:
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
 @dataclass(frozen=True)
@@ -41,29 +46,45 @@ class Preprocessing:
     """
 
     imputer: Imputer
-    encoder: Encoder
+    categories: Categories
+    scaler: Scaler
     labels: list[int]
     label_counts: list[int]
 
     @classmethod
     def fit(cls, train: DataFrame) -> Preprocessing:
-        counts = dict(sorted(train.groupBy(LABEL).count().collect()))
+        if not (counts := dict(sorted(train.groupBy(LABEL).count().collect()))):
+            raise NotReady("there are no training rows")
         features = _usable_features(train)
-        imputer = Imputer.fit(features)
-        encoder = Encoder.fit(features.withColumns(imputer.filled()))
-        return cls(imputer, encoder, list(counts), list(counts.values()))
+        imputer, categories = Imputer.fit(features)
+        scaler = Scaler.fit(features.withColumns(imputer.filled())).rounded(6)
+        return cls(imputer, categories, scaler, list(counts), list(counts.values()))
 
     @property
     def majority_label(self) -> int:
         """The most frequent training label; the lowest one in a tie."""
         return self.labels[self.label_counts.index(max(self.label_counts))]
 
-    def encode(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """The columns ``keep``, and the model's ``features`` as an array of finite doubles."""
-        numbers = F.array(*map(F.zeroifnull, self.encoder.z_scores().values()))
-        indicators = [self.encoder.indicators(f).cast("array<double>") for f in CATEGORICAL]
-        filled = _usable_features(rows, *keep).withColumns(self.imputer.filled())
-        return filled.select(*keep, F.concat(numbers, *indicators).alias("features"))
+    def as_numbers(self, rows: DataFrame, keep: str) -> DataFrame:
+        """The column ``keep`` and the filled features, with categories as their positions."""
+        filled = _usable_features(rows, keep).withColumns(self.imputer.filled())
+        return self.categories.with_positions(filled)
+
+    def as_vectors(self, numbers: DataFrame, keep: str) -> DataFrame:
+        """``keep``, and as ``features`` the z-scores and indicators; sparse if there are many."""
+        largest = F.lit(sys.float_info.max)
+        z_scores = map(F.zeroifnull, self.scaler.z_scores().values())
+        finite = (F.least(F.greatest(z, -largest), largest).alias(f) for f, z in zip(NUMERIC, z_scores))
+        # An unseen value gets one position more, which the encoder turns into all zeros.
+        sizes = dict(sorted(self.categories.sizes.items()))
+        positions = (
+            F.nvl(f, F.lit(size)).alias(f, metadata=_nominal(size + 1)) for f, size in sizes.items()
+        )
+        rows, indicators = numbers.select(keep, *finite, *positions), [f"is_{f}" for f in sizes]
+        if sizes:
+            rows = OneHotEncoder(inputCols=list(sizes), outputCols=indicators).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=NUMERIC + indicators, outputCol="features")
+        return assembler.transform(rows).select(keep, "features")
 
 
 @dataclass(frozen=True)
@@ -77,9 +98,8 @@ class AcuityModel:
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the predicted acuity as ``name``; the other columns stay as they are."""
-        encoded = self.preprocessing.encode(rows.withColumn("_row", F.struct("*")), "_row")
-        vectors = encoded.withColumn("features", array_to_vector("features"))
-        scored = self.classifier.transform(vectors)
+        numbers = self.preprocessing.as_numbers(rows.withColumn("_row", F.struct("*")), "_row")
+        scored = self.classifier.transform(self.preprocessing.as_vectors(numbers, "_row"))
         best = F.array_position("_scores", F.array_max("_scores")).cast("int")
         return scored.select("_row", vector_to_array(F.col(SCORES)).alias("_scores")).select(
             "_row.*", F.element_at(F.lit(self.preprocessing.labels), best).alias(name)
@@ -88,15 +108,27 @@ class AcuityModel:
     def save(self, folder: Location) -> None:
         """Write the classifier and its preprocessing into a new folder."""
         self.classifier.save((folder / "classifier").uri)
-        described = {"algorithm": self.algorithm, "settings": self.settings}
-        (folder / "model.json").write_json(described | asdict(self.preprocessing))
+        learned = self.preprocessing
+        learned.categories.table.write.parquet((folder / "categories").uri)
+        (folder / "model.json").write_json(
+            {
+                "algorithm": self.algorithm,
+                "settings": self.settings,
+                "imputer": asdict(learned.imputer),
+                "categories": {"sizes": learned.categories.sizes, "modes": learned.categories.modes},
+                "scaler": asdict(learned.scaler),
+                "labels": learned.labels,
+                "label_counts": learned.label_counts,
+            }
+        )
 
     @classmethod
     def load(cls, folder: Location) -> AcuityModel:
         saved = (folder / "model.json").read_json()
         preprocessing = Preprocessing(
             Imputer(**saved["imputer"]),
-            Encoder(**saved["encoder"]),
+            Categories(folder.spark.read.parquet((folder / "categories").uri), **saved["categories"]),
+            Scaler(**saved["scaler"]),
             saved["labels"],
             saved["label_counts"],
         )
@@ -119,19 +151,15 @@ class TrainingSet:
         therefore laid out by their values alone, and ids, file order and cluster size cannot
         change the model.
         """
-        if not (total := train.count()):
-            raise NotReady("there are no training rows")
-        tasks = max(_MIN_TASKS, math.ceil(total / _ROWS_PER_TASK))
-        train = checkpoint(in_canonical_order(train.select(LABEL, *FEATURES), tasks))
         preprocessing = Preprocessing.fit(train)
-
-        classes = len(preprocessing.labels)
+        total, classes = sum(preprocessing.label_counts), len(preprocessing.labels)
+        tasks = max(_MIN_TASKS, math.ceil(total / _ROWS_PER_TASK))
+        numbers = in_canonical_order(preprocessing.as_numbers(train, LABEL), tasks)
         position = F.array_position(F.lit(preprocessing.labels), F.col(LABEL)).cast("int")
         balancing = F.lit([total / (classes * count) for count in preprocessing.label_counts])
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, classes)}}
-        rows = preprocessing.encode(train, LABEL).select(
-            array_to_vector("features").alias("features"),
-            (position - 1).cast("double").alias("label", metadata=nominal),
+        rows = preprocessing.as_vectors(numbers, LABEL).select(
+            "features",
+            (position - 1).cast("double").alias("label", metadata=_nominal(max(2, classes))),
             F.element_at(balancing, position).alias("weight"),
         )
         return cls(preprocessing, Examples(checkpoint(rows), total, classes))

@@ -17,7 +17,7 @@ from wardlake.layers.access import open_layers
 from wardlake.layers.gold import LABEL
 from wardlake.ml import algorithms, monitoring, release, scoring, splits
 from wardlake.ml.algorithms import RANDOM_FOREST, Algorithm
-from wardlake.ml.features import CATEGORICAL, NUMERIC, Encoder, Imputer
+from wardlake.ml.features import CATEGORICAL, NUMERIC, Categories, Imputer, Scaler
 from wardlake.ml.model import PREDICTION, fit_model
 from wardlake.ml.registry import ModelRegistry
 from wardlake.ml.release import ACTUAL, CANDIDATE, INCUMBENT
@@ -77,22 +77,24 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _imputed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Categories]:
+    rows = _holdout(spark, data_dir)
+    imputer, categories = Imputer.fit(side(rows, TRAIN))
+    filled = rows.withColumns(imputer.filled())
+    return filled.select("event_id", "split", *NUMERIC, *CATEGORICAL), categories
+
+
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features with gaps filled by medians and most frequent values of the training side."""
-    rows = _holdout(spark, data_dir)
-    filled = rows.withColumns(Imputer.fit(side(rows, TRAIN)).filled())
-    return filled.select("event_id", "split", *NUMERIC, *CATEGORICAL)
+    return _imputed(spark, data_dir)[0]
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled features as z-scores and indicator strings, learned from the training side."""
-    filled = impute_features(spark, data_dir)
-    encoder = Encoder.fit(side(filled, TRAIN))
-    spelled = {
-        f"{feature}_onehot": F.array_join(encoder.indicators(feature).cast("array<string>"), "")
-        for feature in CATEGORICAL
-    }
-    return filled.withColumns(encoder.z_scores() | spelled).drop(*CATEGORICAL)
+    filled, categories = _imputed(spark, data_dir)
+    z_scores = Scaler.fit(side(filled, TRAIN)).z_scores()
+    spelled = {f"{feature}_onehot": categories.spelled(feature) for feature in CATEGORICAL}
+    return categories.with_positions(filled).withColumns(z_scores | spelled).drop(*CATEGORICAL)
 
 
 def _held_out_predictions(spark: SparkSession, data_dir: str, algorithm: Algorithm) -> DataFrame:
@@ -172,10 +174,9 @@ def train_release_score(
 
 def _merge_loads(table: AppendTable, predictions: DataFrame, second_load_from: datetime) -> int:
     """Replay archived predictions as two loads; return the number that the next load takes."""
-    early = F.col("scored_at") < second_load_from
-    loads = [predictions.where(early), predictions.where(~early)]
-    for number, load in enumerate(loads, start=1):
-        scoring.merge_prediction_load(table, load.withColumn("load_no", F.lit(number)))
+    loads = scoring.in_two_loads(predictions, second_load_from)
+    for load in loads:
+        scoring.merge_prediction_load(table, load)
     return len(loads) + 1
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,15 @@ def score_current_encounters(
     return insert_new(table, load, ENCOUNTER)
 
 
+def in_two_loads(predictions: DataFrame, second_load_from: datetime) -> list[DataFrame]:
+    """Archived predictions as the load before that time and the rest, each with its ``load_no``."""
+    early = F.col("scored_at") < second_load_from
+    return [
+        predictions.where(belongs).withColumn("load_no", F.lit(number))
+        for number, belongs in enumerate([early, ~early], start=1)
+    ]
+
+
 def merge_prediction_load(table: AppendTable, load: DataFrame) -> int:
     """Insert a load of predictions made elsewhere; return the number of new encounters.
 
