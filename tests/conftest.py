@@ -6,7 +6,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.building import plan_of
 from tests.odd_tables import write_odd_tables
 from wardlake.session import build_session
 from wardlake.sources.files import Location
@@ -31,15 +33,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def _dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the supplied datasets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +65,22 @@ def empty_dir(tmp_path_factory) -> str:
 def root(spark, tmp_path) -> Location:
     """An empty folder of the test's own."""
     return Location(spark, str(tmp_path))
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Fills with the plan of every frame that is written or checkpointed during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame_type.checkpoint
+
+    def note_and_write(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    def note_and_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(frame_type, "checkpoint", note_and_checkpoint)
+    return plans

@@ -6,17 +6,21 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import at, files_under, records, values
+from tests.building import at, files_under, frame, records, values
 from tests.comparing import assert_matches_definition
 from wardlake.feeds import ADT, COMPLAINTS, VITALS
 from wardlake.quality.reconciliation import reconcile_landing
 from wardlake.sources import queries
+from wardlake.sources.drop_folder import DropFolder
 from wardlake.sources.files import Location
+from wardlake.sources.fingerprints import InputChanged
 from wardlake.sources.landing import LandingArea, RunRefused
+from wardlake.sources.partner_json import parse_events
+from wardlake.sources.replay import landing_day, replay_as_batches, replay_as_files
 from wardlake.sources.tables import AppendTable
 from wardlake.streaming.dedup import SilverWriter, silver_job
-from wardlake.streaming.ingest import bronze_job, partner_job
-from wardlake.streaming.queries import bronze_adt
+from wardlake.streaming.ingest import bronze_job, drop_folder_job, partner_job
+from wardlake.streaming.queries import bronze_adt, ingest_vitals_json, stream_department_hourly
 
 
 def landed_lines(root, feed):
@@ -76,6 +80,8 @@ def test_an_interrupted_run_is_refused_but_can_be_finished(spark, root, monkeypa
         landing.ensure_published(feeds, "r1")
     assert landing.run_ids() == ["r1"]
     assert [landing.read(feed).count() for feed in feeds] == [1, 1]
+    with pytest.raises(InputChanged):
+        landing.ensure_published(feeds | {ADT: records(spark, ADT, {})}, "r1")
 
 
 def test_bronze_takes_each_file_once_with_lineage_and_drop_counts(spark, root):
@@ -103,6 +109,60 @@ def test_a_stopped_replay_carries_on(spark, odd_dir, root, monkeypatch, stop_at)
     assert_matches_definition(bronze_adt(spark, odd_dir, root.uri), "bronze_adt", odd_dir)
 
 
+@pytest.mark.parametrize("query", [bronze_adt, stream_department_hourly, ingest_vitals_json])
+def test_a_rerun_on_grown_input_is_refused_and_on_the_same_input_resumes(spark, odd_dir, root, query):
+    for table in ("adt_feed.parquet", "landing_lines.parquet"):
+        rows = spark.read.parquet(f"{odd_dir}/{table}")
+        rows.where(rows[0] % 2 == 0).write.parquet((root / "half" / table).uri)
+    half, out = (root / "half").uri, (root / "out").uri
+    stored = query(spark, half, out).count()
+    with pytest.raises(InputChanged):
+        query(spark, odd_dir, out)
+    assert query(spark, half, out).count() == stored
+
+
+def test_a_replay_by_day_lands_just_the_new_days(spark, root):
+    landing, table = LandingArea(root / "landing"), AppendTable(root / "raw")
+    first = records(spark, ADT, {})
+    for rows in (first, first.union(records(spark, ADT, {"landed_at": at(24)}))):
+        replay_as_files(landing, {ADT: rows}, landing_day(), lambda: None)
+        replay_as_batches({ADT: table}, {ADT: rows}, landing_day(), lambda: None)
+    assert landing.read(ADT).count() == table.read().count() == 2
+
+
+def test_a_number_in_a_text_field_is_kept_as_it_was_sent(spark):
+    sent = ["-0", "1.5", "1.50", "12345678901234567890.123456789", "1E2", "20260305.1", "true"]
+    lines = [(f'{{"source": "\\"event_id\\": 1.0,", "event_id" : {token} }}',) for token in sent]
+    parsed = parse_events(frame(spark, "value string", lines), VITALS)
+    assert values(parsed, "event_id", "source") == [(token, '"event_id": 1.0,') for token in sent]
+
+
+def test_a_plain_drop_folder_gives_each_new_file_once_with_its_line_numbers(spark, root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    folder = Location(session, root.uri) / "drop in"
+    bronze, silver = (AppendTable(Location(session, root.uri) / name) for name in ("bronze", "silver"))
+
+    def deliver(files):
+        for name, lines in files.items():
+            Path(folder.uri, name).parent.mkdir(parents=True, exist_ok=True)
+            Path(folder.uri, name).write_bytes("\r\n".join(lines).encode())
+        before = files_under(folder.uri)
+        drop_folder_job(DropFolder(folder), bronze, silver).catch_up()
+        assert files_under(folder.uri) == before
+        return values(silver.read(), "file_path", "line_no", "heart_rate")
+
+    event = {"patient_id": "P1", "event_ts": "2026-03-10T00:00Z"}
+    # The first two lines are deliberately broken, made up for the test.
+    sent = ["", "{", *(json.dumps(event | {"event_id": n, "heart_rate": n}) for n in range(3, 30))]
+    first = deliver({"events/vitals/b+ %41.json": sent, "events/other/c.json": sent})
+    assert first == [("events/vitals/b+ %41.json", n, n) for n in range(3, 30)]
+    upload = ["Patient ID,Recorded At,HR", *["P2,2026-03-10T00:00Z,70"] * 2, "P2,,70"]
+    second = deliver({"uploads/monitoring/a.csv": upload, "events/vitals/resent.json": sent[:5]})
+    assert second == first + [("uploads/monitoring/a.csv", n, 70) for n in (2, 3)]
+    assert bronze.summary(1) == {"checked_rows": 8, "is_json_object": 2, "has_ids": 1}
+
+
 def test_the_first_line_wins_in_a_file_without_delivery_stamps(root):
     landing, bronze = LandingArea(root / "landing"), AppendTable(root / "bronze")
     event = {"event_id": "v1", "patient_id": "P1", "event_ts": "2026-03-10T00:00:00Z"}
@@ -149,5 +209,6 @@ def test_manifests_state_what_the_files_hold(spark, sample_dir, root):
         for feed, rows in manifest.row_counts.asDict().items()
     ]
     assert values(inventory, "run_id", "feed", "row_count") == sorted(declared)
+    assert set().union(*landed_lines(root, ADT)) == set(ADT.fields)
     with pytest.raises(RunRefused, match="already published"):
         queries.publish_landing(spark, sample_dir, root.uri)

@@ -117,3 +117,16 @@ def test_upsert_days_rewrites_only_the_touched_day(spark, root):
         upsert_days(table, frame(spark, schema, rows), ["key"], utc_date("ts"), version)
     assert values(table.read(), "key", "value") == [("a", 1), ("c", 1), (None, 2)]
     assert table.folder(1).partition_values("day") == ["2026-03-11"]
+
+
+def test_sql_written_once_follows_every_later_write(spark, root, pairs):
+    snapshot, daily, day = SnapshotTable(root / "s"), DailyTable(root / "d"), F.lit(at(0).date())
+    snapshot.replace(pairs(("a", 1)))
+    daily.replace_days(pairs(), day, 0)
+    selects = snapshot.as_sql(), daily.as_sql()
+    for version, rows in enumerate([[("b", 2)], [("c", 3)]], start=1):
+        snapshot.replace(pairs(*rows))
+        daily.replace_days(pairs(*rows), day, version)
+        assert [values(spark.sql(select)) for select in selects] == [rows, rows]
+    snapshot.replace(pairs())
+    assert spark.sql(selects[0]).count() == 0

@@ -47,3 +47,14 @@ def test_loading_all_editions_again_does_not_bring_back_old_wording(spark, root)
         chunks.load_policies(table, log, policies)
     assert values(table.read(), "chunk_id", "text") == [("D-C01", "A. X."), ("D-C02", "C.")]
     assert (table.numbers(), log.read().count()) == ([0, 1], 4)
+
+
+def test_a_back_dated_document_is_stored_but_a_back_dated_edition_is_not(spark, root):
+    table, log = SnapshotTable(root / "chunks"), AppendTable(root / "log")
+    loads = [
+        [("D", date(2026, 3, 1), "T", "Same."), ("D", date(2026, 3, 5), "T", "Same.")],
+        [("D", date(2026, 3, 4), "T", "Withdrawn."), ("N", date(2026, 3, 4), "T", "New.")],
+    ]
+    for editions in loads:
+        chunks.load_policies(table, log, frame(spark, INPUT_SCHEMAS["policy_documents"], editions))
+    assert values(table.read(), "chunk_id", "text") == [("D-C01", "Same."), ("N-C01", "New.")]

@@ -64,11 +64,17 @@ def test_the_daily_run_stores_its_findings(finished):
     statuses = dict(values(warehouse.validation_report.read(), "check_name", "status"))
     for check in ("unreconciled_feeds", "empty_assets", "invalid_predictions", "stale_snapshot"):
         assert statuses[check] == "pass"
+    assert statuses["unbalanced_run_assets"] == statuses["cutoffs_ahead_of_clock"] == "pass"
+    assert values(warehouse.run_ledger.read(), "run_id", "status") == [("20260316", "pass")] * 10
 
 
 @pytest.mark.parametrize(
     "view, definition",
     [
+        ("daily_bronze.adt", "bronze_adt"),
+        ("daily_silver.triage_quarantine", "triage_quarantine"),
+        ("daily_gold.policy_chunks", "policy_chunk_upsert"),
+        ("daily_gold.chief_complaint_categories", "complaint_categories"),
         ("daily_silver.vitals", "silver_vitals"),
         ("daily_silver.patient_location_history", "patient_location_history"),
         ("daily_gold.patient_360", "patient_360"),
@@ -79,7 +85,16 @@ def test_views_show_the_stored_rows(spark, finished, sample_dir, view, definitio
 
 
 @pytest.mark.parametrize(
-    "name", ["department_census", "alert_sources", "flow_by_hour", "bed_overlaps", "triage_mix"]
+    "name",
+    [
+        "department_census",
+        "alert_sources",
+        "flow_by_hour",
+        "bed_overlaps",
+        "triage_mix",
+        "latest_vitals",
+        "current_location",
+    ],
 )
 def test_reports_give_the_same_rows_from_a_warehouse(spark, finished, sample_dir, name):
     warehouse, _ = finished
@@ -104,6 +119,16 @@ def test_validation_from_the_command_line_fails_once_and_writes_nothing(
     assert files_under(warehouse.root.uri) == before
 
 
+@pytest.mark.parametrize("run_id, status", [("20260316", "pass"), ("unknown", "fail")])
+def test_validation_takes_a_run_id_and_an_age_limit(spark, finished, capsys, monkeypatch, run_id, status):
+    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
+    options = ["--as-of", "2026-04-01", "--max-age", "999", "--run-id", run_id]
+    cli.main(["validate", "--warehouse", finished[0].root.uri, *options])
+    lines = capsys.readouterr().out.splitlines()
+    assert any("stale_snapshot" in line and "pass" in line for line in lines)
+    assert any("unbalanced_run_assets" in line and status in line for line in lines)
+
+
 def test_the_command_line_lists_every_query(capsys):
     assert cli.main(["list"]) == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
@@ -126,16 +151,6 @@ def test_unsafe_schema_names_are_refused(schema):
         ViewLayout.unified(schema)
 
 
-def test_a_refresh_reports_what_each_rule_dropped_from_the_new_files(spark, root):
-    refresh = Refresh(LandingArea(root / "landing"), open_warehouse(spark, root.uri))
-    triage = records(spark, TRIAGE, {}, {"event_id": None}, {"age": -1, "triage_acuity": None})
-    refresh.landing.publish({TRIAGE: triage}, "r1")
-    broken_once = {"triage_has_ids": 1, "valid_acuity": 1, "age_in_demo_range": 1}
-    assert +refresh.run(at(1)) == broken_once
-    assert refresh.run(at(2)).total() == 0
-    assert values(refresh.warehouse.gold["patient_360"].read(), "patient_id") == ["P1"]
-
-
 def test_the_service_carries_on_from_a_backfill(spark, sample_dir, root):
     warehouse, landing = open_warehouse(spark, root.uri), LandingArea(root / "landing")
     feeds = Dataset(spark, sample_dir).feeds()

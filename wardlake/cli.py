@@ -8,22 +8,31 @@ import logging
 import signal
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import cache, partial
 from threading import Event
 
 from wardlake import catalog
 from wardlake.plans.continuous import ContinuousRefresh
 from wardlake.plans.daily import DailyRun
 from wardlake.plans.refresh import Refresh
-from wardlake.plans.views import ViewLayout, publish_views
-from wardlake.quality.validation import ValidationFailed, require_passing, validate
+from wardlake.plans.views import ViewLayout, publish_catalog
+from wardlake.quality.ledger import RunLedger, flow_checks
+from wardlake.quality.validation import (
+    MAX_SNAPSHOT_AGE_HOURS,
+    ValidationFailed,
+    require_passing,
+    validate,
+)
 from wardlake.session import build_session
 from wardlake.sources.dataset import Dataset
+from wardlake.sources.drop_folder import DropFolder
 from wardlake.sources.files import Location
 from wardlake.sources.landing import LandingArea
 from wardlake.sources.scratch import materialize
+from wardlake.sources.tables import AppendTable
 from wardlake.sources.warehouse import Warehouse, open_warehouse
 from wardlake.streaming.dedup import Lateness
+from wardlake.streaming.ingest import drop_folder_job
 
 log = logging.getLogger("wardlake")
 
@@ -66,8 +75,8 @@ def _refresh(args: argparse.Namespace) -> None:
     """Bring the warehouse up to date with the landing area, once or until terminated."""
     warehouse = _warehouse(args)
     lateness = Lateness(timedelta(hours=args.late_after), args.forget_ids)
-    refresh = Refresh(_landing(args), warehouse, lateness)
-    publish = partial(publish_views, warehouse, ViewLayout.split(args.views))
+    refresh = Refresh(_landing(args), warehouse, lateness, args.batch_bytes)
+    publish = cache(partial(publish_catalog, warehouse, ViewLayout.split(args.views)))
     if args.every is None:
         refresh.run(args.as_of)
         publish()
@@ -78,10 +87,21 @@ def _refresh(args: argparse.Namespace) -> None:
         service.serve(stop)
 
 
+def _ingest(args: argparse.Namespace) -> None:
+    """Take the new JSON and CSV files of a drop folder through bronze to silver vitals."""
+    folder, tables = (Location(build_session(args.master), uri) for uri in (args.folder, args.tables))
+    bronze, silver = (AppendTable(tables / f"{layer}_vitals") for layer in ("bronze", "silver"))
+    drop_folder_job(DropFolder(folder), bronze, silver).catch_up()
+
+
 def _validate(args: argparse.Namespace) -> None:
     """Run every deployment check; fails once, after showing all results."""
     warehouse = _warehouse(args)
-    report = materialize(validate(warehouse.spark, warehouse.snapshot(), args.as_of))
+    lines = RunLedger(warehouse).account(args.run_id) if args.run_id else None
+    checks = validate(warehouse.spark, warehouse.snapshot(), args.as_of, args.max_age)
+    report = materialize(checks.unionByName(flow_checks(warehouse, args.as_of, lines)))
+    if lines is not None:
+        lines.show(truncate=False)
     report.show(truncate=False)
     require_passing(report)
 
@@ -127,6 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--every", type=float, metavar="SECONDS", help="keep running")
     refresh.add_argument("--late-after", type=float, default=24, metavar="HOURS")
     refresh.add_argument("--forget-ids", action="store_true", help="bound the memory of seen ids")
+    refresh.add_argument("--batch-bytes", type=int, help="work off a backlog in batches this large")
+    check.add_argument("--run-id", help="also account for the rows of this daily run")
+    check.add_argument("--max-age", type=float, default=MAX_SNAPSHOT_AGE_HOURS, metavar="HOURS")
+    ingest = command(_ingest)
+    ingest.add_argument("--folder", required=True, help="the drop folder")
+    ingest.add_argument("--tables", required=True, help="where the two vitals tables are kept")
     return parser
 
 

@@ -43,7 +43,9 @@ def _is_word(text: Column, choices: list[str]) -> Column:
 
 def _with_seconds(time: Column) -> Column:
     """Spark accepts an offset only after the seconds, which ISO-8601 lets a sender leave out."""
-    return F.regexp_replace(time, r"(T[0-9]{2}:[0-9]{2})(?!:)", "$1:00")
+    after_minutes = len("2000-01-01T00:00") + 1
+    completed = F.overlay(time, F.lit(":00"), after_minutes, 0)
+    return F.when(F.substring(time, after_minutes, 1) == ":", time).otherwise(completed)
 
 
 def csv_cells(line: Column) -> Column:

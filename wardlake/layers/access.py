@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.feeds import ADT, COMPLAINTS, TRIAGE, VITALS, Feed
+from wardlake.feeds import ADT, COMPLAINTS, FEEDS, TRIAGE, VITALS, Feed
 from wardlake.layers import gold
 from wardlake.layers.bronze import identified
 from wardlake.layers.silver import cleanse, location_history
+from wardlake.session import run_concurrently
 from wardlake.sources.dataset import Dataset
 from wardlake.sources.files import Location
+from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse
 
 
@@ -31,6 +33,12 @@ class Layers(Dataset):
             self._silver_plans[feed] = cleanse(feed, self.bronze(feed))
         return self._silver_plans[feed]
 
+    def hold_silver(self) -> None:
+        """Deduplicate each feed now, once, for a query that reads the silver tables many times."""
+        feeds = [feed for feed in FEEDS if self.has(feed.input_table)]
+        held = run_concurrently(self.spark, [partial(materialize, self.silver(f)) for f in feeds])
+        self._silver_plans.update(zip(feeds, held))
+
     def latest(self, feed: Feed) -> DataFrame:
         """The feed's newest silver event of each encounter."""
         return gold.latest_per_encounter(self.silver(feed))
@@ -87,6 +95,9 @@ class StoredLayers(Layers):
     def silver(self, feed: Feed) -> DataFrame:
         return self.warehouse.silver[feed].read()
 
+    def hold_silver(self) -> None:
+        """They are stored already."""
+
     def history(self) -> DataFrame:
         return self.warehouse.history.read()
 

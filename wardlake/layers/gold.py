@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlake.feeds import DISCHARGE, ENCOUNTER, EVENT_ORDER, TRIAGE, VITALS
 from wardlake.functions.time import hour_start
+from wardlake.operators.joins import KeyFilter
 from wardlake.operators.ranking import latest_per_key
 
 EMERGENCY, ICU = "Emergency", "ICU"
@@ -54,6 +55,15 @@ def latest_per_encounter(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ENCOUNTER, EVENT_ORDER)
 
 
+def revise_latest(stored: DataFrame | None, events: DataFrame, max_events: int) -> DataFrame:
+    """``latest_per_encounter`` after more events; untouched encounters are not ranked again."""
+    if stored is None:
+        return latest_per_encounter(events)
+    touched = KeyFilter(events, ENCOUNTER, max_events)
+    revised = latest_per_encounter(events.unionByName(touched.possible(stored)))
+    return revised.unionByName(touched.others(stored))
+
+
 def current_encounters(triage: DataFrame) -> DataFrame:
     """One row per patient: the encounter and findings of their latest accepted triage."""
     latest = latest_per_key(triage, ["patient_id"], EVENT_ORDER)

@@ -6,7 +6,7 @@ it is invalid, a later corrected copy under the same id does not replace it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,14 +100,14 @@ _DERIVED_COLUMNS: dict[Feed, Callable[[], dict[str, Column]]] = {
 }
 
 
-def first_arrivals(bronze: DataFrame) -> DataFrame:
+def first_arrivals(bronze: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The copy of each event that was delivered first."""
-    return first_per_key(bronze, ["event_id"], ARRIVAL_ORDER)
+    return first_per_key(bronze, ["event_id"], order)
 
 
-def accept(feed: Feed, events: DataFrame) -> DataFrame:
-    """Keep the events that meet the feed's rules, and add its derived columns."""
-    valid = passing(events, VALUE_RULES[feed]).select(feed.fields)
+def accept(feed: Feed, events: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Keep the events that meet the feed's rules, with its fields, derived columns and ``also``."""
+    valid = passing(events, VALUE_RULES[feed]).select(*also, *feed.fields)
     return valid.withColumns(_DERIVED_COLUMNS[feed]())
 
 

@@ -15,18 +15,19 @@ def fails(predicate: str) -> Column:
     return F.expr(f"({predicate}) IS NOT TRUE")
 
 
-def _conjunction(rules: Rules) -> str:
+def conjunction(rules: Rules) -> str:
+    """One predicate that holds when all the rules do."""
     return " AND ".join(f"({predicate})" for predicate in rules.values()) or "TRUE"
 
 
 def passing(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that meet every rule."""
-    return rows.where(_conjunction(rules))
+    return rows.where(conjunction(rules))
 
 
 def fails_any(rules: Rules) -> Column:
     """Whether a row breaks at least one rule; never null."""
-    return fails(_conjunction(rules))
+    return fails(conjunction(rules))
 
 
 def first_failure(rules: Rules) -> Column:

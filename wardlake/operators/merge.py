@@ -110,7 +110,7 @@ def _apply_log(
     """Bring the table up to the log's last batch, whose number the new version takes."""
     if not (pending := range(table.next_number(), log.next_number())):
         return
-    images = log.read_batches(pending).where(F.col(CHANGE_TYPE) != PREIMAGE).select(columns)
+    images = log.read_writes(pending).where(F.col(CHANGE_TYPE) != PREIMAGE).select(columns)
     if not table.exists():
         table.replace(images, pending[-1])
     elif not images.isEmpty():
@@ -119,16 +119,21 @@ def _apply_log(
 
 
 def upsert_days(
-    table: DailyTable, changes: DataFrame, keys: Sequence[str], day: Column, version: int
+    table: DailyTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    day: Column,
+    version: int,
+    order: Sequence[str] = (),
 ) -> None:
     """Insert or replace rows by key, rewriting only the days on which the changes fall.
 
     A key always stays on the same day. Null key parts equal each other.
     """
     if not table.exists():
-        table.replace_days(changes, day, version)
+        table.replace_days(changes, day, version, order)
         return
     with materialized(changes) as rows:
         days = {row[0] for row in rows.select(day.cast("string")).distinct().collect()}
         kept = null_safe_join(table.read_days(days), rows.select(*keys), keys, "left_anti")
-        table.replace_days(kept.unionByName(rows), day, version)
+        table.replace_days(kept.unionByName(rows), day, version, order)

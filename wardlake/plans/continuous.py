@@ -11,7 +11,8 @@ from threading import Event
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.time import MINUTE
-from wardlake.plans.refresh import Refresh, rebuild_gold
+from wardlake.plans.gold import update_gold
+from wardlake.plans.refresh import Refresh
 from wardlake.session import run_concurrently
 from wardlake.streaming.job import StreamJob
 
@@ -21,7 +22,7 @@ class ContinuousRefresh:
     """Within a ``with`` block the four feed streams run; ``serve`` keeps gold in step.
 
     It uses the checkpoints of the one-off refresh, so a warehouse can switch between the two.
-    Gold is rebuilt apart from the streams: a slow rebuild never holds up ingestion, and simply
+    Gold is updated apart from the streams: a slow update never holds up ingestion, and simply
     covers several batches the next time.
     """
 
@@ -61,13 +62,13 @@ class ContinuousRefresh:
         self.update_gold()
 
     def update_gold(self) -> None:
-        """Rebuild gold if silver has changed since the last rebuild."""
+        """Update gold if silver has changed since the last time."""
         for stream in self._streams:
             if error := stream.exception():
                 raise error
         warehouse = self.refresh.warehouse
         inputs = [table.next_number() for table in (*warehouse.silver.values(), warehouse.history)]
         if inputs != self._gold_inputs:
-            rebuild_gold(warehouse, self.clock())
+            update_gold(warehouse, self.clock())
             self._gold_inputs = inputs
             self.after_gold()

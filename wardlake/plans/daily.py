@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.feeds import COMPLAINTS, TRIAGE
@@ -14,8 +14,10 @@ from wardlake.ml.registry import ModelRegistry
 from wardlake.ml.release import GateFailed, train_and_release
 from wardlake.ml.scoring import score_current_encounters
 from wardlake.ml.splits import NotReady
+from wardlake.operators.joins import union_all
 from wardlake.plans.refresh import Refresh
-from wardlake.plans.views import ViewLayout, publish_views
+from wardlake.plans.views import ViewLayout, publish_catalog
+from wardlake.quality.ledger import RunLedger, flow_checks
 from wardlake.quality.reconciliation import reconcile_landing
 from wardlake.quality.validation import FAIL, PASS, check_result, validate
 from wardlake.session import run_concurrently
@@ -33,6 +35,7 @@ class DailyRun:
     """One day's work. Every task can be repeated, so a stopped run is resumed by running it again.
 
     The tasks share nothing but stored files, so a scheduler may also call them one by one.
+    ``delivered`` picks the run's records if the input tables also hold those of other days.
     """
 
     inputs: Dataset
@@ -40,6 +43,7 @@ class DailyRun:
     warehouse: Warehouse
     views: ViewLayout
     as_of: datetime
+    delivered: Column | str = "TRUE"
 
     @property
     def run_id(self) -> str:
@@ -59,10 +63,12 @@ class DailyRun:
 
     def land(self) -> None:
         """Publish the delivered feeds as this run's JSON files and manifest."""
-        self.landing.ensure_published(self.inputs.feeds(), self.run_id)
+        feeds = {feed: rows.where(self.delivered) for feed, rows in self.inputs.feeds().items()}
+        self.landing.ensure_published(feeds, self.run_id)
+        RunLedger(self.warehouse).open_run(self.landing.manifest(self.run_id))
 
     def refresh(self) -> None:
-        """Take the new files through bronze, silver and the history, and rebuild gold."""
+        """Take the new files through bronze, silver and the history, and update gold."""
         Refresh(self.landing, self.warehouse).run(self.as_of)
 
     def categorize_complaints(self) -> None:
@@ -77,7 +83,7 @@ class DailyRun:
         load_policies(self.warehouse.policy_chunks, self.warehouse.policy_chunk_log, policies)
 
     def train_and_score(self) -> None:
-        """Train once per run. Without a sound candidate nothing is scored; validation shows it."""
+        """Train once per run, and score with the champion. If there is none, validation fails."""
         registry = ModelRegistry(self.warehouse.models)
         triage = self.warehouse.silver[TRIAGE].read()
         released = {entry.get("run_id") for entry in registry.entries() if entry["version"]}
@@ -86,22 +92,26 @@ class DailyRun:
                 train_and_release(registry, triage, run_id=self.run_id)
             except (NotReady, GateFailed) as refusal:
                 log.error("run %s released no model: %s", self.run_id, refusal)
-                return
-        score_current_encounters(registry, triage, self.warehouse.predictions)
+        if registry.champion_version() is not None:
+            score_current_encounters(registry, triage, self.warehouse.predictions)
 
     def publish_views(self) -> None:
-        """Point the views at the new tables; after scoring, so that the prediction views exist."""
-        publish_views(self.warehouse, self.views)
+        """Give the tables their SQL names; last, so that those of the other tasks exist too."""
+        publish_catalog(self.warehouse, self.views)
 
     def validate(self) -> DataFrame:
-        """Check the warehouse and reconcile it with the manifests; store and log the findings."""
+        """Check the warehouse and account for the run's rows; store and log the findings."""
         assets = self.warehouse.snapshot()
         reconciled = reconcile_landing(self.landing.manifests(), assets)
         unreconciled = reconciled.agg(F.count_if(F.col("status") == FAIL))
-        checks = validate(self.warehouse.spark, assets, self.as_of)
-        report = self.warehouse.validation_report.replace(
-            checks.unionByName(check_result("unreconciled_feeds", unreconciled))
-        )
-        for finding in report.where(F.col("status") != PASS).collect():
-            log.warning("run %s: %s", self.run_id, finding.asDict())
+        lines = RunLedger(self.warehouse).record(self.run_id)
+        checks = [
+            validate(self.warehouse.spark, assets, self.as_of),
+            flow_checks(self.warehouse, self.as_of, lines),
+            check_result("unreconciled_feeds", unreconciled),
+        ]
+        report = self.warehouse.validation_report.replace(union_all(checks))
+        for results in (report, lines):
+            for finding in results.where(F.col("status") != PASS).collect():
+                log.warning("run %s: %s", self.run_id, finding.asDict())
         return report

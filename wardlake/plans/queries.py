@@ -6,22 +6,31 @@ The warehouse and its landing area are kept under ``out_dir``, or in a scratch f
 from __future__ import annotations
 
 import zlib
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import union_all
+from wardlake.feeds import COMPLAINTS
+from wardlake.ml.queries import SECOND_LOAD_FROM
+from wardlake.ml.scoring import in_two_loads, merge_prediction_load
 from wardlake.plans import views
 from wardlake.plans.continuous import ContinuousRefresh
 from wardlake.plans.daily import DailyRun
 from wardlake.plans.refresh import Refresh, backfill
 from wardlake.quality.validation import asset_status
+from wardlake.session import run_concurrently
 from wardlake.sources.dataset import DEFAULT_CLOCK, Dataset
+from wardlake.sources.fingerprints import require_same_rows
 from wardlake.sources.landing import LandingArea
-from wardlake.sources.replay import DELIVERY, before_and_after, in_equal_parts, replay_as_files
+from wardlake.sources.replay import before_and_after, replay_as_files
+from wardlake.sources.scratch import materialize
 from wardlake.sources.warehouse import Warehouse, open_warehouse
+from wardlake.streaming.dedup import Lateness
 from wardlake.streaming.job import INITIAL_BATCH
+from wardlake.text.chunks import load_policies
+from wardlake.text.complaints import update_categories
 
 # Where the archived feeds are cut to replay them as two deliveries.
 SECOND_DELIVERY_FROM = datetime(2026, 3, 13, tzinfo=UTC)
@@ -55,19 +64,19 @@ def continuous_refresh(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    deliveries: int = 3,
+    second_delivery_from: datetime = SECOND_DELIVERY_FROM,
+    lateness: Lateness | None = Lateness(),
     as_of: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """Keep the streams running while deliveries land, and return the final patient snapshot.
+    """Keep the streams running while two deliveries land, and return the final patient snapshot.
 
-    Gold is brought up to date after each delivery. No record is dropped as late, so the result
-    equals a full rebuild wherever the deliveries are cut.
+    It equals that of ``lakehouse_refresh``, or without ``lateness`` that of a full rebuild.
     """
     warehouse = open_warehouse(spark, out_dir)
-    refresh = Refresh(_landing(warehouse), warehouse, lateness=None)
-    feeds = in_equal_parts(Dataset(spark, data_dir).feeds(), deliveries)
+    refresh = Refresh(_landing(warehouse), warehouse, lateness)
+    feeds, plan = Dataset(spark, data_dir).feeds(), before_and_after(second_delivery_from)
     with ContinuousRefresh(refresh, timedelta(milliseconds=200), lambda: as_of) as running:
-        replay_as_files(refresh.landing, feeds, F.col(DELIVERY), running.wait_until_current)
+        replay_as_files(refresh.landing, feeds, plan, running.wait_until_current)
     return warehouse.gold["patient_360"].read()
 
 
@@ -82,16 +91,54 @@ def publish_views(
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, out_dir)
     backfill(warehouse, data.feeds(), as_of)
     if data.has("stored_predictions"):
-        warehouse.predictions.append(data.table("stored_predictions"), INITIAL_BATCH)
-    published = views.publish_views(warehouse, layout or _own_layout(warehouse))
-    return union_all(
-        spark.table(name).agg(
-            F.lit(layer).alias("layer"),
-            F.lit(view).alias("view_name"),
-            F.count("*").alias("row_count"),
+        table, predictions = warehouse.predictions, data.table("stored_predictions")
+        if table.exists():
+            require_same_rows(table.read(), predictions, table.location.uri)
+        table.append(predictions, INITIAL_BATCH)
+    return views.count_rows(spark, views.publish_views(warehouse, layout or _own_layout(warehouse)))
+
+
+def live_sql_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    layout: views.ViewLayout | None = None,
+    as_of: datetime = DEFAULT_CLOCK,
+) -> DataFrame:
+    """Name every table in SQL once, and count through those names before and after more loads."""
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, out_dir)
+    refresh = Refresh(_landing(warehouse), warehouse)
+    predictions = in_two_loads(data.table("stored_predictions"), SECOND_LOAD_FROM)
+
+    def load(stage: int) -> None:
+        def part(rows: DataFrame, column: str, cut: date) -> DataFrame:
+            return rows.where((F.col(column) < cut) == (stage == 1))
+
+        def events() -> None:
+            feeds = {f: part(rows, "landed_at", SECOND_DELIVERY_FROM) for f, rows in data.feeds().items()}
+            refresh.landing.ensure_published(feeds, f"{stage:03d}")
+            refresh.run(as_of)
+            complaints, lexicon = warehouse.silver[COMPLAINTS].read(), data.table("complaint_lexicon")
+            update_categories(warehouse.complaint_categories, complaints, lexicon)
+
+        policies = part(data.table("policy_documents"), "published_on", SECOND_DELIVERY_FROM.date())
+        run_concurrently(
+            spark,
+            [
+                events,
+                partial(merge_prediction_load, warehouse.predictions, predictions[stage - 1]),
+                partial(load_policies, warehouse.policy_chunks, warehouse.policy_chunk_log, policies),
+            ],
         )
-        for (layer, view), name in published.items()
-    )
+
+    def counted(stage: int) -> DataFrame:
+        return materialize(views.count_rows(spark, names).select(F.lit(stage).alias("stage"), "*"))
+
+    load(1)
+    names = views.publish_catalog(warehouse, layout or _own_layout(warehouse))
+    first = counted(1)
+    load(2)
+    return first.unionByName(counted(2))
 
 
 def daily_run(
@@ -108,3 +155,26 @@ def daily_run(
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, out_dir)
     DailyRun(data, _landing(warehouse), warehouse, layout or _own_layout(warehouse), as_of).run()
     return asset_status(spark, warehouse.snapshot(), warehouse.assets())
+
+
+def daily_run_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    second_delivery_from: datetime = SECOND_DELIVERY_FROM,
+    as_of: datetime = DEFAULT_CLOCK,
+) -> DataFrame:
+    """Run two days on one warehouse, and account for each run's rows in every table on their way."""
+    data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, out_dir)
+    early = F.col("landed_at") < second_delivery_from
+    runs = [
+        DailyRun(data, _landing(warehouse), warehouse, _own_layout(warehouse), clock, delivered)
+        for clock, delivered in ((second_delivery_from, early), (as_of, ~early))
+    ]
+    for run in runs:
+        run.land()
+        run.refresh()
+        run.train_and_score()
+        run.validate()
+    run_no = F.array_position(F.lit([run.run_id for run in runs]), F.col("run_id")).cast("int")
+    return warehouse.run_ledger.read().select(run_no.alias("run_no"), "*").drop("run_id")

@@ -1,4 +1,4 @@
-"""The refresh: newly landed files through bronze and silver, then a rebuild of gold."""
+"""The refresh: newly landed files through bronze and silver, then into gold."""
 
 from __future__ import annotations
 
@@ -11,12 +11,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardlake.feeds import ADT, COMPLAINTS, FEEDS, TRIAGE, VITALS, Feed
-from wardlake.layers import gold
-from wardlake.layers.bronze import ID_RULES
+from wardlake.feeds import ADT, FEEDS, TRIAGE, Feed
+from wardlake.layers.bronze import ID_RULES, identified
 from wardlake.layers.silver import VALUE_RULES, rejected_triage
-from wardlake.operators.history import open_versions
+from wardlake.plans.gold import update_gold
 from wardlake.session import run_concurrently
+from wardlake.sources.fingerprints import require_same_rows
 from wardlake.sources.landing import LandingArea, with_lineage
 from wardlake.sources.warehouse import Warehouse
 from wardlake.streaming.dedup import Lateness, SilverWriter
@@ -42,79 +42,44 @@ def load_batch(
         merge_history(warehouse.history, new, batch)
 
 
-def _latest_readings(warehouse: Warehouse) -> DataFrame:
-    """Each encounter's newest reading, from the last such table and the batches since.
-
-    Vitals are by far the largest table, and this way no refresh ranks old ones again. A version
-    has the number of the last silver batch that it covers.
-    """
-    vitals, latest = warehouse.silver[VITALS], warehouse.latest_readings
-    covered = max(latest.numbers(), default=INITIAL_BATCH - 1)
-    if new_batches := [batch for batch in vitals.numbers() if batch > covered]:
-        candidates = vitals.read_batches(new_batches)
-        if latest.exists():
-            candidates = candidates.unionByName(latest.read())
-        latest.replace(gold.latest_per_encounter(candidates), new_batches[-1])
-    return latest.read()
-
-
-def rebuild_gold(warehouse: Warehouse, as_of: datetime) -> None:
-    """Replace the five gold tables from the silver tables as they are now."""
-    triage, adt, complaints = (warehouse.silver[feed].read() for feed in (TRIAGE, ADT, COMPLAINTS))
-    locations = open_versions(warehouse.history.read())
-
-    def replace(**tables: DataFrame) -> list[DataFrame]:
-        writes = [partial(warehouse.gold[name].replace, rows) for name, rows in tables.items()]
-        return run_concurrently(warehouse.spark, writes)
-
-    def patient_state() -> None:
-        readings = _latest_readings(warehouse)
-        [patients] = replace(patient_360=gold.patient_360(triage, readings, complaints, locations))
-        replace(
-            hospital_command_center=gold.command_center(patients, as_of),
-            live_alerts=gold.live_alerts(readings, patients),
-        )
-
-    def event_tables() -> None:
-        replace(
-            department_hourly=gold.department_hourly(adt),
-            triage_training=gold.triage_training(triage),
-        )
-
-    run_concurrently(warehouse.spark, [patient_state, event_tables])
-
-
 def backfill(warehouse: Warehouse, records: Mapping[Feed, DataFrame], as_of: datetime) -> None:
     """Fill a new warehouse straight from archived feed tables, without landing them as JSON.
 
-    Later refreshes carry on from there: they know the backfilled ids and event times.
+    Later refreshes carry on from there: they know the backfilled ids and event times. A stopped
+    backfill can be run again, but only with the same records.
     """
     if any(table.next_number() > 0 for table in warehouse.bronze.values()):
         raise ValueError("a backfill must come before the warehouse's first refresh")
+    for feed, rows in records.items():
+        if (table := warehouse.bronze[feed]).exists():
+            require_same_rows(table.read(), identified(rows), table.location.uri)
     loads = [
         partial(load_batch, warehouse, None, feed, with_lineage(rows), INITIAL_BATCH)
         for feed, rows in records.items()
     ]
     run_concurrently(warehouse.spark, loads)
-    rebuild_gold(warehouse, as_of)
+    update_gold(warehouse, as_of)
 
 
 @dataclass(frozen=True)
 class Refresh:
     """Brings a warehouse up to date with a landing area; all progress is kept in the warehouse.
 
-    Late records stay in bronze and can be quarantined, but never reach silver.
+    Late records stay in bronze and can be quarantined, but never reach silver. ``batch_bytes``
+    works off a backlog in batches of about that size, oldest files first. The cutoff then moves
+    between those batches, so by default all new files of a feed are one batch.
     """
 
     landing: LandingArea
     warehouse: Warehouse
     lateness: Lateness | None = Lateness()
+    batch_bytes: int | None = None
 
     def feed_jobs(self) -> list[StreamJob]:
         """One stream per feed, so that each has its own cutoff and none waits for another."""
         return [
             StreamJob(
-                self.landing.stream(feed),
+                self.landing.stream(feed, self.batch_bytes),
                 partial(load_batch, self.warehouse, self.lateness, feed),
                 self.warehouse.history if feed is ADT else self.warehouse.silver[feed],
             )
@@ -122,19 +87,23 @@ class Refresh:
         ]
 
     def run(self, as_of: datetime) -> Counter[str]:
-        """Process the files that are new since the last refresh, rebuild gold, and stop.
+        """Process the files that are new since the last refresh, update gold, and stop.
 
-        Returns how many of the new rows each data-quality rule dropped.
+        Returns how many of the new rows each data-quality rule dropped, and under names such as
+        ``vitals_late`` and ``vitals_repeated`` how many were dropped for those reasons.
         """
-        gates = {self.warehouse.bronze[feed]: ID_RULES[feed] for feed in FEEDS}
-        gates |= {self.warehouse.silver[feed]: VALUE_RULES[feed] for feed in FEEDS}
+        gates = {}
+        for feed in FEEDS:
+            reasons = {f"{feed.name}_{reason}": f"{reason}_rows" for reason in ("late", "repeated")}
+            gates[self.warehouse.bronze[feed]] = {rule: rule for rule in ID_RULES[feed]}
+            gates[self.warehouse.silver[feed]] = {rule: rule for rule in VALUE_RULES[feed]} | reasons
         first_new_batch = {table: table.next_number() for table in gates}
         run_concurrently(self.warehouse.spark, [job.catch_up for job in self.feed_jobs()])
-        rebuild_gold(self.warehouse, as_of)
+        update_gold(self.warehouse, as_of)
 
         dropped: Counter[str] = Counter()
-        for table, rules in gates.items():
+        for table, figures in gates.items():
             for summary in map(table.summary, range(first_new_batch[table], table.next_number())):
-                dropped.update({rule: summary[rule] for rule in rules})
+                dropped.update({name: summary[figure] for name, figure in figures.items()})
         log.info("refreshed %s; rows dropped by rule: %s", self.warehouse.root.uri, dict(dropped))
         return dropped

@@ -1,2 +1,2 @@
--- With nothing dropped as late, the service ends with the rows of a full rebuild.
-SELECT * FROM ${patient_360}
+-- The service ends with the same rows as two one-off refreshes of the same deliveries.
+SELECT * FROM ${lakehouse_refresh}

@@ -4,8 +4,15 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlake.feeds import TRIAGE
 from wardlake.ml.monitoring import CURRENT_PREDICTIONS_SQL, MODEL_QUALITY_SQL
+from wardlake.operators.joins import union_all
+from wardlake.session import run_concurrently
+from wardlake.sources.tables import Table
 from wardlake.sources.warehouse import Warehouse
 
 SCHEMA_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
@@ -46,21 +53,27 @@ class ViewLayout:
         return f"`{schema}`.`{layer}_{view}`" if shared else f"`{schema}`.`{view}`"
 
 
-def publish_views(warehouse: Warehouse, layout: ViewLayout) -> dict[tuple[str, str], str]:
-    """Create or replace the views, and return their SQL names by layer and view name.
+Views = dict[tuple[str, str], str]
+
 
-    Views copy no data. Those over bronze and silver events follow new batches by themselves; the
-    others show one version, so publish again after a refresh. The two prediction views wait
-    until there is a prediction table.
+def publish_views(warehouse: Warehouse, layout: ViewLayout) -> Views:
+    """Create or replace the layer views, and return their SQL names by layer and view name.
+
+    Views copy no data, and show new rows after every refresh without being published again. The
+    two prediction views wait until there is a prediction table.
     """
-    tables = {
-        **{("bronze", feed.name): table for feed, table in warehouse.bronze.items()},
-        **{("silver", feed.name): table for feed, table in warehouse.silver.items()},
-        ("silver", "triage_quarantine"): warehouse.quarantine,
-        ("silver", "patient_location_history"): warehouse.history,
-        **{("gold", name): table for name, table in warehouse.gold.items()},
+
+    def only(columns: list[str], table: Table) -> str:
+        return f"SELECT {', '.join(columns)} FROM ({table.as_sql()})"
+
+    rejected = [*TRIAGE.fields, "rejection_reason"]
+    definitions = {
+        **{("bronze", f.name): only(f.fields, table) for f, table in warehouse.bronze.items()},
+        **{("silver", feed.name): table.as_sql() for feed, table in warehouse.silver.items()},
+        ("silver", "triage_quarantine"): only(rejected, warehouse.quarantine),
+        ("silver", "patient_location_history"): warehouse.history.as_sql(),
+        **{("gold", name): table.as_sql() for name, table in warehouse.gold.items()},
     }
-    definitions = {view: table.as_sql() for view, table in tables.items()}
     if warehouse.predictions.exists():
         inputs = {
             "predictions": warehouse.predictions,
@@ -72,12 +85,35 @@ def publish_views(warehouse: Warehouse, layout: ViewLayout) -> dict[tuple[str, s
             ("gold", "triage_model_quality"): MODEL_QUALITY_SQL.format(**relations),
             ("gold", "triage_predictions_current"): CURRENT_PREDICTIONS_SQL.format(**relations),
         }
+    return _create(warehouse, layout, definitions)
+
+
+def publish_catalog(warehouse: Warehouse, layout: ViewLayout) -> Views:
+    """``publish_views``, and names for those of the prediction and text tables that exist."""
+    tables = {
+        "triage_predictions": warehouse.predictions,
+        "policy_chunks": warehouse.policy_chunks,
+        "chief_complaint_categories": warehouse.complaint_categories,
+    }
+    more = {("gold", name): table.as_sql() for name, table in tables.items() if table.exists()}
+    return publish_views(warehouse, layout) | _create(warehouse, layout, more)
+
+
+def count_rows(spark: SparkSession, views: Views) -> DataFrame:
+    """The ``row_count`` that SQL finds behind each ``layer`` and ``view_name``."""
+    counts = (
+        f"SELECT '{layer}' AS layer, '{view}' AS view_name, count(*) AS row_count FROM {name}"
+        for (layer, view), name in views.items()
+    )
+    return union_all(run_concurrently(spark, [partial(spark.sql, count) for count in counts]))
+
 
+def _create(warehouse: Warehouse, layout: ViewLayout, definitions: Views) -> Views:
     spark = warehouse.spark
     for schema in set(layout.schemas):
         folder = (warehouse.root / "schemas" / schema).absolute_uri().replace("'", r"\'")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{folder}'")
     names = {view: layout.qualified(*view) for view in definitions}
-    for view, query in definitions.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {names[view]} AS {query}")
+    statements = (f"CREATE OR REPLACE VIEW {names[view]} AS {sql}" for view, sql in definitions.items())
+    run_concurrently(spark, [partial(spark.sql, statement) for statement in statements])
     return names

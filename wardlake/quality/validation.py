@@ -61,7 +61,7 @@ def prediction_grain_faults(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _one_row(spark: SparkSession, value: int) -> DataFrame:
+def one_row(spark: SparkSession, value: int) -> DataFrame:
     return spark.sql(f"VALUES ({value}L)")
 
 
@@ -72,7 +72,7 @@ def _row_count(rows: DataFrame) -> DataFrame:
 def asset_status(spark: SparkSession, assets: Assets, names: Iterable[str]) -> DataFrame:
     """The ``row_count`` of each named asset. It fails if it is missing or wrongly empty."""
     counts = {
-        name: (_row_count(assets[name]) if name in assets else _one_row(spark, 0)).toDF("row_count")
+        name: (_row_count(assets[name]) if name in assets else one_row(spark, 0)).toDF("row_count")
         for name in names
     }
     may_be_empty = F.col("asset").isin([name for name in MAY_BE_EMPTY if name in assets])
@@ -85,7 +85,7 @@ def _empty_assets(spark: SparkSession, assets: Assets) -> DataFrame:
     missing = sum(name not in assets for name in (*MUST_HAVE_ROWS, *MAY_BE_EMPTY))
     present = [name for name in MUST_HAVE_ROWS if name in assets]
     counts = [assets[name].limit(1).agg(1 - F.count("*")) for name in present]
-    stacked = union_all(count.toDF("assets") for count in [_one_row(spark, missing), *counts])
+    stacked = union_all(count.toDF("assets") for count in [one_row(spark, missing), *counts])
     return stacked.agg(F.sum("assets"))
 
 
@@ -97,8 +97,12 @@ def _surplus_patient_rows(patients: DataFrame) -> DataFrame:
     return patients.agg(F.count("*") - F.count_distinct("patient_id"))
 
 
-def _repeated_encounters(rows: DataFrame) -> DataFrame:
-    return _row_count(rows.groupBy(ENCOUNTER).count().where(F.col("count") > 1))
+def _prediction_faults(predictions: DataFrame) -> DataFrame:
+    return prediction_grain_faults(predictions).agg(
+        F.zeroifnull(F.sum("invalid_labels")),
+        F.count_if(F.col("row_count") > 1),
+        F.zeroifnull(F.sum(F.when(F.col("null_key"), F.col("row_count")))),
+    )
 
 
 def _uncovered_encounters(patients: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -109,56 +113,62 @@ def _shared_beds(patients: DataFrame) -> DataFrame:
     return _row_count(shared_beds(patients))
 
 
-def _stale_snapshot(as_of: datetime, command_center: DataFrame) -> DataFrame:
+def _stale_snapshot(as_of: datetime, max_age_hours: float, command_center: DataFrame) -> DataFrame:
     age = elapsed(F.max("snapshot_ts"), F.lit(as_of), HOUR)
-    sound = (F.count("*") == 1) & age.between(-CLOCK_SKEW_HOURS, MAX_SNAPSHOT_AGE_HOURS)
+    sound = (F.count("*") == 1) & age.between(-CLOCK_SKEW_HOURS, max_age_hours)
     return command_center.agg(F.when(sound, 0).otherwise(1).cast("long"))
 
 
 @dataclass(frozen=True)
 class Check:
-    """A function of some assets that counts violations, as one row with one column."""
+    """A function of some assets that counts violations, as one row with a column for each name."""
 
+    names: list[str]
     reads: list[str]
     count: Callable[..., DataFrame]
     severity: str = FAIL
 
 
-def deployment_checks(as_of: datetime) -> dict[str, Check]:
-    """The checks on single assets and pairs of them, by name."""
+def deployment_checks(as_of: datetime, max_age_hours: float) -> list[Check]:
+    """The checks on single assets and pairs of them."""
     patients, predictions = "patient_360", "triage_predictions"
     bad_acuity = partial(_rows_where, invalid_acuity("triage_acuity"))
-    bad_label = partial(_rows_where, invalid_acuity("predicted_triage_acuity"))
-    return {
-        "invalid_acuity": Check(["silver_triage"], bad_acuity),
-        "patient_grain": Check([patients], _surplus_patient_rows),
-        "invalid_predictions": Check([predictions], bad_label),
-        "repeated_prediction_keys": Check([predictions], _repeated_encounters),
-        "null_prediction_keys": Check([predictions], partial(_rows_where, any_null(ENCOUNTER))),
-        "uncovered_encounters": Check([patients, predictions], _uncovered_encounters),
-        "shared_beds": Check([patients], _shared_beds, WARN),
-        "stale_snapshot": Check(["hospital_command_center"], partial(_stale_snapshot, as_of)),
-    }
+    grain = ["invalid_predictions", "repeated_prediction_keys", "null_prediction_keys"]
+    stale = partial(_stale_snapshot, as_of, max_age_hours)
+    return [
+        Check(["invalid_acuity"], ["silver_triage"], bad_acuity),
+        Check(["patient_grain"], [patients], _surplus_patient_rows),
+        Check(grain, [predictions], _prediction_faults),
+        Check(["uncovered_encounters"], [patients, predictions], _uncovered_encounters),
+        Check(["shared_beds"], [patients], _shared_beds, WARN),
+        Check(["stale_snapshot"], ["hospital_command_center"], stale),
+    ]
 
 
 def check_result(name: str, violations: DataFrame, severity: str = FAIL) -> DataFrame:
     """One row of a validation report, from a one-row count of violations."""
-    return violations.toDF("violations").select(
-        F.lit(name).alias("check_name"),
-        "violations",
-        F.when(F.col("violations") == 0, PASS).otherwise(severity).alias("status"),
-    )
+    return _check_results(violations.toDF(name), severity)
+
+
+def _check_results(counts: DataFrame, severity: str) -> DataFrame:
+    results = counts.unpivot([], counts.columns, "check_name", "violations")
+    return results.withColumn("status", F.when(F.col("violations") == 0, PASS).otherwise(severity))
 
 
-def validate(spark: SparkSession, assets: Assets, as_of: datetime) -> DataFrame:
+def validate(
+    spark: SparkSession,
+    assets: Assets,
+    as_of: datetime,
+    max_age_hours: float = MAX_SNAPSHOT_AGE_HOURS,
+) -> DataFrame:
     """Run every deployment check as one query. A check whose table is missing has failed."""
     results = [check_result("empty_assets", _empty_assets(spark, assets))]
-    for name, check in deployment_checks(as_of).items():
+    for check in deployment_checks(as_of, max_age_hours):
         if all(asset in assets for asset in check.reads):
-            violations = check.count(*(assets[asset] for asset in check.reads))
-            results.append(check_result(name, violations, check.severity))
+            counts = check.count(*(assets[asset] for asset in check.reads))
+            results.append(_check_results(counts.toDF(*check.names), check.severity))
         else:
-            results.append(check_result(name, _one_row(spark, 1)))
+            results += [check_result(name, one_row(spark, 1)) for name in check.names]
     return union_all(results)
 
 

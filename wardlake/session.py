@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,5 +54,6 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> li
     """
     jobs = list(jobs)
     with ThreadPoolExecutor(max(1, len(jobs))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = map(inheritable_thread_target(spark), jobs)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [job.result() for job in running]

@@ -33,6 +33,10 @@ class Location:
     def name(self) -> str:
         return self.uri.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.uri.rstrip("/").rpartition("/")[0])
+
     def absolute_uri(self) -> str:
         """The path with its scheme, so that it means the same in any other session."""
         return self._fs.makeQualified(self._path).toString()
@@ -48,8 +52,11 @@ class Location:
         """The sorted names inside this folder; none if it is missing. Other errors are raised."""
         if not self.exists():
             return []
-        entries = self._fs.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        # Joined in the JVM, since every call into it costs far more than listing an entry.
+        jvm, entries = self.spark._jvm, self._fs.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders inside this one."""
@@ -79,6 +86,12 @@ class Location:
     def write_json(self, document: dict[str, Any]) -> None:
         self.write_bytes(f"{json.dumps(document)}\n".encode())
 
+    def publish_json(self, document: dict[str, Any]) -> None:
+        """Like ``write_json``, but the file appears whole or not at all."""
+        staged = self.parent.unique_child("_staged")
+        staged.write_json(document)
+        staged.move_to(self)
+
     def read_json(self) -> dict[str, Any]:
         stream = self._fs.open(self._path)
         try:

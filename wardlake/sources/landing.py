@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.feeds import FEEDS, HAS_IDS, Feed
+from wardlake.feeds import FEEDS, HAS_IDS, STRING, TIMESTAMP, Feed, schema_of
+from wardlake.functions.parsing import parse_as
 from wardlake.operators.joins import union_labelled
 from wardlake.session import run_concurrently
 from wardlake.sources.dataset import MANIFEST_SCHEMA
 from wardlake.sources.files import Location
+from wardlake.sources.fingerprints import InputChanged, fingerprint, row_hash
 
 RUN_ID = re.compile(r"[A-Za-z0-9_-]{1,40}")
 RECORDS_PER_FILE = 1_000_000
@@ -47,13 +49,20 @@ class LandingArea:
             self.release(staged, run_id)
         return run_ids
 
-    def stage(self, records: Mapping[Feed, DataFrame], run: str | Column) -> LandingArea:
+    def stage(
+        self, records: Mapping[Feed, DataFrame], run: str | Column, resume: bool = False
+    ) -> LandingArea:
         """Write runs into a hidden area of the same layout, from which ``release`` takes them.
 
         All runs of a feed are written in one pass and without a shuffle. Records that carry a
-        delivery stamp keep it, so that readers can restore their arrival order.
+        delivery stamp keep it, so that readers can restore their arrival order. With ``resume``,
+        runs that are published already are left out; their records must not have changed.
         """
         manifests = _describe_runs(records, run)
+        if done := sorted(set(self.run_ids() if resume else ()) & set(manifests)):
+            for run_id in done:
+                self._require_unchanged(manifests.pop(run_id))
+            records = {feed: rows.where(~F.lit(run).isin(done)) for feed, rows in records.items()}
         for run_id in manifests:
             self._require_unused(run_id)
         staged = LandingArea((self.root / "_staged").unique_child("runs"))
@@ -72,14 +81,17 @@ class LandingArea:
         staged._manifest(run_id).move_to(self._manifest(run_id))
 
     def ensure_published(self, records: Mapping[Feed, DataFrame], run_id: str) -> None:
-        """Publish the run unless that is done; finish it if a stop came after it was staged."""
-        if self._manifest(run_id).exists():
-            return
+        """Publish the run unless that is done; finish it if a stop came after it was staged.
+
+        Raises ``InputChanged`` if the run was published with other records.
+        """
         for staged in self.staged_areas():
             if staged._manifest(run_id).exists():
                 self.release(staged, run_id)
-                return
-        self.publish(records, run_id)
+        if self._manifest(run_id).exists():
+            self._require_unchanged(_describe_runs(records, run_id)[run_id])
+        else:
+            self.publish(records, run_id)
 
     def staged_areas(self) -> list[LandingArea]:
         """Every area that ``stage`` has made; a run still listed in one awaits its release."""
@@ -91,6 +103,9 @@ class LandingArea:
         names = (self.root / "manifests").partition_values("run")
         return sorted(name.removesuffix(".json") for name in names)
 
+    def manifest(self, run_id: str) -> dict[str, Any]:
+        return self._manifest(run_id).read_json()
+
     def manifests(self) -> DataFrame:
         """One row per run. ``identified_counts`` are the rows that bronze must end up holding."""
         counts = MANIFEST_SCHEMA["row_counts"].dataType
@@ -101,14 +116,18 @@ class LandingArea:
         """All landed records of a feed, with their lineage."""
         return self._load(self.root.spark.read, feed)
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """The same as ``read``, as a stream that takes each file once."""
-        return self._load(self.root.spark.readStream, feed)
+    def stream(self, feed: Feed, batch_bytes: int | None = None) -> DataFrame:
+        """The same as ``read``, as a stream that takes each file once, ``batch_bytes`` at a time."""
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        return self._load(self.root.spark.readStream.options(**limit), feed)
 
     def _load(self, reader, feed: Feed) -> DataFrame:
-        options = {"recursiveFileLookup": True, "timeZone": "UTC"}
-        files = reader.schema(feed.stamped_schema).options(**options)
-        return with_lineage(files.json(self._events(feed).make_folder().uri))
+        """Times are read as text and parsed strictly: Spark would take any number for seconds."""
+        types = {field.name: field.dataType for field in feed.stamped_schema}
+        times = [name for name, data_type in types.items() if data_type == TIMESTAMP]
+        files = reader.schema(schema_of(**types | dict.fromkeys(times, STRING)))
+        records = files.json(self._events(feed).make_folder().uri, recursiveFileLookup=True)
+        return with_lineage(records.withColumns({t: parse_as(F.col(t), TIMESTAMP) for t in times}))
 
     def _events(self, feed: Feed) -> Location:
         return self.root / "events" / feed.name
@@ -127,6 +146,11 @@ class LandingArea:
         if any(self._run(feed, run_id).exists() for feed in FEEDS):
             raise RunRefused(f"run {run_id} has files left by an interrupted attempt")
 
+    def _require_unchanged(self, offered: dict[str, Any]) -> None:
+        run_id = offered["run_id"]
+        if self.manifest(run_id).get("fingerprint") != offered["fingerprint"]:
+            raise InputChanged(f"run {run_id} has other records; publish new ones as another run")
+
     def _write(self, feed: Feed, records: DataFrame, run: Column) -> None:
         columns = [name for name in feed.stamped_schema.fieldNames() if name in records.columns]
         (
@@ -158,7 +182,12 @@ def _describe_runs(
 ) -> dict[str, dict[str, Any]]:
     """The manifest of every run, from one aggregate. A named run has one even if it is empty."""
     columns = [F.lit(run).alias("run_id"), "patient_id", F.expr(HAS_IDS).alias("has_ids")]
-    rows = union_labelled({f.name: rows.select(columns) for f, rows in records.items()}, "feed")
+
+    def described(feed: Feed) -> DataFrame:
+        sent = [name for name in feed.fields if name in records[feed].columns]
+        return records[feed].select(*columns, row_hash(sent).alias("hash"))
+
+    rows = union_labelled({feed.name: described(feed) for feed in records}, "feed")
 
     def per_feed(condition: Column | bool) -> Column:
         counts = [F.count_if((F.col("feed") == f.name) & condition).alias(f.name) for f in FEEDS]
@@ -169,6 +198,7 @@ def _describe_runs(
         F.count_distinct("patient_id").alias("num_patients"),
         per_feed(True).alias("row_counts"),
         per_feed(F.col("has_ids")).alias("identified_counts"),
+        fingerprint(F.col("hash")).alias("fingerprint"),
     ]
     if isinstance(run, str):
         runs = rows.agg(F.lit(run).alias("run_id"), *figures)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.feeds import VITALS
 from wardlake.functions.parsing import cell_text, csv_cells, parse_as
 from wardlake.functions.text import lower_case
 from wardlake.operators.joins import lookup_join
@@ -62,10 +61,9 @@ def normalize_csv(
 
 
 def as_vitals_events(readings: DataFrame) -> DataFrame:
-    """Turn normalized rows into vitals events.
+    """Give normalized rows the id and the source that make them vitals events.
 
     The event id depends only on file and line, so silver drops an upload that is sent twice.
     """
     event_id = F.concat_ws("-", F.lit("CSV"), F.md5("file_path"), "line_no")
-    events = readings.withColumns({"event_id": event_id, "source": F.lit(UPLOAD_SOURCE)})
-    return events.to(VITALS.schema)
+    return readings.withColumns({"event_id": event_id, "source": F.lit(UPLOAD_SOURCE)})

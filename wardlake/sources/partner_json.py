@@ -10,26 +10,38 @@ from wardlake.feeds import HAS_IDS, STRING, TIMESTAMP, Feed, schema_of
 from wardlake.functions.parsing import is_json_object, parse_as
 from wardlake.operators.expectations import Rules
 from wardlake.sources.files import Location
+from wardlake.sources.fingerprints import require_same_rows
 
 # A line counts under at most one of these.
 LINE_RULES: Rules = {"is_json_object": "_readable", "has_ids": f"NOT _readable OR ({HAS_IDS})"}
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def restore_files(lines: DataFrame, folder: Location) -> None:
     """Write archived lines back to disk, in one folder per original file name.
 
-    Each line stands alone, so an outsize file can be, and is, written by several tasks.
+    Each line stands alone, so an outsize file can be, and is, written by several tasks. If the
+    folder exists, it must hold just these lines.
     """
     file_name = F.substring_index("file_path", "/", -1).alias("file_name")
-    by_file = lines.select("line_text", file_name).hint("rebalance", "file_name")
-    by_file.write.partitionBy("file_name").text(folder.uri)
+    by_file = lines.select(F.col("line_text").alias("value"), file_name)
+    if folder.exists():
+        require_same_rows(_lines(folder.spark.read, folder), by_file, folder.uri)
+        return
+    staged = folder.parent.unique_child("_staged")
+    by_file.hint("rebalance", "file_name").write.partitionBy("file_name").text(staged.uri)
+    staged.move_to(folder)
 
 
 def stream_lines(folder: Location) -> DataFrame:
     """The lines of restored files as a stream of ``value`` and ``file_name``."""
-    reader = folder.spark.readStream.schema(schema_of(value=STRING, file_name=STRING))
+    return _lines(folder.spark.readStream, folder)
+
+
+def _lines(reader, folder: Location) -> DataFrame:
+    reader = reader.schema(schema_of(value=STRING, file_name=STRING))
     return reader.text(folder.uri, lineSep="\n").fillna("", ["file_name"])
 
 
@@ -40,7 +52,10 @@ def parse_events(lines: DataFrame, feed: Feed) -> DataFrame:
     fields are ignored, so a sender can never widen the schema.
     """
     as_sent = {f.name: STRING if f.dataType == TIMESTAMP else f.dataType for f in feed.schema}
-    parsed = lines.withColumn("_event", F.from_json("value", schema_of(**as_sent), _STANDARD_JSON))
+    # Spark would respell a number in a string field, so that 1.50 and 1.5 became one id.
+    names = "|".join(f.name for f in feed.schema if f.dataType == STRING)
+    quoted = F.regexp_replace("value", rf'("(?:{names})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    parsed = lines.withColumn("_event", F.from_json(quoted, schema_of(**as_sent), _STANDARD_JSON))
     return parsed.select(
         *(_checked(field).alias(field.name) for field in feed.schema),
         *(column for column in lines.columns if column != "value"),

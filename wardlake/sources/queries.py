@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from wardlake.feeds import VITALS
 from wardlake.operators.layout import spread
 from wardlake.sources.dataset import Dataset
+from wardlake.sources.drop_folder import MONITORING_UPLOADS_FOLDER
 from wardlake.sources.landing import LandingArea, landing_inventory
 from wardlake.sources.monitoring_csv import MONITORING_HEADERS, as_vitals_events, normalize_csv
-from wardlake.sources.replay import landing_day
+from wardlake.sources.replay import DELIVERY, landing_day
 from wardlake.sources.scratch import materialize, output_folder
 
-MONITORING_UPLOADS_FOLDER = "uploads/monitoring/"
-
 
 def publish_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the four feeds as one run per day, and describe each run's files as read back."""
     landing = LandingArea(output_folder(spark, out_dir) / "landing")
-    landing.publish(Dataset(spark, data_dir).feeds(), landing_day())
+    feeds = Dataset(spark, data_dir).feeds().items()
+    records = {feed: rows.select(*feed.fields, landing_day().alias(DELIVERY)) for feed, rows in feeds}
+    landing.publish(records, F.col(DELIVERY))
     return landing_inventory(landing)
 
 

@@ -17,6 +17,7 @@ from wardlake.feeds import ARRIVAL_ORDER, Feed
 from wardlake.functions.text import zero_padded
 from wardlake.functions.time import utc_date
 from wardlake.session import run_concurrently
+from wardlake.sources.fingerprints import require_same_rows
 from wardlake.sources.landing import LandingArea
 from wardlake.sources.tables import AppendTable
 
@@ -63,7 +64,8 @@ def replay_as_files(
 ) -> None:
     """Land the deliveries in order, and call ``consume`` after each, or once if there are none.
 
-    A replay that was stopped carries on where it was, and lands nothing twice.
+    A replay that was stopped carries on where it was, and lands nothing twice. It raises
+    ``InputChanged`` if a delivery that has landed would now have other records.
     """
 
     def deliver(staged: LandingArea) -> None:
@@ -75,8 +77,7 @@ def replay_as_files(
         consume()
     for left_over in landing.staged_areas():
         deliver(left_over)
-    is_new = ~plan.isin(landing.run_ids())
-    deliver(landing.stage({feed: rows.where(is_new) for feed, rows in records.items()}, plan))
+    deliver(landing.stage(records, plan, resume=True))
     if not landing.run_ids():
         consume()
 
@@ -91,16 +92,20 @@ def replay_as_batches(
     staged = {feed: tables[feed].location.unique_child("_replay") for feed in records}
 
     def stage(feed: Feed) -> None:
-        planned = records[feed].withColumn(DELIVERY, plan)
+        table, done = tables[feed], plan.cast("long").isin(tables[feed].numbers())
+        if table.exists():
+            again = records[feed].where(done).select(feed.stamped_schema.fieldNames())
+            require_same_rows(table.read(), again, table.location.uri)
+        planned = records[feed].where(~done).withColumn(DELIVERY, plan)
         planned.write.partitionBy(DELIVERY).parquet(staged[feed].uri)
 
     run_concurrently(next(iter(staged.values())).spark, [partial(stage, feed) for feed in staged])
     deliveries = {feed: folder.partition_values(DELIVERY) for feed, folder in staged.items()}
     names = sorted(set().union(*deliveries.values()))
+    if not names or any(table.exists() for table in tables.values()):
+        consume()
     for name in names:
         for feed, folder in staged.items():
             if name in deliveries[feed]:
                 tables[feed].adopt(folder / f"{DELIVERY}={name}", feed.stamped_schema, int(name))
         consume()
-    if not names:
-        consume()

@@ -12,7 +12,10 @@ hides it from Spark's readers.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from bisect import insort
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +27,18 @@ Summary = dict[str, Any]
 
 _METADATA_FILE = "_write.json"
 
+_listings: ContextVar[dict[str, list[int]]] = ContextVar("listings")
+
+
+@contextmanager
+def listing_once() -> Iterator[None]:
+    """Within the block each table is listed once, and then sees only the block's own writes."""
+    token = _listings.set({})
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
 
 def _quoted(name: str) -> str:
     return "`{}`".format(name.replace("`", "``"))
@@ -39,7 +54,10 @@ class Table(ABC):
 
     def numbers(self) -> list[int]:
         """The numbers of the published writes, ascending."""
-        return sorted(map(int, self.location.partition_values(self.label)))
+        listings = _listings.get({})
+        if self.location.uri not in listings:
+            listings[self.location.uri] = sorted(map(int, self.location.partition_values(self.label)))
+        return list(listings[self.location.uri])
 
     def exists(self) -> bool:
         return bool(self.numbers())
@@ -66,9 +84,13 @@ class Table(ABC):
         """The table as it is now; later writes don't affect the returned frame."""
         return self._read(self.schema(), self._live_folders())
 
+    def read_writes(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of the given batches or versions only."""
+        return self._read(self.schema(), [f"{self.label}={number}" for number in numbers])
+
     @abstractmethod
     def as_sql(self) -> str:
-        """A SELECT of the table's rows straight from its files, to define a view with."""
+        """A SELECT straight from the files, which gives the table as it is whenever it runs."""
 
     def superseded(self) -> list[Location]:
         """The folders that newer writes have replaced, for a retention policy to expire."""
@@ -81,9 +103,9 @@ class Table(ABC):
     def _live_folders(self) -> list[str]:
         """The folders that hold the table's rows, relative to its location."""
 
-    def _select_from(self, folder: Location) -> str:
+    def _select_all_writes(self) -> str:
         columns = ", ".join(map(_quoted, self.schema().fieldNames()))
-        return f"SELECT {columns} FROM parquet.{_quoted(folder.absolute_uri())}"
+        return f"SELECT {columns} FROM parquet.{_quoted(self.location.absolute_uri())}"
 
     def _metadata(self, number: int) -> dict[str, Any]:
         return (self.folder(number) / _METADATA_FILE).read_json()
@@ -108,6 +130,7 @@ class Table(ABC):
             metadata = {"schema": schema.jsonValue(), "summary": summarize()}
             (staged / _METADATA_FILE).write_json(metadata)
             staged.move_to(self.folder(number))
+            insort(_listings.get({}).get(self.location.uri, []), number)
 
 
 class AppendTable(Table):
@@ -134,22 +157,39 @@ class AppendTable(Table):
         every_batch = self.location / f"{self.label}=*"
         return self.location.spark.readStream.schema(schema).parquet(every_batch.uri)
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches only."""
-        return self._read(self.schema(), [f"{self.label}={batch}" for batch in batches])
-
     def as_sql(self) -> str:
-        return self._select_from(self.location)
+        return self._select_all_writes()
 
     def _live_folders(self) -> list[str]:
         return [f"{self.label}={batch}" for batch in self.numbers()]
 
 
-class SnapshotTable(Table):
-    """A table that is replaced as a whole: it is its newest version."""
+class _VersionedTable(Table):
+    """A table of which only some folders are live. SQL finds them in a small file per version."""
 
     label = "version"
 
+    def _publish(self, *details) -> None:
+        super()._publish(*details)
+        self._announce()
+
+    def _announce(self) -> Location:
+        """Make sure that the newest version is announced; return the announcements' pattern."""
+        version, folder = self.next_number() - 1, self.location / "_live"
+        if not (file := folder / f"v{version}.json").exists():
+            file.publish_json({"number": version, "folders": self._live_folders()})
+        return folder / "v*.json"
+
+    def _select_live(self, folder: str) -> str:
+        """Spark prunes the files by the subquery's answer, and opens no replaced version."""
+        announced = f"json.{_quoted(self._announce().absolute_uri())}"
+        live = f"(SELECT max_by(folders, number) FROM {announced})"
+        return f"{self._select_all_writes()} WHERE array_contains({live}, {folder})"
+
+
+class SnapshotTable(_VersionedTable):
+    """A table that is replaced as a whole: it is its newest version."""
+
     def replace(
         self, rows: DataFrame, version: int | None = None, summarize: Callable[[], Summary] = dict
     ) -> DataFrame:
@@ -158,28 +198,31 @@ class SnapshotTable(Table):
         return self.read()
 
     def as_sql(self) -> str:
-        return self._select_from(self.folder(self.next_number() - 1))
+        return self._select_live("concat('version=', version)")
 
     def _live_folders(self) -> list[str]:
         return [f"{self.label}={self.numbers()[-1]}"]
 
 
-class DailyTable(Table):
+class DailyTable(_VersionedTable):
     """A table that is replaced day by day: each day comes from the newest version that has it.
 
     New events fall on a few recent days, so an update rewrites those rather than the history.
     """
 
-    label = "version"
+    def replace_days(
+        self, rows: DataFrame, day: Column, version: int, order: Sequence[str] = ()
+    ) -> None:
+        """Store ``rows`` as the whole content of the dates that ``day`` gives them.
 
-    def replace_days(self, rows: DataFrame, day: Column, version: int) -> None:
-        """Store ``rows`` as the whole content of the dates that ``day`` gives them."""
+        Each file is sorted by ``order``, so that a filter on those columns skips most of it.
+        """
         folders = self._folder_by_day()
 
         def write(path: str) -> None:
             # Rebalancing gathers each day into few files, and splits a day that is too large.
             dated = rows.withColumn("day", day).hint("rebalance", "day")
-            dated.write.partitionBy("day").parquet(path)
+            dated.sortWithinPartitions("day", *order).write.partitionBy("day").parquet(path)
             written = Location(rows.sparkSession, path).partition_values("day")
             if not written and not folders:
                 # A view over an empty table still needs one file to take the columns from.
@@ -195,9 +238,7 @@ class DailyTable(Table):
         return self._read(self.schema(), folders)
 
     def as_sql(self) -> str:
-        live = ", ".join(f"'{folder}'" for folder in self._live_folders())
-        folder = f"concat('{self.label}=', {self.label}, '/day=', day)"
-        return f"{self._select_from(self.location)} WHERE {folder} IN ({live})"
+        return self._select_live("concat('version=', version, '/day=', day)")
 
     def _folder_by_day(self) -> dict[str, str]:
         """Where each day lies. Every version stores this as its summary."""

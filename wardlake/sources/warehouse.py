@@ -35,6 +35,8 @@ class Warehouse:
         self.policy_chunk_log = AppendTable(root / "gold/policy_chunk_changes")
         self.predictions = AppendTable(root / "gold/triage_predictions")
         self.validation_report = SnapshotTable(root / "audit/validation_report")
+        self.run_ledger = SnapshotTable(root / "audit/run_ledger")
+        self.run_notes = root / "audit/runs"
         self.models = root / "models/triage_acuity"
 
     def layer_tables(self) -> dict[str, Table]:
@@ -61,7 +63,7 @@ class Warehouse:
 
     def superseded(self) -> list[Location]:
         """The table versions that newer ones have replaced."""
-        tables = [*self.assets().values(), self.latest_readings]
+        tables = [*self.assets().values(), self.latest_readings, self.run_ledger]
         return [folder for table in tables for folder in table.superseded()]
 
 

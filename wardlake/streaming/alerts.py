@@ -24,17 +24,19 @@ def live_alerts_job(raw: Mapping[Feed, AppendTable], alerts: SnapshotTable) -> S
     """Raise and clear alerts after each micro-batch from tables of stamped records, like bronze.
 
     The three feeds are sources of one query, so a single writer updates the list and a batch
-    number means the same for all of them. Only an encounter's newest event can matter, so each
-    batch is reduced to those, and a monitor's thousands of readings are never ranked again.
+    number means the same for all of them. Only an encounter's newest event can matter, so just
+    those are kept from batch to batch, and a monitor's thousands of readings are never read again.
     """
-    newest = {feed: AppendTable(alerts.location / "_newest" / feed.name) for feed in ALERT_FEEDS}
+    newest = {feed: SnapshotTable(alerts.location / "_newest" / feed.name) for feed in ALERT_FEEDS}
 
     def append(feed: Feed, records: DataFrame, batch: int) -> NewEvents:
         own = records.where(F.col("_feed") == feed.name).select(feed.stamped_schema.fieldNames())
         writer = SilverWriter(feed, AppendTable(alerts.location / "_events" / feed.name))
         new = writer.append(own, batch)
-        newest[feed].append(gold.latest_per_encounter(new.rows), batch)
-        return NewEvents(newest[feed].read_batches([batch]), new.max_rows)
+        stored = newest[feed].read() if newest[feed].exists() else None
+        if new.max_rows or stored is None:
+            newest[feed].replace(gold.revise_latest(stored, new.rows, new.max_rows), batch)
+        return new
 
     def apply_batch(records: DataFrame, batch: int) -> None:
         with materialized(records) as rows:

@@ -9,6 +9,7 @@ are a Parquet column, and the newest event time is stored with each batch.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import takewhile
@@ -16,18 +17,18 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.feeds import Feed
+from wardlake.feeds import ARRIVAL_ORDER, Feed
 from wardlake.functions.time import DAY, SECOND, micros
 from wardlake.layers.bronze import identified
 from wardlake.layers.silver import VALUE_RULES, accept, first_arrivals
-from wardlake.operators.expectations import RuleCounter, fails_any
+from wardlake.operators.expectations import RuleCounter, conjunction, fails_any
 from wardlake.operators.joins import prefilter
 from wardlake.sources.tables import AppendTable, Summary
 from wardlake.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-_NEWEST = "newest_event_micros"
+NEWEST, _EARLIEST = "newest_event_micros", "earliest_punctual_micros"
 
 
 @dataclass(frozen=True)
@@ -45,19 +46,37 @@ class Lateness:
 
 @dataclass(frozen=True)
 class NewEvents:
-    """What one batch added to a silver table; ``max_rows`` bounds the size of ``rows``."""
+    """What some batches added to a silver table, with bounds on their number and their times."""
 
     rows: DataFrame
     max_rows: int
+    not_before: Column
+
+
+def new_events(table: AppendTable, start: int, stop: int) -> NewEvents:
+    """The events in a silver table's batches from ``start`` up to ``stop``, exclusive."""
+    batches = [batch for batch in table.numbers() if start <= batch < stop]
+    summaries = [table.summary(batch) for batch in batches]
+    times = [summary[_EARLIEST] for summary in summaries if summary[_EARLIEST] is not None]
+    return NewEvents(
+        table.read_writes(batches),
+        sum(summary["checked_rows"] for summary in summaries),
+        F.timestamp_micros(F.lit(min(times, default=0))),
+    )
 
 
 @dataclass(frozen=True)
 class SilverWriter:
-    """Appends a feed's batches to its silver table. Without ``lateness`` nothing is late."""
+    """Appends a feed's batches to its silver table. Without ``lateness`` nothing is late.
+
+    If ``place`` names columns, they decide the first arrival instead of the delivery stamp, and
+    are stored with the event.
+    """
 
     feed: Feed
     table: AppendTable
     lateness: Lateness | None = None
+    place: Sequence[str] = ()
 
     @property
     def rejected(self) -> AppendTable:
@@ -68,30 +87,30 @@ class SilverWriter:
         """Store the batch's punctual, unseen, valid events. Only earlier batches are consulted."""
         if not self.table.has(batch):
             self._write(identified(records), batch)
-        summary = self.table.summary(batch)
-        log.info("%s: %s", self.table.folder(batch).uri, summary)
-        return NewEvents(self.table.read_batches([batch]), summary["checked_rows"])
+        log.info("%s: %s", self.table.folder(batch).uri, self.table.summary(batch))
+        return new_events(self.table, batch, batch + 1)
 
     def _write(self, bronze: DataFrame, batch: int) -> None:
         rules = VALUE_RULES[self.feed]
         earlier = [number for number in self.table.numbers() if number < batch]
-        newest = self.table.summary(earlier[-1])[_NEWEST] if earlier else None
+        newest = self.table.summary(earlier[-1])[NEWEST] if earlier else None
         late = self._late(newest)
         arrived = bronze.agg(
             F.count("*").alias("records"),
             F.count_if(late).alias("late"),
             F.count_if(~late & fails_any(rules)).alias("invalid"),
             F.greatest(F.max(F.unix_micros("event_ts")), F.lit(newest)).alias("newest"),
+            F.min(F.when(~late, F.unix_micros("event_ts"))).alias("earliest"),
         ).first()
         punctual = bronze.where(~late)
         if arrived.invalid:
             self.rejected.append(punctual.where(fails_any(rules)), batch)
 
-        events = first_arrivals(punctual)
+        events = first_arrivals(punctual, self.place or ARRIVAL_ORDER)
         if earlier:
             seen = prefilter(self._seen(earlier, newest), punctual, ["event_id"], arrived.records)
             events = events.join(seen, "event_id", "left_anti")
-        counter = RuleCounter(rules)
+        counter = RuleCounter({**rules, "rejected_rows": conjunction(rules)})
 
         def summarize() -> Summary:
             counts = counter.counts()
@@ -100,10 +119,11 @@ class SilverWriter:
                 "late_rows": arrived.late,
                 "repeated_rows": arrived.records - arrived.late - counts["checked_rows"],
                 **counts,
-                _NEWEST: arrived.newest,
+                NEWEST: arrived.newest,
+                _EARLIEST: arrived.earliest,
             }
 
-        self.table.append(accept(self.feed, counter.watch(events)), batch, summarize)
+        self.table.append(accept(self.feed, counter.watch(events), self.place), batch, summarize)
 
     def _late(self, newest: int | None) -> Column:
         """Whether a record is at or before the cutoff that earlier batches have set."""
@@ -119,13 +139,13 @@ class SilverWriter:
             remembered = F.col("event_ts") > F.timestamp_micros(F.lit(horizon))
 
             def reaches_past_horizon(number: int) -> bool:
-                newest = self.table.summary(number)[_NEWEST]
+                newest = self.table.summary(number)[NEWEST]
                 return newest is not None and newest > horizon
 
             earlier = list(takewhile(reaches_past_horizon, reversed(earlier)))
-        seen = self.table.read_batches(earlier).where(remembered).select("event_id")
+        seen = self.table.read_writes(earlier).where(remembered).select("event_id")
         if with_rejects := sorted(set(earlier) & set(self.rejected.numbers())):
-            rejects = self.rejected.read_batches(with_rejects).where(remembered)
+            rejects = self.rejected.read_writes(with_rejects).where(remembered)
             seen = seen.union(rejects.select("event_id").distinct())
         return seen
 

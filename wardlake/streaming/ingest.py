@@ -8,13 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.feeds import Feed
+from wardlake.feeds import VITALS, Feed
 from wardlake.layers.bronze import ID_RULES
 from wardlake.operators.expectations import RuleCounter, Rules, passing
 from wardlake.sources import partner_json
+from wardlake.sources.drop_folder import PLACE, DropFolder, number_lines, vitals_records
 from wardlake.sources.files import Location
 from wardlake.sources.landing import LandingArea
+from wardlake.sources.scratch import materialized
 from wardlake.sources.tables import AppendTable
+from wardlake.streaming.dedup import SilverWriter
 from wardlake.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -24,7 +27,7 @@ def _append_passing(table: AppendTable, rules: Rules, records: DataFrame, batch:
     counter = RuleCounter(rules)
     table.append(passing(counter.watch(records), rules).drop("_readable"), batch, counter.counts)
     log.info("%s, checked and dropped: %s", table.folder(batch).uri, table.summary(batch))
-    return table.read_batches([batch])
+    return table.read_writes([batch])
 
 
 def append_bronze(feed: Feed, table: AppendTable, records: DataFrame, batch: int) -> DataFrame:
@@ -45,3 +48,22 @@ def partner_job(inbox: Location, feed: Feed, table: AppendTable) -> StreamJob:
     """Read each partner file once into ``table``, counting the lines that give no row."""
     events = partner_json.parse_events(partner_json.stream_lines(inbox), feed)
     return StreamJob(events, partial(_append_passing, table, partner_json.LINE_RULES), table)
+
+
+def drop_folder_job(folder: DropFolder, bronze: AppendTable, silver: AppendTable) -> StreamJob:
+    """Take each new JSON or CSV file of a drop folder through bronze to silver vitals.
+
+    Bronze's summaries count the unreadable lines and the records without ids or time. Of an
+    event's copies in one batch, the first by file and line is kept. Nothing is late.
+    """
+    writer = SilverWriter(VITALS, silver, place=PLACE)
+    source_file = F.concat(F.lit(f"{folder.root.absolute_uri()}/"), "file_path")
+    lineage = {"_ingest_ts": F.current_timestamp(), "_source_file": source_file}
+
+    def apply_batch(lines: DataFrame, batch: int) -> None:
+        with materialized(lines.withColumn("position", F.monotonically_increasing_id())) as held:
+            records = vitals_records(number_lines(held)).withColumns(lineage)
+            stored = _append_passing(bronze, partner_json.LINE_RULES, records, batch)
+        writer.append(stored, batch)
+
+    return StreamJob(folder.stream(), apply_batch, silver)

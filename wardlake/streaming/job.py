@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.sources.tables import Table
+from wardlake.sources.tables import Table, listing_once
 
 # Streams number their batches from 0. This number is for rows loaded before the first of them.
 INITIAL_BATCH = -1
@@ -44,7 +44,7 @@ class StreamJob:
                 f"{self.target.location.uri} has batches but no checkpoint; "
                 "a new stream would reuse their numbers and lose its rows"
             )
-        writer = self.source.writeStream.foreachBatch(self.apply_batch)
+        writer = self.source.writeStream.foreachBatch(listing_once()(self.apply_batch))
         return writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()
 
     def _create_tables(self) -> None:

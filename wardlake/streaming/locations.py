@@ -13,7 +13,7 @@ from wardlake.feeds import ADT, ENCOUNTER, EVENT_ORDER
 from wardlake.functions.time import hour_start, utc_date
 from wardlake.layers.gold import HOURLY_KEY, department_hourly
 from wardlake.layers.silver import LOCATION_FIELDS, location_history
-from wardlake.operators.history import START, revise_versions
+from wardlake.operators.history import END, START, revise_versions
 from wardlake.operators.joins import prefilter
 from wardlake.operators.merge import upsert_days
 from wardlake.sources.tables import AppendTable, DailyTable
@@ -27,11 +27,13 @@ def merge_history(history: DailyTable, new: NewEvents, batch: int) -> None:
         return
     if history.exists():
         events = new.rows.select(LOCATION_FIELDS)
-        touched = prefilter(history.read(), events, ENCOUNTER, new.max_rows)
+        # Files are sorted by their end, so the scan skips the versions that were closed earlier.
+        unsettled = history.read().where(F.col(END).isNull() | (F.col(END) >= new.not_before))
+        touched = prefilter(unsettled, events, ENCOUNTER, new.max_rows)
         versions = revise_versions(touched, events, ENCOUNTER, EVENT_ORDER)
     else:
         versions = location_history(new.rows)
-    upsert_days(history, versions, ["event_id"], utc_date(START), batch)
+    upsert_days(history, versions, ["event_id"], utc_date(START), batch, order=[END])
 
 
 def merge_hourly_counts(

@@ -3,6 +3,7 @@
 Each function replays its feeds delivery by delivery under ``out_dir``, or in a scratch folder.
 After every delivery the stream is started from its checkpoint, catches up and stops. The stored
 table is returned; calling again with the same ``out_dir`` resumes where the last call stopped.
+If the rows of a delivery that was already made have changed since, it raises ``InputChanged``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from wardlake.feeds import ADT, COMPLAINTS, TRIAGE, VITALS, Feed
 from wardlake.session import session_setting
 from wardlake.sources import partner_json
 from wardlake.sources.dataset import Dataset
+from wardlake.sources.drop_folder import PARTNER_VITALS_FOLDER, DropFolder
 from wardlake.sources.landing import LandingArea
 from wardlake.sources.replay import (
     DELIVERY,
@@ -26,13 +28,12 @@ from wardlake.sources.scratch import output_folder
 from wardlake.sources.tables import AppendTable, DailyTable, SnapshotTable
 from wardlake.streaming.alerts import ALERT_FEEDS, live_alerts_job
 from wardlake.streaming.dedup import Lateness, SilverWriter, silver_job
-from wardlake.streaming.ingest import bronze_job, partner_job
+from wardlake.streaming.ingest import bronze_job, drop_folder_job, partner_job
 from wardlake.streaming.job import StreamJob
 from wardlake.streaming.locations import history_job, hourly_counts_job
 
 BRONZE_DELIVERIES = 2
 MICRO_BATCHES = 3
-PARTNER_VITALS_FOLDER = "events/vitals/"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -72,18 +73,30 @@ def ingest_vitals_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Read partners' vitals files under the fixed schema, surviving broken lines and fields."""
     root = output_folder(spark, out_dir)
     inbox, table = root / "partner_files", AppendTable(root / "partner_vitals")
-    if not inbox.exists():
-        lines = Dataset(spark, data_dir).table("landing_lines")
-        vitals_lines = lines.where(F.col("file_path").startswith(PARTNER_VITALS_FOLDER))
-        staged = root.unique_child("_staged")
-        partner_json.restore_files(vitals_lines, staged)
-        staged.move_to(inbox)
-    # By default Spark lists every one of these small files in a task of its own.
-    with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+    lines = Dataset(spark, data_dir).table("landing_lines")
+    partner_json.restore_files(lines.where(F.col("file_path").startswith(PARTNER_VITALS_FOLDER)), inbox)
+    with _listing_in_few_tasks(spark):
         partner_job(inbox, VITALS, table).catch_up()
     return table.read()
 
 
+def ingest_partner_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Take a plain drop folder of partner JSON and monitoring CSV files through to silver vitals."""
+    root = output_folder(spark, out_dir)
+    folder, silver = DropFolder(root / "drop"), AppendTable(root / "silver_vitals")
+    job = drop_folder_job(folder, AppendTable(root / "bronze_vitals"), silver)
+    with _listing_in_few_tasks(spark):
+        folder.replay(Dataset(spark, data_dir).table("landing_lines"), BRONZE_DELIVERIES, job.catch_up)
+    return silver.read()
+
+
+def _listing_in_few_tasks(spark: SparkSession):
+    """By default Spark lists every one of many small files in a task of its own."""
+    return session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def _vitals_day_by_day(
     spark: SparkSession, data_dir: str, lateness: Lateness, out_dir: str | None
 ) -> DataFrame:

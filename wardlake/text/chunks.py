@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import sentences, zero_padded
+from wardlake.operators.joins import lookup_join, union_all
 from wardlake.operators.merge import upsert_logged
+from wardlake.sources.scratch import materialize
 from wardlake.sources.tables import AppendTable, SnapshotTable
 
 SENTENCES_PER_CHUNK = 2
@@ -54,13 +56,24 @@ def policy_chunks(policies: DataFrame) -> DataFrame:
 def load_policies(table: SnapshotTable, log: AppendTable, policies: DataFrame) -> None:
     """Upsert the policies' chunks, one load per publication date, oldest first.
 
-    Dates before the newest one in the log have been loaded, and are skipped so that old wording
-    never comes back. Nothing is deleted: a shortened policy keeps its old trailing chunks.
+    An edition older than one already applied to the same document is skipped, so old wording
+    never comes back; a new document is stored whatever its date. Nothing is deleted: a shortened
+    policy keeps its old trailing chunks.
     """
-    if log.exists() and (loaded := log.read().agg(F.max("published_on")).first()[0]):
-        policies = policies.where(F.col("published_on") >= loaded)
+    edition = ["document_id", "published_on"]
+    # The log shows the editions of a stopped job too, but not those that changed no chunk.
+    editions = SnapshotTable(table.location / "_editions")
+    applied = [source.read().select(edition) for source in (editions, log) if source.exists()]
+
+    def newest(frames: list[DataFrame], name: str) -> DataFrame:
+        return union_all(frames).groupBy("document_id").agg(F.max("published_on").alias(name))
+
+    if applied:
+        policies = lookup_join(policies, newest(applied, "_applied"), ["document_id"])
+        policies = materialize(policies.where("(published_on < _applied) IS NOT TRUE"))
     dates = sorted(row[0] for row in policies.select("published_on").distinct().collect())
     for published_on in dates or [None]:
         load_date = F.lit(published_on).cast("date")
         load = policy_chunks(policies.where(F.col("published_on") == load_date))
         upsert_logged(table, log, load, ["chunk_id"], load_date.alias("published_on"))
+    editions.replace(newest([*applied, policies.select(edition)], "published_on"))
