@@ -32,13 +32,14 @@ from wardlake.sources.scratch import materialized
 
 WINDOW_CODES = 64
 
-_STEM_BYTES = 6
+_CODE_BYTES, _STEM_BYTES = 8, 6
 _DISTINCTIVE_CODES, _COMMON_CODES = 4096, 64
 # A distinctive code is in this many examples of its class, and this many times rarer in the other.
 _LEAST_EXAMPLES, _LEAST_RATIO = 3, 12
 _FOLDS = 4
-# The share of ordinary examples whose best window may pass the window threshold.
-_WINDOW_FALSE_ALARMS = 0.001
+# The window threshold keeps a margin above all but this share of the ordinary examples' best
+# windows, and above what any single word can gain.
+_WINDOW_FALSE_ALARMS, _WINDOW_MARGIN = 0.001, 2
 _COMPRESSION = {
     "strategy": zstandard.STRATEGY_GREEDY,
     "window_log": 17,
@@ -122,10 +123,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 100_0
         with materialized(_code_counts(examples)) as counts:
             *without_fold, final = _dictionaries(counts)
         gains, toxic, weights = _held_out_gains(examples, without_fold)
-    peaks = np.repeat(gains[~toxic, 1], weights[~toxic])
-    # With few ordinary examples, or no toxic one, a lone window is no basis for a verdict.
-    trusted = toxic.any() and len(peaks) >= 1 / _WINDOW_FALSE_ALARMS
-    threshold = 1.5 * max(np.quantile(peaks, 1 - _WINDOW_FALSE_ALARMS), 8) if trusted else np.inf
+    peaks = np.append(np.repeat(gains[~toxic, 1], weights[~toxic]), 0)
+    threshold = _WINDOW_MARGIN * max(np.quantile(peaks, 1 - _WINDOW_FALSE_ALARMS), _CODE_BYTES)
     return ToxicityModel(final, _fit_logistic(_features(gains), toxic, weights), threshold)
 
 
