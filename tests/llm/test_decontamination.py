@@ -19,7 +19,6 @@ from wardlake.llm.decontamination import (
     simhash,
     word_hashes,
 )
-from wardlake.sources.scratch import materialize
 
 ITEMS = "item_id long, text string"
 
@@ -43,7 +42,8 @@ def best_windows(docs, items, rule):
             own, found = shingles(item), []
             for start in range(len(words)):
                 window = words[start : start + len(item)]
-                similarity = weight(own & shingles(window), own) / weight(own | shingles(window), own)
+                seen = shingles(window)
+                similarity = weight(own & seen, own) / weight(own | seen, own)
                 if similarity >= rule.threshold:
                     hamming = (majority_bits(window) != majority_bits(item)).sum()
                     found += [(-similarity, start, hamming)] * int(hamming <= rule.radius)
@@ -64,8 +64,11 @@ def test_matches_are_those_of_trying_every_window(spark, rule):
         for edits, before in ((0, 0), (1, 20), (3, 7), (5, 7), (9, 7))
     ]
     texts += [" ".join(items[2].split()[:24]), f"{template} {prose(random, 40)}", items[1] * 3]
-    docs, benchmark = documents(spark, list(enumerate(texts))), frame(spark, ITEMS, [*enumerate(items)])
-    hashed = [dict(rows.select(rows[0], word_hashes("text")).collect()) for rows in (docs, benchmark)]
+    docs = documents(spark, list(enumerate(texts)))
+    benchmark = frame(spark, ITEMS, list(enumerate(items)))
+    hashed = [
+        dict(rows.select(rows[0], word_hashes("text")).collect()) for rows in (docs, benchmark)
+    ]
     expected = sorted(best_windows(*hashed, rule))
     assert len(expected) > 15
     assert values(find_leaks(docs, benchmark, rule)) == expected
@@ -95,12 +98,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius)
     assert values(near, "n") == [n for n, bits in enumerate(flips) if len(bits) <= radius]
 
 
-def test_odd_rows_stay_and_disguised_leaks_go_without_python_or_broadcast(spark, monkeypatch):
-    plans = []
+def test_odd_rows_stay_and_disguised_leaks_go_without_python(spark, stored_plans, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr(
-        decontamination, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
-    )
     item = "Die große Straße führt über den Fluß, and then on to the sea."
     shouted = "!! ".join(item.upper().split())
     leaking = [(1, shouted), (1, shouted), (None, f"{prose(Random(7), 30_000)}\n{item}")]
@@ -110,7 +109,8 @@ def test_odd_rows_stay_and_disguised_leaks_go_without_python_or_broadcast(spark,
     assert found == [(1, 7, 0, 1), (None, 7, 30_000, 1)]
     kept = drop_leaks(docs, benchmark)
     assert (kept.columns, kept.count()) == (docs.columns, len(odd_rows()) + 1)
-    assert not any("Python" in plan or "NestedLoop" in plan for plan in [*plans, plan_of(kept)])
+    plans = "".join([*stored_plans, plan_of(kept)])
+    assert not any(operator in plans for operator in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
 
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):
@@ -124,6 +124,8 @@ def test_the_query_finds_just_the_documents_that_quote_an_item(spark, larger_sam
         spark.read.parquet(f"{larger_sample_dir}/{name}.parquet").collect()
         for name in ("documents", "benchmark")
     )
-    quoted = {(d.doc_id, i.item_id) for d in docs for i in items if i.text.upper() in d.text.upper()}
+    quoted = {
+        (d.doc_id, i.item_id) for d in docs for i in items if i.text.upper() in d.text.upper()
+    }
     found = set(values(queries.benchmark_leaks(spark, larger_sample_dir), "doc_id", "item_id"))
     assert found == quoted != set()

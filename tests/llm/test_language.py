@@ -47,7 +47,9 @@ def test_every_kind_of_evidence_has_its_say(spark, model):
         ("de", "not a url", f"{text_in('en', 50)} {'<' * 50_000} {text_in('de', 50_000)}"),
     ]
     rows = [(-1, *page) for page in crawl] + [(n, *case[1:]) for n, case in enumerate(cases)]
-    pages = frame(spark, PAGES, rows).withColumns(dict.fromkeys(["host", "votes", "text"], F.lit(1)))
+    pages = frame(spark, PAGES, rows).withColumns(
+        dict.fromkeys(["host", "votes", "text"], F.lit(1))
+    )
     found = values(identify_languages(pages, model), "page_id", "language", "confidence")
     assert len(found) == len(rows)
     assert [language for n, language, _ in found if n >= 0] == [case[0] for case in cases]
@@ -77,5 +79,7 @@ def test_held_out_documents_get_their_label_from_text_alone(spark, larger_sample
 
 def test_the_query_agrees_with_the_language_in_each_address(spark, larger_sample_dir):
     pages = corpus.table(spark, larger_sample_dir, "pages")
-    pairs = values(queries.page_languages(spark, larger_sample_dir).join(pages, "page_id"), "language", "url")
+    pairs = values(
+        queries.page_languages(spark, larger_sample_dir).join(pages, "page_id"), "language", "url"
+    )
     assert sum(f"/{language}/" in url for language, url in pairs) / pages.count() > 0.95

@@ -60,7 +60,8 @@ def test_every_row_is_listed_and_every_source_meets_its_target(mix, rows):
 
 def test_slots_are_full_blocks_and_every_prefix_is_close_to_the_weights(mix):
     filled, source_of = defaultdict(int), {}
-    for slot, position, source, n_words in values(mix.pieces, "slot", "position", "source", "n_words"):
+    pieces = values(mix.pieces, "slot", "position", "source", "n_words")
+    for slot, position, source, n_words in pieces:
         assert (position, source) == (filled[slot], source_of.setdefault(slot, source))
         filled[slot] += n_words
     totals, so_far = Counter(source_of.values()), Counter()

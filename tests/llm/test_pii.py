@@ -108,7 +108,8 @@ def tagger(spark):
     random = Random(16)
     rows = [(n, *labelled(random, KINDS[n % 4], 20)) for n in range(400)]
     rows += [(n, f"{prose(random, 9)}, {n}. {prose(random, 9)} é", []) for n in range(200)]
-    rows += [(*row, None) for row in odd_rows()] + [(1, "ab", [Span("ip", 5, 9), Span("ip", None, 1)])]
+    rows += [(*row, None) for row in odd_rows()]
+    rows += [(1, "ab", [Span("ip", 5, 9), Span("ip", None, 1)])]
     return train_tagger(documents(spark, rows, f"marked {SPANS_TYPE}"), labels="marked")
 
 

@@ -32,9 +32,13 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, root):
     docs = write_corpus(spark, root / "in", rows, labels, [(0, item)])
 
     index = corpus_pipeline.run(spark, (root / "in").uri, (root / "out").uri)
-    *stored, _ = (spark.read.parquet((root / "out" / name).uri) for name, _ in corpus_pipeline.STAGES)
+    *stored, _ = (
+        spark.read.parquet((root / "out" / name).uri) for name, _ in corpus_pipeline.STAGES
+    )
     assert all(stage.columns == docs.columns for stage in stored)
-    given, clean, unique, safe, mixed = (Counter(values(rows, "doc_id")) for rows in (docs, *stored))
+    given, clean, unique, safe, mixed = (
+        Counter(values(rows, "doc_id")) for rows in (docs, *stored)
+    )
     assert given - clean == Counter(range(60))
     assert clean - unique == Counter([301, 302, 9007])
     assert unique - safe == Counter([303])

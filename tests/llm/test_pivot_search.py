@@ -31,7 +31,8 @@ def test_results_are_exact_across_blocks_with_ties_and_odd_rows(spark, k):
     random = np.random.default_rng(8)
     vectors = dict(enumerate(random.integers(-2, 3, (200, 4)).tolist()))
     vectors |= {n: [1, 1, 1, 1] for n in range(200, 300)}
-    vectors |= {300: [], 301: [2**30] * 4, 302: [2**30, 2**30 - 1], 310: [0, 0, 0, 1, 7], 320: [2**30 + 1] * 4}
+    vectors |= {300: [], 301: [2**30] * 4, 302: [2**30, 2**30 - 1]}
+    vectors |= {310: [0, 0, 0, 1, 7], 320: [2**30 + 1] * 4}
     odd = [(330, None), (None, [9, 9, 9, 9]), (0, vectors[0]), (10, [3, 3, 3, 3])]
     rows = frame(spark, VECTORS, [*vectors.items(), *odd])
     rows = rows.withColumns(dict.fromkeys(["score", "rank", "distances"], F.lit("clash")))

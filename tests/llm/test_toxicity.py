@@ -25,13 +25,17 @@ def abusive(random, words):
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(10)
-    texts = [(abusive if n % 5 == 0 else prose)(random, random.randint(5, 200)) for n in range(1800)]
+    texts = [
+        (abusive if n % 5 == 0 else prose)(random, random.randint(5, 200)) for n in range(1800)
+    ]
     labels = [(n, int(n % 5 == 0)) for n in range(len(texts))]
     much_copied = f"{abusive(random, 400)} {INNOCENT}"
     texts += [edited(random, much_copied, 1) for _ in range(40)]
     labels += [(n, 1) for n in range(len(labels), len(texts))]
     labels += [(None, 1), (9000, 1), (9001, None), (9007, 0), (9007, 0), (123456, 1)]
-    return train_toxicity(documents(spark, [*enumerate(texts), *odd_rows()]), frame(spark, LABELS, labels))
+    return train_toxicity(
+        documents(spark, [*enumerate(texts), *odd_rows()]), frame(spark, LABELS, labels)
+    )
 
 
 def predictions(spark, model, texts):

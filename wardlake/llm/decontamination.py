@@ -124,7 +124,7 @@ def simhash(words: Column, most_words: int) -> Column:
 
 
 def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Pair, once each, rows of equal ``n_words`` whose fingerprints differ in ``radius`` bits or less.
+    """Pair, once each, rows of equal ``n_words`` whose fingerprints are within ``radius`` bits.
 
     ``probes`` has a ``fingerprint`` and ``indexed`` an ``item_fingerprint``. The index lists the
     latter under every value near enough to each of its blocks, so probes need only equality.
@@ -141,7 +141,8 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFram
         return [value.bitwiseAND((1 << _BLOCK_BITS) - 1) for value in shifted]
 
     def by_block(rows: DataFrame, column: str) -> DataFrame:
-        return rows.select("*", F.posexplode(F.array(blocks(F.col(column)))).alias("block", "value"))
+        values = F.array(blocks(F.col(column)))
+        return rows.select("*", F.posexplode(values).alias("block", "value"))
 
     index = (
         by_block(indexed, "item_fingerprint")
@@ -196,7 +197,8 @@ def _weighted_shingles(items: DataFrame, n_items: int, rule: MatchRule) -> DataF
     own = F.array_distinct(_shingles(F.col("words"), rule.shingle_words))
     shingles = items.select("item", "n_words", F.explode(own).alias("shingle"))
     weight = F.round(_WEIGHT_UNIT * F.log1p(n_items / F.count("*"))).cast("long")
-    return lookup_join(shingles, shingles.groupBy("shingle").agg(weight.alias("weight")), ["shingle"])
+    weights = shingles.groupBy("shingle").agg(weight.alias("weight"))
+    return lookup_join(shingles, weights, ["shingle"])
 
 
 def _similarity(n_items: int, rule: MatchRule) -> Column:
@@ -223,7 +225,9 @@ def _possible_windows(docs: DataFrame, shingles: DataFrame, rule: MatchRule) ->
         .groupBy("n_words")
         .agg(F.min("needed").alias("needed"))
     )
-    known = materialize(lookup_join(shingles.select("shingle", "n_words").distinct(), needed, ["n_words"]))
+    known = materialize(
+        lookup_join(shingles.select("shingle", "n_words").distinct(), needed, ["n_words"])
+    )
     # The outer form keeps Spark from computing the array again, only to filter out empty ones.
     every = F.posexplode_outer(_shingles(word_hashes("text"), rule.shingle_words))
     places = materialize(
@@ -239,7 +243,9 @@ def _possible_windows(docs: DataFrame, shingles: DataFrame, rule: MatchRule) ->
 
     def windows_of(words: Column) -> Column:
         def cut(place: Column) -> Column:
-            return place.withField("words", F.slice(words, place["first_word"] + 1, place["n_words"]))
+            return place.withField(
+                "words", F.slice(words, place["first_word"] + 1, place["n_words"])
+            )
 
         return F.transform("places", cut)
 

@@ -125,7 +125,7 @@ def similar_pairs(
     classes = rows.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     postings = _postings(sets, similarity, boundary).withColumn("group", F.col("member.set_id"))
     links = _verified(_all_candidates(_open_lists(postings), similarity), sets, similarity)
-    named = sets.join(classes, "digest").select("set_id", F.struct("class_id", "digest").alias("of"))
+    named = sets.join(classes, "digest").select("set_id", F.struct("class_id", "digest"))
     for end in "ab":
         links = links.join(named.toDF(end, f"of_{end}"), end)
     ends = F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b")
@@ -192,7 +192,9 @@ def _shingled(docs: DataFrame, words: int, kept_of) -> DataFrame:
 
     described = map_texts("text", describe, "size long, digest binary, shingles array<long>")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), described.alias("set"))
-    return rows.select("doc_id", "text_hash", "set.*", F.monotonically_increasing_id().alias("set_id"))
+    return rows.select(
+        "doc_id", "text_hash", "set.*", F.monotonically_increasing_id().alias("set_id")
+    )
 
 
 def _screened(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -232,7 +234,7 @@ def _prefix(column: str, similarity: Similarity, in_common: int) -> Column:
 
 
 def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
-    """The size up to which enumerating subsets saves most over scanning lists; 0 if it never does."""
+    """The size up to which enumerating subsets saves most over scanning lists, or 0."""
     choices = F.size(_prefix("holders", similarity, 2))
     lists = _prefix("holders", similarity, 1)
     scanning = F.size(lists) + _SCAN_COST * F.aggregate(lists, F.lit(0.0), lambda a, b: a + b)
@@ -259,13 +261,17 @@ def _postings(sets: DataFrame, similarity: Similarity, boundary: int | None) ->
     def with_earlier(second: Column, at: Column) -> Column:
         return F.transform(F.slice("shared", F.lit(1), at), lambda first: F.xxhash64(first, second))
 
-    in_lists = (size >= similarity.least_overlap(boundary + 1)) | (similarity.least_overlap(size) < 2)
+    subsets = F.flatten(F.transform(choices, with_earlier))
+    nearly_large = size >= similarity.least_overlap(boundary + 1)
+    in_lists = nearly_large | (similarity.least_overlap(size) < 2)
     signatures = F.concat(
-        F.when(size <= boundary, F.flatten(F.transform(choices, with_earlier))).otherwise(F.array()),
+        F.when(size <= boundary, subsets).otherwise(F.array()),
         F.when(in_lists, _prefix("shared", similarity, 1)).otherwise(F.array()),
     )
     member = F.struct("set_id", "size", F.size("shared").alias("n_shared"), "sketch")
-    return materialize(sets.select(member.alias("member"), F.explode(signatures).alias("signature")))
+    return materialize(
+        sets.select(member.alias("member"), F.explode(signatures).alias("signature"))
+    )
 
 
 def _may_link(a: Column, b: Column, similarity: Similarity) -> Column:
@@ -329,7 +335,9 @@ def _candidates(pairs: DataFrame, a: Column, b: Column, similarity: Similarity)
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The stored ``candidates`` that link. Only the sets that they name are shuffled."""
     named = candidates.select(F.explode(F.array("a", "b")).alias("set_id"))
-    sets = prefilter(sets.select("set_id", "size", "shared"), named, ["set_id"], 2 * candidates.count())
+    sets = prefilter(
+        sets.select("set_id", "size", "shared"), named, ["set_id"], 2 * candidates.count()
+    )
     for end in "ab":
         candidates = candidates.join(sets.toDF(end, f"size_{end}", f"shared_{end}"), end)
     overlap = F.size(F.array_intersect("shared_a", "shared_b"))

@@ -195,9 +195,11 @@ def _smoothed(votes: Column | str, without: str, parent: Column, strength: float
     """The Dirichlet posterior mean of ``votes`` less ``without``, around ``parent``."""
     others = F.zip_with(votes, without, lambda a, b: F.greatest(a - b, F.lit(0.0)))
     counts = F.zip_with(others, parent, lambda count, share: count + strength * share)
-    return F.aggregate(
-        counts, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(counts, lambda n: n / total)
-    )
+
+    def shares_of(total: Column) -> Column:
+        return F.transform(counts, lambda count: count / total)
+
+    return F.aggregate(counts, F.lit(0.0), lambda a, b: a + b, shares_of)
 
 
 def _host_priors(
@@ -227,7 +229,8 @@ def _declaration_likelihoods(
     size = len(model.languages)
     counts = strength * (trust * np.eye(size) + (1 - trust) / size)
     known = observed.where(F.col("declared_language").isin(*model.languages))
-    for declared, votes in known.groupBy("declared_language").agg(_summed("votes", model)).collect():
+    tallies = known.groupBy("declared_language").agg(_summed("votes", model))
+    for declared, votes in tallies.collect():
         counts[model.languages.index(declared)] += votes
     table = np.vstack([np.ones(size), counts / counts.sum(axis=0)])
     row = F.array_position(F.array(*map(F.lit, model.languages)), F.col("declared_language"))

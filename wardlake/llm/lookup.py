@@ -27,7 +27,7 @@ KeyFunction = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def count_keys(docs: DataFrame, keys_of: KeyFunction) -> DataFrame:
-    """Per ``key``: ``uses`` in all of ``docs.text`` and ``count`` where ``docs.counted`` is true."""
+    """Per ``key``: ``uses`` in all of ``docs.text`` and ``count`` in the ``counted`` rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

@@ -19,7 +19,9 @@ _MARGIN_WEIGHT = 0.05
 
 
 class BiLstmCrf:
-    def __init__(self, symbols: int, tags: int, embedding: int = 5, hidden: int = 10, seed: int = 0):
+    def __init__(
+        self, symbols: int, tags: int, embedding: int = 5, hidden: int = 10, seed: int = 0
+    ):
         random = np.random.default_rng(seed)
         self.hidden = hidden
         # A direction's weights map [state, input, 1] to the input, forget and output gates and

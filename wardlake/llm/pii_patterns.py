@@ -108,7 +108,9 @@ def respelled(kind: str, found: str, random: Random) -> str:
     if kind == "card":
         return separator.join(digits[at : at + 4] for at in range(0, len(digits), 4))
     area, exchange, line = digits[-10:-7], digits[-7:-4], digits[-4:]
-    national = random.choice([f"({area}) {exchange}-{line}", separator.join([area, exchange, line])])
+    national = random.choice(
+        [f"({area}) {exchange}-{line}", separator.join([area, exchange, line])]
+    )
     prefix = random.choice(["", "", "+", "00"])
     return f"{prefix}{digits[:-10]} {national}" if prefix and digits[:-10] else national
 

@@ -172,5 +172,5 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     query_ids = queries["vec_id"].to_numpy()
     asked = zip(query_ids, vectors, _matrix(queries["distances"]))
     ids, scores = zip(*(table.search(*query, k) for query in asked))
-    columns = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
-    return pa.table(columns, schema=_HITS)
+    query_ids = np.repeat(query_ids, list(map(len, ids)))
+    return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=_HITS)

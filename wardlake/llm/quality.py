@@ -52,9 +52,10 @@ class Features:
         words, tokens = Words.in_bytes(*letters_only(texts)), Words.of(texts)
         places = tokens.starts, np.maximum(tokens.ends - 2, tokens.starts), tokens.ends - 1
         shapes = sum(_SHAPES[tokens.data[at]] << 8 * order for order, at in enumerate(places))
+        kinds = (words.hashes(), words.bounds), (scramble(shapes), tokens.bounds)
         keys = [
             owners(bounds) << _BUCKET_BITS | (hashes >> (64 - _BUCKET_BITS)).view(np.int64)
-            for hashes, bounds in ((words.hashes(), words.bounds), (scramble(shapes), tokens.bounds))
+            for hashes, bounds in kinds
         ]
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         rows = keys >> _BUCKET_BITS
@@ -140,8 +141,8 @@ def train_quality(
     features = map_texts("text", featurize, "buckets array<int>, values array<float>")
     draw = F.struct(F.xxhash64("doc_id").alias("by_id"), F.xxhash64("text").alias("by_text"))
     sample = labelled_sample(docs, labels, max_examples)
-    sample = sample.select(draw.alias("draw"), "label", features.alias("of")).dropDuplicates(["draw"])
-    with materialized(sample.select("draw", "label", "of.*")) as examples:
+    sample = sample.select(draw.alias("draw"), "label", features.alias("of"))
+    with materialized(sample.dropDuplicates(["draw"]).select("draw", "label", "of.*")) as examples:
         sizes = examples.select("draw", F.size("buckets").alias("entries"))
         fitting = with_total_before(sizes, [], ["draw"], F.col("entries"), "before")
         table = examples.join(fitting.where(F.col("before") < max_entries), "draw").toArrow()

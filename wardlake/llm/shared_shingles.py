@@ -76,7 +76,8 @@ def _answer(requests: pa.Table) -> pa.Table:
     numbers, _ = pd.factorize(shingles)
     holders = np.bincount(numbers, _flat(requests["counts"])[0]).astype(np.int64)[numbers]
     repeated = np.flatnonzero(holders > 1)
-    lists = (list_array(flat[repeated], np.searchsorted(repeated, bounds)) for flat in (shingles, holders))
+    bounds = np.searchsorted(repeated, bounds)
+    lists = (list_array(flat[repeated], bounds) for flat in (shingles, holders))
     return pa.table([requests["pack"], *lists], ["pack", "repeated", "holders"])
 
 

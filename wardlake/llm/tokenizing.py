@@ -83,7 +83,9 @@ class TextEncoder:
     def _in_one_call(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(self._ids(" ".join(words)), np.int32)
         ends = np.flatnonzero(self._ends_word[ids])
-        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._one_by_one(words)
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return ids, np.diff(ends, prepend=-1)
 
 
 class _KnownWords:
@@ -115,7 +117,8 @@ class _KnownWords:
             new.append(waiting[first])
             numbers[waiting] = held
             other = np.flatnonzero((self._hashes[held] != hashes) | (self._heads[held] != heads))
-            waiting, slots, hashes, heads = (each[other] for each in (waiting, slots, hashes, heads))
+            waiting, slots = waiting[other], slots[other]
+            hashes, heads = hashes[other], heads[other]
         return numbers, np.concatenate(new)
 
     def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:

@@ -1,4 +1,4 @@
-"""Telling toxic text from ordinary text by which of two Zstandard dictionaries compresses it better.
+"""Telling toxic from ordinary text by which of two Zstandard dictionaries compresses it better.
 
 Each window of a text is compressed with both dictionaries. Its *gain* is the number of bytes
 that the toxic one saves over the ordinary one. Gains measured on examples that the dictionaries
@@ -67,7 +67,8 @@ class Dictionaries:
         stops = np.minimum(starts + WINDOW_CODES, bounds[text_of + 1])
         # The blank lead-in makes even the shortest window worth compressing.
         windows = [bytes(64) + codes[start:stop].tobytes() for start, stop in zip(starts, stops)]
-        gains = _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic)
+        gains = _compressed_lengths(windows, self.ordinary)
+        gains -= _compressed_lengths(windows, self.toxic)
         peaks = np.maximum.reduceat(gains, window_bounds[:-1])
         return np.stack([run_sums(gains, window_bounds), peaks, np.diff(bounds)], axis=1)
 
@@ -98,7 +99,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text that is null, empty or without letters scores 0. Repeated rows each get their score,
     other columns are ignored, and an empty table gives an empty result.
     """
-    rows = docs.select("doc_id", model.assess("text").alias("verdict")).select("doc_id", "verdict.*")
+    rows = docs.select("doc_id", model.assess("text").alias("found")).select("doc_id", "found.*")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return rows.select("doc_id", "score", predicted, "gain", "window_gain")
 
@@ -108,7 +109,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.assess("text")["score"] < 0.5)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000
+) -> ToxicityModel:
     """Train on at most ``max_examples`` documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     Near copies count once, or all words of a much copied toxic text would look toxic. With no
@@ -182,7 +185,9 @@ def _dictionaries(counts: DataFrame) -> list[Dictionaries]:
     totals = dict(zip(cases, sums))
 
     def top(merit: Column, limit: int, name: str) -> DataFrame:
-        ranked = counts.select(F.lit(name).alias("name"), merit.cast("double").alias("merit"), "code")
+        ranked = counts.select(
+            F.lit(name).alias("name"), merit.cast("double").alias("merit"), "code"
+        )
         return ranked.dropna().orderBy(F.desc("merit"), "code").limit(limit)
 
     lists = [top(examples_with(0, _FOLDS) + examples_with(1, _FOLDS), _COMMON_CODES, "common")]
@@ -230,7 +235,9 @@ def _held_out_gains(
 def _features(gains: np.ndarray) -> np.ndarray:
     """Gains behave like counts, so their roots are used; a longer text gains more by chance."""
     total, peak, length = np.sqrt(np.maximum(gains, 0)).T
-    return np.stack([np.ones(len(gains)), total, peak, length / 16, 16 * total / (length + 8)], axis=1)
+    return np.stack(
+        [np.ones(len(gains)), total, peak, length / 16, 16 * total / (length + 8)], axis=1
+    )
 
 
 def _fit_logistic(features: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> np.ndarray:
