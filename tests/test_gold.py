@@ -25,7 +25,9 @@ def test_a_returning_patient_shows_nothing_of_the_earlier_visit(spark, folder_of
     folder = folder_of(
         {
             TRIAGE: [{}, back, {"encounter_id": "E3", "event_ts": at(9), "age": 121}, other],
-            VITALS: [{"event_ts": at(8), "spo2": 80}, other | {"event_ts": at(2)}, other | {"spo2": 1}],
+            VITALS: [
+                {"event_ts": at(8), "spo2": 80}, other | {"event_ts": at(2)}, other | {"spo2": 1}
+            ],
             COMPLAINTS: [{"event_ts": at(8)}, back | {"chief_complaint_raw": " Chest PAIN "}],
             ADT: [{"bed_id": "A-1"}, other, other | {"event_type": TRANSFER, "department": "ICU"}],
         }
@@ -46,7 +48,9 @@ def test_a_returning_patient_shows_nothing_of_the_earlier_visit(spark, folder_of
         ({TRIAGE: [{}, {"patient_id": "P2"}], ADT: [{"department": "icu"}]}, (1, 0, 0, 0, 3)),
     ],
 )
-def test_a_key_figure_is_null_only_if_it_is_known_for_nobody(spark, folder_of, differences, figures):
+def test_a_key_figure_is_null_only_if_it_is_known_for_nobody(
+    spark, folder_of, differences, figures
+):
     found = layers.hospital_command_center(spark, folder_of(differences))
     assert values(found) == [(*figures, DEFAULT_CLOCK)]
 

@@ -110,7 +110,9 @@ def test_a_stopped_replay_carries_on(spark, odd_dir, root, monkeypatch, stop_at)
 
 
 @pytest.mark.parametrize("query", [bronze_adt, stream_department_hourly, ingest_vitals_json])
-def test_a_rerun_on_grown_input_is_refused_and_on_the_same_input_resumes(spark, odd_dir, root, query):
+def test_a_rerun_on_grown_input_is_refused_and_on_the_same_input_resumes(
+    spark, odd_dir, root, query
+):
     for table in ("adt_feed.parquet", "landing_lines.parquet"):
         rows = spark.read.parquet(f"{odd_dir}/{table}")
         rows.where(rows[0] % 2 == 0).write.parquet((root / "half" / table).uri)
@@ -141,7 +143,9 @@ def test_a_plain_drop_folder_gives_each_new_file_once_with_its_line_numbers(spar
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
     folder = Location(session, root.uri) / "drop in"
-    bronze, silver = (AppendTable(Location(session, root.uri) / name) for name in ("bronze", "silver"))
+    bronze, silver = (
+        AppendTable(Location(session, root.uri) / name) for name in ("bronze", "silver")
+    )
 
     def deliver(files):
         for name, lines in files.items():

@@ -168,11 +168,14 @@ def test_each_model_has_its_settings_and_beats_the_baseline_on_held_out_patients
 
     monkeypatch.setattr(queries, "fit_model", fit_and_keep)
     predicted = query(spark, sample_dir)
-    assert {name: fitted[0].classifier.stages[0].getOrDefault(name) for name in settings} == settings
+    classifier = fitted[0].classifier.stages[0]
+    assert {name: classifier.getOrDefault(name) for name in settings} == settings
     assert values(predicted, "event_id") == values(held_out, "event_id")
-    pairs, majority = values(predicted, release.ACTUAL, PREDICTION), mode(values(train, "triage_acuity"))
+    pairs = values(predicted, release.ACTUAL, PREDICTION)
+    majority = mode(values(train, "triage_acuity"))
     guesses = [(actual, majority) for actual, _ in pairs]
-    (f1, balanced), (least_f1, least_balanced) = map(macro_f1_and_balanced_accuracy, (pairs, guesses))
+    f1, balanced = macro_f1_and_balanced_accuracy(pairs)
+    least_f1, least_balanced = macro_f1_and_balanced_accuracy(guesses)
     assert f1 > least_f1 and balanced >= least_balanced
     assert share_right(pairs) > max(0.5, share_right(guesses))
 
@@ -267,9 +270,13 @@ def test_a_returning_patient_is_scored_once_per_encounter(model, triage, root):
 
 def test_comparison_tests_only_the_winner_and_promotes_nothing(spark, sample_dir, triage, root):
     registry = ModelRegistry(root / "models/triage_acuity")
-    board = {row.model: row for row in queries.compare_models(spark, sample_dir, root.uri).collect()}
+    board = {
+        row.model: row for row in queries.compare_models(spark, sample_dir, root.uri).collect()
+    }
     baseline = board.pop("majority_class_baseline")
-    assert set(board) == {"logistic_regression", "random_forest", "extra_trees", "gradient_boosting"}
+    assert set(board) == {
+        "logistic_regression", "random_forest", "extra_trees", "gradient_boosting"
+    }
     winner, *losers = sorted(board.values(), key=lambda row: (-row.validation_macro_f1, row.model))
 
     assert [row.chosen for row in (winner, *losers, baseline)] == [True] + [False] * 4

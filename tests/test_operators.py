@@ -104,7 +104,10 @@ def test_a_long_chain_of_touching_intervals_is_not_compared_pair_by_pair(spark):
 
 def test_intervals_of_no_length_at_one_instant_are_not_compared_with_each_other(spark):
     instants = spark.range(300_000).selectExpr(
-        "'one' AS key", "id", "timestamp_seconds(sign(id)) AS s", "timestamp_seconds(2 - sign(id)) AS e"
+        "'one' AS key",
+        "id",
+        "timestamp_seconds(sign(id)) AS s",
+        "timestamp_seconds(2 - sign(id)) AS e",
     )
     assert overlapping_pairs(instants, "key", "id", "s", "e").count() == 299_999
 
@@ -179,9 +182,12 @@ def test_a_large_batch_is_broadcast_as_a_filter_of_bounded_size(spark, monkeypat
 def test_running_totals_carry_over_slices(spark, keys, sampled):
     events = random_events(7)
     slice_of = None if sampled else F.floor(F.col("id") / 17)
-    rows = with_total_before(frame(spark, EVENTS, events), keys, ["id"], F.col("value"), "sum", slice_of)
+    rows = with_total_before(
+        frame(spark, EVENTS, events), keys, ["id"], F.col("value"), "sum", slice_of
+    )
     assert values(rows, "id", "sum") == [
-        (n, sum(e[3] or 0 for e in events[:n] if not keys or e[0] == key)) for key, _, n, _ in events
+        (n, sum(e[3] or 0 for e in events[:n] if not keys or e[0] == key))
+        for key, _, n, _ in events
     ]
 
 
@@ -208,7 +214,9 @@ def test_a_hot_key_is_spread_over_all_tasks_even_at_one_instant(spark, key, ts):
         with_next(rows, ["key"], ["ts", "id"], "id", "next"),
         asof_join(rows, changes, ["key"], ["ts", "id"], ["next"]),
     ):
-        per_task = result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("next"))
+        per_task = result.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("rows"), F.max("next")
+        )
         assert max(row.rows for row in per_task.collect()) < 20_000
         path_of_the_rows = plan_of(result).split("Scan ExistingRDD")[0]
         assert path_of_the_rows.count("Exchange hashpartitioning") == 1

@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import at, records, values
 from tests.comparing import assert_matches_definition, assert_same_table, run_definition
-from wardlake.feeds import ADT, COMPLAINTS, TRIAGE, VITALS
+from wardlake.feeds import ADT, COMPLAINTS, FEEDS, TRIAGE, VITALS
 from wardlake.layers import gold
 from wardlake.plans import queries
 from wardlake.plans.refresh import Refresh, backfill
@@ -58,7 +58,8 @@ def test_a_refresh_reports_every_drop_and_rereads_nothing_without_new_files(
     assert refresh.run(at(3)).total() == 0
     [plan] = stored_plans
     assert plan.count("FileScan") == 1 and "event_id" not in plan
-    assert values(refresh.warehouse.gold["hospital_command_center"].read(), "snapshot_ts") == [at(3)]
+    figures = refresh.warehouse.gold["hospital_command_center"].read()
+    assert values(figures, "snapshot_ts") == [at(3)]
 
 
 def test_a_batch_lists_each_table_once(spark, refresh, monkeypatch):
@@ -89,7 +90,9 @@ def test_a_damaged_line_a_stuck_gold_table_and_a_future_event_are_all_noticed(re
     assert refresh.run(at(2)).total() == 0
     assert patients(refresh) == ["P1", "P2", "P3"]
     assert unbalanced(refresh, "r2") == ["triage_predictions"]
-    assert values(flow_checks(refresh.warehouse, at(2), None)) == [("cutoffs_ahead_of_clock", 1, "fail")]
+    assert values(flow_checks(refresh.warehouse, at(2), None)) == [
+        ("cutoffs_ahead_of_clock", 1, "fail")
+    ]
     table.replace(stuck)
     assert unbalanced(refresh, "r2") == ["patient_360", "triage_predictions"]
 
@@ -110,7 +113,9 @@ def test_the_ledger_of_two_days_balances_with_the_true_counts(spark, sample_dir)
     assert [line[-1] for line in ledger.values()] == ["pass"] * 20
     for outcome in run_definition("delivery_outcomes", sample_dir).to_pylist():
         run_no, feed, delivered, identified, late, repeated = outcome.values()
-        assert ledger[run_no, f"bronze_{feed}"][:5] == (delivered, 0, 0, delivered - identified, identified)
+        assert ledger[run_no, f"bronze_{feed}"][:5] == (
+            delivered, 0, 0, delivered - identified, identified
+        )
         assert ledger[run_no, f"silver_{feed}"][:3] == (identified, late, repeated)
     final = run_definition("lakehouse_refresh", sample_dir)
     assert ledger[1, "patient_360"][4] + ledger[2, "patient_360"][4] == final.num_rows
@@ -119,16 +124,15 @@ def test_the_ledger_of_two_days_balances_with_the_true_counts(spark, sample_dir)
 
 
 def test_names_published_once_follow_the_warehouse_and_gold_equals_a_rebuild(spark, odd_dir, root):
-    counted = queries.live_sql_catalog(spark, odd_dir, (root / "warehouse").uri, ViewLayout.split("live"))
-    first_stage = {
-        **{f"{feed}_feed": "landed_at < '2026-03-13 00:00:00+00'" for feed in ("triage", "vitals", "adt", "complaint")},
-        "stored_predictions": "load_no = 1",
-    }
-    predictions = run_definition("merge_predictions_insert_only", odd_dir)
-    for table, condition in first_stage.items():
-        is_feed = table.endswith("feed")
-        rows = duckdb.read_parquet(f"{odd_dir}/{table}.parquet") if is_feed else duckdb.from_arrow(predictions)
-        rows.filter(condition).write_parquet(f"{root.uri}/{table}.parquet")
+    counted = queries.live_sql_catalog(
+        spark, odd_dir, (root / "warehouse").uri, ViewLayout.split("live")
+    )
+    for feed in FEEDS:
+        rows = duckdb.read_parquet(f"{odd_dir}/{feed.input_table}.parquet")
+        early = rows.filter("landed_at < '2026-03-13 00:00:00+00'")
+        early.write_parquet(f"{root.uri}/{feed.input_table}.parquet")
+    predictions = duckdb.from_arrow(run_definition("merge_predictions_insert_only", odd_dir))
+    predictions.filter("load_no = 1").write_parquet(f"{root.uri}/stored_predictions.parquet")
     first = {(1, *row.values()) for row in run_definition("publish_views", root.uri).to_pylist()}
     assert counted.count() == 40 and first < set(values(counted))
 
@@ -140,7 +144,7 @@ def test_names_published_once_follow_the_warehouse_and_gold_equals_a_rebuild(spa
     for view, definition in shown.items():
         assert_matches_definition(spark.table(f"live_gold.{view}"), definition, odd_dir)
         assert (2, "gold", view, spark.table(f"live_gold.{view}").count()) in values(counted)
-    silver = {f: spark.table(f"live_silver.{f.name}") for f in (TRIAGE, VITALS, ADT, COMPLAINTS)}
+    silver = {f: spark.table(f"live_silver.{f.name}") for f in FEEDS}
     readings = gold.latest_per_encounter(silver[VITALS])
     rebuilt = {
         "department_hourly": gold.department_hourly(silver[ADT]),

@@ -120,7 +120,9 @@ def test_validation_from_the_command_line_fails_once_and_writes_nothing(
 
 
 @pytest.mark.parametrize("run_id, status", [("20260316", "pass"), ("unknown", "fail")])
-def test_validation_takes_a_run_id_and_an_age_limit(spark, finished, capsys, monkeypatch, run_id, status):
+def test_validation_takes_a_run_id_and_an_age_limit(
+    spark, finished, capsys, monkeypatch, run_id, status
+):
     monkeypatch.setattr(cli, "build_session", lambda _master: spark)
     options = ["--as-of", "2026-04-01", "--max-age", "999", "--run-id", run_id]
     cli.main(["validate", "--warehouse", finished[0].root.uri, *options])

@@ -89,7 +89,9 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _ingest(args: argparse.Namespace) -> None:
     """Take the new JSON and CSV files of a drop folder through bronze to silver vitals."""
-    folder, tables = (Location(build_session(args.master), uri) for uri in (args.folder, args.tables))
+    folder, tables = (
+        Location(build_session(args.master), uri) for uri in (args.folder, args.tables)
+    )
     bronze, silver = (AppendTable(tables / f"{layer}_vitals") for layer in ("bronze", "silver"))
     drop_folder_job(DropFolder(folder), bronze, silver).catch_up()
 

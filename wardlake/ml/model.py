@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.layers.gold import FEATURES, LABEL
+from wardlake.layers.gold import LABEL
 from wardlake.ml.algorithms import SCORES, Algorithm, Examples
 from wardlake.ml.features import CATEGORICAL, NUMERIC, Categories, Imputer, Scaler
 from wardlake.ml.splits import NotReady
@@ -74,7 +74,9 @@ class Preprocessing:
         """``keep``, and as ``features`` the z-scores and indicators; sparse if there are many."""
         largest = F.lit(sys.float_info.max)
         z_scores = map(F.zeroifnull, self.scaler.z_scores().values())
-        finite = (F.least(F.greatest(z, -largest), largest).alias(f) for f, z in zip(NUMERIC, z_scores))
+        finite = (
+            F.least(F.greatest(z, -largest), largest).alias(f) for f, z in zip(NUMERIC, z_scores)
+        )
         # An unseen value gets one position more, which the encoder turns into all zeros.
         sizes = dict(sorted(self.categories.sizes.items()))
         positions = (
@@ -82,7 +84,8 @@ class Preprocessing:
         )
         rows, indicators = numbers.select(keep, *finite, *positions), [f"is_{f}" for f in sizes]
         if sizes:
-            rows = OneHotEncoder(inputCols=list(sizes), outputCols=indicators).fit(rows).transform(rows)
+            encoder = OneHotEncoder(inputCols=list(sizes), outputCols=indicators)
+            rows = encoder.fit(rows).transform(rows)
         assembler = VectorAssembler(inputCols=NUMERIC + indicators, outputCol="features")
         return assembler.transform(rows).select(keep, "features")
 
@@ -108,14 +111,14 @@ class AcuityModel:
     def save(self, folder: Location) -> None:
         """Write the classifier and its preprocessing into a new folder."""
         self.classifier.save((folder / "classifier").uri)
-        learned = self.preprocessing
-        learned.categories.table.write.parquet((folder / "categories").uri)
+        learned, categories = self.preprocessing, self.preprocessing.categories
+        categories.table.write.parquet((folder / "categories").uri)
         (folder / "model.json").write_json(
             {
                 "algorithm": self.algorithm,
                 "settings": self.settings,
                 "imputer": asdict(learned.imputer),
-                "categories": {"sizes": learned.categories.sizes, "modes": learned.categories.modes},
+                "categories": {"sizes": categories.sizes, "modes": categories.modes},
                 "scaler": asdict(learned.scaler),
                 "labels": learned.labels,
                 "label_counts": learned.label_counts,
@@ -125,9 +128,10 @@ class AcuityModel:
     @classmethod
     def load(cls, folder: Location) -> AcuityModel:
         saved = (folder / "model.json").read_json()
+        categories = folder.spark.read.parquet((folder / "categories").uri)
         preprocessing = Preprocessing(
             Imputer(**saved["imputer"]),
-            Categories(folder.spark.read.parquet((folder / "categories").uri), **saved["categories"]),
+            Categories(categories, **saved["categories"]),
             Scaler(**saved["scaler"]),
             saved["labels"],
             saved["label_counts"],

@@ -72,8 +72,12 @@ def _over_keys(
     """
     rows = checkpoint(rows.withColumns({"_place": F.struct(*order), "_value": value}))
     value = F.col("_value")
+
+    def over(group: Sequence[str], place: str) -> Column:
+        return function(value, Window.partitionBy(*group).orderBy(place))
+
     if (cuts := _cuts(rows, keys, slice_rows)) is None:
-        return rows.withColumn("_found", function(value, Window.partitionBy(*keys).orderBy("_place")))
+        return rows.withColumn("_found", over(keys, "_place"))
     sliced = (
         null_safe_join(rows, F.broadcast(cuts), keys, "left")
         .withColumn("_slice", F.when(F.col("_cuts").isNotNull(), _cuts_passed()))
@@ -84,9 +88,9 @@ def _over_keys(
         sliced.dropna(subset="_slice")
         .groupBy(cell)
         .agg(edge(value, F.when(value.isNotNull(), F.col("_place"))).alias("_value"))
-        .select(*cell, function(value, Window.partitionBy(*keys).orderBy("_slice")).alias("_carried"))
+        .select(*cell, over(keys, "_slice").alias("_carried"))
     )
-    within = sliced.withColumn("_found", function(value, Window.partitionBy(cell).orderBy("_place")))
+    within = sliced.withColumn("_found", over(cell, "_place"))
     joined = null_safe_join(within, F.broadcast(carried), cell, "left")
     return joined.withColumn("_found", F.coalesce("_found", "_carried"))
 

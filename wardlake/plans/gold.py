@@ -51,7 +51,9 @@ def update_gold(warehouse: Warehouse, as_of: datetime) -> None:
 
     def patient_state() -> None:
         readings = follow(warehouse.latest_readings, [VITALS], _latest_readings)
-        patients = follow(warehouse.gold["patient_360"], FEEDS, partial(_patients, warehouse, readings))
+        patients = follow(
+            warehouse.gold["patient_360"], FEEDS, partial(_patients, warehouse, readings)
+        )
         alerts = gold.live_alerts(readings, patients)
         figures = gold.command_center(patients, as_of)
         run_concurrently(

@@ -115,21 +115,19 @@ def live_sql_catalog(
             return rows.where((F.col(column) < cut) == (stage == 1))
 
         def events() -> None:
-            feeds = {f: part(rows, "landed_at", SECOND_DELIVERY_FROM) for f, rows in data.feeds().items()}
+            feeds = {
+                f: part(rows, "landed_at", SECOND_DELIVERY_FROM) for f, rows in data.feeds().items()
+            }
             refresh.landing.ensure_published(feeds, f"{stage:03d}")
             refresh.run(as_of)
-            complaints, lexicon = warehouse.silver[COMPLAINTS].read(), data.table("complaint_lexicon")
+            complaints = warehouse.silver[COMPLAINTS].read()
+            lexicon = data.table("complaint_lexicon")
             update_categories(warehouse.complaint_categories, complaints, lexicon)
 
         policies = part(data.table("policy_documents"), "published_on", SECOND_DELIVERY_FROM.date())
-        run_concurrently(
-            spark,
-            [
-                events,
-                partial(merge_prediction_load, warehouse.predictions, predictions[stage - 1]),
-                partial(load_policies, warehouse.policy_chunks, warehouse.policy_chunk_log, policies),
-            ],
-        )
+        merge = partial(merge_prediction_load, warehouse.predictions, predictions[stage - 1])
+        upsert = partial(load_policies, warehouse.policy_chunks, warehouse.policy_chunk_log)
+        run_concurrently(spark, [events, merge, partial(upsert, policies)])
 
     def counted(stage: int) -> DataFrame:
         return materialize(views.count_rows(spark, names).select(F.lit(stage).alias("stage"), "*"))
@@ -164,7 +162,7 @@ def daily_run_ledger(
     second_delivery_from: datetime = SECOND_DELIVERY_FROM,
     as_of: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """Run two days on one warehouse, and account for each run's rows in every table on their way."""
+    """Run two days on one warehouse, and account for each run's rows table by table."""
     data, warehouse = Dataset(spark, data_dir), open_warehouse(spark, out_dir)
     early = F.col("landed_at") < second_delivery_from
     runs = [

@@ -95,8 +95,9 @@ class Refresh:
         gates = {}
         for feed in FEEDS:
             reasons = {f"{feed.name}_{reason}": f"{reason}_rows" for reason in ("late", "repeated")}
-            gates[self.warehouse.bronze[feed]] = {rule: rule for rule in ID_RULES[feed]}
-            gates[self.warehouse.silver[feed]] = {rule: rule for rule in VALUE_RULES[feed]} | reasons
+            bronze, silver = self.warehouse.bronze[feed], self.warehouse.silver[feed]
+            gates[bronze] = {rule: rule for rule in ID_RULES[feed]}
+            gates[silver] = {rule: rule for rule in VALUE_RULES[feed]} | reasons
         first_new_batch = {table: table.next_number() for table in gates}
         run_concurrently(self.warehouse.spark, [job.catch_up for job in self.feed_jobs()])
         update_gold(self.warehouse, as_of)

@@ -114,6 +114,8 @@ def _create(warehouse: Warehouse, layout: ViewLayout, definitions: Views) -> Vie
         folder = (warehouse.root / "schemas" / schema).absolute_uri().replace("'", r"\'")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{folder}'")
     names = {view: layout.qualified(*view) for view in definitions}
-    statements = (f"CREATE OR REPLACE VIEW {names[view]} AS {sql}" for view, sql in definitions.items())
+    statements = (
+        f"CREATE OR REPLACE VIEW {names[view]} AS {sql}" for view, sql in definitions.items()
+    )
     run_concurrently(spark, [partial(spark.sql, statement) for statement in statements])
     return names

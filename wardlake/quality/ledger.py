@@ -42,7 +42,9 @@ class _Growth:
 
     def rows(self, writes: list[int]) -> DataFrame:
         """What the table held after just these writes."""
-        return self.table.read_writes(writes[-1:] if isinstance(self.table, SnapshotTable) else writes)
+        return self.table.read_writes(
+            writes[-1:] if isinstance(self.table, SnapshotTable) else writes
+        )
 
     def before(self) -> DataFrame:
         return self.rows(self.earlier)
@@ -104,7 +106,9 @@ class RunLedger:
             lines[bronze] = partial(line, partial(_bronze, note["manifest"], feed), bronze)
             lines[silver] = partial(line, _silver, silver, bronze)
         lines["patient_360"] = partial(line, _patients, "patient_360", f"silver_{TRIAGE.name}")
-        lines["triage_predictions"] = partial(line, _predictions, "triage_predictions", "patient_360")
+        lines["triage_predictions"] = partial(
+            line, _predictions, "triage_predictions", "patient_360"
+        )
         counted = run_concurrently(self.warehouse.spark, lines.values())
         return self._as_frame(run_id, dict(zip(lines, counted)))
 

@@ -57,7 +57,9 @@ def _cheaper_to_check(layers: Layers, assets: Assets, as_of: datetime) -> dict[s
     """
     stand_ins = {}
     if "silver_adt" in assets:
-        stand_ins |= dict.fromkeys(["patient_location_history", "department_hourly"], assets["silver_adt"])
+        stand_ins |= dict.fromkeys(
+            ["patient_location_history", "department_hourly"], assets["silver_adt"]
+        )
     if "policy_chunks" in assets:
         stand_ins["policy_chunks"] = chunk(layers.table("policy_documents"), "document_id", "body")
     if "patient_360" in assets:

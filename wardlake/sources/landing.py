@@ -117,7 +117,7 @@ class LandingArea:
         return self._load(self.root.spark.read, feed)
 
     def stream(self, feed: Feed, batch_bytes: int | None = None) -> DataFrame:
-        """The same as ``read``, as a stream that takes each file once, ``batch_bytes`` at a time."""
+        """``read`` as a stream that takes each file once, ``batch_bytes`` at a time."""
         limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
         return self._load(self.root.spark.readStream.options(**limit), feed)
 

@@ -19,7 +19,9 @@ def publish_landing(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Land the four feeds as one run per day, and describe each run's files as read back."""
     landing = LandingArea(output_folder(spark, out_dir) / "landing")
     feeds = Dataset(spark, data_dir).feeds().items()
-    records = {feed: rows.select(*feed.fields, landing_day().alias(DELIVERY)) for feed, rows in feeds}
+    records = {
+        feed: rows.select(*feed.fields, landing_day().alias(DELIVERY)) for feed, rows in feeds
+    }
     landing.publish(records, F.col(DELIVERY))
     return landing_inventory(landing)
 

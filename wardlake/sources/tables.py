@@ -54,10 +54,10 @@ class Table(ABC):
 
     def numbers(self) -> list[int]:
         """The numbers of the published writes, ascending."""
-        listings = _listings.get({})
-        if self.location.uri not in listings:
-            listings[self.location.uri] = sorted(map(int, self.location.partition_values(self.label)))
-        return list(listings[self.location.uri])
+        listings, uri = _listings.get({}), self.location.uri
+        if uri not in listings:
+            listings[uri] = sorted(map(int, self.location.partition_values(self.label)))
+        return list(listings[uri])
 
     def exists(self) -> bool:
         return bool(self.numbers())

@@ -74,7 +74,9 @@ def ingest_vitals_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = output_folder(spark, out_dir)
     inbox, table = root / "partner_files", AppendTable(root / "partner_vitals")
     lines = Dataset(spark, data_dir).table("landing_lines")
-    partner_json.restore_files(lines.where(F.col("file_path").startswith(PARTNER_VITALS_FOLDER)), inbox)
+    partner_json.restore_files(
+        lines.where(F.col("file_path").startswith(PARTNER_VITALS_FOLDER)), inbox
+    )
     with _listing_in_few_tasks(spark):
         partner_job(inbox, VITALS, table).catch_up()
     return table.read()
@@ -83,12 +85,13 @@ def ingest_vitals_json(spark: SparkSession, data_dir: str, out_dir: str | None =
 def ingest_partner_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Take a plain drop folder of partner JSON and monitoring CSV files through to silver vitals."""
+    """Take a plain drop folder of partner JSON and monitoring CSV files to silver vitals."""
     root = output_folder(spark, out_dir)
     folder, silver = DropFolder(root / "drop"), AppendTable(root / "silver_vitals")
     job = drop_folder_job(folder, AppendTable(root / "bronze_vitals"), silver)
+    archive = Dataset(spark, data_dir).table("landing_lines")
     with _listing_in_few_tasks(spark):
-        folder.replay(Dataset(spark, data_dir).table("landing_lines"), BRONZE_DELIVERIES, job.catch_up)
+        folder.replay(archive, BRONZE_DELIVERIES, job.catch_up)
     return silver.read()
 
 
