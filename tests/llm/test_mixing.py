@@ -78,7 +78,8 @@ def test_the_mix_does_not_depend_on_row_order_or_slicing(spark, mix, rows):
 
 
 def test_resampling_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
-    rows = [(1, "a b", "in"), (1, "a b", "in"), (None, "c", "in"), (2, None, "in"), (3, "d " * 99, "out")]
+    rows = [(1, "a b", "in"), (1, "a b", "in"), (None, "c", "in"), (2, None, "in")]
+    rows += [(3, "d " * 99, "out")]
     docs = documents(spark, rows, "source string")
     weights = frame(spark, "source string, weight double", [("in", 1.0), ("absent", 9.0)])
     resampled = mix_sources(docs, weights).resample(docs)
