@@ -98,8 +98,8 @@ def near_duplicate_components(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, that of the smallest ``doc_id``, with all its columns.
 
-    Texts without words are each their own component, and stay. Of rows that are equal in both
-    ``doc_id`` and ``text``, one stays.
+    Texts without words are each their own component, and stay. If several rows of a component
+    have that ``doc_id``, one stays for each different text.
     """
     components = _components(docs, similarity, None)
     kept = components.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
