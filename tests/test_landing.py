@@ -125,11 +125,11 @@ def test_a_rerun_on_grown_input_is_refused_and_on_the_same_input_resumes(
 
 def test_a_replay_by_day_lands_just_the_new_days(spark, root):
     landing, table = LandingArea(root / "landing"), AppendTable(root / "raw")
-    first = records(spark, ADT, {})
-    for rows in (first, first.union(records(spark, ADT, {"landed_at": at(24)}))):
+    first, second, third = (records(spark, ADT, {"landed_at": at(days=n)}) for n in range(3))
+    for rows in (first, first.union(second), third):
         replay_as_files(landing, {ADT: rows}, landing_day(), lambda: None)
         replay_as_batches({ADT: table}, {ADT: rows}, landing_day(), lambda: None)
-    assert landing.read(ADT).count() == table.read().count() == 2
+    assert landing.read(ADT).count() == table.read().count() == 3
 
 
 def test_a_number_in_a_text_field_is_kept_as_it_was_sent(spark):

@@ -94,8 +94,10 @@ def replay_as_batches(
     def stage(feed: Feed) -> None:
         table, done = tables[feed], plan.cast("long").isin(tables[feed].numbers())
         if table.exists():
-            again = records[feed].where(done).select(feed.stamped_schema.fieldNames())
-            require_same_rows(table.read(), again, table.location.uri)
+            again = records[feed].where(done)
+            batches = [int(name) for [name] in again.select(plan).distinct().collect()]
+            offered = again.select(feed.stamped_schema.fieldNames())
+            require_same_rows(table.read_writes(batches), offered, table.location.uri)
         planned = records[feed].where(~done).withColumn(DELIVERY, plan)
         planned.write.partitionBy(DELIVERY).parquet(staged[feed].uri)
 
