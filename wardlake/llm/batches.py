@@ -50,7 +50,12 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
-def map_texts(text: Column | str, function: Callable[[pa.Array], Columns], schema: str) -> Column:
+def map_texts(
+    text: Column | str,
+    function: Callable[[pa.Array], Columns],
+    schema: str,
+    piece_bytes: int = PIECE_BYTES,
+) -> Column:
     """A struct of the fields in ``schema``, which ``function`` computes for many texts at once.
 
     The function sees only valid UTF-8, and the empty text in place of null.
@@ -59,7 +64,8 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], Columns], schem
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(texts: pa.Array) -> pa.Array:
-        results = (function(piece["text"]) for piece in pieces(pa.record_batch({"text": texts})))
+        batch = pa.record_batch({"text": texts})
+        results = (function(piece["text"]) for piece in pieces(batch, piece_bytes))
         batches = (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in results)
         return pa.concat_arrays([batch.to_struct_array() for batch in batches])
 

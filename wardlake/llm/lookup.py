@@ -20,27 +20,42 @@ from wardlake.llm.batches import Columns, list_array, map_batches, map_texts, pi
 from wardlake.llm.words import run_sums
 from wardlake.sources.scratch import materialize
 
-HEAD_KEYS = 1 << 20
+HEAD_KEYS = 1 << 19
+# There can be a key for every byte, so less text than usual is handled at once.
+_PIECE_BYTES = 1 << 20
 
 # From texts to their int64 keys, flat, and the bounds of each text's keys.
 KeyFunction = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
+class _Tally:
+    """Sorted distinct keys with their numbers, in memory that follows the distinct keys alone."""
+
+    def __init__(self):
+        self.keys = self.uses = self.counts = np.empty(0, np.int64)
+
+    def add(self, keys: np.ndarray, counted: bool) -> None:
+        keys, uses = np.unique(keys, return_counts=True)
+        places = np.searchsorted(self.keys, keys)
+        is_new = places == np.searchsorted(self.keys, keys, "right")
+        self.keys = np.insert(self.keys, places[is_new], keys[is_new])
+        self.uses, self.counts = (np.insert(n, places[is_new], 0) for n in (self.uses, self.counts))
+        places += np.cumsum(is_new) - is_new
+        self.uses[places] += uses
+        self.counts[places] += uses * counted
+
+
 def count_keys(docs: DataFrame, keys_of: KeyFunction) -> DataFrame:
     """Per ``key``: ``uses`` in all of ``docs.text`` and ``count`` in the ``counted`` rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            tallies = []
-            for piece in pieces(batch):
+            tally = _Tally()
+            for piece in pieces(batch, _PIECE_BYTES):
                 flags = piece["counted"].to_numpy(zero_copy_only=False)
                 for flag in (True, False):
-                    keys, _ = keys_of(piece["text"].filter(flags == flag))
-                    keys, uses = np.unique(keys, return_counts=True)
-                    tallies.append(pa.table({"key": keys, "uses": uses, "count": uses * flag}))
-            by_key = pa.concat_tables(tallies).group_by("key", use_threads=False)
-            sums = by_key.aggregate([("uses", "sum"), ("count", "sum")])
-            yield {name.removesuffix("_sum"): sums[name].to_numpy() for name in sums.column_names}
+                    tally.add(keys_of(piece["text"].filter(flags == flag))[0], flag)
+            yield {"key": tally.keys, "uses": tally.uses, "count": tally.counts}
 
     texts = docs.select(valid_text("text").alias("text"), "counted")
     return (
@@ -93,7 +108,8 @@ def with_sums(docs: DataFrame, tables: Sequence[KeyTable], head_keys: int = HEAD
     fields = [f"{name} double" for table in tables for name in table.values]
     fields += [f"{tail} array<long>" for tail in tails]
     kept = [name for name in docs.columns if name != "text"]
-    partial = docs.select(*kept, map_texts("text", look_up, ", ".join(fields)).alias("_sums"))
+    sums = map_texts("text", look_up, ", ".join(fields), _PIECE_BYTES)
+    partial = docs.select(*kept, sums.alias("_sums"))
     partial = materialize(
         partial.select(*kept, "_sums.*", F.monotonically_increasing_id().alias("_row"))
     )
