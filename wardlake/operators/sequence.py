@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import null_safe_join
-from wardlake.sources.scratch import checkpoint
+from wardlake.sources.scratch import checkpoint, materialize
 
 LEAST_SLICE_ROWS = 100
 
@@ -64,13 +64,15 @@ def _over_keys(
     function: WindowFunction,
     edge: Callable[[Column, Column], Column],
     slice_rows: int,
+    hold: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     """Add ``_found``: ``function`` of the struct ``value`` over each key's rows in ``order``.
 
     ``edge`` picks the value of a slice that other slices can see. Where the function finds null
-    within a slice, it is applied to those values instead.
+    within a slice, it is applied to those values instead. ``hold`` computes the rows once. Spark
+    cleans up a checkpoint by itself, which suits a stream; Parquet is faster to read again.
     """
-    rows = checkpoint(rows.withColumns({"_place": F.struct(*order), "_value": value}))
+    rows = hold(rows.withColumns({"_place": F.struct(*order), "_value": value}))
     value = F.col("_value")
 
     def over(group: Sequence[str], place: str) -> Column:
@@ -153,11 +155,11 @@ def asof_join(
 
     ts = order[0]
     states = changes.dropna(subset=list(keys)).select(
-        *keys, ts, F.struct(*order[1:]).alias("_tiebreak"), F.struct(*values).alias("_state")
+        *keys, ts, F.struct(*order).alias("_tiebreak"), F.struct(*values).alias("_state")
     )
     # A change has no row number, and so sorts before the rows of its instant.
     numbered = rows.withColumn("_row", F.monotonically_increasing_id())
     timeline = numbered.unionByName(states, allowMissingColumns=True)
-    places = [ts, "_row", "_tiebreak"]
-    found = _over_keys(timeline, keys, places, F.col("_state"), latest, F.max_by, slice_rows)
+    places, state = [ts, "_row", "_tiebreak"], F.col("_state")
+    found = _over_keys(timeline, keys, places, state, latest, F.max_by, slice_rows, materialize)
     return found.dropna(subset="_row").select(*rows.columns, "_found.*")
