@@ -25,7 +25,7 @@ from wardlake.llm.lstm_crf import OUTSIDE, BiLstmCrf
 from wardlake.llm.pii_patterns import KINDS, Span, in_order, is_plausible, pattern_spans, respelled
 from wardlake.llm.training import Adam
 from wardlake.llm.words import bounds_of
-from wardlake.operators.ranking import top_per_key
+from wardlake.operators.ranking import first_per_key
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
@@ -139,9 +139,11 @@ def train_tagger(
 
     given = [F.col(labels).cast(SPANS_TYPE).alias("spans")] if labels else []
     texts = docs.select(valid_text("text").alias("text"), *given)
-    excerpts = map_batches(texts, cut, f"about string, text string, spans {SPANS_TYPE}").distinct()
-    order = [F.xxhash64("text", "spans")]
-    sample = sorted(top_per_key(excerpts, ["about"], order, excerpts_per_kind, "rank").collect())
+    excerpts = map_batches(texts, cut, f"about string, text string, spans {SPANS_TYPE}")
+    # Each place in the sample is a key of its own, so that no kind is gathered in one task.
+    draw = F.xxhash64("text", "spans")
+    placed = excerpts.withColumn("place", F.pmod(draw, F.lit(excerpts_per_kind)))
+    sample = sorted(first_per_key(placed, ["about", "place"], [draw]).collect())
     examples = [(row["text"], [Span(*span) for span in row["spans"]]) for row in sample]
     return fit_tagger(examples, steps, seed) if any(spans for _, spans in examples) else None
 
