@@ -9,7 +9,16 @@ import pytest
 
 from tests.building import frame, values
 from tests.comparing import assert_same_table
-from tests.llm.texts import by_text, documents, edited, odd_rows, prose, run_sql, words_of
+from tests.llm.texts import (
+    by_text,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    run_sql,
+    shuffles_of_the_texts,
+    words_of,
+)
 from wardlake.llm import jaccard, queries
 from wardlake.llm.components import connect
 from wardlake.llm.jaccard import Similarity
@@ -87,6 +96,7 @@ def test_a_similarity_exactly_at_the_threshold_links_and_one_row_stays(spark):
     docs = documents(spark, rows)
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert shuffles_of_the_texts(kept) == 1
     assert Counter(values(kept, "doc_id", "text")) == Counter({*rows} - {rows[1]})
 
 

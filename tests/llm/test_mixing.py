@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.building import frame, values
-from tests.llm.texts import documents, odd_rows, prose, words_of
+from tests.llm.texts import documents, odd_rows, prose, shuffles_of_the_texts, words_of
 from wardlake.llm import mixing, queries
 from wardlake.llm.mixing import golden_step, mix_sources, rotating_weights
 
@@ -84,6 +84,7 @@ def test_resampling_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     weights = frame(spark, "source string, weight double", [("in", 1.0), ("absent", 9.0)])
     resampled = mix_sources(docs, weights).resample(docs)
     assert resampled.columns == docs.columns
+    assert shuffles_of_the_texts(resampled) == 1
     assert values(resampled, "doc_id", "text") == [(1, "a b")] * 6 + [(None, "c")] * 3
 
 

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from tests.building import frame, plan_of
 from wardlake.llm.queries import sql_definition
+from wardlake.session import session_setting
 
 # Names that the operators use for columns of their own.
 CLASHING = ["key", "row", "size", "score", "held_out", "label", "words", "spans", "_row", "group"]
@@ -74,3 +75,9 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         for table in ("documents", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(sql_definition(name)))
+
+
+def shuffles_of_the_texts(result: DataFrame) -> int:
+    """How often the first table of a plan crosses a shuffle, if no side may be broadcast."""
+    with session_setting(result.sparkSession, "spark.sql.autoBroadcastJoinThreshold", -1):
+        return plan_of(result.select("*")).split("Scan")[0].count("Exchange hashpartitioning")

@@ -19,3 +19,12 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for no id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def text_hash() -> Column:
+    """Tells apart rows that share an id.
+
+    It is nullable, as it will be once stored. A struct key that holds it then has the same type
+    on both sides of a join; otherwise Spark would cast the key and shuffle the texts again.
+    """
+    return F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")

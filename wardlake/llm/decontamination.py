@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import lower_case
+from wardlake.llm.corpus import text_hash
 from wardlake.operators.joins import MAX_BROADCAST_KEYS, lookup_join, prefilter
 from wardlake.operators.ranking import first_per_key
 from wardlake.sources.scratch import materialize
@@ -76,7 +77,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
 
 
 def _key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    return F.struct("doc_id", text_hash()).alias("key")
 
 
 def _broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Columns, list_array, map_texts
 from wardlake.llm.components import connect, relabel
+from wardlake.llm.corpus import text_hash
 from wardlake.llm.shared_shingles import SKETCH_WORDS, with_shared_shingles
 from wardlake.llm.shingles import shingle_sets
 from wardlake.llm.words import bounds_of
@@ -104,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     components = _components(docs, similarity, None)
     kept = components.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     keyed = docs.select(
-        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
+        F.struct("doc_id", text_hash()).alias("key"),
         F.struct("*").alias("row"),
     )
     rows = keyed.join(kept.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi")
@@ -191,7 +192,7 @@ def _shingled(docs: DataFrame, words: int, kept_of) -> DataFrame:
         }
 
     described = map_texts("text", describe, "size long, digest binary, shingles array<long>")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), described.alias("set"))
+    rows = docs.select("doc_id", text_hash(), described.alias("set"))
     return rows.select(
         "doc_id", "text_hash", "set.*", F.monotonically_increasing_id().alias("set_id")
     )

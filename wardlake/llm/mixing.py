@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm.corpus import text_hash
 from wardlake.llm.words import WORD_PATTERN
 from wardlake.operators.joins import null_safe_join
 from wardlake.operators.totals import with_total_before
@@ -56,7 +57,7 @@ class Mix:
 
 
 def _key() -> Column:
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", "source", text_hash())
 
 
 def _whole(amount: Column | str, divisor: int) -> Column:
