@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import frame, values
 from tests.llm.texts import documents, odd_rows, prose, shuffles_of_the_texts, words_of
-from wardlake.llm import mixing, queries
+from wardlake.llm import queries
 from wardlake.llm.mixing import golden_step, mix_sources, rotating_weights
 
 
@@ -26,9 +26,7 @@ def mixed(docs):
 
 @pytest.fixture(scope="module")
 def mix(spark, rows):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(mixing, "_SLICE_ROWS", 20)
-        return mixed(documents(spark, rows, "source string"))
+    return mixed(documents(spark, rows, "source string"))
 
 
 def test_the_excess_of_a_full_source_is_shared_until_none_is_over(spark):
@@ -72,7 +70,7 @@ def test_slots_are_full_blocks_and_every_prefix_is_close_to_the_weights(mix):
         assert all(abs(so_far[s] - n * (slot + 1) / len(filled)) < 4 for s, n in totals.items())
 
 
-def test_the_mix_does_not_depend_on_row_order_or_slicing(spark, mix, rows):
+def test_the_mix_does_not_depend_on_row_order(spark, mix, rows):
     again = mixed(documents(spark, rows[::-1], "source string").repartition(5))
     assert values(again.pieces) == values(mix.pieces)
 

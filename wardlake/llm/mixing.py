@@ -22,7 +22,6 @@ from wardlake.operators.joins import null_safe_join
 from wardlake.operators.totals import with_total_before
 from wardlake.sources.scratch import materialize
 
-_SLICE_ROWS = 16_384
 _POINTS_PER_CELL = 256
 _SLOTS_PER_TASK = 4_000_000
 
@@ -137,7 +136,8 @@ def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int) -> DataFrame:
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "key"), 11))
     )
-    part = F.floor(F.col("draw") / 2.0**53 * F.ceil(F.col("source_rows") / _SLICE_ROWS))
+    # As many slices as rows in each keeps both levels of the running total small.
+    part = F.floor(F.col("draw") / 2.0**53 * F.sqrt("source_rows"))
     order, slice_of = ["draw", "key", "row"], F.struct("epoch", part.alias("part"))
     laid = with_total_before(turns, ["source"], order, F.col("size"), "start", slice_of)
     start, end = F.col("start"), F.least(F.col("start") + F.col("size"), F.col("quota"))
@@ -176,7 +176,7 @@ def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
         .where(F.col("point").between(low, high))
         .select("slot", "source")
     )
-    slice_of = _whole("slot", _SLICE_ROWS)
+    slice_of = _whole("slot", math.isqrt(n_slots) + 1)
     return with_total_before(slots, ["source"], ["slot"], F.lit(1), "block", slice_of)
 
 
