@@ -129,6 +129,14 @@ def test_the_tagger_adds_other_spellings_and_the_patterns_spans_stay(spark, tagg
     assert [text[span.start : span.end] for span in row.spans] == data
 
 
+def test_a_number_that_only_looks_like_a_card_is_left_alone(spark, tagger):
+    # Made-up order numbers, one digit away from a valid card number.
+    texts = [f"kato mire {number} suno" for number in ("4111111111111112", "4111.1111.1111.1112")]
+    assert [span.kind for [span] in tag_spans(tagger, pa.array(texts)).values()] == ["card"] * 2
+    found = find_personal_data(documents(spark, list(enumerate(texts))), tagger).collect()
+    assert [row.spans for row in found] == [[], []]
+
+
 def test_odd_rows_and_empty_tables_have_no_spans(spark, tagger):
     assert train_tagger(documents(spark, [])) is train_tagger(documents(spark, odd_rows())) is None
     for model in (tagger, None):

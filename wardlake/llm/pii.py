@@ -3,7 +3,8 @@
 The tagger reads every character of every text, in overlapping windows. Each character takes
 its scores from the window in whose middle it lies, and one Viterbi pass over the whole text
 reconciles them, so a span is never cut at a window's edge. A tagged span is reported if it has
-the form of its kind in some spelling and overlaps no span of the strict patterns, which all stay.
+the form of its kind in some spelling, passes its checksum, and overlaps no span of the strict
+patterns, which all stay.
 """
 
 from __future__ import annotations
@@ -22,7 +23,15 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.batches import Columns, map_batches, map_texts, pieces, valid_text
 from wardlake.llm.lstm_crf import OUTSIDE, BiLstmCrf
-from wardlake.llm.pii_patterns import KINDS, Span, in_order, is_plausible, pattern_spans, respelled
+from wardlake.llm.pii_patterns import (
+    KINDS,
+    Span,
+    in_order,
+    is_plausible,
+    passes_checksum,
+    pattern_spans,
+    respelled,
+)
 from wardlake.llm.training import Adam
 from wardlake.llm.words import bounds_of
 from wardlake.operators.ranking import first_per_key
@@ -76,7 +85,8 @@ def _additions(text: str, tagged: list[Span], strict: list[Span]) -> Iterator[Sp
         covered[span.start : span.end] = True
     for kind, start, end in tagged:
         core = _TRIMMED.search(text, start, end)
-        if core and not covered[core.start() : core.end()].any() and is_plausible(kind, core[0]):
+        is_new = core and not covered[core.start() : core.end()].any()
+        if is_new and is_plausible(kind, core[0]) and passes_checksum(kind, core[0]):
             yield Span(kind, *core.span())
 
 

@@ -50,7 +50,7 @@ def pattern_spans(text: str) -> list[Span]:
         Span(kind, *match.span())
         for kind, pattern in _NUMBERS.items()
         for match in pattern.finditer(text)
-        if _in_range(kind, match[0]) and (kind != "card" or _passes_luhn(_digits(match[0])))
+        if _in_range(kind, match[0]) and passes_checksum(kind, match[0])
     )
     return in_order([*_emails(text), *numbers])
 
@@ -76,16 +76,17 @@ def _in_range(kind: str, found: str) -> bool:
     return kind == "email" or len(_digits(found)) in _DIGIT_COUNTS[kind]
 
 
-def _passes_luhn(digits: str) -> bool:
+def passes_checksum(kind: str, found: str) -> bool:
+    """The Luhn check, which tells a card from an order or serial number. Other kinds have none."""
+    if kind != "card":
+        return True
+    digits = _digits(found)
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(doubled) + sum(map(int, digits[::-2]))) % 10 == 0
 
 
 def is_plausible(kind: str, found: str) -> bool:
-    """Whether a text is that kind of data in any spelling, such as ``name [at] host [dot] org``.
-
-    A card number needn't pass the Luhn check here: a mistyped one gives away most of the real one.
-    """
+    """Whether a text has that kind's form in any spelling, such as ``name [at] host [dot] org``."""
     plain = _DISGUISED.sub(lambda mark: "@" if (mark[1] or mark[2]).lower() == "at" else ".", found)
     return bool(_LOOSE[kind].fullmatch(plain)) and _in_range(kind, plain)
 
