@@ -3,12 +3,19 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.building import frame, values
 from tests.llm.texts import documents, odd_rows, prose
 from wardlake.llm import corpus, queries
-from wardlake.llm.quality import grade_documents, link_gradients, train_quality
+from wardlake.llm.quality import (
+    Features,
+    fit_cumulative_link,
+    grade_documents,
+    link_gradients,
+    train_quality,
+)
 from wardlake.llm.training import labelled_sample, sigmoid
 
 RATINGS = "doc_id long, grade int"
@@ -51,6 +58,16 @@ def test_new_texts_get_their_grade_and_the_best_are_selected(spark, model):
     assert [selected for *_, selected in graded] == [grade >= 4 for *_, grade in rows]
 
 
+def test_one_telling_word_among_hundreds_of_neutral_ones_decides():
+    random = Random(15)
+    grades = np.arange(600) % 3
+    marks = ["rubbish", "flawed", ""]
+    texts = pa.array([f"{prose(random, random.randint(50, 900))} {marks[n]}" for n in grades])
+    model = fit_cumulative_link(Features.of(texts[:300]), grades[:300], 0.02)
+    found = (model.tails(texts[300:])[:, 1:] >= 0.5).sum(axis=1)
+    assert (found == grades[300:]).mean() > 0.95
+
+
 def test_odd_rows_are_graded(spark, model):
     graded = values(grade_documents(documents(spark, odd_rows()), model, wanted_grade=2))
     assert len(graded) == len(odd_rows())
@@ -79,3 +96,6 @@ def test_the_query_ranks_held_out_junk_below_the_rest(spark, larger_sample_dir):
     labels = corpus.table(spark, larger_sample_dir, "labels")
     grades, quality = np.array(values(graded.join(labels, "doc_id"), "expected_grade", "quality")).T
     assert (grades[quality == 1, None] > grades[quality == 0]).mean() > 0.85
+    well_formed = graded.join(labels.where("quality = 1"), "doc_id")
+    grades, toxic = np.array(values(well_formed, "expected_grade", "toxic")).T
+    assert (grades[toxic == 0, None] > grades[toxic == 1]).mean() > 0.85

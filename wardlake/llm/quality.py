@@ -3,11 +3,15 @@
 One set of weights over hashed words and word shapes gives a text its merit, and ordered
 thresholds cut merit into grades: ``P(grade > k) = sigmoid(merit - threshold[k])``. The tail
 probabilities can therefore never cross, and rare grades learn from all the others.
+
+A few telling words hide among hundreds of neutral ones, and under one penalty for all, the model
+would sooner memorize the neutral ones. So a weight's prior is the wider, the more its feature's
+frequency differs between neighbouring grades (after Wang and Manning, 2012).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,9 @@ from wardlake.sources.scratch import materialized
 
 _BUCKET_BITS = 18
 _BATCH, _EPOCHS, _LEAST_STEPS = 256, 8, 200
+# A prior's width: that of a neutral feature, and what each unit of log frequency ratio adds once
+# it lies beyond so many standard errors.
+_NEUTRAL_WIDTH, _WIDTH_PER_LOG_RATIO, _STANDARD_ERRORS = 0.5, 10, 3
 
 
 def _shape_of(byte: int) -> int:
@@ -161,6 +168,8 @@ def fit_cumulative_link(features: Features, ratings: np.ndarray, penalty: float)
     weights = np.zeros(1 << _BUCKET_BITS)
     if len(grades) < 2:
         return QualityModel(grades if len(grades) else np.zeros(1), np.empty(0), weights)
+    widths = prior_widths(features, levels)
+    features = replace(features, values=features.values * widths[features.buckets])
     below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     logits = np.log(below / (1 - below))
     first, log_gaps = logits[:1].copy(), np.log(np.diff(logits))
@@ -184,7 +193,19 @@ def fit_cumulative_link(features: Features, ratings: np.ndarray, penalty: float)
                 "log_gaps": by_step[1:] * np.exp(log_gaps),
             }
         )
-    return QualityModel(grades, thresholds(), weights)
+    return QualityModel(grades, thresholds(), weights * widths)
+
+
+def prior_widths(features: Features, levels: np.ndarray) -> np.ndarray:
+    """The relative deviation of each weight's prior, from the texts of each level that have it."""
+    lengths = np.diff(features.bounds)
+    by_level = (features.buckets[np.repeat(levels == n, lengths)] for n in range(levels.max() + 1))
+    holders = np.stack([np.bincount(own, minlength=1 << _BUCKET_BITS) + 0.5 for own in by_level])
+    totals = np.bincount(levels, lengths)[:, None] + 1
+    log_ratios = np.abs(np.diff(np.log(holders / totals), axis=0))
+    errors = np.sqrt(1 / holders[1:] + 1 / holders[:-1])
+    evidence = np.maximum(log_ratios - _STANDARD_ERRORS * errors, 0).max(axis=0)
+    return (_NEUTRAL_WIDTH + _WIDTH_PER_LOG_RATIO * evidence).astype(np.float32)
 
 
 def link_gradients(
