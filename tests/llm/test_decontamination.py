@@ -19,6 +19,8 @@ from wardlake.llm.decontamination import (
     simhash,
     word_hashes,
 )
+from wardlake.operators import joins
+from wardlake.session import session_setting
 
 ITEMS = "item_id long, text string"
 
@@ -113,6 +115,22 @@ def test_odd_rows_stay_and_disguised_leaks_go_without_python(spark, stored_plans
     assert not any(operator in plans for operator in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
 
+def test_a_benchmark_too_large_to_broadcast_still_filters_before_any_shuffle(
+    spark, stored_plans, monkeypatch
+):
+    for module in (decontamination, joins):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", 4)
+    random = Random(8)
+    items = [prose(random, 20) for _ in range(12)]
+    texts = [f"{prose(random, 15)} {quote}" for quote in [*items, *[""] * 50]]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        docs = documents(spark, [*enumerate(texts), (None, None)])
+        kept = drop_leaks(docs, frame(spark, ITEMS, list(enumerate(items))))
+        assert values(kept, "doc_id") == [*range(12, 62), None]
+        [lookup] = [plan for plan in stored_plans if "collect_set(at" in plan]
+        assert "bit_or" in lookup and "bit_or" in plan_of(kept)
+
+
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):
     text = [(1, "one two three four")]
     for docs, items in (([], text), (text, [])):

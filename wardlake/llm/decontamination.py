@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import lower_case
 from wardlake.llm.corpus import text_hash
-from wardlake.operators.joins import MAX_BROADCAST_KEYS, lookup_join, prefilter
+from wardlake.operators.joins import MAX_BROADCAST_KEYS, KeyFilter, lookup_join, prefilter
 from wardlake.operators.ranking import first_per_key
 from wardlake.sources.scratch import materialize
 
@@ -73,15 +73,29 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds no item."""
     leaking = materialize(_matches(docs, benchmark, rule).select("key").distinct())
     rows = docs.select(_key(), F.struct("*").alias("row"))
-    return rows.join(_broadcast_if_small(leaking), "key", "left_anti").select("row.*")
+    return _without_partner(rows, leaking, "key").select("row.*")
 
 
 def _key() -> Column:
     return F.struct("doc_id", text_hash()).alias("key")
 
 
-def _broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
-    return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_KEYS else narrow_rows
+def _with_partners(rows: DataFrame, narrow_rows: DataFrame, key: str) -> DataFrame:
+    """An inner join in which few of ``rows`` have a partner; the others are not shuffled.
+
+    ``narrow_rows`` is broadcast if it is small, and otherwise a Bloom filter of its keys is.
+    """
+    if (count := narrow_rows.count()) <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(narrow_rows), key)
+    return prefilter(rows, narrow_rows, [key], count).join(narrow_rows, key)
+
+
+def _without_partner(rows: DataFrame, narrow_rows: DataFrame, key: str) -> DataFrame:
+    """The rows that ``_with_partners`` leaves out, found by the same means."""
+    if (count := narrow_rows.count()) <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(narrow_rows), key, "left_anti")
+    keys = KeyFilter(narrow_rows, [key], count)
+    return keys.others(rows).unionByName(keys.possible(rows).join(narrow_rows, key, "left_anti"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -233,7 +247,7 @@ def _possible_windows(docs: DataFrame, shingles: DataFrame, rule: MatchRule) ->
     every = F.posexplode_outer(_shingles(word_hashes("text"), rule.shingle_words))
     places = materialize(
         docs.select("key", every.alias("at", "shingle"))
-        .join(_broadcast_if_small(known), "shingle")
+        .transform(_with_partners, known, "shingle")
         .groupBy("key", "n_words", "needed")
         .agg(F.sort_array(F.collect_set("at")).alias("hits"))
         .where(F.size("hits") >= F.col("needed"))
