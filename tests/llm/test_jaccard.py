@@ -22,6 +22,8 @@ from tests.llm.texts import (
 from wardlake.llm import jaccard, queries
 from wardlake.llm.components import connect
 from wardlake.llm.jaccard import Similarity
+from wardlake.llm.shared_shingles import with_shared_shingles
+from wardlake.session import session_setting
 
 
 def shingles(text, width):
@@ -114,6 +116,15 @@ def test_a_huge_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(verified) < 10 * 3000
 
 
+def test_a_pack_that_arrives_in_several_batches_counts_each_holder_once(spark):
+    sets = [(n, 3, b"%d" % n, [7, 10 + n // 2, 100 + n]) for n in range(4)]
+    stored = frame(spark, "set_id long, size long, digest binary, shingles array<long>", sets)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+        shared = with_shared_shingles(stored).orderBy("set_id").collect()
+    expected = [([10 + n // 2, 7], [2, 4]) for n in range(4)]
+    assert [(row.shared, row.holders) for row in shared] == expected
+
+
 def test_the_boundary_rises_when_lists_are_long(spark):
     def boundary(holders):
         sets = [(size, [holders] * size) for size in (10, 40, 90)]

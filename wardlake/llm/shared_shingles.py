@@ -83,7 +83,10 @@ def _answer(requests: pa.Table) -> pa.Table:
 
 def _reduce(sets: pa.Table, answers: pa.Table) -> pa.Table:
     (repeated, _), (holders, _) = _flat(answers["repeated"]), _flat(answers["holders"])
-    rarest_first = np.lexsort((repeated, holders))
+    # A pack that was read in several batches has asked, and been answered, once for each.
+    repeated, firsts = np.unique(repeated, return_index=True)
+    holders = holders[firsts]
+    rarest_first = np.argsort(holders, kind="stable")
     repeated, holders = repeated[rarest_first], holders[rarest_first]
     shingles, bounds = _flat(sets["shingles"])
     ranks = pd.Index(repeated).get_indexer(shingles)
