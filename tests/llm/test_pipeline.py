@@ -7,7 +7,9 @@ import corpus_pipeline
 from tests.building import frame, values
 from tests.llm.test_toxicity import LABELS, abusive
 from tests.llm.texts import documents, edited, odd_rows, prose
+from wardlake.llm.stages import remove_near_duplicates
 from wardlake.llm.token_files import read_token_store
+from wardlake.session import session_setting
 
 
 def write_corpus(spark, folder, rows, labels, items):
@@ -50,3 +52,12 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, root):
 def test_an_empty_corpus_gives_no_tokens(spark, root):
     write_corpus(spark, root, [], [], [])
     assert corpus_pipeline.run(spark, root.uri).count() == 0
+
+
+def test_near_duplicates_are_removed_when_a_task_holds_several_batches(spark):
+    random = Random(23)
+    originals = [prose(random, 200) for _ in range(30)]
+    docs = documents(spark, [*enumerate(originals + [edited(random, t, 1) for t in originals])])
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        kept = remove_near_duplicates(spark, docs.coalesce(1), "")
+        assert values(kept, "doc_id") == list(range(30))
