@@ -8,6 +8,7 @@ from statistics import fmean, mode, pstdev
 
 import pytest
 import xxhash
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.building import at, files_under, frame, values
@@ -104,6 +105,17 @@ def test_twenty_thousand_categories_are_encoded_and_fitted(spark):
     assert values(model.predict(some), "id", PREDICTION) == [(0, 1), (12_345, 2)]
 
 
+def test_a_regression_predicts_in_a_session_that_has_observed_metrics(spark):
+    rows = spark.range(40).withColumns(
+        dict.fromkeys(NUMERIC, F.col("id") % 2)
+        | dict.fromkeys(CATEGORICAL, F.lit("same"))
+        | {"triage_acuity": F.expr("int(1 + id % 2)")}
+    )
+    rows.observe(Observation(), F.count("*")).collect()
+    model = fit_model(rows, algorithms.LOGISTIC_REGRESSION.with_settings(maxIter=3))
+    assert share_right(values(model.predict(rows), "triage_acuity", PREDICTION)) == 1
+
+
 def test_metrics_worked_out_by_hand(spark):
     rows = frame(spark, "truth int, guess int", [(1, 1), (1, 1), (1, 9), (2, 1)])
     assert metrics.evaluate(rows, "truth", {"model": F.col("guess")})["model"] == pytest.approx(
