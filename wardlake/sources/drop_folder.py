@@ -7,14 +7,19 @@ with ``.`` or ``_`` marks an upload in progress, which is left alone until it is
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
+from pathlib import Path
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wardlake.feeds import VITALS
 from wardlake.operators.joins import lookup_join, union_all
+from wardlake.operators.totals import with_total_before
 from wardlake.sources.files import Location
 from wardlake.sources.fingerprints import require_same_rows
 from wardlake.sources.monitoring_csv import MONITORING_HEADERS, as_vitals_events, normalize_csv
@@ -63,21 +68,59 @@ class DropFolder:
             again = archive.where(known).join(present, "file_path", "left_semi")
             stored = present.join(archive, "file_path", "left_semi")
             require_same_rows(stored, again.select("file_path", "line_text"), self.root.uri)
-        staged = self.root.unique_child("_staged")
-        lines = archive.withColumn("file", F.md5("file_path"))
-        in_order = lines.repartition("file").sortWithinPartitions("file", "line_no", "line_id")
-        in_order.select("file", "line_text").write.partitionBy("file").text(staged.uri)
-        files = lines.select("file_path", "file").distinct()
-        per_delivery = -(-files.count() // deliveries)
-        for done, (path, name) in enumerate(files.orderBy("file_path").toLocalIterator()):
-            if done and done % per_delivery == 0:
-                consume()
-            if ".." in path.split("/"):
-                raise ValueError(f"an archived path leaves the drop folder: {path!r}")
-            if not (self.root / path).exists():
-                [part] = (folder := staged / f"file={name}").children()
-                (folder / part).move_to(self.root / path)
-        consume()
+        if outside := archive.where(F.array_contains(F.split("file_path", "/"), "..")).first():
+            raise ValueError(f"an archived path leaves the drop folder: {outside.file_path!r}")
+        is_mounted = self.root.absolute_uri().startswith("file:")
+        restore = _restore_in_tasks if is_mounted else _restore_by_renaming
+        for lines in _in_path_order(archive, deliveries):
+            restore(lines, self.root)
+            consume()
+
+
+def _in_path_order(archive: DataFrame, deliveries: int) -> Iterator[DataFrame]:
+    """The lines of consecutive ranges of paths, each with about as many files."""
+    path, files = F.col("file_path"), archive.select("file_path").distinct()
+    per_delivery = max(1, -(-files.count() // deliveries))
+    ranked = with_total_before(files, [], ["file_path"], F.lit(1), "before")
+    firsts = ranked.where((F.col("before") > 0) & (F.col("before") % per_delivery == 0))
+    for start, stop in pairwise(["", *sorted(row.file_path for row in firsts.collect()), None]):
+        onward = archive.where(path >= start)
+        yield onward if stop is None else onward.where(path < stop)
+
+
+def _by_file(lines: DataFrame, file: str) -> DataFrame:
+    """Each file's lines together and in order, in enough tasks even if the files are tiny."""
+    spark = lines.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, spark.sparkContext.defaultParallelism)
+    return lines.repartition(tasks, file).sortWithinPartitions(file, "line_no", "line_id")
+
+
+def _restore_in_tasks(lines: DataFrame, root: Location) -> None:
+    """Write the missing files into a folder that all executors mount; each appears at once."""
+    folder = re.sub(_SCHEME_AND_HOST, "", root.absolute_uri())
+
+    def write(rows: Iterator[Row]) -> None:
+        for path, own in groupby(rows, itemgetter(0)):
+            if not (target := Path(f"{folder}/{path}")).exists():
+                target.parent.mkdir(parents=True, exist_ok=True)
+                upload = target.with_name(f"_upload-{uuid.uuid4().hex}")
+                with upload.open("xb") as file:
+                    file.writelines((text or b"") + b"\n" for _, text in own)
+                upload.rename(target)
+
+    text = F.col("line_text").cast("binary")
+    _by_file(lines, "file_path").select("file_path", text).foreachPartition(write)
+
+
+def _restore_by_renaming(lines: DataFrame, root: Location) -> None:
+    """Write the missing files on any file system. Spark can't name them, so each is renamed."""
+    staged, lines = root.unique_child("_staged"), lines.withColumn("file", F.md5("file_path"))
+    _by_file(lines, "file").select("file", "line_text").write.partitionBy("file").text(staged.uri)
+    for path, name in lines.select("file_path", "file").distinct().toLocalIterator():
+        if not (root / path).exists():
+            [part] = (folder := staged / f"file={name}").children()
+            (folder / part).move_to(root / path)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
