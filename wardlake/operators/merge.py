@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import null_safe_join
+from wardlake.operators.joins import KeyFilter, null_safe_join
 from wardlake.sources.scratch import materialized
 from wardlake.sources.tables import AppendTable, DailyTable, SnapshotTable
 
 CHANGE_TYPE = "change_type"
 INSERT, PREIMAGE, POSTIMAGE = "insert", "update_preimage", "update_postimage"
 
+# A load up to this size gathers all rows of its days anew, so that small files don't pile up.
+MAX_COMPACTING_CHANGES = 100_000
+
 
 class MergeError(ValueError):
     """The load or the target is not fit to be merged; nothing was written."""
@@ -134,6 +137,10 @@ def upsert_days(
         table.replace_days(changes, day, version, order)
         return
     with materialized(changes) as rows:
-        days = {row[0] for row in rows.select(day.cast("string")).distinct().collect()}
-        kept = null_safe_join(table.read_days(days), rows.select(*keys), keys, "left_anti")
-        table.replace_days(kept.unionByName(rows), day, version, order)
+        rows_per_day = dict(rows.groupBy(day.cast("string")).count().collect())
+        stored, untouched = table.read_days(rows_per_day), None
+        if (count := sum(rows_per_day.values())) > MAX_COMPACTING_CHANGES:
+            touched = KeyFilter(rows, keys, count)
+            stored, untouched = touched.possible(stored), touched.others(stored)
+        kept = null_safe_join(stored, rows.select(*keys), keys, "left_anti")
+        table.replace_days(kept.unionByName(rows), day, version, order, untouched)

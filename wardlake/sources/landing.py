@@ -2,6 +2,8 @@
 
     events/<feed>/run=<run id>/*.json    the run's records, one micro-batch per file
     manifests/run=<run id>.json          what the run holds; it appears after the data
+
+A feed that lands many records at once has its files compressed, as ``*.json.gz``.
 """
 
 from __future__ import annotations
@@ -20,13 +22,17 @@ from pyspark.sql.types import StructType
 from wardlake.feeds import FEEDS, HAS_IDS, STRING, TIMESTAMP, Feed, schema_of
 from wardlake.functions.parsing import parse_as
 from wardlake.operators.joins import union_labelled
-from wardlake.session import run_concurrently
+from wardlake.session import run_concurrently, small_splits
 from wardlake.sources.dataset import MANIFEST_SCHEMA
 from wardlake.sources.files import Location
 from wardlake.sources.fingerprints import InputChanged, fingerprint, row_hash
 
 RUN_ID = re.compile(r"[A-Za-z0-9_-]{1,40}")
-RECORDS_PER_FILE = 1_000_000
+# A compressed file is read by one task, so it is kept small.
+RECORDS_PER_FILE = 100_000
+# More records than this are compressed: as plain JSON they take twenty times their Parquet size.
+MAX_PLAIN_RECORDS = 100_000
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FIVE"}
 # ISO-8601 in UTC. Spark's default format would drop the microseconds.
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -66,8 +72,13 @@ class LandingArea:
         for run_id in manifests:
             self._require_unused(run_id)
         staged = LandingArea((self.root / "_staged").unique_child("runs"))
-        writes = [partial(staged._write, feed, rows, F.lit(run)) for feed, rows in records.items()]
-        run_concurrently(self.root.spark, writes)
+
+        def write(feed: Feed) -> None:
+            total = sum(manifest["row_counts"][feed.name] for manifest in manifests.values())
+            staged._write(feed, records[feed], F.lit(run), compress=total > MAX_PLAIN_RECORDS)
+
+        with small_splits(self.root.spark):
+            run_concurrently(self.root.spark, [partial(write, feed) for feed in records])
         for run_id, manifest in sorted(manifests.items()):
             files = [name for feed in records for name in staged._run(feed, run_id).children()]
             staged._manifest(run_id).write_json(manifest | {"num_batches": len(files)})
@@ -151,12 +162,13 @@ class LandingArea:
         if self.manifest(run_id).get("fingerprint") != offered["fingerprint"]:
             raise InputChanged(f"run {run_id} has other records; publish new ones as another run")
 
-    def _write(self, feed: Feed, records: DataFrame, run: Column) -> None:
+    def _write(self, feed: Feed, records: DataFrame, run: Column, compress: bool) -> None:
         columns = [name for name in feed.stamped_schema.fieldNames() if name in records.columns]
         (
             records.select(*columns, run.alias("run"))
             .write.partitionBy("run")
             .options(maxRecordsPerFile=RECORDS_PER_FILE, **JSON_TIME_OPTIONS)
+            .options(**(_GZIP_OPTIONS if compress else {}))
             .json(self._events(feed).uri)
         )
 
@@ -180,7 +192,7 @@ def source_run() -> Column:
 def _describe_runs(
     records: Mapping[Feed, DataFrame], run: str | Column
 ) -> dict[str, dict[str, Any]]:
-    """The manifest of every run, from one aggregate. A named run has one even if it is empty."""
+    """The manifest of every run. A named run has one even if it is empty."""
     columns = [F.lit(run).alias("run_id"), "patient_id", F.expr(HAS_IDS).alias("has_ids")]
 
     def described(feed: Feed) -> DataFrame:
@@ -195,7 +207,6 @@ def _describe_runs(
 
     figures = [
         F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")).alias("generated_at_utc"),
-        F.count_distinct("patient_id").alias("num_patients"),
         per_feed(True).alias("row_counts"),
         per_feed(F.col("has_ids")).alias("identified_counts"),
         fingerprint(F.col("hash")).alias("fingerprint"),
@@ -204,7 +215,13 @@ def _describe_runs(
         runs = rows.agg(F.lit(run).alias("run_id"), *figures)
     else:
         runs = rows.groupBy("run_id").agg(*figures)
-    return {row.run_id: row.asDict(recursive=True) for row in runs.collect()}
+    # Counted apart, or every other figure would cross the shuffle once for each patient.
+    patients = rows.groupBy("run_id").agg(F.count_distinct("patient_id"))
+    found, counted = run_concurrently(rows.sparkSession, [runs.collect, patients.collect])
+    manifests = {row.run_id: row.asDict(recursive=True) | {"num_patients": 0} for row in found}
+    for run_id, count in counted:
+        manifests[run_id]["num_patients"] = count
+    return manifests
 
 
 def landing_inventory(landing: LandingArea) -> DataFrame:

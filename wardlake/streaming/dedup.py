@@ -9,7 +9,8 @@ are a Parquet column, and the newest event time is stored with each batch.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import takewhile
@@ -23,6 +24,7 @@ from wardlake.layers.bronze import identified
 from wardlake.layers.silver import VALUE_RULES, accept, first_arrivals
 from wardlake.operators.expectations import RuleCounter, conjunction, fails_any
 from wardlake.operators.joins import prefilter
+from wardlake.operators.repeats import repeats_among
 from wardlake.sources.tables import AppendTable, Summary
 from wardlake.streaming.job import StreamJob
 
@@ -30,6 +32,9 @@ log = logging.getLogger(__name__)
 
 NEWEST, _EARLIEST = "newest_event_micros", "earliest_punctual_micros"
 
+# Up to this size, shuffling a whole batch costs less than finding its repeated ids first.
+MAX_SHUFFLED_RECORDS = 100_000
+
 
 @dataclass(frozen=True)
 class Lateness:
@@ -106,10 +111,7 @@ class SilverWriter:
         if arrived.invalid:
             self.rejected.append(punctual.where(fails_any(rules)), batch)
 
-        events = first_arrivals(punctual, self.place or ARRIVAL_ORDER)
-        if earlier:
-            seen = prefilter(self._seen(earlier, newest), punctual, ["event_id"], arrived.records)
-            events = events.join(seen, "event_id", "left_anti")
+        seen = self._seen(earlier, newest) if earlier else None
         counter = RuleCounter({**rules, "rejected_rows": conjunction(rules)})
 
         def summarize() -> Summary:
@@ -123,7 +125,32 @@ class SilverWriter:
                 _EARLIEST: arrived.earliest,
             }
 
-        self.table.append(accept(self.feed, counter.watch(events), self.place), batch, summarize)
+        with self._unseen_events(punctual, arrived.records, seen) as events:
+            accepted = accept(self.feed, counter.watch(events), self.place)
+            self.table.append(accepted, batch, summarize)
+
+    @contextmanager
+    def _unseen_events(
+        self, records: DataFrame, count: int, seen: DataFrame | None
+    ) -> Iterator[DataFrame]:
+        """The first arrival of each id that is not ``seen``, for the length of a block.
+
+        Of a large batch, only the records whose id may be repeated or seen cross a shuffle.
+        """
+
+        def first_unseen(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+            events = first_arrivals(rows, self.place or ARRIVAL_ORDER)
+            return events if known is None else events.join(known, "event_id", "left_anti")
+
+        nearby = None if seen is None else prefilter(seen, records, ["event_id"], count)
+        if count <= MAX_SHUFFLED_RECORDS:
+            yield first_unseen(records, nearby)
+            return
+        ids = records.select("event_id")
+        with repeats_among(ids if seen is None else ids.union(nearby)) as repeats:
+            known = None if seen is None else repeats.suspects(seen)
+            decided = first_unseen(repeats.suspects(records), known)
+            yield repeats.unique(records).unionByName(decided)
 
     def _late(self, newest: int | None) -> Column:
         """Whether a record is at or before the cutoff that earlier batches have set."""
