@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlake.session import small_splits
 from wardlake.sources.tables import Table, listing_once
 
 # Streams number their batches from 0. This number is for rows loaded before the first of them.
@@ -45,7 +46,9 @@ class StreamJob:
                 "a new stream would reuse their numbers and lose its rows"
             )
         writer = self.source.writeStream.foreachBatch(listing_once()(self.apply_batch))
-        return writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()
+        # A stream keeps the settings that it was started with.
+        with small_splits(self.source.sparkSession):
+            return writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()
 
     def _create_tables(self) -> None:
         """Leave empty tables, rather than none, when no file has ever landed."""
