@@ -19,7 +19,7 @@ from wardlake.functions.time import utc_date
 from wardlake.session import run_concurrently
 from wardlake.sources.fingerprints import require_same_rows
 from wardlake.sources.landing import LandingArea
-from wardlake.sources.tables import AppendTable
+from wardlake.sources.tables import AppendTable, write_table_files
 
 DELIVERY = "delivery"
 
@@ -99,7 +99,7 @@ def replay_as_batches(
             offered = again.select(feed.stamped_schema.fieldNames())
             require_same_rows(table.read_writes(batches), offered, table.location.uri)
         planned = records[feed].where(~done).withColumn(DELIVERY, plan)
-        planned.write.partitionBy(DELIVERY).parquet(staged[feed].uri)
+        write_table_files(planned, staged[feed].uri, DELIVERY)
 
     run_concurrently(next(iter(staged.values())).spark, [partial(stage, feed) for feed in staged])
     deliveries = {feed: folder.partition_values(DELIVERY) for feed, folder in staged.items()}
