@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from wardlake.ml.release import GateFailed, train_and_release
 from wardlake.ml.scoring import score_current_encounters
 from wardlake.ml.splits import NotReady
 from wardlake.operators.joins import union_all
-from wardlake.plans.refresh import Refresh
+from wardlake.plans.refresh import Followers, Refresh
 from wardlake.plans.views import ViewLayout, publish_catalog
 from wardlake.quality.ledger import RunLedger, flow_checks
 from wardlake.quality.reconciliation import reconcile_landing
@@ -53,10 +54,9 @@ class DailyRun:
     def run(self) -> DataFrame:
         """Run all tasks in the order they depend on each other; return the validation report."""
         self.land()
-        self.refresh()
+        followers = {TRIAGE: self.train_and_score, COMPLAINTS: self.categorize_complaints}
         run_concurrently(
-            self.warehouse.spark,
-            [self.train_and_score, self.categorize_complaints, self.update_policy_chunks],
+            self.warehouse.spark, [partial(self.refresh, followers), self.update_policy_chunks]
         )
         self.publish_views()
         return self.validate()
@@ -67,9 +67,9 @@ class DailyRun:
         self.landing.ensure_published(feeds, self.run_id)
         RunLedger(self.warehouse).open_run(self.landing.manifest(self.run_id))
 
-    def refresh(self) -> None:
+    def refresh(self, followers: Followers | None = None) -> None:
         """Take the new files through bronze, silver and the history, and update gold."""
-        Refresh(self.landing, self.warehouse).run(self.as_of)
+        Refresh(self.landing, self.warehouse).run(self.as_of, followers)
 
     def categorize_complaints(self) -> None:
         """Categorize the complaint texts that are new."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,7 +15,7 @@ from wardlake.feeds import ADT, FEEDS, TRIAGE, Feed
 from wardlake.layers.bronze import ID_RULES, identified
 from wardlake.layers.silver import VALUE_RULES, rejected_triage
 from wardlake.plans.gold import update_gold
-from wardlake.session import run_concurrently
+from wardlake.session import run_concurrently, side_jobs
 from wardlake.sources.fingerprints import require_same_rows
 from wardlake.sources.landing import LandingArea, with_lineage
 from wardlake.sources.warehouse import Warehouse
@@ -26,6 +26,9 @@ from wardlake.streaming.locations import merge_history
 
 log = logging.getLogger(__name__)
 
+# For some feeds, a task that needs only that feed's silver table.
+Followers = Mapping[Feed, Callable[[], object]]
+
 
 def load_batch(
     warehouse: Warehouse, lateness: Lateness | None, feed: Feed, records: DataFrame, batch: int
@@ -86,11 +89,12 @@ class Refresh:
             for feed in FEEDS
         ]
 
-    def run(self, as_of: datetime) -> Counter[str]:
+    def run(self, as_of: datetime, followers: Followers | None = None) -> Counter[str]:
         """Process the files that are new since the last refresh, update gold, and stop.
 
         Returns how many of the new rows each data-quality rule dropped, and under names such as
-        ``vitals_late`` and ``vitals_repeated`` how many were dropped for those reasons.
+        ``vitals_late`` and ``vitals_repeated`` how many were dropped for those reasons. Each of
+        the ``followers`` starts as soon as its feed is in silver, beside the rest of the refresh.
         """
         gates = {}
         for feed in FEEDS:
@@ -99,8 +103,16 @@ class Refresh:
             gates[bronze] = {rule: rule for rule in ID_RULES[feed]}
             gates[silver] = {rule: rule for rule in VALUE_RULES[feed]} | reasons
         first_new_batch = {table: table.next_number() for table in gates}
-        run_concurrently(self.warehouse.spark, [job.catch_up for job in self.feed_jobs()])
-        update_gold(self.warehouse, as_of)
+
+        def catch_up(feed: Feed, job: StreamJob) -> None:
+            job.catch_up()
+            if followers and feed in followers:
+                start(followers[feed])
+
+        with side_jobs(self.warehouse.spark) as start:
+            jobs = [partial(catch_up, feed, job) for feed, job in zip(FEEDS, self.feed_jobs())]
+            run_concurrently(self.warehouse.spark, jobs)
+            update_gold(self.warehouse, as_of)
 
         dropped: Counter[str] = Counter()
         for table, figures in gates.items():
