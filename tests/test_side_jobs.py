@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import at, records
 from wardlake.feeds import TRIAGE
-from wardlake.plans import refresh
+from wardlake.plans import queries, refresh
 from wardlake.session import run_concurrently, side_jobs
 from wardlake.sources.landing import LandingArea
 from wardlake.sources.warehouse import Warehouse
@@ -41,3 +41,17 @@ def test_a_follower_reads_its_silver_table_while_gold_is_updated(spark, root, mo
     monkeypatch.setattr(refresh, "update_gold", lambda *_: seen.append(followed.wait(120)))
     refresh.Refresh(landing, warehouse).run(at(), {TRIAGE: follow})
     assert seen == [2, True]
+
+
+def test_a_ledger_run_trains_without_waiting_for_gold(spark, empty_dir, monkeypatch):
+    trained = Event()
+
+    def stop(*_):
+        trained.wait(60)
+        raise InterruptedError
+
+    monkeypatch.setattr(queries.DailyRun, "train_and_score", lambda _: trained.set())
+    monkeypatch.setattr(refresh, "update_gold", stop)
+    with pytest.raises(InterruptedError):
+        queries.daily_run_ledger(spark, empty_dir)
+    assert trained.is_set()

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.feeds import COMPLAINTS
+from wardlake.feeds import COMPLAINTS, TRIAGE
 from wardlake.ml.queries import SECOND_LOAD_FROM
 from wardlake.ml.scoring import in_two_loads, merge_prediction_load
 from wardlake.plans import views
@@ -171,8 +171,7 @@ def daily_run_ledger(
     ]
     for run in runs:
         run.land()
-        run.refresh()
-        run.train_and_score()
+        run.refresh({TRIAGE: run.train_and_score})
         run.validate()
     run_no = F.array_position(F.lit([run.run_id for run in runs]), F.col("run_id")).cast("int")
     return warehouse.run_ledger.read().select(run_no.alias("run_no"), "*").drop("run_id")
