@@ -29,9 +29,9 @@ def _store(rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
 
 def _store_silver(spark: SparkSession, data_dir: str, feed: Feed, out_dir: str | None) -> DataFrame:
     counter = RuleCounter(silver.VALUE_RULES[feed])
-    events = counter.watch(silver.first_arrivals(Layers(spark, data_dir).bronze(feed)))
     table = SnapshotTable(output_folder(spark, out_dir) / f"silver_{feed.name}")
-    stored = table.replace(silver.accept(feed, events), summarize=counter.counts)
+    with Layers(spark, data_dir).first_arrivals(feed) as events:
+        stored = table.replace(silver.accept(feed, counter.watch(events)), summarize=counter.counts)
     log.info("silver %s, rows checked and dropped by rule: %s", feed.name, counter.counts())
     return stored
 

@@ -24,7 +24,7 @@ from wardlake.layers.bronze import identified
 from wardlake.layers.silver import VALUE_RULES, accept, first_arrivals
 from wardlake.operators.expectations import RuleCounter, conjunction, fails_any
 from wardlake.operators.joins import prefilter
-from wardlake.operators.repeats import repeats_among
+from wardlake.operators.repeats import MAX_SHUFFLED_RECORDS, repeats_among
 from wardlake.sources.tables import AppendTable, Summary
 from wardlake.streaming.job import StreamJob
 
@@ -32,9 +32,6 @@ log = logging.getLogger(__name__)
 
 NEWEST, _EARLIEST = "newest_event_micros", "earliest_punctual_micros"
 
-# Up to this size, shuffling a whole batch costs less than finding its repeated ids first.
-MAX_SHUFFLED_RECORDS = 100_000
-
 
 @dataclass(frozen=True)
 class Lateness:
