@@ -28,3 +28,10 @@ def test_storing_silver_ranks_only_repeated_ids(spark, root, ranked):
     stored = queries.silver_vitals(spark, root.uri)
     assert values(stored, "event_id", "spo2") == [*zip("abcd", (0, 1, 3, 4))]
     assert ranked == ["a", "a"]
+
+
+def test_holding_silver_ranks_only_repeated_ids(spark, root, ranked):
+    layers = Layers(spark, root.uri)
+    layers.hold_silver()
+    assert values(layers.silver(VITALS), "event_id", "spo2") == [*zip("abcd", (0, 1, 3, 4))]
+    assert ranked == ["a", "a"]
