@@ -5,7 +5,7 @@ import pytest
 from wardlake.ml import algorithms, queries
 
 
-@pytest.mark.parametrize("query", [queries.score_new_encounters])
+@pytest.mark.parametrize("query", [queries.score_new_encounters, queries.train_release_score])
 def test_training_and_scoring_share_one_deduplication(
     spark, sample_dir, stored_plans, monkeypatch, query
 ):
