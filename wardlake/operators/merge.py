@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ INSERT, PREIMAGE, POSTIMAGE = "insert", "update_preimage", "update_postimage"
 
 # A load up to this size gathers all rows of its days anew, so that small files don't pile up.
 MAX_COMPACTING_CHANGES = 100_000
+# A larger load on at most this many days fills its files without being shuffled by day.
+MAX_UNGATHERED_DAYS = 64
 
 
 class MergeError(ValueError):
@@ -121,6 +123,17 @@ def _apply_log(
         table.replace(images.unionByName(kept), pending[-1])
 
 
+def count_by_day(rows: DataFrame, day: Column) -> dict[str, int]:
+    """The number of rows on each ISO date."""
+    return dict(rows.groupBy(day.cast("string")).count().collect())
+
+
+def worth_gathering(rows_per_day: Mapping[str, int]) -> bool:
+    """Whether a load would leave many small files unless it is shuffled by day."""
+    is_small = sum(rows_per_day.values()) <= MAX_COMPACTING_CHANGES
+    return is_small or len(rows_per_day) > MAX_UNGATHERED_DAYS
+
+
 def upsert_days(
     table: DailyTable,
     changes: DataFrame,
@@ -136,11 +149,12 @@ def upsert_days(
     if not table.exists():
         table.replace_days(changes, day, version, order)
         return
-    with materialized(changes) as rows:
-        rows_per_day = dict(rows.groupBy(day.cast("string")).count().collect())
+    with materialized(changes, compression="zstd") as rows:
+        rows_per_day = count_by_day(rows, day)
         stored, untouched = table.read_days(rows_per_day), None
         if (count := sum(rows_per_day.values())) > MAX_COMPACTING_CHANGES:
             touched = KeyFilter(rows, keys, count)
             stored, untouched = touched.possible(stored), touched.others(stored)
         kept = null_safe_join(stored, rows.select(*keys), keys, "left_anti")
-        table.replace_days(kept.unionByName(rows), day, version, order, untouched)
+        gather = worth_gathering(rows_per_day)
+        table.replace_days(kept.unionByName(rows), day, version, order, untouched, gather)
