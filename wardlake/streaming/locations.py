@@ -15,7 +15,7 @@ from wardlake.layers.gold import HOURLY_KEY, department_hourly
 from wardlake.layers.silver import LOCATION_FIELDS, location_history
 from wardlake.operators.history import END, START, revise_versions
 from wardlake.operators.joins import prefilter
-from wardlake.operators.merge import upsert_days
+from wardlake.operators.merge import count_by_day, upsert_days, worth_gathering
 from wardlake.sources.tables import AppendTable, DailyTable
 from wardlake.streaming.dedup import NewEvents, SilverWriter
 from wardlake.streaming.job import StreamJob
@@ -31,9 +31,11 @@ def merge_history(history: DailyTable, new: NewEvents, batch: int) -> None:
         unsettled = history.read().where(F.col(END).isNull() | (F.col(END) >= new.not_before))
         touched = prefilter(unsettled, events, ENCOUNTER, new.max_rows)
         versions = revise_versions(touched, events, ENCOUNTER, EVENT_ORDER)
+        upsert_days(history, versions, ["event_id"], utc_date(START), batch, order=[END])
     else:
         versions = location_history(new.rows)
-    upsert_days(history, versions, ["event_id"], utc_date(START), batch, order=[END])
+        gather = worth_gathering(count_by_day(new.rows, utc_date("event_ts")))
+        history.replace_days(versions, utc_date(START), batch, [END], gather=gather)
 
 
 def merge_hourly_counts(
