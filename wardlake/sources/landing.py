@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from wardlake.feeds import FEEDS, HAS_IDS, STRING, TIMESTAMP, Feed, schema_of
 from wardlake.functions.parsing import parse_as
 from wardlake.operators.joins import union_labelled
-from wardlake.session import run_concurrently, small_splits
+from wardlake.session import run_concurrently, small_splits, unsorted_writes
 from wardlake.sources.dataset import MANIFEST_SCHEMA
 from wardlake.sources.files import Location
 from wardlake.sources.fingerprints import InputChanged, fingerprint, row_hash
@@ -77,7 +77,7 @@ class LandingArea:
             total = sum(manifest["row_counts"][feed.name] for manifest in manifests.values())
             staged._write(feed, records[feed], F.lit(run), compress=total > MAX_PLAIN_RECORDS)
 
-        with small_splits(self.root.spark):
+        with small_splits(self.root.spark), unsorted_writes(self.root.spark):
             run_concurrently(self.root.spark, [partial(write, feed) for feed in records])
         for run_id, manifest in sorted(manifests.items()):
             files = [name for feed in records for name in staged._run(feed, run_id).children()]
