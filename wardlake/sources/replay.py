@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlake.feeds import ARRIVAL_ORDER, Feed
 from wardlake.functions.text import zero_padded
 from wardlake.functions.time import utc_date
-from wardlake.session import run_concurrently
+from wardlake.session import run_concurrently, unsorted_writes
 from wardlake.sources.fingerprints import require_same_rows
 from wardlake.sources.landing import LandingArea
 from wardlake.sources.tables import AppendTable, write_table_files
@@ -99,7 +99,8 @@ def replay_as_batches(
             offered = again.select(feed.stamped_schema.fieldNames())
             require_same_rows(table.read_writes(batches), offered, table.location.uri)
         planned = records[feed].where(~done).withColumn(DELIVERY, plan)
-        write_table_files(planned, staged[feed].uri, DELIVERY)
+        with unsorted_writes(planned.sparkSession):
+            write_table_files(planned, staged[feed].uri, DELIVERY)
 
     run_concurrently(next(iter(staged.values())).spark, [partial(stage, feed) for feed in staged])
     deliveries = {feed: folder.partition_values(DELIVERY) for feed, folder in staged.items()}
