@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.feeds import ADT, TRIAGE, VITALS, Feed
 from wardlake.layers import gold
-from wardlake.operators.joins import prefilter, union_all, union_labelled
+from wardlake.operators.joins import KeyFilter, union_all, union_labelled
 from wardlake.session import run_concurrently
 from wardlake.sources.scratch import materialized
 from wardlake.sources.tables import AppendTable, SnapshotTable
@@ -39,7 +39,7 @@ def live_alerts_job(raw: Mapping[Feed, AppendTable], alerts: SnapshotTable) -> S
         return new
 
     def apply_batch(records: DataFrame, batch: int) -> None:
-        with materialized(records) as rows:
+        with materialized(records, compression="zstd") as rows:
             appends = [partial(append, feed, rows, batch) for feed in ALERT_FEEDS]
             new = run_concurrently(rows.sparkSession, appends)
         events = {feed: table.read() for feed, table in newest.items()}
@@ -51,18 +51,14 @@ def live_alerts_job(raw: Mapping[Feed, AppendTable], alerts: SnapshotTable) -> S
 
 
 def _alerts(events: dict[Feed, DataFrame]) -> DataFrame:
-    locations = gold.latest_per_encounter(events[ADT])
-    patients = gold.with_location(gold.current_encounters(events[TRIAGE]), locations)
-    return gold.live_alerts(gold.latest_per_encounter(events[VITALS]), patients)
+    """The alerts, from each encounter's newest events. Only flagged readings are shuffled."""
+    patients = gold.with_location(gold.current_encounters(events[TRIAGE]), events[ADT])
+    return gold.live_alerts(events[VITALS], patients)
 
 
 def _revised(stored: DataFrame, events: dict[Feed, DataFrame], new: list[NewEvents]) -> DataFrame:
     """Decide afresh for the patients in the batch, and keep everyone else's alert as it is."""
-    touched = union_all(part.rows.select("patient_id") for part in new)
-    batch_rows = sum(part.max_rows for part in new)
-    their_events = {
-        feed: prefilter(rows, touched, ["patient_id"], batch_rows) for feed, rows in events.items()
-    }
-    patients = touched.distinct()
-    decided = _alerts(their_events).join(patients, "patient_id", "left_semi")
-    return stored.join(patients, "patient_id", "left_anti").unionByName(decided)
+    patients = union_all(part.rows.select("patient_id") for part in new)
+    touched = KeyFilter(patients, ["patient_id"], sum(part.max_rows for part in new))
+    decided = _alerts({feed: touched.possible(rows) for feed, rows in events.items()})
+    return touched.others(stored).unionByName(decided)
