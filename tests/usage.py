@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def usage(spark: SparkSession) -> Iterator[Counter[str]]:
-    """After the block: the rows ``written``, and the ``memory`` that their tasks sorted in."""
+    """After the block: the rows ``written``, and the ``memory`` that their tasks sorted in.
+
+    ``shuffled_rows``, ``shuffled_bytes`` and the rows ``read`` are those of all its tasks.
+    """
     context, group, used = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,5 +26,10 @@ def usage(spark: SparkSession) -> Iterator[Counter[str]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        used.update(
+            shuffled_rows=stage.shuffleWriteRecords(),
+            shuffled_bytes=stage.shuffleWriteBytes(),
+            read=stage.inputRecords(),
+        )
         if stage.outputRecords():
             used.update(written=stage.outputRecords(), memory=stage.peakExecutionMemory())

@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from wardlake.llm.batches import Columns, list_array, map_texts
 from wardlake.llm.components import connect, relabel
 from wardlake.llm.corpus import text_hash
-from wardlake.llm.shared_shingles import SKETCH_WORDS, with_shared_shingles
+from wardlake.llm.shared_shingles import SKETCH_WORDS, count_unshared, with_shared_shingles
 from wardlake.llm.shingles import shingle_sets
 from wardlake.llm.words import bounds_of
-from wardlake.operators.joins import lookup_join, null_safe_join, prefilter
+from wardlake.operators.joins import KeyFilter, lookup_join, null_safe_join, prefilter
 from wardlake.sources.scratch import materialize, materialized
 
 # The boundary is sought up to this size, which bounds the subsets that one row can enumerate.
@@ -100,16 +100,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each component, that of the smallest ``doc_id``, with all its columns.
 
     Texts without words are each their own component, and stay. If several rows of a component
-    have that ``doc_id``, one stays for each different text.
+    have that ``doc_id``, one stays for each different text. Only texts that may have to go are
+    shuffled.
     """
-    components = _components(docs, similarity, None)
-    kept = components.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    surplus = materialize(
+        _components(docs, similarity, None)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.bool_or(is_first).alias("one_stays"), F.count("*").alias("copies"))
+        .where(~F.col("one_stays") | (F.col("copies") > 1))
+    ).select(F.struct("doc_id", "text_hash").alias("key"), "one_stays")
     keyed = docs.select(
         F.struct("doc_id", text_hash()).alias("key"),
         F.struct("*").alias("row"),
     )
-    rows = keyed.join(kept.select(F.struct("doc_id", "text_hash").alias("key")), "key", "left_semi")
-    return rows.dropDuplicates(["key"]).select("row.*")
+    doubtful = KeyFilter(surplus, ["key"], surplus.count())
+    # Stored keys are many times as large in memory, so their size on disk must not pick the join.
+    dropped = surplus.where(~F.col("one_stays")).hint("merge")
+    spared = doubtful.possible(keyed).join(dropped, "key", "left_anti").dropDuplicates(["key"])
+    return spared.unionByName(doubtful.others(keyed)).select("row.*")
 
 
 def similar_pairs(
@@ -213,16 +222,10 @@ def _screened(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return size - similarity.least_overlap(size) + extension(size)
 
     with materialized(_shingled(docs, similarity.words, prefix_length)) as prefixes:
-        unshared = (
-            prefixes.select("set_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
-            .where(F.col("holders") == 1)
-            .groupBy("set_id")
-            .agg(F.count("*").alias("unshared"))
-        )
         size = F.col("size")
-        shared = F.least(prefix_length(size), size) - F.zeroifnull("unshared")
+        counted = F.least(prefix_length(size), size)
+        unshared = count_unshared(prefixes, prefixes.agg(F.zeroifnull(F.sum(counted))).first()[0])
+        shared = counted - F.zeroifnull("unshared")
         suspect = (size > 0) & (shared >= extension(similarity.least_overlap(size)))
         rows = prefixes.join(unshared, "set_id", "left").withColumn("suspect", suspect)
         return materialize(rows.select("doc_id", "text_hash", "size", "digest", "suspect"))

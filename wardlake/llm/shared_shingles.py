@@ -24,6 +24,37 @@ SKETCH_WORDS = 4
 
 _SETS_PER_PACK = 1024
 _SHINGLES_PER_BUCKET = 100_000
+# Counting never gathers a pack's sets, so its packs can be as large as a short can number.
+_SETS_PER_COUNTED_PACK = 1 << 15
+_SEVERAL_HOLDERS = -1
+
+
+def count_unshared(sets: DataFrame, total: int) -> DataFrame:
+    """For each ``set_id``, how many of its ``shingles`` are ``unshared``; no row if none is.
+
+    ``total`` is about the number of shingles in all sets. A task works on one batch or bucket at
+    a time. Grouping by shingle would instead hold an entry for nearly every shingle of a split.
+    """
+    n_buckets = max(1, math.ceil(total / _SHINGLES_PER_BUCKET))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            packs, places = np.divmod(batch["set_id"].to_numpy(), _SETS_PER_COUNTED_PACK)
+            for pack in np.unique(packs):
+                own = batch["shingles"].filter(packs == pack)
+                shingles = own.flatten().to_numpy()
+                held_by = np.repeat(places[packs == pack], own.value_lengths().to_numpy())
+                shingles, held_by = _sole_holders(shingles, held_by.astype(np.int16))
+                yield _requests(pack, n_buckets, shingles, places=held_by)
+
+    fields = "bucket long, pack long, shingles array<long>, places array<short>"
+    return (
+        map_batches(sets.select("set_id", "shingles"), ask, fields)
+        .groupBy("bucket")
+        .applyInArrow(_unshared_places, "pack long, places array<short>")
+        .groupBy("pack")
+        .applyInArrow(_count_places, "set_id long, unshared long")
+    )
 
 
 def with_shared_shingles(sets: DataFrame) -> DataFrame:
@@ -42,14 +73,7 @@ def with_shared_shingles(sets: DataFrame) -> DataFrame:
             for pack in np.unique(packs):
                 own = batch["shingles"].filter(packs == pack).flatten().to_numpy()
                 shingles, counts = np.unique(own, return_counts=True)
-                buckets, firsts = np.unique((shingles >> 32) * n_buckets >> 32, return_index=True)
-                bounds = np.append(firsts, len(shingles))
-                yield {
-                    "bucket": buckets,
-                    "pack": np.full(len(buckets), pack),
-                    "shingles": list_array(shingles, bounds),
-                    "counts": list_array(counts.astype(np.int16), bounds),
-                }
+                yield _requests(pack, n_buckets, shingles, counts=counts.astype(np.int16))
 
     def packed() -> DataFrame:
         return sets.withColumn("pack", F.expr(f"set_id div {_SETS_PER_PACK}"))
@@ -71,6 +95,45 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy())
 
 
+def _requests(pack: int, n_buckets: int, shingles: np.ndarray, **facts: np.ndarray) -> Columns:
+    """A pack's sorted shingles, and the facts about each, as one row per bucket."""
+    buckets, firsts = np.unique((shingles >> 32) * n_buckets >> 32, return_index=True)
+    bounds = np.append(firsts, len(shingles))
+    return {
+        "bucket": buckets,
+        "pack": np.full(len(buckets), pack),
+        "shingles": list_array(shingles, bounds),
+        **{name: list_array(flat, bounds) for name, flat in facts.items()},
+    }
+
+
+def _sole_holders(shingles: np.ndarray, held_by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in order, each with its only holder or else ``_SEVERAL_HOLDERS``."""
+    order = np.argsort(shingles)
+    distinct, firsts, counts = np.unique(shingles[order], return_index=True, return_counts=True)
+    return distinct, np.where(counts == 1, held_by[order[firsts]], _SEVERAL_HOLDERS)
+
+
+def _unshared_places(requests: pa.Table) -> pa.Table:
+    """For each pack, the place of the holder of each shingle that occurs once in this bucket."""
+    requests = requests.sort_by("pack")
+    (shingles, bounds), (places, _) = _flat(requests["shingles"]), _flat(requests["places"])
+    numbers, _ = pd.factorize(shingles)
+    unshared = np.flatnonzero((np.bincount(numbers)[numbers] == 1) & (places != _SEVERAL_HOLDERS))
+    packs, firsts = np.unique(requests["pack"].to_numpy(), return_index=True)
+    bounds = np.searchsorted(unshared, np.append(bounds[firsts], bounds[-1]))
+    return pa.table([packs, list_array(places[unshared], bounds)], ["pack", "places"])
+
+
+def _count_places(answers: pa.Table) -> pa.Table:
+    counts = np.zeros(_SETS_PER_COUNTED_PACK, np.int64)
+    for places in answers["places"]:
+        np.add.at(counts, places.values.to_numpy(), 1)
+    places = np.flatnonzero(counts)
+    first_id = answers["pack"][0].as_py() * _SETS_PER_COUNTED_PACK
+    return pa.table([first_id + places, counts[places]], ["set_id", "unshared"])
+
+
 def _answer(requests: pa.Table) -> pa.Table:
     shingles, bounds = _flat(requests["shingles"])
     numbers, _ = pd.factorize(shingles)
