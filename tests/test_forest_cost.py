@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import plan_of
+from tests.building import plan_of, values
 from wardlake.ml import forest
 from wardlake.ml.algorithms import RANDOM_FOREST
 from wardlake.ml.features import NUMERIC
-from wardlake.ml.model import TrainingSet
+from wardlake.ml.model import PREDICTION, TrainingSet
 from wardlake.ml.vectors import as_array
 from wardlake.operators import quantiles
 
@@ -61,3 +61,11 @@ def test_only_columns_of_many_values_are_sketched_for_their_median(spark, monkey
     rows = spark.range(1000).selectExpr("double(id % 5) AS few", "double(id) AS many")
     assert quantiles.exact_medians(rows, rows.columns, 1000, 100) == {"few": 2, "many": 499.5}
     assert sketched == {"many"}
+
+
+def test_a_forest_scores_each_row_once_and_without_converting_vectors(triage, prepared):
+    settings = {"numTrees": 3, "maxDepth": 2, "featureSubsetStrategy": "all"}
+    scored = prepared.fit(RANDOM_FOREST.with_settings(**settings)).predict(triage.where("id < 60"))
+    plan = plan_of(scored)
+    assert (plan.count("ArrowEvalPython"), plan.count("UDF(")) == (1, 0)
+    assert values(scored, "id", PREDICTION) == [(n, 1 + n % 3) for n in range(60)]
