@@ -69,3 +69,18 @@ def test_a_forest_scores_each_row_once_and_without_converting_vectors(triage, pr
     plan = plan_of(scored)
     assert (plan.count("ArrowEvalPython"), plan.count("UDF(")) == (1, 0)
     assert values(scored, "id", PREDICTION) == [(n, 1 + n % 3) for n in range(60)]
+
+
+@pytest.mark.parametrize("count", [20, 500])
+def test_without_resampling_each_row_counts_once_and_needs_no_copies(monkeypatch, count):
+    monkeypatch.delattr(forest._Level, "_copies")
+    random = np.random.default_rng(2)
+    bins = random.integers(forest.BINS, size=(count, 1), dtype=np.uint8)
+    labels = random.integers(2, size=count, dtype=np.int16)
+    root_split = np.zeros((1, 2), np.int32), np.full((1, 2), 9, np.uint8)
+    level = forest._Level(*root_split, np.ones(2), 1, 1, min_rows=1, bootstrap=False, seed=0)
+    expected = np.zeros((2, 2, forest.BINS))
+    for (value,), label in zip(bins, labels):
+        expected[int(value > 9), label, value] += 1
+    block = {"place": [0, 0], "bins": bins.tobytes(), "labels": labels.tobytes()}
+    assert np.array_equal(level._histogram(0, [block, block]), 2 * expected.ravel())
