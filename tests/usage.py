@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 def usage(spark: SparkSession) -> Iterator[Counter[str]]:
     """After the block: the rows ``written``, and the ``memory`` that their tasks sorted in.
 
-    ``shuffled_rows``, ``shuffled_bytes`` and the rows ``read`` are those of all its tasks.
+    ``shuffled_rows`` and ``shuffled_bytes`` are those of all its tasks.
     """
     context, group, used = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -29,7 +29,6 @@ def usage(spark: SparkSession) -> Iterator[Counter[str]]:
         used.update(
             shuffled_rows=stage.shuffleWriteRecords(),
             shuffled_bytes=stage.shuffleWriteBytes(),
-            read=stage.inputRecords(),
         )
         if stage.outputRecords():
             used.update(written=stage.outputRecords(), memory=stage.peakExecutionMemory())

@@ -217,7 +217,8 @@ def _describe_runs(
         runs = rows.groupBy("run_id").agg(*figures)
     # Counted apart, or every other figure would cross the shuffle once for each patient.
     patients = rows.groupBy("run_id").agg(F.count_distinct("patient_id"))
-    found, counted = run_concurrently(rows.sparkSession, [runs.collect, patients.collect])
+    with small_splits(rows.sparkSession):
+        found, counted = run_concurrently(rows.sparkSession, [runs.collect, patients.collect])
     manifests = {row.run_id: row.asDict(recursive=True) | {"num_patients": 0} for row in found}
     for run_id, count in counted:
         manifests[run_id]["num_patients"] = count
@@ -228,8 +229,15 @@ def landing_inventory(landing: LandingArea) -> DataFrame:
     """What the files of each published run hold, per feed, found by reading them."""
     columns = [source_run().alias("run_id"), "patient_id", "event_ts"]
     landed = union_labelled({f.name: landing.read(f).select(columns) for f in FEEDS}, "feed")
-    found = landed.groupBy("run_id", "feed").agg(
-        F.count("*").alias("row_count"),
+    # A record is counted apart from its patient, or the count and the times would cross the
+    # shuffle once for each patient.
+    apart = landed.selectExpr(
+        "run_id",
+        "feed",
+        "stack(2, true, event_ts, NULL, NULL, NULL, patient_id) AS (record, event_ts, patient_id)",
+    )
+    found = apart.groupBy("run_id", "feed").agg(
+        F.count("record").alias("row_count"),
         F.count_distinct("patient_id").alias("patient_count"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
